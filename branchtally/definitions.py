@@ -1,40 +1,41 @@
 """Plain SQL statements of what the queries return, for checking them on a second engine.
 
 Each package keeps them in its ``sql`` folder, one DuckDB ``SELECT`` per file. A file reads the input tables
-by name, and the other files that it lists in a ``-- uses:`` line. They are written for clarity, not speed.
+by name, and the other files that it lists in ``-- uses:`` lines. They are written for clarity, not speed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def definition_files(extra_folders: Iterable[Path] = ()) -> dict[str, Path]:
+def definition_files() -> dict[str, Path]:
     """Every SQL definition by name."""
-    folders = [*sorted(Path(__file__).parent.glob("*/sql")), *extra_folders]
-    return {file.stem: file for folder in folders for file in sorted(folder.glob("*.sql"))}
+    return {file.stem: file for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def definition(name: str, extra_folders: Iterable[Path] = ()) -> str:
+def definition(name: str, overrides: Mapping[str, str] | None = None) -> str:
     """A self-contained statement for ``name``, with everything it uses as common table expressions.
 
-    A file in ``extra_folders`` replaces the library's file of the same name.
+    ``overrides`` gives statements that take the place of input tables or of files, such as ``run_day``.
     """
-    files = definition_files(extra_folders)
+    files = definition_files()
+    overrides = overrides or {}
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         if part not in parts:
-            text = files[part].read_text(encoding="utf-8")
+            text = overrides.get(part) or files[part].read_text(encoding="utf-8")
             for line in _USES.findall(text):
                 for used in line.split(","):
                     include(used.strip())
             parts[part] = text
 
-    include(name)
-    expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    for part in (*overrides, name):
+        include(part)
+    expressions = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in parts.items())
     return f"WITH {expressions}\nSELECT * FROM {name}"

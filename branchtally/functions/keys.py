@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -11,16 +13,17 @@ from branchtally.functions.dates import instant_text
 
 def surrogate_key(*parts: Column) -> Column:
     """Lower-case hex MD5 of the parts as text, separated by ``|``, with null read as empty."""
-    return F.md5(F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("")) for part in parts)))
+    return F.md5(_joined(part.cast("string") for part in parts))
 
 
-def canonical_text(rows: DataFrame, column: str) -> Column:
-    """A column as text that is the same in every session."""
-    if isinstance(rows.schema[column].dataType, TimestampType):
-        return instant_text(column)
-    return F.col(column).cast("string")
+def row_text(rows: DataFrame, *columns: str) -> Column:
+    """The named columns as one text that is the same in every session, joined as for ``surrogate_key``."""
+    schema = rows.schema
+    return _joined(
+        instant_text(column) if isinstance(schema[column].dataType, TimestampType) else F.expr(f"string({column})")
+        for column in columns
+    )
 
 
-def fingerprint(rows: DataFrame, *columns: str) -> Column:
-    """``surrogate_key`` over the canonical text of the named columns."""
-    return surrogate_key(*(canonical_text(rows, column) for column in columns))
+def _joined(texts: Iterable[Column]) -> Column:
+    return F.array_join(F.array(*texts), "|", "")

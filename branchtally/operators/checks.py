@@ -6,13 +6,13 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.clock import EPOCH
 from branchtally.functions.amounts import TOTAL_TYPE, total
-from branchtally.functions.dates import seconds_between
-from branchtally.functions.text import matches_whole
 from branchtally.operators.frames import literal_structs, stack
 from branchtally.operators.history import VALID_TO, with_next_start
 
@@ -23,15 +23,15 @@ class ChecksFailed(Exception):
     """Data broke a rule that the job cannot go on without."""
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
     """A number to observe in a table, which passes if it is at least ``at_least`` and less than ``below``.
 
-    The number is either ``measure``, an aggregate over the table's rows, or the sum of ``row_count`` over the
+    The number is either ``measure``, a SQL aggregate over the table's rows, or the sum of ``row_count`` over the
     frame that ``violations`` makes from the table and a reader of other tables.
     """
 
-    measure: Column | None = None
+    measure: str = "0"
     violations: Callable[[DataFrame, Reader], DataFrame] | None = None
     at_least: float | None = None
     below: float | None = 1
@@ -47,45 +47,51 @@ class Check:
     rule: Rule
 
 
-def no_rows_where(condition: Column) -> Rule:
-    return Rule(F.count_if(condition))
+def no_rows_where(condition: str) -> Rule:
+    """Counts the rows that meet a SQL condition."""
+    return Rule(f"count_if({condition})")
 
 
 def not_null(column: str) -> Rule:
-    return no_rows_where(F.col(column).isNull())
+    return no_rows_where(f"{column} IS NULL")
 
 
-def is_unlisted(column: str, allowed: Sequence) -> Column:
-    """True for a value outside the list, and null for null."""
-    return ~F.col(column).isin(*allowed)
+def listed_rows(column: str, allowed: Sequence[str]) -> Rule:
+    """Counts the rows whose value, as text, is outside the list. Null passes."""
+    return no_rows_where(_unlisted(column, allowed))
 
 
-def accepted_values(column: str, allowed: Sequence) -> Rule:
-    """Counts distinct values outside the list, not their rows."""
-    return Rule(F.count_distinct(F.when(is_unlisted(column, allowed), F.col(column))))
+def accepted_values(column: str, allowed: Sequence[str]) -> Rule:
+    """Like ``listed_rows``, but counts each value once."""
+    return Rule(f"count(DISTINCT if({_unlisted(column, allowed)}, {column}, NULL))")
 
 
 def fits_pattern(column: str, pattern: str) -> Rule:
-    return no_rows_where(~matches_whole(F.col(column), pattern))
+    return no_rows_where(f"{column} NOT RLIKE " + _quoted(rf"\A(?:{pattern})\z"))
+
+
+def max_length(column: str, code_points: int) -> Rule:
+    return no_rows_where(f"length(string({column})) > {code_points}")
 
 
 def minimum(column: str, bound: float) -> Rule:
-    return Rule(F.min(column), at_least=bound, below=None)
+    return Rule(f"min({column})", at_least=bound, below=None)
 
 
 def fresh(column: str, as_of: datetime, max_age: timedelta) -> Rule:
-    """Observes the age in seconds of the newest instant."""
-    return Rule(seconds_between(F.max(column), F.lit(as_of)), below=max_age.total_seconds())
+    """Observes the age of the newest instant in seconds, rounded down."""
+    now = (as_of - EPOCH) // timedelta(microseconds=1)
+    return Rule(f"unix_seconds(timestamp_micros({now} - unix_micros(max({column}))))", below=max_age.total_seconds())
 
 
 def repeated_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The combinations that occur more than once, with their ``row_count``. Nulls are equal here."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
 def unique(column: str) -> Rule:
     """Counts the non-null values that repeat, not their surplus rows."""
-    return Rule(violations=lambda rows, _: _one_each(repeated_keys(rows.dropna(subset=column), column)))
+    return Rule(violations=lambda rows, _: _one_each(repeated_keys(rows.where(f"{column} IS NOT NULL"), column)))
 
 
 def unique_combination(*columns: str) -> Rule:
@@ -96,20 +102,28 @@ def references(column: str, parent: str, parent_column: str) -> Rule:
     """Counts rows whose non-null value no parent row has. Rows are counted per value before the join."""
 
     def orphans(rows: DataFrame, read: Reader) -> DataFrame:
-        per_value = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"))
-        return per_value.join(read(parent).select(F.col(parent_column).alias(column)), column, "left_anti")
+        per_value = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr("count(*) AS row_count"))
+        return per_value.join(read(parent).selectExpr(f"{parent_column} AS {column}"), column, "left_anti")
 
     return Rule(violations=orphans)
 
 
 def no_overlap(key: str) -> Rule:
     """Counts versions that end after the key's next version starts. One without an end is not counted."""
-    overlaps = F.col(VALID_TO) > F.col("next_valid_from_ts")
+    overlaps = f"{VALID_TO} > next_valid_from_ts"
     return Rule(violations=lambda rows, _: _one_each(with_next_start(rows, key).where(overlaps)))
 
 
+def _unlisted(column: str, allowed: Sequence[str]) -> str:
+    return f"string({column}) NOT IN ({', '.join(map(_quoted, allowed))})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _one_each(violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(1).alias("row_count"))
+    return violations.selectExpr("1 AS row_count")
 
 
 def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
@@ -118,6 +132,7 @@ def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
     Returns ``table_name``, ``check_name``, ``column_name``, ``rows_tested``, ``observed`` and ``passed``. A
     check that observes null, like the minimum of an empty table, fails.
     """
+    read = cache(read)
     by_table: dict[str, dict[int, Rule]] = defaultdict(dict)
     for number, check in enumerate(checks):
         by_table[check.table][number] = check.rule
@@ -156,20 +171,11 @@ def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
 
 def _observations(rows: DataFrame, rules: dict[int, Rule], read: Reader) -> list[DataFrame]:
     """Frames whose ``observed`` values add up, per check ``number``, to what its rule observes."""
-    measured = (
-        F.struct(
-            F.lit(number).alias("number"),
-            (F.lit(0) if rule.measure is None else rule.measure).cast(TOTAL_TYPE).alias("observed"),
-        )
-        for number, rule in rules.items()
-    )
-    scan = rows.agg(F.count("*").alias("rows_tested"), F.array(*measured).alias("measured"))
+    measured = ", ".join(f"{number}, CAST({rule.measure} AS {TOTAL_TYPE})" for number, rule in rules.items())
     return [
-        scan.select("rows_tested", F.inline("measured")),
+        rows.selectExpr("count(*) AS rows_tested", f"stack({len(rules)}, {measured}) AS (number, observed)"),
         *(
-            rule.violations(rows, read).select(
-                F.lit(number).alias("number"), F.col("row_count").cast(TOTAL_TYPE).alias("observed")
-            )
+            rule.violations(rows, read).selectExpr(f"{number} AS number", "row_count AS observed")
             for number, rule in rules.items()
             if rule.violations
         ),

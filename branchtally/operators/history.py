@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchtally.functions.keys import fingerprint
+from branchtally.functions.keys import row_text
 
 VALID_FROM = "valid_from_ts"
 VALID_TO = "valid_to_ts"
@@ -32,11 +32,14 @@ class History:
     stamp: str = "loaded_at"
 
     def mark_starts(self, snapshots: DataFrame) -> DataFrame:
-        """Add ``valid_from_ts``: the row's stamp if it starts a version, else null."""
+        """Add ``valid_from_ts``: the row's stamp if it starts a version, else null.
+
+        Rows are compared by hash, so a reader who does not want the tracked columns does not shuffle them.
+        """
         state = F.col("_state")
         previous = F.lag(state).over(Window.partitionBy(self.key).orderBy(self.stamp))
         return (
-            snapshots.withColumn("_state", fingerprint(snapshots, *self.tracked))
+            snapshots.withColumn("_state", F.xxhash64(row_text(snapshots, *self.tracked)))
             .withColumn(VALID_FROM, F.when(~state.eqNullSafe(previous), F.col(self.stamp)))
             .drop("_state")
         )
@@ -44,7 +47,7 @@ class History:
     def keyed_starts(self, marked: DataFrame) -> DataFrame:
         """Keep the rows of ``mark_starts`` that start a version, with its surrogate key in front."""
         return marked.where(F.col(VALID_FROM).isNotNull()).select(
-            fingerprint(marked, self.key, VALID_FROM).alias(self.surrogate), "*"
+            F.md5(row_text(marked, self.key, VALID_FROM)).alias(self.surrogate), "*"
         )
 
     def build(self, snapshots: DataFrame) -> DataFrame:

@@ -41,26 +41,24 @@ class Waterfall:
             rows.select(*columns, F.lit(is_left).alias("_is_left"), F.col(own_id).alias("_id"))
             for rows, own_id, is_left in sides
         )
-        is_left = F.col("_is_left")
         for rule in self.rules:
+            keyed = " AND ".join(f"{key} IS NOT NULL" for key in rule.keys)
+            # Null keys are ruled out in the aggregate. As a filter, the test would compute each key a second time.
             shared = (
-                waiting.dropna(subset=list(rule.keys))
-                .groupBy(self.scope, *rule.keys)
+                waiting.groupBy(*rule.keys, self.scope)
                 .agg(
-                    F.min(F.when(is_left, F.col("_id"))).alias(self.left_id),
-                    F.min(F.when(~is_left, F.col("_id"))).alias(self.right_id),
-                    F.count_if(is_left).alias("left_count"),
-                    F.count_if(~is_left).alias("right_count"),
+                    F.expr(f"min(if(_is_left AND {keyed}, _id, NULL)) AS {self.left_id}"),
+                    F.expr(f"min(if(_is_left, NULL, _id)) AS {self.right_id}"),
+                    F.expr("count_if(_is_left) AS left_count"),
+                    F.expr("count_if(NOT _is_left) AS right_count"),
                 )
                 .dropna(subset=[self.left_id, self.right_id])
             )
             yield rule, shared
-            paired = shared.withColumn("_is_left", F.explode(F.lit([True, False]))).select(
-                self.scope,
-                "_is_left",
-                F.when(is_left, F.col(self.left_id)).otherwise(F.col(self.right_id)).alias("_id"),
+            paired = shared.selectExpr(
+                f"stack(2, {self.left_id}, TRUE, {self.right_id}, FALSE) AS (_id, _is_left)", self.scope, "1 AS _paired"
             )
-            waiting = waiting.join(paired, [self.scope, "_is_left", "_id"], "left_anti")
+            waiting = waiting.join(paired, ["_id", "_is_left", self.scope], "left").where("_paired IS NULL").drop("_paired")
 
     def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The scope, both ids and ``rule_name`` of every pair."""
@@ -77,7 +75,7 @@ class Waterfall:
         """
         partner = F.col(self.right_id)
         left_slots = (
-            left.join(pairs, [self.scope, self.left_id], "left")
+            left.join(pairs, [self.left_id, self.scope], "left")
             .withColumns({"_slot": F.coalesce(partner, self.left_id), "_on_right": partner.isNotNull()})
             .drop(self.right_id)
         )

@@ -74,12 +74,11 @@ def _state(live: DataType | None, declared: DataType | None) -> str:
 
 def _content_checks(table: str, field: Field) -> Iterator[Check]:
     column = field.name
-    text = F.col(column).cast("string")
     if field.required:
         yield Check(table, "null_rows", column, rules.not_null(column))
     if field.unique:
         yield Check(table, "repeated_values", column, rules.unique(column))
     if field.allowed:
-        yield Check(table, "unlisted_rows", column, rules.no_rows_where(~text.isin(*field.allowed)))
+        yield Check(table, "unlisted_rows", column, rules.listed_rows(column, field.allowed))
     if field.max_length:
-        yield Check(table, "too_long_rows", column, rules.no_rows_where(F.length(text) > field.max_length))
+        yield Check(table, "too_long_rows", column, rules.max_length(column, field.max_length))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from branchtally.functions.amounts import TOTAL_TYPE
 from branchtally.functions.dates import utc_date
 from branchtally.functions.text import EMAIL_PATTERN, matches_whole
-from branchtally.operators.checks import is_unlisted
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.sources import schemas
@@ -63,7 +62,7 @@ def invalid_values(landing: Tables) -> DataFrame:
 def _broken_rule(field: Field) -> Column | None:
     """The name of the value rule that a row breaks in this field, if the field is under one."""
     if field.allowed:
-        return F.when(is_unlisted(field.name, field.allowed), "unlisted_status")
+        return F.when(~F.col(field.name).isin(*field.allowed), "unlisted_status")
     if field.data_type == schemas.MONEY:
         return F.when(F.col(field.name) < 0, "negative_amount")
     if field.name == "email":

@@ -140,7 +140,7 @@ def _mart_tests() -> Iterator[Check]:
     for model, history in HISTORIES.items():
         for column in (history.key, VALID_FROM, "is_current", "version_number"):
             yield Check(model, "not_null", column, rules.not_null(column))
-        yield Check(model, "accepted_values", "is_current", rules.accepted_values("is_current", (True, False)))
+        yield Check(model, "accepted_values", "is_current", rules.accepted_values("is_current", ("true", "false")))
         yield Check(model, "unique_combination", history.key, rules.unique_combination(history.key, VALID_FROM))
         yield Check(model, "no_overlap", history.key, rules.no_overlap(history.key))
 
@@ -160,5 +160,4 @@ def _scan_checks(spec: TableSpec, scan_time: datetime) -> Iterator[Check]:
         if field.unique:
             yield Check(spec.name, "duplicate", column, rules.unique(column))
         if field.allowed:
-            listed = rules.no_rows_where(rules.is_unlisted(column, field.allowed))
-            yield Check(spec.name, "invalid", column, listed)
+            yield Check(spec.name, "invalid", column, rules.listed_rows(column, field.allowed))

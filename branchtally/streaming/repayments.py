@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from branchtally.functions.amounts import total, total_or_zero
 from branchtally.functions.dates import utc_hour
-from branchtally.operators.checks import is_unlisted
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.operators.merge import combined_by, first_deliveries, upsert
@@ -37,7 +36,7 @@ class LandRepayments(StreamJob):
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         reason = (
             F.when(F.greatest(*(F.col(column).isNull() for column in self.feed.columns)), "missing_value")
-            .when(is_unlisted("status", REPAYMENTS.field("status").allowed), "unlisted_status")
+            .when(~_has_status(*REPAYMENTS.field("status").allowed), "unlisted_status")
             .when(F.col("amount") < 0, "negative_amount")
         )
         events = stash(first_deliveries(changes, self.tables, batch, EVENT_ID).withColumn("reason", reason))
