@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from branchtally.clock import LogicalDate, end_of_day, load_stamp
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.files import Tables
+from branchtally.sources.files import FileTables
 from branchtally.sources.scratch import scratch_scope, stash
 from branchtally.sources.store import TableStore
 
 MART_HISTORY = "branch_monthly_performance_history"
 
 
-def backfill_mart(landing: Tables, store: TableStore, logical_dates: Iterable[LogicalDate]) -> None:
+def backfill_mart(landing: FileTables, store: TableStore, logical_dates: Iterable[LogicalDate]) -> None:
     """Store each date's mart in ``MART_HISTORY``, built from what had landed by the end of that day.
 
     Every date is committed on its own and replaces only its own rows. After a stop, the same call goes on with

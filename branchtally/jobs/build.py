@@ -14,7 +14,7 @@ from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, Warehouse
 from branchtally.session import map_concurrently
 from branchtally.sources.catalog import create_view, quoted
-from branchtally.sources.files import Tables
+from branchtally.sources.files import FileTables
 from branchtally.sources.schemas import LOANS
 from branchtally.sources.store import TableStore, Transaction
 
@@ -30,7 +30,7 @@ BUILD_WAVES = (
 )
 
 
-def build(landing: Tables, store: TableStore, run_date: date, full_refresh: bool = False) -> Warehouse:
+def build(landing: FileTables, store: TableStore, run_date: date, full_refresh: bool = False) -> Warehouse:
     """Build all models, and make them visible in one commit.
 
     Staged loans are merged into their table from its high-water mark on, unless ``full_refresh`` is set. All
@@ -59,7 +59,7 @@ def build(landing: Tables, store: TableStore, run_date: date, full_refresh: bool
     return warehouse
 
 
-def open_warehouse(landing: Tables, store: TableStore) -> Warehouse:
+def open_warehouse(landing: FileTables, store: TableStore) -> Warehouse:
     """The warehouse as last built: its stored tables, and the views over them and over landing."""
     state = store.state()
     if "run_date" not in state.notes:

@@ -9,7 +9,7 @@ from branchtally.clock import LogicalDate, load_stamp
 from branchtally.jobs.ingest import stamped
 from branchtally.operators.conform import conform
 from branchtally.operators.merge import AppendResult, append_unique, latest_per_key, latest_wins, upsert
-from branchtally.sources.files import ParquetTables
+from branchtally.sources.files import FileTables
 from branchtally.sources.schemas import CUSTOMERS, FLAG, ID, LOANS, REPAYMENTS
 from branchtally.sources.store import StoreState, TableStore, Transaction
 
@@ -43,10 +43,10 @@ class LoanMirror:
         self._order = order
         self._schema = LOANS.schema.add("change_id", ID).add("is_deleted", FLAG)
 
-    def start_from(self, changes: Transaction, landing: ParquetTables) -> None:
+    def start_from(self, changes: Transaction, landing: FileTables) -> None:
         """Begin with the landed loans, unless the mirror exists."""
         if self.table not in changes:
-            changes.adopt(self.table, landing.path(LOANS.name), self._schema)
+            changes.adopt(self.table, landing.paths(LOANS.name), self._schema)
 
     def apply(self, changes: Transaction, log: DataFrame) -> None:
         winners = latest_per_key(log.select(*self._schema.names), LOANS.key, self._order)
@@ -63,7 +63,7 @@ class LoanMirror:
 LOANS_BY_LOG_POSITION = LoanMirror("loans_by_log_position", order=("change_id",))
 
 
-def apply_loan_changes(log: DataFrame, landing: ParquetTables, store: TableStore) -> DataFrame:
+def apply_loan_changes(log: DataFrame, landing: FileTables, store: TableStore) -> DataFrame:
     """Merge any part of the change log, in any order, into the stored loans, and return those that are left."""
     with store.transaction() as changes:
         LOANS_BY_LOG_POSITION.start_from(changes, landing)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchtally.clock import Calendar
-from branchtally.functions.dates import month_range, month_start
+from branchtally.functions.dates import month_range
 
 
 def clip_to_calendar(intervals: DataFrame, start: str, end: str, calendar: Calendar) -> DataFrame:
@@ -17,19 +17,13 @@ def clip_to_calendar(intervals: DataFrame, start: str, end: str, calendar: Calen
     They are ``first_day`` and ``last_day``, and the first days of their months, ``first_month`` and
     ``last_month``. An interval that ends before it starts has no days.
     """
-    first_day = F.greatest(start, F.lit(calendar.first_day))
-    last_day = F.least(end, F.lit(calendar.last_day))
-    return intervals.where(
-        (F.col(start) <= F.col(end))
-        & (F.col(start) <= F.lit(calendar.last_day))
-        & (F.col(end) >= F.lit(calendar.first_day))
-    ).withColumns(
-        {
-            "first_day": first_day,
-            "last_day": last_day,
-            "first_month": month_start(first_day),
-            "last_month": month_start(last_day),
-        }
+    opens, closes = f"DATE '{calendar.first_day}'", f"DATE '{calendar.last_day}'"
+    return intervals.where(f"{start} <= {end} AND {start} <= {closes} AND {end} >= {opens}").selectExpr(
+        "*",
+        f"greatest({start}, {opens}) AS first_day",
+        f"least({end}, {closes}) AS last_day",
+        "trunc(first_day, 'month') AS first_month",
+        "trunc(last_day, 'month') AS last_month",
     )
 
 

@@ -28,11 +28,11 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` a further join condition.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    copies = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
-    condition = [F.col(key) == F.col(copy) for key, copy in zip(keys, copies)]
-    if where is not None:
-        condition.append(where)
-    return rows.join(lookup.withColumns(copies).drop(*keys), condition, how).drop(*copies)
+    values = [column for column in lookup.columns if column not in keys]
+    reshuffled = lookup.selectExpr(*(f"greatest({key}, {key}) AS _lookup_{key}" for key in keys), *values)
+    condition = F.expr(" AND ".join(f"{key} = _lookup_{key}" for key in keys))
+    joined = rows.join(reshuffled, condition if where is None else condition & where, how)
+    return joined.drop(*(f"_lookup_{key}" for key in keys))
 
 
 def version_spans(
@@ -55,12 +55,11 @@ def version_spans(
     )
 
 
-def asof_join(events: DataFrame, spans: DataFrame, key: str, at: Column, how: str = "inner") -> DataFrame:
-    """Add to each event the values of the one of ``version_spans`` that holds the instant ``at``.
+def asof_join(events: DataFrame, spans: DataFrame, key: str, at: str, how: str = "inner") -> DataFrame:
+    """Add to each event the values of the one of ``version_spans`` that holds the instant in ``at``.
 
     Spans of a key never overlap, so no event is multiplied. One without a span is dropped by an ``inner``
     join and gets nulls from a ``left`` join. Events are never sorted by time or gathered by key.
     """
-    started = F.col(SPAN_START).isNull() | (F.col(SPAN_START) <= at)
-    not_ended = F.col(SPAN_END).isNull() | (at < F.col(SPAN_END))
-    return lookup_join(events, spans, key, how, started & not_ended).drop(SPAN_START, SPAN_END)
+    in_span = F.expr(f"{at} >= coalesce({SPAN_START}, {at}) AND ({at} < {SPAN_END} OR {SPAN_END} IS NULL)")
+    return lookup_join(events, spans, key, how, in_span).drop(SPAN_START, SPAN_END)

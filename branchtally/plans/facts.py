@@ -30,19 +30,19 @@ def disbursements(
     Loans older than the first snapshot have neither. With ``backdate`` they are kept under the earliest
     versions, and ``is_backdated`` tells them apart.
     """
-    disbursed_at = utc_midnight("disbursement_date")
-    keyed = loans.where(in_calendar(F.col("disbursement_date"), calendar))
+    day = F.col("disbursement_date")
+    keyed = loans.where(in_calendar(day, calendar)).withColumn("disbursed_at", utc_midnight(day))
     for versions, natural_key, surrogate in (
         (dim_branch, "branch_id", "branch_key"),
         (customer_versions, CUSTOMER_ID, "customer_key"),
     ):
         values = [surrogate, F.col(VALID_FROM).alias(f"{surrogate}_since")]
         spans = version_spans(versions, natural_key, values, backdate=backdate)
-        keyed = asof_join(keyed, spans, natural_key, disbursed_at)
-    is_backdated = disbursed_at < F.greatest("branch_key_since", "customer_key_since")
+        keyed = asof_join(keyed, spans, natural_key, "disbursed_at")
+    is_backdated = F.expr("disbursed_at < greatest(branch_key_since, customer_key_since)")
     return keyed.select(
         "loan_id",
-        date_key("disbursement_date").alias("disbursement_date_key"),
+        date_key(day).alias("disbursement_date_key"),
         "branch_key",
         "customer_key",
         "branch_id",
@@ -73,8 +73,8 @@ def key_payments(payments: DataFrame, loans: DataFrame, branches: DataFrame, cal
     Payments outside the calendar, of an unknown loan or without a version in force are dropped.
     """
     paid_at = F.col("paid_at")
-    keyed = asof_join(payments.where(instant_in_calendar(paid_at, calendar)), loans, "loan_id", paid_at)
-    keyed = asof_join(keyed, branches, "branch_id", paid_at)
+    keyed = asof_join(payments.where(instant_in_calendar(paid_at, calendar)), loans, "loan_id", "paid_at")
+    keyed = asof_join(keyed, branches, "branch_id", "paid_at")
     return keyed.withColumn("payment_date_key", date_key(utc_date(paid_at)))
 
 
@@ -101,7 +101,8 @@ def policies(staged: DataFrame, customer_versions: DataFrame, calendar: Calendar
     """One row per policy with both coverage dates in the calendar. The customer key may be null."""
     start, end = F.col("coverage_start_date"), F.col("coverage_end_date")
     dated = staged.where(in_calendar(start, calendar) & in_calendar(end, calendar))
-    keyed = asof_join(dated, _holder_spans(customer_versions), "policy_holder_id", utc_midnight(start), "left")
+    dated = dated.withColumn("covered_from", utc_midnight(start))
+    keyed = asof_join(dated, _holder_spans(customer_versions), "policy_holder_id", "covered_from", "left")
     return keyed.select(
         "policy_id",
         date_key(start).alias("coverage_start_date_key"),
@@ -128,7 +129,7 @@ def claims(
         staged_policies.select("policy_id", "policy_holder_id"),
         "policy_id",
     )
-    return asof_join(held, _holder_spans(customer_versions), "policy_holder_id", filed_at, "left").select(
+    return asof_join(held, _holder_spans(customer_versions), "policy_holder_id", "filed_at", "left").select(
         "claim_id",
         date_key(utc_date(filed_at)).alias("filed_date_key"),
         "policy_id",

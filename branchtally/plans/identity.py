@@ -45,10 +45,10 @@ def customer_360(customers: DataFrame, holders: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, prefix: str, *own: str) -> DataFrame:
         shared = ("national_id", "phone_number", "full_name", "email")
-        return rows.select("loaded_at", *own, *(F.col(c).alias(f"{prefix}_{c}") for c in shared))
+        return rows.selectExpr("loaded_at", *own, *(f"{column} AS {prefix}_{column}" for column in shared))
 
     def surviving(column: str) -> Column:
-        return F.coalesce(f"lending_{column}", f"insurance_{column}")
+        return F.expr(f"coalesce(lending_{column}, insurance_{column})")
 
     people = WATERFALL.side_by_side(
         WATERFALL.pairs(customers, holders),

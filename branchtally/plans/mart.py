@@ -118,7 +118,7 @@ def monthly_claims_counted_once(claims: DataFrame, policies: DataFrame, customer
         claims, policies.select("policy_id", F.col("policy_holder_id").alias(HOLDER_ID)), "policy_id"
     )
     return (
-        asof_join(held, spans.dropna(subset="branch_id"), HOLDER_ID, F.col("filed_at"))
+        asof_join(held, spans.dropna(subset="branch_id"), HOLDER_ID, "filed_at")
         .groupBy("branch_id", utc_month("filed_at").alias(MONTH))
         .agg(F.count("*").alias("claim_count"), total("claim_amount").alias("claim_amount"))
     )

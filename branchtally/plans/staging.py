@@ -30,14 +30,13 @@ def staged_column(spec: TableSpec, column: str) -> str:
 
 def stage(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Stage a landing table. No row is dropped and no value is changed, except that a missing stamp is now."""
-    columns = []
-    for column in spec.operational().columns:
-        columns.append(F.col(column).alias(staged_column(spec, column)))
-        if column == "full_name":
-            columns.append(normalize_name(column).alias("normalized_full_name"))
-    return landed.select(
+    columns = [f"{column} AS {staged_column(spec, column)}" for column in spec.operational().columns]
+    if "full_name" in spec.columns:
+        landed = landed.withColumn("normalized_full_name", normalize_name("full_name"))
+        columns.insert(spec.columns.index("full_name") + 1, "normalized_full_name")
+    return landed.selectExpr(
         *columns,
-        F.lit(f"staging.{spec.name}").alias("record_source"),
-        F.lit(spec.system).alias("source_system"),
-        F.coalesce("loaded_at", F.current_timestamp()).alias("loaded_at"),
+        f"'staging.{spec.name}' AS record_source",
+        f"'{spec.system}' AS source_system",
+        "coalesce(loaded_at, current_timestamp()) AS loaded_at",
     )

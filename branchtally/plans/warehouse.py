@@ -12,7 +12,7 @@ from branchtally.clock import DEFAULT_RUN_DATE, Calendar
 from branchtally.operators.frames import newest
 from branchtally.plans import dimensions, facts, identity, mart, rollups, staging
 from branchtally.sources import schemas
-from branchtally.sources.files import ParquetTables, Tables
+from branchtally.sources.files import FileTables, ParquetTables
 from branchtally.sources.scratch import stash
 
 STAGED = {staging.model_name(spec): spec for spec in schemas.LANDING.values()}
@@ -47,7 +47,7 @@ class Warehouse:
     policies = _staged(schemas.POLICIES)
     claims = _staged(schemas.CLAIMS)
 
-    def __init__(self, landing: Tables, run_date: date, loads: Column | None = None):
+    def __init__(self, landing: FileTables, run_date: date, loads: Column | None = None):
         self.spark = landing.spark
         self.landing = landing
         self.run_date = run_date

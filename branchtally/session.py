@@ -36,7 +36,10 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Both spare a build seconds of overhead: recording the call site of every column expression, and
+            # compiling the same generated code again because the default cache holds too few classes.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -20,6 +20,12 @@ class Tables(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+class FileTables(Tables, Protocol):
+    """Tables that are kept as Parquet files, which another table can therefore start from."""
+
+    def paths(self, name: str) -> list[str]: ...
+
+
 class ParquetTables:
     """A folder with a Parquet file or directory ``<name>.parquet`` for each declared table."""
 
@@ -31,17 +37,17 @@ class ParquetTables:
     def __contains__(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")
 
-    def path(self, name: str) -> str:
-        return self._folder.path(f"{name}.parquet")
+    def paths(self, name: str) -> list[str]:
+        return [self._folder.path(f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema, which also saves inferring one."""
-        return self.spark.read.schema(self._specs[name].schema).parquet(self.path(name))
+        return self.spark.read.schema(self._specs[name].schema).parquet(*self.paths(name))
 
     def as_found(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the tables that exist, with the columns and types that their files really have."""
         present = [name for name in names if name in self]
-        found = map_concurrently(self.spark, lambda name: self.spark.read.parquet(self.path(name)), present)
+        found = map_concurrently(self.spark, lambda name: self.spark.read.parquet(*self.paths(name)), present)
         return dict(zip(present, found))
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:

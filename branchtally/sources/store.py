@@ -70,12 +70,12 @@ class Transaction(StoreState):
         super().__init__(spark, folder, tables, notes)
         self._written: list[str] = []
 
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
+    def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         """Start a table from existing Parquet files without copying them. They must stay as they are.
 
-        Columns of ``schema`` that the files lack read as null.
+        The paths must include their scheme. Columns of ``schema`` that the files lack read as null.
         """
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": [Folder(self.spark, path).location]}
+        self.tables[name] = {"schema": schema.jsonValue(), "paths": list(paths)}
 
     def replace(
         self,

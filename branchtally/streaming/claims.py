@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from branchtally.functions.text import matches_whole
 from branchtally.operators.merge import first_deliveries, latest_per_key, latest_wins, upsert
-from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import CLAIM_MESSAGES, CLAIMS, ID, INSTANT, MONEY, Field
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, Transaction
@@ -71,25 +70,22 @@ class LandClaims(StreamJob):
 
     CURRENT = "claims_by_message"
     QUARANTINE = "claim_message_quarantine"
+    SCHEMA = CLAIMS.operational().schema.add(MESSAGE_ID, ID)
 
     name = "land_claims"
     feed = CLAIM_MESSAGES
     tables = {CURRENT: ("claim_id",), QUARANTINE: (MESSAGE_ID,)}
 
-    def __init__(self, landing: ParquetTables):
-        self._landing = landing
-        self._schema = CLAIMS.operational().schema.add(MESSAGE_ID, ID)
-
     def prepare(self, changes: Transaction) -> None:
         if self.CURRENT not in changes:
-            changes.adopt(self.CURRENT, self._landing.path(CLAIMS.name), self._schema)
+            changes.adopt(self.CURRENT, self.warehouse.landing.paths(CLAIMS.name), self.SCHEMA)
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         is_invalid = F.col("reason").isNotNull()
         messages = stash(parse_messages(batch).withColumn("payload", F.when(is_invalid, F.col("payload"))))
         invalid = messages.where(is_invalid).select(*self.feed.columns, "reason")
         changes.append(self.QUARANTINE, first_deliveries(changes, [self.QUARANTINE], invalid, MESSAGE_ID))
-        claims = latest_per_key(messages.where(~is_invalid).select(*self._schema.names), CLAIMS.key, [MESSAGE_ID])
+        claims = latest_per_key(messages.where(~is_invalid).select(*self.SCHEMA.names), CLAIMS.key, [MESSAGE_ID])
         upsert(changes, self.CURRENT, claims, CLAIMS.key, latest_wins(MESSAGE_ID))
 
     def result(self, state: StoreState) -> DataFrame:

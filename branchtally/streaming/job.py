@@ -14,6 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.schemas import TableSpec
 from branchtally.sources.scratch import scratch_scope
 from branchtally.sources.store import StoreState, TableStore, Transaction
@@ -26,13 +27,17 @@ ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 class StreamJob(ABC):
     """Applies a feed to some tables, each micro-batch exactly once. Give every job a store of its own.
 
-    ``tables`` names the tables that the job writes, with the columns by which each is ordered.
+    ``tables`` names the tables that the job writes, with the columns by which each is ordered. ``warehouse``
+    supplies whatever static data the job needs.
     """
 
     name: ClassVar[str]
     feed: ClassVar[TableSpec]
     tables: ClassVar[Mapping[str, tuple[str, ...]]]
 
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
     def prepare(self, changes: Transaction) -> None:
         """Set up what the job needs before its first batch."""
 

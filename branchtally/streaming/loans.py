@@ -12,7 +12,6 @@ from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.joins import lookup_join
 from branchtally.operators.merge import combined_by, first_deliveries, known_keys, upsert
 from branchtally.operators.sequences import runs
-from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import LOAN_CHANGES
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, Transaction
@@ -30,11 +29,8 @@ class MergeLoans(StreamJob):
     feed = LOAN_CHANGES
     tables = {MIRROR.table: ("loan_id",)}
 
-    def __init__(self, landing: ParquetTables):
-        self._landing = landing
-
     def prepare(self, changes: Transaction) -> None:
-        self.MIRROR.start_from(changes, self._landing)
+        self.MIRROR.start_from(changes, self.warehouse.landing)
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         self.MIRROR.apply(changes, batch)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from branchtally.clock import DEFAULT_RUN_DATE
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.files import ParquetTables
-from branchtally.sources.schemas import LOANS
 from branchtally.sources.store import TableStore
 from branchtally.streaming.claims import LandClaims
 from branchtally.streaming.job import StreamJob
@@ -19,43 +18,44 @@ from branchtally.streaming.repayments import FailedPaymentRecovery, HourlyRepaym
 
 def stream_land_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repayment event once, landed or quarantined with the reason."""
-    return _catch_up(spark, data_dir, LandRepayments())
+    return _catch_up(LandRepayments, spark, data_dir)
 
 
 def stream_repayment_facts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Repayment events as fact rows, keyed to the branch and customer versions in force."""
-    return _catch_up(spark, data_dir, RepaymentFacts(Warehouse.over_folder(spark, data_dir, run_date)))
+    return _catch_up(RepaymentFacts, spark, data_dir, run_date)
 
 
 def stream_hourly_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, failures, completed amount and late arrivals per branch and hour."""
-    return _catch_up(spark, data_dir, HourlyRepayments(ParquetTables(spark, data_dir).read(LOANS.name)))
+    return _catch_up(HourlyRepayments, spark, data_dir)
 
 
 def stream_failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed payment, and the retry that succeeded within a day if there was one."""
-    return _catch_up(spark, data_dir, FailedPaymentRecovery())
+    return _catch_up(FailedPaymentRecovery, spark, data_dir)
 
 
 def stream_merge_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan as of its newest load, landed or captured, with deleted ones flagged."""
-    return _catch_up(spark, data_dir, MergeLoans(ParquetTables(spark, data_dir)))
+    return _catch_up(MergeLoans, spark, data_dir)
 
 
 def stream_loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each loan's status, in the order of the change log."""
-    return _catch_up(spark, data_dir, LoanStatusHistory())
+    return _catch_up(LoanStatusHistory, spark, data_dir)
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and the repeated deliveries in each load of the change feed."""
-    return _catch_up(spark, data_dir, ReplicationLag())
+    return _catch_up(ReplicationLag, spark, data_dir)
 
 
 def stream_land_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim as of its last valid message, or as landed if it has none."""
-    return _catch_up(spark, data_dir, LandClaims(ParquetTables(spark, data_dir)))
+    return _catch_up(LandClaims, spark, data_dir)
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    return job.catch_up(ParquetTables(spark, data_dir).stream(job.feed.name), TableStore.temporary(spark))
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    folder = ParquetTables(spark, data_dir)
+    return job(Warehouse(folder, run_date)).catch_up(folder.stream(job.feed.name), TableStore.temporary(spark))

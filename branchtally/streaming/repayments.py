@@ -58,13 +58,13 @@ class RepaymentFacts(StreamJob):
     tables = {FACTS: (EVENT_ID,)}
 
     def __init__(self, warehouse: Warehouse):
-        self._calendar = warehouse.calendar
+        super().__init__(warehouse)
         self._loans = stash(facts.loan_spans(warehouse.loans, warehouse.customer_versions), "loan-spans")
         self._branches = facts.branch_spans(warehouse.dim_branch)
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         events = first_deliveries(changes, self.tables, batch, EVENT_ID)
-        rows = facts.key_payments(events, self._loans, self._branches, self._calendar).select(
+        rows = facts.key_payments(events, self._loans, self._branches, self.warehouse.calendar).select(
             EVENT_ID,
             "repayment_id",
             "payment_date_key",
@@ -92,15 +92,12 @@ class HourlyRepayments(StreamJob):
     feed = REPAYMENT_EVENTS
     tables = {COUNTED: (EVENT_ID,), TOTALS: ("hour_start", "branch_id")}
 
-    def __init__(self, loans: DataFrame):
-        self._branch_of_loan = loans.select("loan_id", "branch_id")
-
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         placeable = batch.dropna(subset=["loan_id", "paid_at"]).drop("repayment_id")
         events = changes.append(self.COUNTED, first_deliveries(changes, [self.COUNTED], placeable, EVENT_ID))
         hour = utc_hour("paid_at")
         added = (
-            lookup_join(events, self._branch_of_loan, "loan_id")
+            lookup_join(events, self.warehouse.loans.select("loan_id", "branch_id"), "loan_id")
             .groupBy("branch_id", hour.alias("hour_start"))
             .agg(
                 F.count("*").alias("event_count"),
