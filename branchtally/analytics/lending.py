@@ -125,19 +125,19 @@ def realized_yields(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     Payments are totalled per day before they are gathered, so a loan's list has one entry per day at most.
     """
     finished = loans.where(F.col("loan_status").isin(*FINISHED_STATUSES) & (F.col("principal_amount") > 0))
-    day = F.datediff("paid_on", "disbursement_date")
+    payments = repayments.where(is_completed() & (F.col("amount") > 0))
     factor = daily_growth_factor(F.col("principal_amount"), F.col("repaid_amount"), F.sort_array("flows"))
     return (
-        repayments.where(is_completed() & (F.col("amount") > 0))
-        .groupBy("loan_id", utc_date("paid_at").alias("paid_on"))
+        lookup_join(payments, finished.select("loan_id", "principal_amount", "disbursement_date"), "loan_id")
+        .withColumn("day", F.datediff(utc_date("paid_at"), "disbursement_date"))
+        .where(F.col("day") > 0)
+        .groupBy("loan_id", "principal_amount", "day")
         .agg(F.count("*").alias("payments"), total("amount").alias("amount"))
-        .join(finished.select("loan_id", "principal_amount", "disbursement_date"), "loan_id")
-        .where(day > 0)
         .groupBy("loan_id", "principal_amount")
         .agg(
             F.sum("payments").alias("payment_count"),
             total("amount").alias("repaid_amount"),
-            F.collect_list(F.struct(day.alias("day"), F.col("amount").cast("double").alias("amount"))).alias("flows"),
+            F.collect_list(F.struct("day", F.col("amount").cast("double").alias("amount"))).alias("flows"),
         )
         .withColumn("daily_factor", factor)
         .drop("flows")
@@ -150,9 +150,12 @@ def paying_customers(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     Distinct counts do not add up, but their sketches do: each month is sketched once and merged upwards.
     """
     return (
-        _completed_with_loan(loans, repayments)
-        .groupBy("branch_id", utc_month("paid_at").alias(MONTH))
-        .agg(F.count("*").alias("payments"), distinct_sketch(F.col(CUSTOMER_ID)).alias("customers"))
+        repayments.where(is_completed())
+        .groupBy("loan_id", utc_month("paid_at").alias(MONTH))
+        .count()
+        .join(loans.select("loan_id", "branch_id", CUSTOMER_ID), "loan_id")
+        .groupBy(*GRAIN)
+        .agg(F.sum("count").alias("payments"), distinct_sketch(F.col(CUSTOMER_ID)).alias("customers"))
         .select("branch_id", each_period(F.col(MONTH), ["month", "quarter", "year"]), "payments", "customers")
         .groupBy("branch_id", "grain", "period_start")
         .agg(
@@ -167,7 +170,7 @@ def repayment_quantiles(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx("amount", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     return (
-        _completed_with_loan(loans, repayments)
+        lookup_join(repayments.where(is_completed()), loans.select("loan_id", "branch_id"), "loan_id")
         .groupBy("branch_id", F.year(utc_date("paid_at")).alias("year_number"))
         .agg(
             F.count("*").alias("repayment_count"),
@@ -178,7 +181,3 @@ def repayment_quantiles(loans: DataFrame, repayments: DataFrame) -> DataFrame:
 
 def _completed_through(repayments: DataFrame, last_month: date) -> DataFrame:
     return repayments.where(is_completed() & (F.col("paid_at") < utc_midnight(F.add_months(F.lit(last_month), 1))))
-
-
-def _completed_with_loan(loans: DataFrame, repayments: DataFrame) -> DataFrame:
-    return lookup_join(repayments.where(is_completed()), loans.select("loan_id", "branch_id", CUSTOMER_ID), "loan_id")

@@ -20,7 +20,7 @@ from branchtally.jobs.policy_extract import merge_extract
 from branchtally.jobs.refresh import Refresh, publish
 from branchtally.jobs.steps import FAILED, RunReport
 from branchtally.operators.checks import ChecksFailed, require_passed
-from branchtally.plans.warehouse import MART
+from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.quality import contracts, suites
 from branchtally.registry import named_queries
 from branchtally.serving.metrics import MetricRequest, evaluate
@@ -63,6 +63,7 @@ OPTIONS = {
     "--output": {"help": "write all rows as Parquet to this new folder, instead of showing the first"},
     "logical_dates": {"nargs": "+", "type": load_stamp},
     "table": {},
+    "statement": {},
     "model": {"help": "such as dim_branch or staging.stg_lending_loans"},
     "metrics": {"nargs": "+"},
     "job": {"choices": STREAM_JOBS},
@@ -222,7 +223,7 @@ def _fold_repayments(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("stream", "job", "--tables", "--landing", "--warehouse", "--store", "--interval", "--max-files")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream job on a feed in the folder of tables."""
-    job = STREAM_JOBS[args.job](open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse)))
+    job = STREAM_JOBS[args.job](_warehouse(spark, args))
     feed = ParquetTables(spark, args.tables).stream(job.feed.name, args.max_files)
     job.start(feed, TableStore(spark, args.store), args.interval).awaitTermination()
 
@@ -230,14 +231,20 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 @command("show", "model", "--landing", "--warehouse", "--output")
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read a built model."""
-    return open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse)).read(args.model)
+    return _warehouse(spark, args).read(args.model)
+
+
+@command("sql", "statement", "--landing", "--warehouse", "--output")
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Query the built models in Spark SQL."""
+    return _warehouse(spark, args).sql(args.statement)
 
 
 @command("metrics", "metrics", "--landing", "--warehouse", "--by", "--grain", "--where", "--output")
 def _metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate declared metrics over the built warehouse."""
     request = MetricRequest(args.metrics, args.by, args.grain, {name: values for name, *values in args.where})
-    return evaluate(open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse)), request)
+    return evaluate(_warehouse(spark, args), request)
 
 
 @command("query", "name", "--tables", "--run-date", "--output")
@@ -254,6 +261,10 @@ def _landing(spark: SparkSession, args: Arguments) -> StoreState | ParquetTables
     return state if state.tables else ParquetTables(spark, args.landing)
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse))
+
+
 def _sources(spark: SparkSession, args: Arguments) -> ParquetTables | DatabaseTables:
     if args.sources:
         return ParquetTables(spark, args.sources, schemas.OPERATIONAL)

@@ -12,6 +12,7 @@ DEFAULT_LOAD_DATE = DEFAULT_RUN_DATE + timedelta(days=1)
 
 CALENDAR_REACH = timedelta(days=800)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 
 LogicalDate = str | date | datetime | None
 

@@ -7,8 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_STEPS = 64
-TOLERANCE = 1e-14
+MAX_STEPS = 32
+
+# The error left after a step is about the square of the step, so one this small is the last that can matter.
+LAST_STEP = 1e-11
 
 
 def daily_growth_factor(outlay: Column, returned: Column, flows: Column) -> Column:
@@ -53,7 +55,7 @@ def _log_rate(shares: Column) -> Column:
             return state(current["rate"] + step, step)
 
         improved = F.aggregate(shares, sums(F.lit(0.0), F.lit(0.0)), add, newton_step)
-        return F.when(current["step"] > TOLERANCE, improved).otherwise(current)
+        return F.when(current["step"] > LAST_STEP, improved).otherwise(current)
 
     start = F.array_max(F.transform(shares, lambda flow: flow["log_share"] / flow["day"]))
     return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), state(start, F.lit(1.0)), advance)["rate"]

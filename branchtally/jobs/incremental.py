@@ -33,16 +33,18 @@ def extend_customer_dimension(landing: Tables, store: TableStore, before: dateti
 
     Only they are resolved, and compared with the current versions. The result equals a full rebuild.
     """
+    # Closed versions never change again, so they are stored apart from the current ones.
+    order = ["is_current", CUSTOMER_HISTORY.surrogate]
     with store.transaction() as changes:
         unseen = _unseen_loads(changes, CUSTOMER_VERSIONS, before)
         customers, holders = (_staged(landing, spec, unseen) for spec in (CUSTOMERS, HOLDERS))
         seen_through = newest(stack(rows.select("loaded_at") for rows in (customers, holders)))
         snapshots = identity.customer_360(customers, holders)
         if CUSTOMER_VERSIONS not in changes:
-            changes.replace(CUSTOMER_VERSIONS, CUSTOMER_HISTORY.build(snapshots))
+            changes.replace(CUSTOMER_VERSIONS, CUSTOMER_HISTORY.build(snapshots).sortWithinPartitions(*order))
         elif seen_through:
             versions = CUSTOMER_HISTORY.changes(changes.read(CUSTOMER_VERSIONS), snapshots)
-            upsert(changes, CUSTOMER_VERSIONS, versions, [CUSTOMER_HISTORY.surrogate])
+            upsert(changes, CUSTOMER_VERSIONS, versions, [CUSTOMER_HISTORY.surrogate], order=order)
         if seen_through:
             changes.notes[_mark(CUSTOMER_VERSIONS)] = seen_through.isoformat()
 

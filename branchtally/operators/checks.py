@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.clock import EPOCH
+from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.functions.amounts import TOTAL_TYPE, total
 from branchtally.operators.frames import literal_structs, stack
 from branchtally.operators.history import VALID_TO, with_next_start
@@ -80,7 +80,7 @@ def minimum(column: str, bound: float) -> Rule:
 
 def fresh(column: str, as_of: datetime, max_age: timedelta) -> Rule:
     """Observes the age of the newest instant in seconds, rounded down."""
-    now = (as_of - EPOCH) // timedelta(microseconds=1)
+    now = (as_of - EPOCH) // MICROSECOND
     return Rule(f"unix_seconds(timestamp_micros({now} - unix_micros(max({column}))))", below=max_age.total_seconds())
 
 

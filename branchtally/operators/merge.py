@@ -5,16 +5,17 @@ Tables are written in key order, so a batch of recent keys touches few files and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampType
 
-from branchtally.clock import EPOCH
+from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.operators.frames import newest, stack
-from branchtally.sources.scratch import stash
+from branchtally.sources.scratch import scratch_scope, stash
 from branchtally.sources.store import StoreState, Transaction
 
 # Given some stored rows, the incoming rows and the key columns, returns the rows to store.
@@ -48,19 +49,29 @@ def combined_by(aggregates: Mapping[str, Callable[[str], Column]]) -> Resolver:
 
 
 def upsert(
-    changes: Transaction, table: str, rows: DataFrame, keys: Sequence[str], resolve: Resolver = incoming_wins
+    changes: Transaction,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    resolve: Resolver = incoming_wins,
+    order: Sequence[str] | None = None,
 ) -> None:
-    """Insert new keys and let ``resolve`` settle known ones. ``rows`` must hold each key once, never null."""
+    """Insert new keys and let ``resolve`` settle known ones. ``rows`` must hold each key once, never null.
+
+    Rewritten rows are stored by ``order``, by default the keys.
+    """
+    order = order or keys
     if table not in changes:
-        changes.replace(table, rows.sort(*keys))
+        changes.replace(table, rows.sort(*order))
         return
-    incoming = stash(rows, "incoming")
-    in_range = _in_key_range(incoming, keys[0])
-    changes.rewrite(
-        table,
-        affected=lambda stored: stored.where(in_range).join(incoming, list(keys), "left_semi"),
-        update=lambda stored: resolve(stored, incoming, keys).sort(*keys),
-    )
+    with scratch_scope(changes.spark):
+        incoming = stash(rows, "incoming")
+        in_range = in_range_of(incoming, keys[0])
+        changes.rewrite(
+            table,
+            affected=lambda stored: stored.where(in_range).join(incoming, list(keys), "left_semi"),
+            update=lambda stored: resolve(stored, incoming, keys).sort(*order),
+        )
 
 
 def merge_newer(
@@ -96,31 +107,37 @@ class AppendResult:
 
 def append_unique(changes: Transaction, table: str, rows: DataFrame, key: str) -> AppendResult:
     """Append all rows, or none if a key repeats among them or is stored already."""
-    offered = stash(rows, "offered")
-    per_key = offered.groupBy(key).count()
-    known = known_keys(changes, [table], offered, key).withColumn("_known", F.lit(True))
-    counts = per_key.join(known, key, "left").agg(
-        F.zeroifnull(F.sum("count")), F.count_if((F.col("count") > 1) | F.col("_known"))
-    )
-    result = AppendResult(*counts.first())
-    if result.appended and (result.offered_rows or table not in changes):
-        changes.append(table, offered)
+    with scratch_scope(changes.spark):
+        offered = stash(rows, "offered")
+        known = known_keys(changes, [table], offered, key).withColumn("_known", F.lit(True))
+        per_key = offered.groupBy(key).count().join(known, key, "left")
+        result = AppendResult(*per_key.selectExpr("zeroifnull(sum(count))", "count_if(count > 1 OR _known)").first())
+        if result.appended and (result.offered_rows or table not in changes):
+            changes.append(table, offered)
     return result
 
 
-def known_keys(state: StoreState, tables: Sequence[str], batch: DataFrame, key: str) -> DataFrame:
+def known_keys(state: StoreState, tables: Iterable[str], batch: DataFrame, key: str) -> DataFrame:
     """The stored keys that the batch could repeat. Files outside the batch's key range are skipped."""
     stored = [state.read(table).select(key) for table in tables if table in state]
-    return stack(stored).where(_in_key_range(batch, key)) if stored else batch.select(key).limit(0)
+    return stack(stored).where(in_range_of(batch, key)) if stored else batch.select(key).limit(0)
 
 
-def first_deliveries(state: StoreState, tables: Sequence[str], batch: DataFrame, key: str) -> DataFrame:
+def first_deliveries(state: StoreState, tables: Iterable[str], batch: DataFrame, key: str) -> DataFrame:
     """One copy of each row of the batch whose key none of the tables has. Rows with equal keys are copies."""
     return batch.distinct().join(known_keys(state, tables, batch, key), key, "left_anti")
 
 
-def _in_key_range(batch: DataFrame, key: str) -> Column:
-    if not isinstance(batch.schema[key].dataType, IntegralType):
-        return F.lit(True)
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(lowest), F.lit(highest))
+def in_range_of(batch: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
+    """Literal bounds around a batch's ids, or its instants and a ``margin``, by which a scan can skip files.
+
+    A column of any other type is not bounded.
+    """
+    data_type = batch.schema[column].dataType
+    if isinstance(data_type, IntegralType):
+        return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+    if isinstance(data_type, TimestampType):
+        slack = margin // MICROSECOND
+        bounds = batch.agg(F.unix_micros(F.min(column)) - slack, F.unix_micros(F.max(column)) + slack).first()
+        return F.col(column).between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
+    return F.lit(True)

@@ -38,6 +38,46 @@ def staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(outline, STAGED)).select("model", "record_id", "loaded_at", *optional, *AUDIT_COLUMNS)
 
 
+def stage_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed branch row, with audit columns."""
+    return Warehouse.over_folder(spark, data_dir).branches
+
+
+def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed customer row, with the normalized name that matching uses."""
+    return Warehouse.over_folder(spark, data_dir).customers
+
+
+def stage_policy_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed holder row, with the normalized name that matching uses."""
+    return Warehouse.over_folder(spark, data_dir).holders
+
+
+def stage_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications under the warehouse's column names."""
+    return Warehouse.over_folder(spark, data_dir).applications
+
+
+def stage_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans under the warehouse's column names."""
+    return Warehouse.over_folder(spark, data_dir).loans
+
+
+def stage_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayments under the warehouse's column names."""
+    return Warehouse.over_folder(spark, data_dir).repayments
+
+
+def stage_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies under the warehouse's column names."""
+    return Warehouse.over_folder(spark, data_dir).policies
+
+
+def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims under the warehouse's column names."""
+    return Warehouse.over_folder(spark, data_dir).claims
+
+
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and holders matched within each snapshot, each pair or leftover under a master id."""
     return Warehouse.over_folder(spark, data_dir).identity_resolution

@@ -67,6 +67,12 @@ class Warehouse:
             self.pin(model, self.stage(STAGED[model], self.loads))
         return getattr(self, model)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which each model is a table of its name. The models become views of the session."""
+        for model in LAYER_OF:
+            self.read(model).createOrReplaceTempView(model)
+        return self.spark.sql(statement)
+
     def stage(self, spec: schemas.TableSpec, loads: Column | None = None) -> DataFrame:
         """Stage some loads of a table. The condition applies to landing, where it can skip whole files."""
         landed = self.landing.read(spec.name)

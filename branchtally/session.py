@@ -19,8 +19,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Join by hashing, without sorting, where every partition of one side has turned out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Spark's default, INT96, carries no statistics, so a filter on a load time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

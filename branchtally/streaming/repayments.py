@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.clock import MICROSECOND
 from branchtally.functions.amounts import total, total_or_zero
 from branchtally.functions.dates import utc_hour
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
-from branchtally.operators.merge import combined_by, first_deliveries, upsert
+from branchtally.operators.merge import combined_by, first_deliveries, in_range_of, upsert
 from branchtally.operators.sequences import first_after
 from branchtally.plans import facts
 from branchtally.plans.warehouse import Warehouse
@@ -129,7 +130,7 @@ class FailedPaymentRecovery(StreamJob):
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         payment = ["loan_id", "amount"]
-        window = self.RETRY_WINDOW // timedelta(microseconds=1)
+        window = self.RETRY_WINDOW // MICROSECOND
         paid = F.unix_micros("paid_at")
         usable = batch.where(_has_status("failed", "completed")).select(EVENT_ID, *payment, "paid_at", "status")
         has_history = self.ATTEMPTS in changes
@@ -138,7 +139,8 @@ class FailedPaymentRecovery(StreamJob):
         if has_history:
             reach = attempts.groupBy(*payment).agg(F.min(paid).alias("earliest"), F.max(paid).alias("latest"))
             is_near = paid.between(F.col("earliest") - window, F.col("latest") + window)
-            attempts = stash(lookup_join(changes.read(self.ATTEMPTS), reach, payment, where=is_near))
+            recent = changes.read(self.ATTEMPTS).where(in_range_of(attempts, "paid_at", self.RETRY_WINDOW))
+            attempts = stash(lookup_join(recent, reach, payment, where=is_near))
             failures = attempts.where(_has_status("failed") & (paid <= F.col("latest")))
 
         followed = first_after(failures, attempts.where(_has_status("completed")), payment, "paid_at", EVENT_ID)
