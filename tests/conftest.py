@@ -51,6 +51,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture
+def awkward(spark, awkward_dir) -> ParquetTables:
+    return ParquetTables(spark, awkward_dir)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "a store"))

@@ -128,13 +128,14 @@ def test_first_after_is_strictly_later_and_breaks_ties_by_value(spark, draw):
 
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, draw):
-    edges = [*pairwise(range(400)), *((1000, leaf) for leaf in range(1001, 1300)), (5000, 5000)]
+    edges = [*pairwise(range(400)), *((1000, leaf) for leaf in range(1001, 1300))]
     edges += [tuple(draw.sample(range(2000, 2300), 2)) for _ in range(170)]
     groups = {}
-    for a, b in edges[:-171] + edges[-170:]:
+    for a, b in edges:
         merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
         groups.update(dict.fromkeys(merged, merged))
-    labelled = rows_of(connected_components(frame(spark, "a long, b long", edges)), "component", "node")
+    with_a_loop = frame(spark, "a long, b long", [*edges, (5000, 5000)])
+    labelled = rows_of(connected_components(with_a_loop), "component", "node")
     found = [frozenset(node for _, node in members) for _, members in groupby(labelled, key=lambda row: row[0])]
     assert len(labelled) == len(groups)
     assert set(found) == set(groups.values())
