@@ -13,5 +13,7 @@ WITH active AS (
     FROM active p ASOF JOIN starts s ON s.policy_holder_id = p.policy_holder_id AND coverage_start_date >= spell_start
     GROUP BY 1, 2
 )
-SELECT *, (spell_start - lag(spell_end) OVER (PARTITION BY policy_holder_id ORDER BY spell_start) - 1)::INTEGER AS gap_days
+SELECT
+    *,
+    (spell_start - lag(spell_end) OVER (PARTITION BY policy_holder_id ORDER BY spell_start) - 1)::INTEGER AS gap_days
 FROM spells

@@ -2,7 +2,8 @@
 SELECT
     master_customer_id, match_method, loan_count, ifnull(principal, 0)::DECIMAL(24, 2) AS principal_amount,
     ifnull(repaid, 0)::DECIMAL(24, 2) AS repaid_amount, policy_count,
-    ifnull(premium, 0)::DECIMAL(24, 2) AS premium_amount, claim_count, ifnull(claimed, 0)::DECIMAL(24, 2) AS claim_amount,
+    ifnull(premium, 0)::DECIMAL(24, 2) AS premium_amount, claim_count,
+    ifnull(claimed, 0)::DECIMAL(24, 2) AS claim_amount,
     if(loan_count > 0, if(policy_count > 0, 'both', 'loans'), if(policy_count > 0, 'policies', 'none')) AS holds
 FROM current_people,
     LATERAL (

@@ -1,6 +1,7 @@
 -- uses: loan_payments
 WITH ages AS (
-    SELECT *, unnest(generate_series(0, date_diff('month', vintage_month, DATE '2026-04-01')))::INTEGER AS months_on_book
+    SELECT *,
+        unnest(generate_series(0, date_diff('month', vintage_month, DATE '2026-04-01')))::INTEGER AS months_on_book
     FROM (
         SELECT
             date_trunc('month', disbursement_date)::DATE AS vintage_month, count(*) AS loan_count,

@@ -150,8 +150,10 @@ def _check_history(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("check-contracts", "--landing")
 def _check_contracts(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Hold the landing tables to their contracts."""
-    return contracts.contract_report(spark, _landing(spark, args).as_found(schemas.LANDING), schemas.LANDING)
+    """Hold the landing tables to their contracts. A table without one fails, as does one without a table."""
+    landing = _landing(spark, args)
+    tables = landing.as_found(name for name in landing.names() if name not in schemas.FEEDS)
+    return contracts.contract_report(spark, tables, schemas.LANDING)
 
 
 @command("check-source-contracts", "--sources", "--readers")

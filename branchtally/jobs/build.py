@@ -25,8 +25,8 @@ STAGED_LOANS = model_name(LOANS)
 BUILD_WAVES = (
     ("customer_360", STAGED_LOANS, "policy_claim_summary", "dim_branch", "dim_date"),
     ("dim_customer", "daily_loan_cashflow"),
-    FACTS,
-    (MART,),
+    ("fact_disbursement", "fact_policy", "fact_claim"),
+    ("fact_repayment", MART),
 )
 
 

@@ -58,7 +58,9 @@ class Waterfall:
             paired = shared.selectExpr(
                 f"stack(2, {self.left_id}, TRUE, {self.right_id}, FALSE) AS (_id, _is_left)", self.scope, "1 AS _paired"
             )
-            waiting = waiting.join(paired, ["_id", "_is_left", self.scope], "left").where("_paired IS NULL").drop("_paired")
+            # An anti-join would be pushed into both halves of the union, and evaluate the rule for each.
+            marked = waiting.join(paired, ["_id", "_is_left", self.scope], "left")
+            waiting = marked.where("_paired IS NULL").drop("_paired")
 
     def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The scope, both ids and ``rule_name`` of every pair."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from branchtally.functions.text import normalize_name
 from branchtally.sources.schemas import APPLICATIONS, CLAIMS, LOANS, POLICIES, REPAYMENTS, TableSpec

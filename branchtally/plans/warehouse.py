@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchtally.clock import DEFAULT_RUN_DATE, Calendar
+from branchtally.functions.sql import register_functions
 from branchtally.operators.frames import newest
 from branchtally.plans import dimensions, facts, identity, mart, rollups, staging
 from branchtally.sources import schemas
@@ -68,7 +69,8 @@ class Warehouse:
         return getattr(self, model)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which each model is a table of its name. The models become views of the session."""
+        """Run Spark SQL over the models by name. They and ``functions.sql`` are registered for the session."""
+        register_functions(self.spark)
         for model in LAYER_OF:
             self.read(model).createOrReplaceTempView(model)
         return self.spark.sql(statement)

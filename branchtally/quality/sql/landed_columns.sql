@@ -4,7 +4,8 @@
 WITH tables(table_name, is_snapshot, names) AS (
     VALUES
         ('lending_branches', TRUE, 'branch_id branch_name city opened_at'),
-        ('lending_customers', TRUE, 'customer_id national_id phone_number full_name email primary_branch_id created_at'),
+        ('lending_customers', TRUE,
+            'customer_id national_id phone_number full_name email primary_branch_id created_at'),
         ('insurance_policy_holders', TRUE, 'policy_holder_id national_id phone_number full_name email created_at'),
         ('lending_loan_applications', FALSE, 'application_id customer_id branch_id amount_requested status applied_at'),
         ('lending_loans', FALSE,
@@ -14,7 +15,9 @@ WITH tables(table_name, is_snapshot, names) AS (
             || 'coverage_start_date coverage_end_date status'),
         ('insurance_claims', FALSE, 'claim_id policy_id claim_amount status filed_at settled_at')
 ), declared AS (
-    SELECT table_name, is_snapshot, split_part(names, ' ', 1) AS own_id, unnest(split(names || ' loaded_at', ' ')) AS column_name
+    SELECT
+        table_name, is_snapshot, split_part(names, ' ', 1) AS own_id,
+        unnest(split(names || ' loaded_at', ' ')) AS column_name
     FROM tables
 ), cells AS (
     SELECT table_name, column_name, cell, if(is_snapshot, stamp, NULL) AS within, count(*) AS copies

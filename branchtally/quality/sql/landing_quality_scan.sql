@@ -1,12 +1,14 @@
 -- uses: landed_columns, invalid_value_records
 SELECT
     table_name, check_name, column_name, found::DECIMAL(24, 2) AS observed,
-    ifnull(CASE check_name WHEN 'minimum' THEN found >= 0 WHEN 'freshness' THEN found < 172800 ELSE found = 0 END, FALSE)
+    CASE check_name WHEN 'minimum' THEN found >= 0 WHEN 'freshness' THEN found < 172800 ELSE found = 0 END IS TRUE
         AS passed
 FROM (
     SELECT table_name, 'missing', column_name, null_count FROM landed_columns WHERE is_required
     UNION ALL
-    SELECT table_name, 'duplicate', column_name, repeats FROM landed_columns WHERE is_id OR column_name = 'policy_number'
+    SELECT table_name, 'duplicate', column_name, repeats
+    FROM landed_columns
+    WHERE is_id OR column_name = 'policy_number'
     UNION ALL
     SELECT table_name, 'invalid', column_name, count(rule_name)
     FROM landed_columns LEFT JOIN invalid_value_records USING (table_name, column_name)

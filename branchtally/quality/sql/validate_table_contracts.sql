@@ -19,7 +19,7 @@ FROM (
         CASE WHEN column_name = 'loaded_at' THEN 'missing' WHEN longest IS NULL THEN 'wrong_type' ELSE 'ok' END,
         ifnull(sum(copies) FILTER (cell IS NULL), 0)::BIGINT,
         count(cell) FILTER (copies > 1 AND column_name IN ('policy_id', 'policy_number')),
-        ifnull(sum(copies) FILTER (column_name = 'status' AND cell NOT IN ('active', 'lapsed', 'cancelled')), 0)::BIGINT,
+        sum(if(column_name = 'status' AND cell NOT IN ('active', 'lapsed', 'cancelled'), copies, 0))::BIGINT,
         ifnull(sum(copies) FILTER (length(cell) > longest), 0)::BIGINT
     FROM landed_columns LEFT JOIN extract_cells USING (column_name)
     WHERE table_name = 'insurance_policies'

@@ -37,6 +37,10 @@ class ParquetTables:
     def __contains__(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")
 
+    def names(self) -> list[str]:
+        """All tables in the folder, declared or not."""
+        return [name.removesuffix(".parquet") for name in self._folder.names() if name.endswith(".parquet")]
+
     def paths(self, name: str) -> list[str]:
         return [self._folder.path(f"{name}.parquet")]
 

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def names(self) -> list[str]:
+        """What the folder holds, without descending."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

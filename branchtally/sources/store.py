@@ -39,6 +39,9 @@ class StoreState:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def names(self) -> list[str]:
+        return sorted(self.tables)
+
     def paths(self, name: str) -> list[str]:
         """The files and folders that hold the table."""
         if name not in self.tables:

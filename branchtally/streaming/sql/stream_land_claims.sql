@@ -15,7 +15,8 @@ WITH parsed AS (
         AND regexp_full_match(body ->> 'claim_amount', '\d{1,12}\.\d\d') AND json_type(body, 'claim_amount') = 'VARCHAR'
         AND status IN ('open', 'approved', 'denied', 'closed')
         AND regexp_full_match(body ->> 'filed_at', instant) AND filed_at IS NOT NULL
-        AND ((body ->> 'settled_at') IS NULL OR regexp_full_match(body ->> 'settled_at', instant) AND settled_at IS NOT NULL)
+        AND ((body ->> 'settled_at') IS NULL
+            OR regexp_full_match(body ->> 'settled_at', instant) AND settled_at IS NOT NULL)
 )
 SELECT DISTINCT ON (claim_id) * EXCLUDE (loaded_at)
 FROM (FROM valid UNION ALL BY NAME FROM insurance_claims)

@@ -12,8 +12,13 @@ from decimal import Decimal
 
 from tests.tables import utc
 
-SNAPSHOTS = [utc(text) for text in ("2024-06-01", "2025-01-31 23:59:59", "2025-11-03 08:15:30.25", "2026-03-01 23:59:59")]
-SNAPSHOTS.append(utc("2026-04-10 23:59:59"))
+SNAPSHOTS = [
+    utc("2024-06-01"),
+    utc("2025-01-31 23:59:59"),
+    utc("2025-11-03 08:15:30.25"),
+    utc("2026-03-01 23:59:59"),
+    utc("2026-04-10 23:59:59"),
+]
 DAILY_LOADS = [utc(f"2026-{day} 23:59:59") for day in ("01-05", "02-09", "03-11", "03-31", "04-08", "04-10")]
 DAILY_LOADS.append(utc("2026-04-01"))
 

@@ -25,8 +25,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "4g",
-            # The tests run many short jobs, for which the JVM's quick compiler is the faster one.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests run many tiny jobs, which the JVM's quick compiler and small memory pages suit best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             # Far from UTC and off the full hour, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -68,7 +68,8 @@ def test_a_date_range_opens_only_its_months(built):
 def test_fact_files_are_ordered_and_have_bloom_filters(built, awkward_dir):
     layout = FACT_LAYOUTS["fact_repayment"]
     for uri in built.read("fact_repayment").inputFiles():
-        rows = [tuple(row.values()) for row in pq.read_table(unquote(urlparse(uri).path), columns=list(layout.order)).to_pylist()]
+        stored = pq.read_table(unquote(urlparse(uri).path), columns=list(layout.order))
+        rows = [tuple(row.values()) for row in stored.to_pylist()]
         assert rows == sorted(rows)
     (folder,) = built.state().paths("fact_repayment")
     filtered = f"""
@@ -164,7 +165,12 @@ def test_reconciliation_notices_wrong_totals_and_missing_views(spark, built):
 
 @pytest.mark.parametrize(
     "source, view",
-    [("", View("v", "SELECT 1")), ("t", View("", "SELECT 1")), ("t", View("v", " ")), ("t", View("v", "SELECT 1", "table"))],
+    [
+        ("", View("v", "SELECT 1")),
+        ("t", View("", "SELECT 1")),
+        ("t", View("v", " ")),
+        ("t", View("v", "SELECT 1", kind="table")),
+    ],
 )
 def test_one_bad_declaration_publishes_nothing(spark, source, view):
     with pytest.raises(ValueError):

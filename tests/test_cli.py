@@ -2,7 +2,7 @@ import pytest
 
 from branchtally.cli import COMMANDS, main
 from branchtally.sources.store import TableStore
-from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_tables
+from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_table, write_tables
 
 
 @pytest.fixture
@@ -56,6 +56,12 @@ def test_a_named_check_fails_the_command_but_a_plain_query_does_not(run, awkward
     assert run("query", "monthly_loss_ratio", "--tables", awkward_dir, "--run-date", "2026-01-31") == 0
 
 
+def test_a_table_without_a_contract_fails_the_contract_check(run, tmp_path, caplog):
+    write_table(tmp_path / "stray.parquet", "lending_branches", [])
+    assert run("check-contracts", "--landing", write_tables(tmp_path)) == 1
+    assert "5 failed" in caplog.text and "table_name=stray" in caplog.text
+
+
 def test_a_refused_append_fails_the_command(run, awkward_dir, tmp_path):
     append = ("append-repayments", "--tables", awkward_dir, "--store", tmp_path)
     assert [run(*append), run(*append)] == [0, 1]

@@ -1,17 +1,40 @@
 """Every query that SQL can state returns exactly what its definition returns on DuckDB."""
 
-from __future__ import annotations
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from branchtally.definitions import definition, definition_files
 from branchtally.registry import named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
+from tests.tables import write_tables
 
-QUERIES = named_queries()
-STATED = [name for name in QUERIES if name in definition_files()]
+STATED = {name: query for name, query in named_queries().items() if name in definition_files()}
+
+
+@pytest.fixture(scope="module", params=["awkward", "empty"])
+def data_dir(request, awkward_dir, tmp_path_factory):
+    return awkward_dir if request.param == "awkward" else write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side since each is too small to keep Spark busy.
+
+    Each has a session of its own, so that the views of one are hidden from the others.
+    """
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark.newSession(), data_dir).toArrow(), query)
+            for name, query in STATED.items()
+            if name in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+def test_query_matches_its_definition(results, data_dir, awkward_dir, name):
+    expected = run_sql(definition(name), data_dir)
+    assert expected.num_rows or data_dir != awkward_dir
+    assert_same_table(results[name].result(), expected)

@@ -39,7 +39,7 @@ def test_paying_customers(spark, data_dir):
 
 
 def test_repayment_quantiles(spark, data_dir):
-    truth = exactly("SELECT branch_id, year(paid_on), list(amount ORDER BY amount) FROM completed GROUP BY ALL", data_dir)
+    truth = exactly("SELECT branch_id, year(paid_on), list_sort(list(amount)) FROM completed GROUP BY ALL", data_dir)
     found = rows_of(analytics.approx_repayment_quantiles(spark, data_dir))
     for (branch_id, year, count, *estimates), (*key, amounts) in zip(found, truth, strict=True):
         assert [branch_id, year, count] == [*key, len(amounts)]

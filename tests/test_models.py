@@ -151,3 +151,10 @@ def test_models_are_found_by_layer_and_name(warehouse_of):
     for unknown in ("marts.stg_lending_loans", "calendar"):
         with pytest.raises(KeyError):
             warehouse.read(unknown)
+
+
+def test_sql_sees_the_models_and_the_same_functions(awkward):
+    statement = """
+        SELECT bool_and(normalize_name(full_name) = normalized_full_name), safe_ratio(1, 4), safe_ratio(1, 0)
+        FROM stg_lending_customers"""
+    assert rows_of(Warehouse(awkward, date(2026, 4, 10)).sql(statement)) == [(True, 0.25, None)]

@@ -52,7 +52,7 @@ def test_a_hot_key_is_split_in_an_asof_join(skewed, spark):
 
 def test_unmatched_records_do_not_gather_in_one_task(skewed, spark):
     waterfall = Waterfall("left_id", "right_id", "load", (MatchRule("by_key", ("key",)),))
-    left, right = (skewed.selectExpr(f"id AS {side}", "key", "id div 90000 AS load") for side in ("left_id", "right_id"))
+    left, right = (skewed.selectExpr(f"id AS {side}_id", "key", "id div 90000 AS load") for side in ("left", "right"))
     with settings(spark, AS_IF_LARGE):
         people = waterfall.side_by_side(waterfall.pairs(left, right), left, right.drop("key"))
         assert largest_share(people, F.spark_partition_id()) < 1 / 5

@@ -144,7 +144,8 @@ def test_stashes_lie_in_the_shared_folder_until_their_scope_ends(spark, pairs):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})).startswith("file:")
