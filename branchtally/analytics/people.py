@@ -147,10 +147,11 @@ def positions(warehouse: Warehouse) -> DataFrame:
 
     Each level is totalled before it joins the next, so nothing is counted twice and no join sees a hot key.
     """
+    record = ["source_id", "source_system"]
     repaid = warehouse.repayments.where(is_completed()).groupBy("loan_id").agg(total("amount").alias("repaid"))
     borrowing = (
         warehouse.loans.join(repaid, "loan_id", "left")
-        .groupBy(CUSTOMER_ID)
+        .groupBy(F.col(CUSTOMER_ID).alias("source_id"), F.lit(LENDING).alias("source_system"))
         .agg(
             F.count("*").alias("loan_count"),
             total("principal_amount").alias("principal_amount"),
@@ -162,7 +163,7 @@ def positions(warehouse: Warehouse) -> DataFrame:
     )
     cover = (
         warehouse.policies.join(claimed, "policy_id", "left")
-        .groupBy(F.col("policy_holder_id").alias(HOLDER_ID))
+        .groupBy(F.col("policy_holder_id").alias("source_id"), F.lit(INSURANCE).alias("source_system"))
         .agg(
             F.count("*").alias("policy_count"),
             total("premium_amount").alias("premium_amount"),
@@ -170,12 +171,13 @@ def positions(warehouse: Warehouse) -> DataFrame:
             total("claimed").alias("claim_amount"),
         )
     )
-    people = lookup_join(warehouse.identity_resolution, borrowing, CUSTOMER_ID, "left")
-    borrows, is_insured = F.col("loan_count").isNotNull(), F.col("policy_count").isNotNull()
+    totals = stack([borrowing, cover])
+    borrows, is_insured = F.col("loan_count") > 0, F.col("policy_count") > 0
     holds = F.when(borrows & is_insured, "both").when(borrows, "loans").when(is_insured, "policies")
-    return lookup_join(people, cover, HOLDER_ID, "left").select(
-        MASTER_ID,
-        "match_method",
-        *(F.zeroifnull(figure).alias(figure) for figure in (*borrowing.columns[1:], *cover.columns[1:])),
-        holds.otherwise("none").alias("holds"),
+    return (
+        identity.per_source_record(warehouse.identity_resolution, MASTER_ID, "match_method")
+        .join(totals, record, "left")
+        .groupBy(MASTER_ID, "match_method")
+        .agg(*(F.zeroifnull(F.max(figure)).alias(figure) for figure in totals.columns if figure not in record))
+        .withColumn("holds", holds.otherwise("none"))
     )

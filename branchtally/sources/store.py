@@ -108,7 +108,9 @@ class Transaction(StoreState):
         table = self.read(name)
         hits = affected(table.select("*", "_metadata")).select("_metadata.file_path").distinct()
         touched = {_plain_path(hit.file_path) for hit in hits.collect()}
-        kept = sorted(set(map(_plain_path, table.inputFiles())) - touched) if touched else self.paths(name)
+        split = {file.rpartition("/")[0] for file in touched} & set(self.paths(name))
+        neighbours = sorted(map(_plain_path, self._scan(name, sorted(split)).inputFiles())) if split else []
+        kept = [path for path in (*self.paths(name), *neighbours) if path not in touched and path not in split]
         self._extend(name, kept, update(self._scan(name, sorted(touched))))
 
     def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
