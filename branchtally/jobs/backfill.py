@@ -33,12 +33,12 @@ def backfill_mart(landing: FileTables, store: TableStore, logical_dates: Iterabl
         return Warehouse(landing, run_date, loads=F.col("loaded_at") <= F.lit(end_of_day(run_date)))
 
     with scratch_scope(store.spark):
-        # Each snapshot is resolved on its own, so the last date's result holds that of every earlier date.
-        people = stash(as_of(run_dates[-1]).customer_360, "customer-360")
+        # No snapshot's matches or versions depend on a later one, so the last date's trail serves all dates.
+        trail = stash(as_of(run_dates[-1]).customer_trail, "customer-trail")
         for position, run_date in enumerate(run_dates[done:], start=done + 1):
             with scratch_scope(store.spark), store.transaction() as changes:
                 warehouse = as_of(run_date)
-                warehouse.pin("customer_360", people.where(warehouse.loads))
+                warehouse.pin("customer_trail", trail.where(warehouse.loads))
                 mart = warehouse.resolve_identities_once().branch_monthly_performance.drop("branch_month_sk")
                 day = F.lit(run_date)
                 changes.replace_where(MART_HISTORY, F.col("run_date") == day, mart.select(day.alias("run_date"), "*"))

@@ -52,14 +52,18 @@ def calendar_days(run: DataFrame) -> DataFrame:
     )
 
 
-def customer_digest(customer_360: DataFrame) -> DataFrame:
-    """All that facts and the mart need to know about customers, in about as many rows as there are versions.
+def customer_trail(customer_360: DataFrame) -> DataFrame:
+    """All that facts and the mart need of each resolved row: its ids, branch and load, and if it starts a version."""
+    return CUSTOMER_HISTORY.mark_starts(customer_360).select(
+        MASTER_ID, CUSTOMER_ID, HOLDER_ID, "primary_branch_id", VALID_FROM, "loaded_at"
+    )
+
+
+def customer_digest(trail: DataFrame) -> DataFrame:
+    """The trail in about as many rows as there are versions, however many snapshots there are.
 
-    Each row stands for ``snapshot_count`` resolved rows with the same ids and branch. A row that starts a
-    version stays on its own and has a ``valid_from_ts``.
+    Each row stands for ``snapshot_count`` rows with the same ids and branch. A row that starts a version stays on
+    its own and has a ``valid_from_ts``.
     """
-    return (
-        CUSTOMER_HISTORY.mark_starts(customer_360)
-        .groupBy(MASTER_ID, CUSTOMER_ID, HOLDER_ID, "primary_branch_id", VALID_FROM)
-        .agg(F.count("*").alias("snapshot_count"))
-    )
+    undated = trail.drop("loaded_at")
+    return undated.groupBy(*undated.columns).agg(F.count("*").alias("snapshot_count"))

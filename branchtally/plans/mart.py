@@ -42,7 +42,8 @@ def assemble(*results: DataFrame) -> DataFrame:
     def summed(measure: str) -> Column:
         return total_or_zero(measure) if measure in MONEY_MEASURES else F.zeroifnull(F.sum(measure))
 
-    rows = stack(results).groupBy(*GRAIN).agg(*(summed(measure).alias(measure) for measure in MEASURES))
+    parts = stack(results)
+    rows = parts.groupBy(*GRAIN).agg(*(summed(name).alias(name) for name in MEASURES if name in parts.columns))
     return rows.select(surrogate_key(*map(F.col, GRAIN)).alias("branch_month_sk"), "*")
 
 
@@ -104,12 +105,12 @@ def monthly_claims(claims: DataFrame, policies: DataFrame, links: DataFrame) ->
     )
 
 
-def monthly_claims_counted_once(claims: DataFrame, policies: DataFrame, customer_360: DataFrame) -> DataFrame:
+def monthly_claims_counted_once(claims: DataFrame, policies: DataFrame, resolved: DataFrame) -> DataFrame:
     """Claims by filing month, at the branch of the holder's snapshot in force then, or else of the earliest."""
     branch = F.col("primary_branch_id")
     in_order = Window.partitionBy(HOLDER_ID).orderBy("loaded_at")
     moves = (
-        customer_360.dropna(subset=HOLDER_ID)
+        resolved.dropna(subset=HOLDER_ID)
         .withColumn("_stays", F.struct(branch).eqNullSafe(F.lag(F.struct(branch)).over(in_order)))
         .where(~F.col("_stays"))
     )

@@ -12,7 +12,7 @@ from branchtally.functions.dates import utc_date
 from branchtally.operators.frames import row_counts, stack
 from branchtally.plans import dimensions, mart, staging
 from branchtally.plans.facts import AUDIT_COLUMNS
-from branchtally.plans.identity import CUSTOMER_ID
+from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID, MASTER_ID
 from branchtally.plans.warehouse import FACTS, STAGED, Warehouse
 from branchtally.sources.scratch import stash
 
@@ -149,25 +149,22 @@ def policy_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_disbursements(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How much each branch lent each month, and in how many loans."""
-    return mart.monthly_disbursements(fact_disbursement(spark, data_dir, run_date))
+    return Warehouse.over_folder(spark, data_dir, run_date).monthly_disbursements
 
 
 def monthly_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed repayments per branch and month."""
-    warehouse = Warehouse.over_folder(spark, data_dir)
-    return mart.monthly_repayments(warehouse.repayments, warehouse.loans).drop("repayment_count")
+    return Warehouse.over_folder(spark, data_dir).monthly_repayments
 
 
 def monthly_active_policies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Active policies covering each month, by the holder's lending branch."""
-    warehouse = Warehouse.over_folder(spark, data_dir, run_date)
-    return mart.monthly_active_policies(warehouse.policies, warehouse.customer_links, warehouse.calendar)
+    return Warehouse.over_folder(spark, data_dir, run_date).monthly_active_policies
 
 
 def monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per branch and filing month as the mart has them: once for every snapshot of the holder."""
-    warehouse = Warehouse.over_folder(spark, data_dir)
-    return mart.monthly_claims(warehouse.claims, warehouse.policies, warehouse.customer_links)
+    return Warehouse.over_folder(spark, data_dir).monthly_claims
 
 
 def monthly_claims_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +175,10 @@ def monthly_claims_counted_once(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_cross_sell(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Customers who both borrowed and were insured at a branch in a month."""
-    warehouse = Warehouse.over_folder(spark, data_dir, run_date).resolve_identities_once()
-    return mart.monthly_cross_sell(
-        warehouse.loans, warehouse.policies, warehouse.customer_links, warehouse.calendar
-    )
+    warehouse = Warehouse.over_folder(spark, data_dir, run_date)
+    links = warehouse.customer_links.select(MASTER_ID, CUSTOMER_ID, HOLDER_ID, "primary_branch_id").distinct()
+    warehouse.pin("customer_links", stash(links, "customer-links"))
+    return warehouse.monthly_cross_sell
 
 
 def branch_monthly_performance(
@@ -196,5 +193,5 @@ def branch_monthly_performance_adjusted(
 ) -> DataFrame:
     """The mart with loans older than the first snapshot kept, and each claim counted once."""
     warehouse = Warehouse.over_folder(spark, data_dir, run_date)
-    warehouse.pin("customer_360", stash(warehouse.customer_360, "customer-360"))
+    warehouse.pin("customer_trail", stash(warehouse.customer_trail, "customer-trail"))
     return warehouse.resolve_identities_once().branch_monthly_performance_adjusted

@@ -85,7 +85,7 @@ class Warehouse:
 
     def resolve_identities_once(self) -> Warehouse:
         """Run identity resolution now, for plans that would otherwise repeat it for each fact or measure."""
-        digest = stash(dimensions.customer_digest(self.customer_360), "customer-digest")
+        digest = stash(dimensions.customer_digest(self.customer_trail), "customer-digest")
         self.pin("customer_versions", dimensions.CUSTOMER_HISTORY.keyed_starts(digest))
         self.pin("customer_links", digest.where(identity.is_matched()))
         return self
@@ -126,6 +126,10 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return dimensions.CUSTOMER_HISTORY.build(self.customer_360)
 
+    @cached_property
+    def customer_trail(self) -> DataFrame:
+        return dimensions.customer_trail(self.customer_360)
+
     @cached_property
     def customer_versions(self) -> DataFrame:
         """Where facts look up their customer key."""
@@ -160,22 +164,39 @@ class Warehouse:
     def fact_claim(self) -> DataFrame:
         return facts.claims(self.claims, self.policies, self.customer_versions, self.calendar)
 
+    @cached_property
+    def monthly_disbursements(self) -> DataFrame:
+        return mart.monthly_disbursements(self.fact_disbursement)
+
+    @cached_property
+    def monthly_repayments(self) -> DataFrame:
+        return mart.monthly_repayments(self.repayments, self.loans).drop("repayment_count")
+
+    @cached_property
+    def monthly_active_policies(self) -> DataFrame:
+        return mart.monthly_active_policies(self.policies, self.customer_links, self.calendar)
+
+    @cached_property
+    def monthly_claims(self) -> DataFrame:
+        return mart.monthly_claims(self.claims, self.policies, self.customer_links)
+
+    @cached_property
+    def monthly_cross_sell(self) -> DataFrame:
+        return mart.monthly_cross_sell(self.loans, self.policies, self.customer_links, self.calendar)
+
     @cached_property
     def branch_monthly_performance(self) -> DataFrame:
-        claims = mart.monthly_claims(self.claims, self.policies, self.customer_links)
-        return self._mart(self.fact_disbursement, claims)
+        return self._mart(self.monthly_disbursements, self.monthly_claims)
 
     @cached_property
     def branch_monthly_performance_adjusted(self) -> DataFrame:
         """The mart with loans older than the first snapshot kept, and each claim counted once."""
-        claims = mart.monthly_claims_counted_once(self.claims, self.policies, self.customer_360)
-        return self._mart(self.fact_disbursement_backdated, claims)
+        return self._mart(
+            mart.monthly_disbursements(self.fact_disbursement_backdated),
+            mart.monthly_claims_counted_once(self.claims, self.policies, self.customer_trail),
+        )
 
-    def _mart(self, disbursements: DataFrame, monthly_claims: DataFrame) -> DataFrame:
+    def _mart(self, disbursements: DataFrame, claims: DataFrame) -> DataFrame:
         return mart.assemble(
-            mart.monthly_disbursements(disbursements),
-            mart.monthly_repayments(self.repayments, self.loans),
-            mart.monthly_active_policies(self.policies, self.customer_links, self.calendar),
-            monthly_claims,
-            mart.monthly_cross_sell(self.loans, self.policies, self.customer_links, self.calendar),
+            disbursements, self.monthly_repayments, self.monthly_active_policies, claims, self.monthly_cross_sell
         )

@@ -11,7 +11,7 @@ from branchtally.operators.frames import stack
 from branchtally.operators.history import VALID_FROM, VALID_TO, with_next_start
 from branchtally.operators.joins import lookup_join
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID, per_source_record
-from branchtally.plans.mart import MONEY_MEASURES, MONTH
+from branchtally.plans.mart import MONEY_MEASURES, MONTH, assemble
 from branchtally.plans.rollups import is_completed
 from branchtally.plans.warehouse import Warehouse
 
@@ -92,7 +92,8 @@ def mart_against_landing(warehouse: Warehouse) -> DataFrame:
         for measure, (rows, month, amount) in landed.items()
     )
     mart_totals = (
-        warehouse.branch_monthly_performance.unpivot(MONTH, list(MONEY_MEASURES), "measure", "amount")
+        assemble(warehouse.monthly_disbursements, warehouse.monthly_repayments, warehouse.monthly_claims)
+        .unpivot(MONTH, list(MONEY_MEASURES), "measure", "amount")
         .groupBy("measure", MONTH)
         .agg(total("amount").alias("mart_total"))
     )

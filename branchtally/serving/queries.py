@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchtally.clock import DEFAULT_RUN_DATE, Calendar
 from branchtally.functions.dates import GRAINS, each_period
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID, MASTER_ID
-from branchtally.plans.mart import MONTH
+from branchtally.plans.mart import MONTH, assemble
 from branchtally.plans.queries import branch_monthly_performance
 from branchtally.plans.warehouse import Warehouse
 from branchtally.serving import reports, semantics, views
@@ -40,7 +40,7 @@ def executive_monthly_trend(spark: SparkSession, data_dir: str, run_date: date =
 
 def branch_risk_watchlist(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Claims against disbursement in every branch-month that lent money."""
-    return views.RISK_WATCHLIST.over(branch_monthly_performance(spark, data_dir, run_date))
+    return _watchlist(Warehouse.over_folder(spark, data_dir, run_date).resolve_identities_once())
 
 
 def top_risk_branch_months(
@@ -77,7 +77,7 @@ def risk_drill_down(
 ) -> DataFrame:
     """Every claim behind the totals of the riskiest branch-months."""
     warehouse = Warehouse.over_folder(spark, data_dir, run_date).resolve_identities_once()
-    riskiest = reports.riskiest(views.RISK_WATCHLIST.over(warehouse.branch_monthly_performance), limit)
+    riskiest = reports.riskiest(_watchlist(warehouse), limit)
     return reports.claims_behind(riskiest, warehouse.claims, warehouse.policies, warehouse.customer_links)
 
 
@@ -159,5 +159,10 @@ def declared_metric_request(
     return evaluate(warehouse, request)
 
 
+def _watchlist(warehouse: Warehouse) -> DataFrame:
+    """The watchlist has only months that lent money, so it needs just two of the mart's five parts."""
+    return views.RISK_WATCHLIST.over(assemble(warehouse.monthly_disbursements, warehouse.monthly_claims))
+
+
 def _without_link_names(result: DataFrame) -> DataFrame:
     return result.toDF(*(column.rpartition("__")[2] for column in result.columns))

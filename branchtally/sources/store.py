@@ -78,6 +78,10 @@ class Transaction(StoreState):
 
         The paths must include their scheme. Columns of ``schema`` that the files lack read as null.
         """
+        given = set(paths)
+        for file in map(_plain_path, self.spark.read.schema(schema).parquet(*paths).inputFiles()):
+            if file not in given and _parent(file) not in given:
+                raise ValueError(f"{name} is partitioned into subfolders, so it must be copied, not adopted")
         self.tables[name] = {"schema": schema.jsonValue(), "paths": list(paths)}
 
     def replace(
@@ -105,12 +109,12 @@ class Transaction(StoreState):
         ``affected`` filters the table down to the rows that may change. ``update`` receives all rows of their
         files and returns the rows to store in their place.
         """
-        table = self.read(name)
-        hits = affected(table.select("*", "_metadata")).select("_metadata.file_path").distinct()
+        hits = affected(self.read(name).select("*", "_metadata")).select("_metadata.file_path").distinct()
         touched = {_plain_path(hit.file_path) for hit in hits.collect()}
-        split = {file.rpartition("/")[0] for file in touched} & set(self.paths(name))
-        neighbours = sorted(map(_plain_path, self._scan(name, sorted(split)).inputFiles())) if split else []
-        kept = [path for path in (*self.paths(name), *neighbours) if path not in touched and path not in split]
+        # A folder that loses a file is listed by its remaining files from now on.
+        opened = set(map(_parent, touched)) & set(self.paths(name))
+        their_files = sorted(map(_plain_path, self._scan(name, sorted(opened)).inputFiles()))
+        kept = [path for path in (*self.paths(name), *their_files) if path not in touched and path not in opened]
         self._extend(name, kept, update(self._scan(name, sorted(touched))))
 
     def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
@@ -226,3 +230,7 @@ def _commit_file(version: int) -> str:
 def _plain_path(uri: str) -> str:
     """Spark reports files as escaped URIs in two spellings, but reads them by plain path."""
     return unquote(uri).replace(":///", ":/", 1)
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

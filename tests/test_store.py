@@ -81,6 +81,25 @@ def test_upsert_overwrites_with_nulls_and_rewrites_only_touched_files(store, pai
     assert set(untouched) <= set(table.inputFiles()) and set(touched).isdisjoint(table.inputFiles())
 
 
+def test_files_beside_a_touched_one_are_kept(spark, store, pairs):
+    with store.transaction() as changes:
+        before = changes.replace("a", spark.range(0, 3, 1, 3).withColumn("value", F.lit("x"))).inputFiles()
+        upsert(changes, "a", pairs((1, "y")), ["id"])
+        upsert(changes, "a", pairs((2, "z")), ["id"])
+    assert rows_of(store.read("a")) == [(0, "x"), (1, "y"), (2, "z")]
+    assert len(set(before) & set(store.read("a").inputFiles())) == 1
+
+
+def test_partitioned_files_are_neither_adopted_nor_merged_into(store, pairs):
+    rows = pairs((1, "x"))
+    with store.transaction() as changes:
+        changes.replace("a", rows, partition_by=["value"])
+        with pytest.raises(ValueError, match="partitioned"):
+            changes.adopt("b", changes.paths("a"), rows.schema)
+        with pytest.raises(ValueError, match="partitioned"):
+            upsert(changes, "a", rows, ["id"])
+
+
 def test_latest_wins_whatever_the_order_of_arrival(store, pairs):
     with store.transaction() as changes:
         for value in (None, "c", "b"):
