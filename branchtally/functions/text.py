@@ -24,7 +24,7 @@ def empty_as_null(text: Column | str) -> Column:
 
 def real_national_id(national_id: Column) -> Column:
     """The id, or null where it is a placeholder: empty or all zeros."""
-    return F.when(F.ltrim(national_id, F.lit("0")) != "", national_id)
+    return F.when(F.replace(national_id, F.lit("0")) != "", national_id)
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

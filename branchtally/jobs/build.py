@@ -30,11 +30,14 @@ BUILD_WAVES = (
 )
 
 
-def build(landing: FileTables, store: TableStore, run_date: date, full_refresh: bool = False) -> Warehouse:
+def build(
+    landing: FileTables, store: TableStore, run_date: date, full_refresh: bool = False, serve: bool = True
+) -> Warehouse:
     """Build all models, and make them visible in one commit.
 
     Staged loans are merged into their table from its high-water mark on, unless ``full_refresh`` is set. All
-    other tables are replaced.
+    other tables are replaced. Published views move to the new mart, unless ``serve`` is off: then they stay on
+    the old one until they are published again.
     """
     warehouse = Warehouse(landing, run_date)
     built_at = datetime.now(UTC)
@@ -55,7 +58,8 @@ def build(landing: FileTables, store: TableStore, run_date: date, full_refresh:
         for wave in BUILD_WAVES:
             map_concurrently(store.spark, lambda model: store_model(changes, model), wave)
         changes.notes["run_date"] = run_date.isoformat()
-    follow_mart(store)
+    if serve:
+        follow_mart(store)
     return warehouse
 
 

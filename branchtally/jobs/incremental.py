@@ -15,7 +15,7 @@ from branchtally.plans import identity, mart, staging
 from branchtally.plans.dimensions import CUSTOMER_HISTORY
 from branchtally.sources.files import Tables
 from branchtally.sources.schemas import CUSTOMERS, HOLDERS, LOANS, REPAYMENTS, TableSpec
-from branchtally.sources.store import StoreState, TableStore
+from branchtally.sources.store import StoreState, TableStore, Transaction
 
 CUSTOMER_VERSIONS = "dim_customer_incremental"
 MONTHLY_REPAYMENTS = "monthly_repayments"
@@ -45,18 +45,20 @@ def extend_customer_dimension(landing: Tables, store: TableStore, before: dateti
         elif seen_through:
             versions = CUSTOMER_HISTORY.changes(changes.read(CUSTOMER_VERSIONS), snapshots)
             upsert(changes, CUSTOMER_VERSIONS, versions, [CUSTOMER_HISTORY.surrogate], order=order)
-        if seen_through:
-            changes.notes[_mark(CUSTOMER_VERSIONS)] = seen_through.isoformat()
+        _advance_mark(changes, CUSTOMER_VERSIONS, seen_through)
 
 
 def fold_in_repayments(landing: Tables, store: TableStore, before: datetime | None = None) -> DataFrame:
     """Add the repayments loaded since the last run, optionally only those ``before``, to the monthly totals.
 
     Returns what moved: for each branch and month, ``added_rows``, ``added_amount``, ``previous_amount`` and the
-    new ``repayment_amount``. Totals and high-water mark are committed together, so nothing is added twice. This
-    suits a table to which repayments are appended once, not one that every load stamps anew.
+    new ``repayment_amount``. Totals and high-water mark are committed together, so nothing is added twice. That needs
+    repayments to keep their stamp: a table that has been reloaded whole since the last run raises ``ValueError``.
     """
     with store.transaction() as changes:
+        mark = _loaded_through(changes, MONTHLY_REPAYMENTS)
+        if mark and landing.read(REPAYMENTS.name).where(F.col("loaded_at") == F.lit(mark)).isEmpty():
+            raise ValueError("repayments were reloaded under a new stamp; start the totals again in a new store")
         repayments = _staged(landing, REPAYMENTS, _unseen_loads(changes, MONTHLY_REPAYMENTS, before))
         added = mart.monthly_repayments(repayments, _staged(landing, LOANS, F.lit(True)))
         stored = changes.read(MONTHLY_REPAYMENTS) if MONTHLY_REPAYMENTS in changes else added.limit(0)
@@ -73,8 +75,7 @@ def fold_in_repayments(landing: Tables, store: TableStore, before: datetime | No
             ),
         )
         upsert(changes, MONTHLY_REPAYMENTS, movements.select(*mart.GRAIN, "repayment_amount"), mart.GRAIN)
-        if seen_through := newest(repayments):
-            changes.notes[_mark(MONTHLY_REPAYMENTS)] = seen_through.isoformat()
+        _advance_mark(changes, MONTHLY_REPAYMENTS, newest(repayments))
     return movements
 
 
@@ -82,12 +83,19 @@ def _staged(landing: Tables, spec: TableSpec, loads: Column) -> DataFrame:
     return staging.stage(landing.read(spec.name).where(loads), spec)
 
 
-def _mark(table: str) -> str:
-    return f"{table}_loaded_through"
+def _loaded_through(state: StoreState, table: str) -> datetime | None:
+    """A table's high-water mark: the newest load that it has taken in."""
+    mark = state.notes.get(f"{table}_loaded_through")
+    return datetime.fromisoformat(mark) if mark else None
+
+
+def _advance_mark(changes: Transaction, table: str, newest_load: datetime | None) -> None:
+    if newest_load:
+        changes.notes[f"{table}_loaded_through"] = newest_load.isoformat()
 
 
 def _unseen_loads(state: StoreState, table: str, before: datetime | None) -> Column:
     unseen = F.lit(True) if before is None else F.col("loaded_at") < F.lit(before)
-    if mark := state.notes.get(_mark(table)):
-        unseen &= F.col("loaded_at") > F.lit(datetime.fromisoformat(mark))
+    if mark := _loaded_through(state, table):
+        unseen &= F.col("loaded_at") > F.lit(mark)
     return unseen

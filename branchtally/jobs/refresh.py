@@ -44,7 +44,7 @@ class Refresh:
         """Ingest, check the snapshot history, build and test. Failed tests fail the run, but the tables stay."""
         return self._run(
             "daily",
-            *self._through_build(full_refresh),
+            *self._through_build(full_refresh, serve=True),
             Step("source_tests", Role.TEST, self._test_sources),
             Step("mart_tests", Role.TEST, self._test_marts),
         )
@@ -52,10 +52,13 @@ class Refresh:
     def release(
         self, warn_on_source_tests: bool = False, database: str | None = None, full_refresh: bool = False
     ) -> RunReport:
-        """Go on to publish and reconcile the serving views, stopping at the first step that fails."""
+        """Go on to publish and reconcile the serving views, stopping at the first step that fails.
+
+        Views of an earlier release keep serving its mart until the new one has passed its checks.
+        """
         return self._run(
             "release",
-            *self._through_build(full_refresh),
+            *self._through_build(full_refresh, serve=False),
             Step("contracts", Role.GATE, self._check_contracts),
             Step("source_tests", Role.ADVICE if warn_on_source_tests else Role.GATE, self._test_sources),
             Step("mart_tests", Role.GATE, self._test_marts),
@@ -66,19 +69,19 @@ class Refresh:
     def _run(self, job: str, *steps: Step) -> RunReport:
         return run_steps(self._store, f"{job} {self._stamp.isoformat()}", steps)
 
-    def _through_build(self, full_refresh: bool) -> list[Step]:
+    def _through_build(self, full_refresh: bool, serve: bool) -> list[Step]:
         return [
             Step("ingest", Role.WRITE, self._ingest),
             Step("history_gate", Role.GATE, self._check_history),
-            Step("build", Role.WRITE, lambda: self._build(full_refresh)),
+            Step("build", Role.WRITE, lambda: self._build(full_refresh, serve)),
         ]
 
     def _ingest(self) -> int:
         ingest(self._sources, self._landing, self._stamp)
         return _total_rows({name: self._landing.read(name) for name in LANDING})
 
-    def _build(self, full_refresh: bool) -> int:
-        warehouse = build(self._landing.state(), self._store, self._stamp.date(), full_refresh)
+    def _build(self, full_refresh: bool, serve: bool) -> int:
+        warehouse = build(self._landing.state(), self._store, self._stamp.date(), full_refresh, serve)
         return _total_rows({model: warehouse.read(model) for model in LAYER_OF})
 
     def _check_history(self) -> int:

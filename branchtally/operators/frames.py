@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from branchtally.clock import EPOCH
 
@@ -28,6 +29,10 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -
     return spark.range(0, 1, 1, 1).select(F.inline(literal_structs(records, schema)))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
 def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """One row per table, with its name and ``row_count``."""
     return stack(

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
+from branchtally.session import task_count
 from branchtally.sources.scratch import stash
 
-BLOCKS_PER_CORE = 4
+BLOCKS_PER_TASK = 4
 
 
 def runs(events: DataFrame, key: str, order: str, state: Sequence[str], start: str) -> DataFrame:
@@ -91,7 +92,7 @@ def first_after(events: DataFrame, candidates: DataFrame, keys: Sequence[str], a
 
 def _with_blocks(rows: DataFrame, position: Column) -> DataFrame:
     """Add ``_block``, which never falls as ``position`` rises and splits all rows about evenly."""
-    count = rows.sparkSession.sparkContext.defaultParallelism * BLOCKS_PER_CORE
+    count = task_count(rows.sparkSession) * BLOCKS_PER_TASK
     placed = rows.withColumn("_place", position.cast("double"))
     cuts = placed.approxQuantile("_place", [block / count for block in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

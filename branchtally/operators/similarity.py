@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.frames import literal_structs, stack
 from branchtally.operators.joins import lookup_join
+from branchtally.session import task_count
 
 MAX_EDITS = 2
 SEGMENTS = 6
@@ -40,10 +41,9 @@ def near_pairs(left: DataFrame, right: DataFrame, block: str, text: str) -> Data
     def signed(rows: DataFrame, alias: str, layouts: list[dict]) -> DataFrame:
         crowded = F.col("_smaller_side") > DIRECT_COMPARISON_LIMIT
         # The number of tasks is fixed, or Spark would size them by these few rows and not by their signatures.
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
         return (
             lookup_join(rows.select(block, F.col(text).alias(alias)), smaller_side, block)
-            .repartition(tasks, block, alias)
+            .repartition(task_count(rows.sparkSession), block, alias)
             .select(block, alias, F.inline_outer(F.when(crowded, literal_structs(layouts, _LAYOUT))))
             .select(block, alias, _signature(F.col(alias)).alias("_signature"))
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.text import EMAIL_PATTERN
@@ -101,7 +101,8 @@ def history_gate(landing: Tables) -> DataFrame:
         stack([depth(schemas.BRANCHES), depth(schemas.CUSTOMERS)])
         .groupBy("table_name")
         .agg(*(F.zeroifnull(F.max(figure)).alias(figure) for figure in ("batch_count", "max_rows_per_id")))
-        .withColumns({"passed": enough, "gate_passed": F.bool_and(enough).over(Window.partitionBy())})
+        .withColumn("passed", enough)
+        .selectExpr("inline(collect_list(struct(*)))", "bool_and(passed) AS gate_passed")
     )
 
 

@@ -54,6 +54,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many ways to split work so as to fill the cluster, even before its executors have been granted."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from branchtally.operators.frames import empty_frame
 from branchtally.session import apply_defaults, map_concurrently
 from branchtally.sources.filesystem import Folder
 from branchtally.sources.scratch import scratch_path
@@ -63,7 +64,8 @@ class StoreState:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(*paths)
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
 
 class Transaction(StoreState):

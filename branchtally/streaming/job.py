@@ -14,6 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from branchtally.operators.frames import empty_frame
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.schemas import TableSpec
 from branchtally.sources.scratch import scratch_scope
@@ -66,13 +67,13 @@ class StreamJob(ABC):
         self.start(stream, store).awaitTermination()
         with store.transaction() as changes:
             if any(table not in changes for table in self.tables):
-                self.apply(changes, store.spark.read.schema(self.feed.schema).parquet())
+                self.apply(changes, empty_frame(store.spark, self.feed.schema))
         return self.result(store.state())
 
     def _commit(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch and note its id in the same commit, so that Spark's replay after a crash is skipped."""
         position = [store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        # Spark may plan a stream without adaptive execution, which the batch's joins need to split hot keys.
+        # Spark plans a stream without adaptive execution, which the batch's joins need to split hot keys.
         batch.sparkSession.conf.set(ADAPTIVE_EXECUTION, store.spark.conf.get(ADAPTIVE_EXECUTION))
         with scratch_scope(store.spark), store.transaction() as changes:
             if changes.notes.get(self.name) == position:

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from branchtally.definitions import definition
@@ -9,7 +10,7 @@ from branchtally.jobs import current_state, incremental, policy_extract
 from branchtally.jobs.ingest import adopt_landing
 from tests.awkward import DAILY_LOADS, SNAPSHOTS
 from tests.comparison import assert_matches_sql
-from tests.tables import repayment, rows_of, utc
+from tests.tables import FIRST_LOAD, SECOND_LOAD, repayment, rows_of, utc
 
 
 def test_customer_dimension_grows_snapshot_by_snapshot(awkward, awkward_dir, store):
@@ -28,6 +29,12 @@ def test_repayments_are_folded_in_once(awkward, awkward_dir, store):
     assert_matches_sql(store.read(incremental.MONTHLY_REPAYMENTS), definition("monthly_repayments"), awkward_dir)
 
 
+def test_restamped_repayments_are_not_added_again(folder_of, store):
+    incremental.fold_in_repayments(folder_of(lending_repayments=[repayment(loaded_at=FIRST_LOAD)]), store)
+    with pytest.raises(ValueError, match="reloaded"):
+        incremental.fold_in_repayments(folder_of(lending_repayments=[repayment(loaded_at=SECOND_LOAD)]), store)
+
+
 def test_customers_are_upserted_batch_by_batch(awkward, awkward_dir, store):
     for load in (*SNAPSHOTS, SNAPSHOTS[-1]):
         current_state.upsert_customers(awkward.read("lending_customers").where(F.col("loaded_at") == load), store)

@@ -100,16 +100,20 @@ def test_a_stopped_day_resumes_and_keeps_its_tables_although_a_test_fails(source
     assert rows_of(store.read("source_tests_results").where("NOT passed"), "column_name") == [("loan_id",)]
 
 
-def test_a_release_publishes_only_if_nothing_failed(spark, sources, landing, store):
-    job = Refresh(sources, landing, store, "2026-04-11")
-    assert outcomes(job.release(database="released")) == "passed " * 4 + "failed" + " skipped" * 3
-    assert not spark.catalog.databaseExists("released")
+def test_a_release_is_served_only_if_nothing_failed(spark, folder_of, sources, landing, store):
+    def served():
+        return rows_of(spark.table("released.branch_risk_watchlist"), "total_loan_disbursement_amount")
 
-    report = job.release(warn_on_source_tests=True, database="released")
+    report = Refresh(sources, landing, store, "2026-04-11").release(warn_on_source_tests=True, database="released")
     assert outcomes(report) == "passed " * 4 + "warned" + " passed" * 3
     assert [step.figure for step in report.steps] == [9, 0, 1623, 0, 1, 0, 5, 0]
-    assert spark.table("released.branch_risk_watchlist").count() == 1
-    assert store.read("source_tests_results").count() == 47
+    assert served() == [(100,)]
+
+    next_day = folder_of(lending_loans=[loan(1), loan(2, status="unheard of")])
+    report = Refresh(next_day, landing, store, "2026-04-12").release(database="released")
+    assert outcomes(report) == "passed " * 4 + "failed" + " skipped" * 3
+    assert rows_of(store.read(MART), "loan_disbursement_amount") == [(200,)] and served() == [(100,)]
+    assert store.read("source_tests_results").count() == 2 * 47
 
 
 def test_backfill_equals_the_mart_over_what_had_landed(spark, awkward_dir):
