@@ -18,7 +18,7 @@ from branchtally.jobs.build import build, model_row_counts, open_warehouse
 from branchtally.jobs.ingest import adopt_landing, ingest, land_database_table
 from branchtally.jobs.policy_extract import merge_extract
 from branchtally.jobs.refresh import Refresh, publish
-from branchtally.jobs.steps import FAILED, RunReport
+from branchtally.jobs.steps import FAILED, SKIPPED, RunReport
 from branchtally.operators.checks import ChecksFailed, require_passed
 from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.quality import contracts, suites
@@ -280,7 +280,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> Refresh:
 
 
 def _step_report(spark: SparkSession, report: RunReport) -> DataFrame:
-    return report.to_frame(spark).withColumn("passed", F.col("outcome") != FAILED)
+    outcome = F.col("outcome")
+    return report.to_frame(spark).withColumn("passed", F.when(outcome != SKIPPED, outcome != FAILED))
 
 
 def _parser() -> argparse.ArgumentParser:

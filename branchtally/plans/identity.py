@@ -33,6 +33,7 @@ MASTER_ID_PARTS = {
     UNMATCHED_INSURANCE: ("ins", (HOLDER_ID,)),
 }
 
+# The audit label that resolved rows, and the customer dimension, carry.
 RECORD_SOURCE = "int_customer_identity_resolution"
 
 

@@ -28,7 +28,7 @@ def staged_column(spec: TableSpec, column: str) -> str:
 
 
 def stage(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stage a landing table. No row is dropped and no value is changed, except that a missing stamp is now."""
+    """Stage a landing table. No row is dropped and no value is changed."""
     columns = [f"{column} AS {staged_column(spec, column)}" for column in spec.operational().columns]
     if "full_name" in spec.columns:
         landed = landed.withColumn("normalized_full_name", normalize_name("full_name"))
@@ -37,5 +37,5 @@ def stage(landed: DataFrame, spec: TableSpec) -> DataFrame:
         *columns,
         f"'staging.{spec.name}' AS record_source",
         f"'{spec.system}' AS source_system",
-        "coalesce(loaded_at, current_timestamp()) AS loaded_at",
+        "loaded_at",
     )

@@ -65,7 +65,8 @@ class Warehouse:
         if model not in LAYER_OF or layer not in ("", LAYER_OF[model]):
             raise KeyError(f"unknown model {name!r}")
         if model in STAGED and model not in vars(self):
-            self.pin(model, self.stage(STAGED[model], self.loads))
+            rows = staging.stage(self.landing.read(STAGED[model].name), STAGED[model])
+            self.pin(model, rows if self.loads is None else rows.where(self.loads))
         return getattr(self, model)
 
     def sql(self, statement: str) -> DataFrame:
@@ -75,12 +76,8 @@ class Warehouse:
             self.read(model).createOrReplaceTempView(model)
         return self.spark.sql(statement)
 
-    def stage(self, spec: schemas.TableSpec, loads: Column | None = None) -> DataFrame:
-        """Stage some loads of a table. The condition applies to landing, where it can skip whole files."""
-        landed = self.landing.read(spec.name)
-        return staging.stage(landed if loads is None else landed.where(loads), spec)
-
     def pin(self, model: str, rows: DataFrame) -> None:
+        """Fill the slot in which the model's ``cached_property`` would keep its plan."""
         vars(self)[model] = rows
 
     def resolve_identities_once(self) -> Warehouse:
@@ -93,8 +90,8 @@ class Warehouse:
     def keep_newest_people(self) -> Warehouse:
         """Limit customers and holders to the newest snapshot of customers."""
         is_newest = F.col("loaded_at") == F.lit(newest(self.customers))
-        for spec in (schemas.CUSTOMERS, schemas.HOLDERS):
-            self.pin(staging.model_name(spec), self.stage(spec, is_newest))
+        for model in map(staging.model_name, (schemas.CUSTOMERS, schemas.HOLDERS)):
+            self.pin(model, self.read(model).where(is_newest))
         return self
 
     @cached_property

@@ -10,7 +10,7 @@ from branchtally.functions.dates import seconds_between
 from branchtally.jobs.current_state import LoanMirror
 from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.joins import lookup_join
-from branchtally.operators.merge import combined_by, first_deliveries, known_keys, upsert
+from branchtally.operators.merge import combined_by, first_deliveries, in_range_of, known_keys, upsert
 from branchtally.operators.sequences import runs
 from branchtally.sources.schemas import LOAN_CHANGES
 from branchtally.sources.scratch import stash
@@ -78,10 +78,11 @@ class LoanStatusHistory(StreamJob):
 
     def _reopened(self, state: StoreState, fresh: DataFrame) -> DataFrame:
         """The logged changes from which versions must be redone, and how many ``versions_kept`` precede them."""
+        these_loans = in_range_of(fresh, "loan_id")
         earliest = fresh.groupBy("loan_id").agg(F.min(CHANGE_ID).alias("earliest"))
         starts_earlier = F.col("first_change_id") < F.col("earliest")
         in_force = (
-            lookup_join(state.read(self.HISTORY), earliest, "loan_id", where=starts_earlier)
+            lookup_join(state.read(self.HISTORY).where(these_loans), earliest, "loan_id", where=starts_earlier)
             .groupBy("loan_id")
             .agg(F.max("first_change_id").alias("since"), (F.max("version_number") - 1).alias("versions_kept"))
         )
@@ -90,7 +91,10 @@ class LoanStatusHistory(StreamJob):
             F.coalesce("since", "earliest").alias("since"),
             F.zeroifnull("versions_kept").alias("versions_kept"),
         )
-        return lookup_join(state.read(self.LOG), restarts, "loan_id", where=F.col(CHANGE_ID) >= F.col("since"))
+        restarts = stash(restarts, "restarts")
+        oldest = restarts.agg(F.min("since")).first()[0]
+        recent = state.read(self.LOG).where(these_loans & (F.col(CHANGE_ID) >= oldest))
+        return lookup_join(recent, restarts, "loan_id", where=F.col(CHANGE_ID) >= F.col("since"))
 
 
 class ReplicationLag(StreamJob):

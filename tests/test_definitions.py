@@ -7,14 +7,13 @@ import pytest
 from branchtally.definitions import definition, definition_files
 from branchtally.registry import named_queries
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import write_tables
 
 STATED = {name: query for name, query in named_queries().items() if name in definition_files()}
 
 
 @pytest.fixture(scope="module", params=["awkward", "empty"])
-def data_dir(request, awkward_dir, tmp_path_factory):
-    return awkward_dir if request.param == "awkward" else write_tables(tmp_path_factory.mktemp("empty"))
+def data_dir(request, awkward_dir, empty_dir):
+    return awkward_dir if request.param == "awkward" else empty_dir
 
 
 @pytest.fixture(scope="module")

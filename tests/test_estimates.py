@@ -13,9 +13,9 @@ from tests.comparison import run_sql
 from tests.tables import rows_of
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_dir, sample_root):
-    return awkward_dir if request.param == "awkward" else str(sample_root / "sf0.1")
+@pytest.fixture(params=["awkward", "empty", "sample"])
+def data_dir(request, awkward_dir, empty_dir, sample_root):
+    return {"awkward": awkward_dir, "empty": empty_dir, "sample": str(sample_root / "sf0.1")}[request.param]
 
 
 def exactly(statement: str, data_dir: str) -> list[tuple]:
