@@ -58,6 +58,8 @@ OPTIONS = {
     "--by": {"nargs": "+", "default": [], "help": "attributes such as loan_status or branch__city"},
     "--grain": {"help": "day, week, month, quarter or year"},
     "--where": {"nargs": "+", "action": "append", "default": [], "help": "an attribute, then the values to keep"},
+    "--first-day": {"type": date.fromisoformat, "help": "leave out everything before this day"},
+    "--last-day": {"type": date.fromisoformat, "help": "leave out everything after this day"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'; default: stop at the feed's end"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
     "--output": {"help": "write all rows as Parquet to this new folder, instead of showing the first"},
@@ -242,10 +244,14 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return _warehouse(spark, args).sql(args.statement)
 
 
-@command("metrics", "metrics", "--landing", "--warehouse", "--by", "--grain", "--where", "--output")
+SLICE_OPTIONS = ("--by", "--grain", "--where", "--first-day", "--last-day")
+
+
+@command("metrics", "metrics", "--landing", "--warehouse", *SLICE_OPTIONS, "--output")
 def _metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate declared metrics over the built warehouse."""
-    request = MetricRequest(args.metrics, args.by, args.grain, {name: values for name, *values in args.where})
+    wanted = {attribute: values for attribute, *values in args.where}
+    request = MetricRequest(args.metrics, args.by, args.grain, wanted, args.first_day, args.last_day)
     return evaluate(_warehouse(spark, args), request)
 
 

@@ -39,7 +39,7 @@ class History:
         state = F.col("_state")
         previous = F.lag(state).over(Window.partitionBy(self.key).orderBy(self.stamp))
         return (
-            snapshots.withColumn("_state", F.xxhash64(row_text(snapshots, *self.tracked)))
+            snapshots.withColumn("_state", F.unhex(F.md5(row_text(snapshots, *self.tracked))))
             .withColumn(VALID_FROM, F.when(~state.eqNullSafe(previous), F.col(self.stamp)))
             .drop("_state")
         )

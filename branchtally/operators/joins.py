@@ -28,7 +28,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` a further join condition.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    values = [column for column in lookup.columns if column not in keys]
+    values = [f"`{column}`" for column in lookup.columns if column not in keys]
     reshuffled = lookup.selectExpr(*(f"greatest({key}, {key}) AS _lookup_{key}" for key in keys), *values)
     condition = F.expr(" AND ".join(f"{key} = _lookup_{key}" for key in keys))
     joined = rows.join(reshuffled, condition if where is None else condition & where, how)

@@ -16,6 +16,7 @@ from branchtally.functions.amounts import safe_ratio, total
 from branchtally.functions.dates import GRAINS, period_start, utc_date
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
+from branchtally.plans.mart import MONTH
 from branchtally.serving.semantics import ENTITIES, METRICS, Entity, Metric, Ratio, Total
 from branchtally.sources.files import Tables
 
@@ -46,6 +47,19 @@ class MetricRequest:
     last_day: date | None = None
     unlinked: str | None = None
 
+    def resolved_metrics(self) -> list[Metric]:
+        if not self.metrics:
+            raise ValueError("a request needs at least one metric")
+        return [_declared(metric) for metric in self.metrics]
+
+    def totals_by_entity(self) -> dict[Entity, dict[str, Total]]:
+        """The totals that the metrics are made of, by name, under the entity that each is summed over."""
+        totals: dict[Entity, dict[str, Total]] = {}
+        for metric in self.resolved_metrics():
+            for part in (metric.numerator, metric.denominator) if isinstance(metric, Ratio) else (metric,):
+                totals.setdefault(part.entity, {})[part.name] = part
+        return totals
+
 
 def evaluate(models: Tables, request: MetricRequest) -> DataFrame:
     """One row per group: ``period_start`` if there is a grain, the attributes, then the metrics.
@@ -53,21 +67,14 @@ def evaluate(models: Tables, request: MetricRequest) -> DataFrame:
     Each total is summed over its own entity, and the entities meet in a union, not a join, so none can
     multiply another. A total is null in a group where its entity has no row.
     """
-    metrics = [_declared(metric) for metric in request.metrics]
-    if not metrics:
-        raise ValueError("a request needs at least one metric")
-    totals_of: dict[Entity, dict[str, Total]] = defaultdict(dict)
-    for metric in metrics:
-        for part in (metric.numerator, metric.denominator) if isinstance(metric, Ratio) else (metric,):
-            totals_of[part.entity][part.name] = part
     keys = [*([PERIOD] if request.grain else []), *request.by]
     partials = stack(
         _partial_totals(models, entity, list(totals.values()), request).select(*keys, *totals)
-        for entity, totals in totals_of.items()
+        for entity, totals in request.totals_by_entity().items()
     )
     if request.unlinked is not None:
         partials = partials.fillna(request.unlinked)
-    return partials.groupBy(*keys).agg(*(rolled_up(metric).alias(metric.name) for metric in metrics))
+    return partials.groupBy(*keys).agg(*(rolled_up(metric).alias(metric.name) for metric in request.resolved_metrics()))
 
 
 def rolled_up(metric: Metric) -> Column:
@@ -85,16 +92,11 @@ def _declared(metric: str | Metric) -> Metric:
 
 def _partial_totals(models: Tables, entity: Entity, totals: Sequence[Total], request: MetricRequest) -> DataFrame:
     """An entity's totals with the requested attributes. They are summed by link key before any join."""
-    rows = _rows(models, entity)
-    day = _day(rows, entity.time)
-    if request.first_day:
-        rows = rows.where(day >= F.lit(request.first_day))
-    if request.last_day:
-        rows = rows.where(day <= F.lit(request.last_day))
+    rows = _in_time_range(_rows(models, entity), entity.time, request)
     paths = {attribute: attribute.split("__") for attribute in (*request.by, *request.where)}
     columns, follow_links = _reach(models, entity, rows, paths)
     if request.grain:
-        columns.append(period_start(day, request.grain).alias(PERIOD))
+        columns.append(period_start(_day(rows, entity.time), request.grain).alias(PERIOD))
         if GRAINS.index(request.grain) < GRAINS.index(entity.finest_grain):
             raise ValueError(f"{entity.name} is kept by {entity.finest_grain}, not by {request.grain}")
     sums = ((F.sum(part.column) if part.column else F.count("*")).alias(part.name) for part in totals)
@@ -104,6 +106,16 @@ def _partial_totals(models: Tables, entity: Entity, totals: Sequence[Total], req
     return partials
 
 
+def _in_time_range(rows: DataFrame, time: str, request: MetricRequest) -> DataFrame:
+    """Stored facts are partitioned by the month of their time column, so that is bounded too."""
+    if not (request.first_day or request.last_day):
+        return rows
+    first_day, last_day = request.first_day or date.min, request.last_day or date.max
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).between(str(first_day.replace(day=1)), str(last_day)))
+    return rows.where(_day(rows, time).between(str(first_day), str(last_day)))
+
+
 def _reach(
     models: Tables, entity: Entity, rows: DataFrame, paths: Mapping[str, Sequence[str]]
 ) -> tuple[list[Column], Callable[[DataFrame], DataFrame]]:

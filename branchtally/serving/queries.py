@@ -154,8 +154,12 @@ def declared_metric_request(
 ) -> DataFrame:
     """Any request for the declared metrics; by default, quarterly lending to matched customers by city."""
     warehouse = Warehouse.over_folder(spark, data_dir, run_date)
-    customers = warehouse.dim_customer.select(*semantics.CUSTOMER.attributes, CUSTOMER_ID, HOLDER_ID)
-    warehouse.pin("dim_customer", stash(customers, "dim-customer"))
+    entities = request.totals_by_entity()
+    if semantics.BRANCH_MONTH in entities:
+        warehouse.resolve_identities_once()
+    if any(semantics.CUSTOMER.name in entity.links for entity in entities):
+        customers = warehouse.dim_customer.select(*semantics.CUSTOMER.attributes, CUSTOMER_ID, HOLDER_ID)
+        warehouse.pin("dim_customer", stash(customers, "dim-customer"))
     return evaluate(warehouse, request)
 
 

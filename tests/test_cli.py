@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from branchtally.cli import COMMANDS, main
+from branchtally.registry import named_queries
 from branchtally.sources.store import TableStore
 from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_table, write_tables
 
@@ -17,6 +21,11 @@ def test_every_command_explains_itself(name, capsys):
     assert name in capsys.readouterr().out
 
 
+def test_every_named_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert listed == list(named_queries())
+
+
 def test_from_earlier_loads_to_metrics(run, spark, tmp_path, awkward_dir, capsys):
     earlier = write_tables(
         tmp_path / "earlier",
@@ -38,9 +47,11 @@ def test_from_earlier_loads_to_metrics(run, spark, tmp_path, awkward_dir, capsys
     assert run("daily", "--sources", sources, *stores, "--logical-date", "2026-04-11") == 0
     assert run("check-contracts", *landing) == 0
     assert run("scan", *landing, "--logical-date", "2026-05-01") == 1
+    assert run("publish", *stores[2:], "--database", "from_the_shell") == 0
+    assert run("show", "marts.dim_branch", *stores) == 0
 
     slicing = ("--by", "branch__city", "--where", "repayment_status", "completed", "--output", tmp_path / "out")
-    assert run("metrics", "fct_total_repayment_amount", *stores, *slicing) == 0
+    assert run("metrics", "fct_total_repayment_amount", *stores, *slicing, "--last-day", "2026-03-01") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("Aston", 10)]
 
     capsys.readouterr()
@@ -67,6 +78,26 @@ def test_a_refused_append_fails_the_command(run, awkward_dir, tmp_path):
     assert [run(*append), run(*append)] == [0, 1]
 
 
+@pytest.mark.parametrize(
+    "name, inputs, table",
+    [
+        ("merge-policies", ["--tables"], "insurance_policies"),
+        ("upsert-customers", ["--tables"], "lending_customers"),
+        ("apply-loan-changes", ["--tables", "--landing"], "loans_by_log_position"),
+        ("extend-customers", ["--landing"], "dim_customer_incremental"),
+        ("fold-repayments", ["--landing"], "monthly_repayments"),
+    ],
+)
+def test_updating_commands_create_their_table(run, spark, awkward_dir, tmp_path, name, inputs, table):
+    assert run(name, "--store", tmp_path, *(f"{option}={awkward_dir}" for option in inputs)) == 0
+    assert not TableStore(spark, str(tmp_path)).read(table).isEmpty()
+
+
+def test_sources_that_still_carry_a_load_stamp_break_their_contracts(run, empty_dir, caplog):
+    assert run("check-source-contracts", "--sources", empty_dir) == 1
+    assert caplog.text.count("column_name=loaded_at, schema_state=extra") == 8
+
+
 def test_missing_connection_settings_fail_clearly(run, tmp_path, monkeypatch, caplog):
     monkeypatch.delenv("LENDING_DB_URL", raising=False)
     assert run("ingest", "--landing", tmp_path) == 1
