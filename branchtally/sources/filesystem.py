@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode("utf-8"))
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
