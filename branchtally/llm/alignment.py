@@ -10,11 +10,11 @@ MAX_CELLS_PER_STEP = 1 << 20
 
 
 def labelled(items: np.ndarray) -> np.ndarray:
-    """Hash each item together with the number of its earlier occurrences, which turns a multiset into a set."""
+    """Hash each item together with which occurrence of it this is, which turns a multiset into a set."""
     order = np.argsort(items, kind="stable")
     edges = run_offsets(items[order])
     occurrences = np.empty(len(items), np.int64)
-    occurrences[order] = np.arange(len(items)) - edges[:-1].repeat(np.diff(edges))
+    occurrences[order] = np.arange(1, len(items) + 1) - edges[:-1].repeat(np.diff(edges))
     return mix(items + occurrences.view(np.uint64) * GOLDEN)
 
 

@@ -43,7 +43,9 @@ def carry(rows: DataFrame) -> Column:
 def unpack(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The carried columns followed by the results. A result takes the place of a column of the same name."""
     carried = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(carried | {name: value.alias(name) for name, value in results.items()}).values())
+    # In a single selection, a lambda among the results would take a carried column for a working one of its name.
+    computed = rows.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
+    return computed.select(*(carried | {name: F.col("results")[name].alias(name) for name in results}).values())
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
