@@ -2,27 +2,28 @@
 
 Cut a text into six segments. Two edits can spoil at most two of them, so the other four occur in the edited text
 too, shifted by at most two places. Each right text is filed under every way of leaving out two segments, and each
-left text looks up every such way under every possible shift. Only texts that meet are compared in full.
+left text looks up every such way under every possible shift. Wherever several texts of each side still meet, the
+parts that were left out are cut in the same way, until they are no longer than the edits themselves. So texts with a
+long common part are told apart by the rest, and only those that meet to the end are compared in full.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.operators.frames import literal_structs, stack
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
+from branchtally.sources.scratch import stash
 
 MAX_EDITS = 2
 SEGMENTS = 6
 
-# Where one side of a block has no more texts than this, comparing them is cheaper than making signatures.
-DIRECT_COMPARISON_LIMIT = 16
-
 _LAYOUT = "skip_1: int, skip_2: int, shift_1: int, shift_2: int"
+_GROUP = ["block", "signature"]
 
 
 def near_pairs(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
@@ -30,34 +31,35 @@ def near_pairs(left: DataFrame, right: DataFrame, block: str, text: str) -> Data
 
     Each side must hold a block and text only once, and is read twice.
     """
-    sides = [left.select(block, F.lit(True).alias("_left")), right.select(block, F.lit(False).alias("_left"))]
-    smaller_side = (
-        stack(sides)
-        .groupBy(block)
-        .agg(F.least(F.count_if("_left"), F.count_if(~F.col("_left"))).alias("_smaller_side"))
-        .where(F.col("_smaller_side") > 0)
-    )
+    distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
+    return candidate_pairs(left, right, block, text).withColumn("distance", distance).where("distance >= 0").distinct()
 
-    def signed(rows: DataFrame, alias: str, layouts: list[dict]) -> DataFrame:
-        crowded = F.col("_smaller_side") > DIRECT_COMPARISON_LIMIT
-        # The number of tasks is fixed, or Spark would size them by these few rows and not by their signatures.
-        return (
-            lookup_join(rows.select(block, F.col(text).alias(alias)), smaller_side, block)
-            .repartition(task_count(rows.sparkSession), block, alias)
-            .select(block, alias, F.inline_outer(F.when(crowded, literal_structs(layouts, _LAYOUT))))
-            .select(block, alias, _signature(F.col(alias)).alias("_signature"))
-        )
 
-    layouts = _layouts()
-    unshifted = [layout for layout in layouts if layout["shift_1"] == layout["shift_2"] == 0]
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    return (
-        signed(left, "left_text", layouts)
-        .join(signed(right, "right_text", unshifted), [block, "_signature"])
-        .select(block, "left_text", "right_text", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
+def candidate_pairs(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
+    """The pairs that ``near_pairs`` compares, once for each signature under which they meet."""
+    rows = stack(
+        side.selectExpr(f"{block} AS block", f"{text} AS text", f"{text} AS open", f"{is_left} AS is_left")
+        for side, is_left in ((left, True), (right, False))
     )
+    rows = rows.dropna().withColumn("signature", F.lit(0).cast("long"))
+    is_left, is_final = F.col("is_left"), F.col("is_final")
+    smaller_side = F.least(F.count_if(is_left), F.count_if(~is_left))
+    nothing_to_cut = F.max(F.when(~is_left, F.length("open"))) <= MAX_EDITS
+    finals = []
+    while True:
+        groups = rows.groupBy(*_GROUP).agg(
+            smaller_side.alias("smaller_side"), ((smaller_side == 1) | nothing_to_cut).alias("is_final")
+        )
+        met = stash(lookup_join(rows, groups.where("smaller_side > 0"), _GROUP), "signatures")
+        finals.append(met.where(is_final))
+        if met.where(~is_final).isEmpty():
+            break
+        rows = _cut_again(met.where(~is_final))
+    lefts, rights = (
+        stack(finals).where(side).select(*_GROUP, F.col("text").alias(name))
+        for side, name in ((is_left, "left_text"), (~is_left, "right_text"))
+    )
+    return lefts.join(rights, _GROUP).select(F.col("block").alias(block), "left_text", "right_text")
 
 
 def _layouts() -> list[dict]:
@@ -75,14 +77,25 @@ def _layouts() -> list[dict]:
     return list(layouts.values())
 
 
-def _signature(text: Column) -> Column:
-    """A hash of the unedited length and of all segments that the row's layout keeps; constant without one."""
-    first, second, shift_1, shift_2 = map(F.col, ("skip_1", "skip_2", "shift_1", "shift_2"))
-    length = F.length(text) - shift_2
-
-    def kept(start: Column | int, end: Column | int, shift: Column | int) -> Column:
-        begins, ends = ((length * segment / SEGMENTS).cast("int") for segment in (start, end))
-        return F.substring(text, begins + shift + 1, ends - begins)
-
-    parts = (kept(0, first, 0), kept(first + 1, second, shift_1), kept(second + 1, SEGMENTS, shift_2))
-    return F.xxhash64(length, first, second, *parts)
+def _cut_again(rows: DataFrame) -> DataFrame:
+    """Under each layout, hash the kept segments of the ``open`` text into the signature, and leave the others open."""
+    layouts = _layouts()
+    unshifted = [layout for layout in layouts if layout["shift_1"] == layout["shift_2"] == 0]
+    own = F.when(F.col("is_left"), literal_structs(layouts, _LAYOUT)).otherwise(literal_structs(unshifted, _LAYOUT))
+    # Where the kept and the open parts end. Adjoining segments are left open as one, whatever the shift between them.
+    ends = {
+        "end_1": f"unedited * skip_1 div {SEGMENTS}",
+        "end_2": f"if(skip_2 > skip_1 + 1, unedited * (skip_1 + 1) div {SEGMENTS} + shift_1, end_1)",
+        "end_3": f"if(skip_2 > skip_1 + 1, unedited * skip_2 div {SEGMENTS} + shift_1, end_1)",
+        "end_4": f"unedited * (skip_2 + 1) div {SEGMENTS} + shift_2",
+    }
+    parts = [F.expr(f"substring(open, {start} + 1, {end} - {start})") for start, end in pairwise([0, *ends, "size"])]
+    # The number of tasks is fixed, or Spark would size them by these few rows and not by their signatures.
+    cut = (
+        rows.repartition(task_count(rows.sparkSession), "block", "text")
+        .withColumn("size", F.length("open"))
+        .select("*", F.inline(own))
+        .selectExpr("*", "size - shift_2 AS unedited", *(f"int({end}) AS {name}" for name, end in ends.items()))
+    )
+    signature = F.xxhash64("signature", "unedited", "skip_1", "skip_2", *parts[::2]).alias("signature")
+    return cut.select("block", "text", F.concat(*parts[1::2]).alias("open"), "is_left", signature)
