@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_STEPS = 32
+MAX_STEPS = 64
 
 # The error left after a step is about the square of the step, so one this small is the last that can matter.
 LAST_STEP = 1e-11
@@ -20,7 +20,8 @@ def daily_growth_factor(outlay: Column, returned: Column, flows: Column) -> Colu
 
     Newton's method runs on the logarithm of the present value as a function of ``ln g``, which is convex and
     nearly straight. It starts where the dominant flow alone repays the outlay, so it only ever climbs towards
-    the root, and no discounted flow can exceed the outlay or overflow, however extreme the loan.
+    the root, and no discounted flow can exceed the outlay or overflow, however extreme the loan. The query fails
+    if ``MAX_STEPS`` are not enough.
     """
     shares = F.transform(
         flows,
@@ -57,5 +58,9 @@ def _log_rate(shares: Column) -> Column:
         improved = F.aggregate(shares, sums(F.lit(0.0), F.lit(0.0)), add, newton_step)
         return F.when(current["step"] > LAST_STEP, improved).otherwise(current)
 
+    def converged(last: Column) -> Column:
+        failure = F.raise_error(F.lit(f"a rate of return did not converge in {MAX_STEPS} steps"))
+        return F.when(last["step"] > LAST_STEP, failure).otherwise(last["rate"])
+
     start = F.array_max(F.transform(shares, lambda flow: flow["log_share"] / flow["day"]))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), state(start, F.lit(1.0)), advance)["rate"]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), state(start, F.lit(1.0)), advance, converged)

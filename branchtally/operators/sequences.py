@@ -90,6 +90,18 @@ def first_after(events: DataFrame, candidates: DataFrame, keys: Sequence[str], a
     return lookup_join(events, answers, [*keys, at], "left")
 
 
+def running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` up to each row, by a numeric ``order`` over the whole table.
+
+    Only one row per block passes through a single task. ``rows`` is read more than once.
+    """
+    placed = _with_blocks(rows, F.col(order))
+    blocks = placed.groupBy("_block").agg(F.sum(value).alias("_own"))
+    offsets = blocks.select("_block", (F.sum("_own").over(Window.orderBy("_block")) - F.col("_own")).alias("_offset"))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(order))
+    return placed.join(offsets, "_block").select(*rows.columns, (F.col("_offset") + within).alias("running_total"))
+
+
 def _with_blocks(rows: DataFrame, position: Column) -> DataFrame:
     """Add ``_block``, which never falls as ``position`` rises and splits all rows about evenly."""
     count = task_count(rows.sparkSession) * BLOCKS_PER_TASK

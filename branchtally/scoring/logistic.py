@@ -7,25 +7,23 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.amounts import safe_ratio
+from branchtally.operators.sequences import running_total
 from branchtally.sources.scratch import stash
 
 HOLDOUT = "is_holdout"
 
 # The ridge penalty on standardized weights, counted in rows: it steadies small samples and fades on large ones.
 PRIOR_STRENGTH = 5.0
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-5
 
 # Tasks add up gradients in whatever order they finish. Dropping the last digits makes a refit repeat exactly.
 WEIGHT_DIGITS = 7
 
-# Probabilities that agree to this many digits count as tied, which bounds the rows that the ROC curve needs.
-ROC_DIGITS = 4
-
 
 @dataclass(frozen=True)
 class Scores:
@@ -39,16 +37,19 @@ class Scores:
     def holdout_quality(self) -> DataFrame:
         """One row on the labelled holdout: its size, area under the ROC curve, and predicted and true share."""
         label, score = F.col(self.label), F.col(self.score)
-        negatives_below = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+        negatives_below = F.col("running_total") - F.col("negatives") / 2
         positives, negatives = F.zeroifnull(F.sum("positives")), F.zeroifnull(F.sum("negatives"))
-        return (
+        levels = (
             self.rows.where(F.col(HOLDOUT) & label.isNotNull())
-            .groupBy(F.round(score, ROC_DIGITS).alias("level"))
+            .groupBy(score.alias("level"))
             .agg(
                 F.count_if(label).alias("positives"),
                 F.count_if(~label).alias("negatives"),
                 F.sum(score).alias("expected"),
             )
+        )
+        return (
+            running_total(stash(levels, "score-levels"), "level", "negatives")
             .withColumn("wins", F.col("positives") * negatives_below)
             .agg(
                 positives.alias("positive_count"),
@@ -67,6 +68,7 @@ def fit_and_score(
 
     The result has the ``kept`` columns, which include the label and ``is_holdout``. A null feature counts as 0.
     If the training rows lack either label there is nothing to learn, and all rows get their smoothed share.
+    Raises ``ArithmeticError`` if the fit does not converge.
     """
     values = (F.zeroifnull(feature.cast("double")).alias(f"_{name}") for name, feature in features.items())
     rows = stash(examples.select(*kept, *values), "examples")
@@ -80,6 +82,8 @@ def fit_and_score(
     model = learner.fit(
         training.select(F.col(label).cast("double").alias("label"), array_to_vector(F.array(*inputs)).alias("features"))
     )
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit of {score} did not converge in {MAX_ITERATIONS} iterations")
     intercept, *weights = (round(float(w), WEIGHT_DIGITS) for w in (model.intercept, *model.coefficients))
     log_odds = sum((F.col(column) * weight for column, weight in zip(inputs, weights)), F.lit(intercept))
     scored = rows.select(*kept, (1 / (1 + F.exp(-log_odds))).alias(score))
