@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,14 @@ def match_counts(resolved: DataFrame) -> DataFrame:
 
 
 def ambiguous_keys(customers: DataFrame, holders: DataFrame) -> DataFrame:
-    """The match keys under which a rule had more than one pair to choose from."""
+    """The match keys under which a rule had more than one pair to choose from.
+
+    Phone and name are compared as the one text that a master id hashes, so keys that only differ in where the
+    phone ends count as the same.
+    """
+    by_text = replace(identity.BY_PHONE_AND_NAME, keys=("phone_and_name",))
+    joined = F.concat("phone_number", F.lit("|"), "normalized_full_name")
+    sides = (rows.withColumn("phone_and_name", joined) for rows in (customers, holders))
     pairs = F.col("left_count") * F.col("right_count")
     return stack(
         shared.where(pairs > 1).select(
@@ -39,7 +48,7 @@ def ambiguous_keys(customers: DataFrame, holders: DataFrame) -> DataFrame:
             F.col(WATERFALL.left_id).alias("chosen_customer_id"),
             F.col(WATERFALL.right_id).alias("chosen_holder_id"),
         )
-        for rule, shared in WATERFALL.shared_keys(customers, holders)
+        for rule, shared in replace(WATERFALL, rules=(identity.BY_NATIONAL_ID, by_text)).shared_keys(*sides)
     )
 
 
