@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from branchtally.clock import LogicalDate, load_stamp
 from branchtally.jobs.ingest import stamped
 from branchtally.operators.conform import conform
-from branchtally.operators.merge import AppendResult, append_unique, latest_per_key, latest_wins, upsert
+from branchtally.operators.merge import AppendResult, LayeredTable, append_unique, latest_per_key, upsert
 from branchtally.sources.files import FileTables
 from branchtally.sources.schemas import CUSTOMERS, FLAG, ID, LOANS, REPAYMENTS
 from branchtally.sources.store import StoreState, TableStore, Transaction
@@ -40,7 +40,7 @@ class LoanMirror:
 
     def __init__(self, table: str, order: tuple[str, ...]):
         self.table = table
-        self._order = order
+        self._loans = LayeredTable(table, (LOANS.id_column,), order)
         self._schema = LOANS.schema.add("change_id", ID).add("is_deleted", FLAG)
 
     def start_from(self, changes: Transaction, landing: FileTables) -> None:
@@ -49,12 +49,14 @@ class LoanMirror:
             changes.adopt(self.table, landing.paths(LOANS.name), self._schema)
 
     def apply(self, changes: Transaction, log: DataFrame) -> None:
-        winners = latest_per_key(log.select(*self._schema.names), LOANS.key, self._order)
-        upsert(changes, self.table, winners, LOANS.key, latest_wins(*self._order))
+        self._loans.add(changes, latest_per_key(log.select(*self._schema.names), LOANS.key, self._loans.order))
+
+    def fold(self, changes: Transaction) -> None:
+        self._loans.fold(changes)
 
     def with_deleted(self, state: StoreState) -> DataFrame:
         """Every loan ever seen. ``change_id`` is null for one that no change has touched."""
-        return state.read(self.table).fillna({"is_deleted": False})
+        return self._loans.read(state).fillna({"is_deleted": False})
 
     def live(self, state: StoreState) -> DataFrame:
         return self.with_deleted(state).where(~F.col("is_deleted")).drop("is_deleted")
@@ -68,5 +70,6 @@ def apply_loan_changes(log: DataFrame, landing: FileTables, store: TableStore) -
     with store.transaction() as changes:
         LOANS_BY_LOG_POSITION.start_from(changes, landing)
         LOANS_BY_LOG_POSITION.apply(changes, log)
+        LOANS_BY_LOG_POSITION.fold(changes)
     loans = LOANS_BY_LOG_POSITION.live(store.state())
     return loans.drop("loaded_at").withColumnRenamed("change_id", "last_change_id")

@@ -1,6 +1,7 @@
 """Keyed changes to stored tables: upserts, high-water-mark merges and appends that keep keys unique.
 
-Tables are written in key order, so a batch of recent keys touches few files and only those are rewritten.
+Tables are written in key order, so a batch of recent keys touches few files and only those are rewritten. Batches
+whose keys are scattered over a whole table belong in a ``LayeredTable``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql.types import IntegralType, TimestampType
 from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.operators.frames import newest, stack
 from branchtally.sources.scratch import scratch_scope, stash
-from branchtally.sources.store import StoreState, Transaction
+from branchtally.sources.store import StoreState, Transaction, Transform
+
+MAX_LAYERS = 32
 
 # Given some stored rows, the incoming rows and the key columns, returns the rows to store.
 Resolver = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -74,6 +77,60 @@ def upsert(
         )
 
 
+@dataclass(frozen=True)
+class LayeredTable:
+    """A keyed table to which a batch costs only its own size, wherever its keys lie.
+
+    Each batch is appended as a layer beside the base table, and readers get each key's greatest row by ``order``, or
+    without one the row added last. Every ``MAX_LAYERS`` batches, the layers are folded into the base in one merge.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...] = ()
+
+    @property
+    def _layers(self) -> str:
+        return f"{self.name}_layers"
+
+    @property
+    def _precedence(self) -> tuple[str, ...]:
+        return self.order or ("_revision",)
+
+    def add(self, changes: Transaction, rows: DataFrame) -> None:
+        """Add a batch that holds each key once, creating the table if it is absent."""
+        if self.name not in changes:
+            self.replace(changes, rows)
+            return
+        changes.append(self._layers, self._numbered(changes, rows))
+        if len(changes.paths(self._layers)) >= MAX_LAYERS:
+            self.fold(changes)
+
+    def replace(self, changes: Transaction, rows: DataFrame) -> None:
+        changes.replace(self.name, self._numbered(changes, rows))
+        changes.forget(self._layers)
+
+    def fold(self, changes: Transaction) -> None:
+        if self._layers in changes:
+            winners = latest_per_key(changes.read(self._layers), self.keys, self._precedence)
+            upsert(changes, self.name, winners, self.keys, latest_wins(*self._precedence))
+            changes.forget(self._layers)
+
+    def read(self, state: StoreState, pick_keys: Transform = lambda rows: rows) -> DataFrame:
+        """One row per key. ``pick_keys`` can leave out keys before their rows are compared."""
+        rows = pick_keys(stack(state.read(table) for table in (self.name, self._layers) if table in state))
+        if self._layers in state:
+            rows = latest_per_key(rows, self.keys, self._precedence)
+        return rows.drop("_revision")
+
+    def _numbered(self, changes: Transaction, rows: DataFrame) -> DataFrame:
+        if self.order:
+            return rows
+        note = f"{self.name}_revision"
+        changes.notes[note] = changes.notes.get(note, 0) + 1
+        return rows.withColumn("_revision", F.lit(changes.notes[note]))
+
+
 def merge_newer(
     changes: Transaction,
     table: str,

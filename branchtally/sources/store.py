@@ -138,6 +138,10 @@ class Transaction(StoreState):
             update=lambda old: old.sort(*order),
         )
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the commit. Its files stay, for readers of earlier commits."""
+        self.tables.pop(name, None)
+
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""
         while self._written:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.text import matches_whole
-from branchtally.operators.merge import first_deliveries, latest_per_key, latest_wins, upsert
+from branchtally.operators.merge import LayeredTable, first_deliveries, latest_per_key
 from branchtally.sources.schemas import CLAIM_MESSAGES, CLAIMS, ID, INSTANT, MONEY, Field
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, Transaction
@@ -21,26 +21,34 @@ STRING_FORMS = {
     INSTANT: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})",
 }
 
+# Only these types can be mistaken for another JSON type, once the quotes are gone.
+JSON_TYPES = {ID: "BIGINT", MONEY: "STRING"}
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the claim's typed fields to each message, and a ``reason`` that is null unless it is invalid."""
+    """Add the claim's typed fields to each message, and a ``reason`` that is null unless it is invalid.
+
+    Spark's JSON parser refuses values nested more than 1,000 deep and numbers of more than 1,000 digits. A payload
+    with such a value, even in a field that is ignored, is ``not_an_object``.
+    """
     typed = _with_payload_object(messages).withColumns({field.name: _typed(field) for field in PAYLOAD_FIELDS})
     reason = F.when(F.col("claim_id").isNull(), "missing_claim_id").when(F.col("_object").isNull(), "not_an_object")
     for field in PAYLOAD_FIELDS:
-        expected = F.lit(True) if field.required else _json_type(field) != "VOID"
+        expected = F.lit(True) if field.required else F.col("_object")[field.name].isNotNull()
         reason = reason.when(F.col(field.name).isNull() & expected, f"bad_{field.name}")
     return typed.withColumn("reason", reason).drop("_object")
 
 
 def _with_payload_object(messages: DataFrame) -> DataFrame:
-    """Add ``_object``: the wanted fields as variants, or null unless the whole payload is one JSON object.
+    """Add ``_object``: the wanted fields, or null unless the whole payload is one JSON object.
 
-    Variants keep the JSON types, which tell a number from a string of digits. Spark's parser ignores whatever
-    follows a complete value, so the payload is parsed inside an array that must then end with its own hash.
+    Variants keep the JSON types, which tell a number from a string of digits. The other fields are read as text,
+    which never fails, so a bad value cannot pass for an absent one. Spark's parser ignores whatever follows a complete
+    value, so the payload is parsed inside an array that must then end with its own hash.
     """
-    fields = ", ".join(f"{field.name}: variant" for field in PAYLOAD_FIELDS)
+    fields = ", ".join(f"{f.name}: {'variant' if f.data_type in JSON_TYPES else 'string'}" for f in PAYLOAD_FIELDS)
     end_mark = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(', {"_end": '), end_mark, F.lit("}]"))
     is_whole = (F.size("_values") == 2) & (F.get("_values", 1)["_end"].try_cast("long") == end_mark)
@@ -51,13 +59,11 @@ def _with_payload_object(messages: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(field: Field) -> Column:
-    return F.schema_of_variant(F.col("_object")[field.name])
-
-
 def _typed(field: Field) -> Column:
-    text = F.col("_object")[field.name].try_cast("string")
-    valid = _json_type(field) == ("BIGINT" if field.data_type == ID else "STRING")
+    value = F.col("_object")[field.name]
+    text, valid = value.try_cast("string"), F.lit(True)
+    if field.data_type in JSON_TYPES:
+        valid &= F.schema_of_variant(value) == JSON_TYPES[field.data_type]
     if field.data_type in STRING_FORMS:
         valid &= matches_whole(text, STRING_FORMS[field.data_type])
     if field.allowed:
@@ -68,17 +74,17 @@ def _typed(field: Field) -> Column:
 class LandClaims(StreamJob):
     """Keeps a copy of the landed claims in which each claim's last valid message stands."""
 
-    CURRENT = "claims_by_message"
+    CURRENT = LayeredTable("claims_by_message", keys=("claim_id",), order=(MESSAGE_ID,))
     QUARANTINE = "claim_message_quarantine"
     SCHEMA = CLAIMS.operational().schema.add(MESSAGE_ID, ID)
 
     name = "land_claims"
     feed = CLAIM_MESSAGES
-    tables = {CURRENT: ("claim_id",), QUARANTINE: (MESSAGE_ID,)}
+    tables = {CURRENT.name: CURRENT.keys, QUARANTINE: (MESSAGE_ID,)}
 
     def prepare(self, changes: Transaction) -> None:
-        if self.CURRENT not in changes:
-            changes.adopt(self.CURRENT, self.warehouse.landing.paths(CLAIMS.name), self.SCHEMA)
+        if self.CURRENT.name not in changes:
+            changes.adopt(self.CURRENT.name, self.warehouse.landing.paths(CLAIMS.name), self.SCHEMA)
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         is_invalid = F.col("reason").isNotNull()
@@ -86,7 +92,7 @@ class LandClaims(StreamJob):
         invalid = messages.where(is_invalid).select(*self.feed.columns, "reason")
         changes.append(self.QUARANTINE, first_deliveries(changes, [self.QUARANTINE], invalid, MESSAGE_ID))
         claims = latest_per_key(messages.where(~is_invalid).select(*self.SCHEMA.names), CLAIMS.key, [MESSAGE_ID])
-        upsert(changes, self.CURRENT, claims, CLAIMS.key, latest_wins(MESSAGE_ID))
+        self.CURRENT.add(changes, claims)
 
     def result(self, state: StoreState) -> DataFrame:
-        return state.read(self.CURRENT)
+        return self.CURRENT.read(state)

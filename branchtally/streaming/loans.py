@@ -10,7 +10,7 @@ from branchtally.functions.dates import seconds_between
 from branchtally.jobs.current_state import LoanMirror
 from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.joins import lookup_join
-from branchtally.operators.merge import combined_by, first_deliveries, in_range_of, known_keys, upsert
+from branchtally.operators.merge import LayeredTable, combined_by, first_deliveries, in_range_of, known_keys, upsert
 from branchtally.operators.sequences import runs
 from branchtally.sources.schemas import LOAN_CHANGES
 from branchtally.sources.scratch import stash
@@ -44,21 +44,21 @@ class LoanStatusHistory(StreamJob):
 
     A late change can split a version, so the changes are kept too. For each loan in a batch, the history is
     redone from the version in which its earliest new change falls. A change never makes versions fewer, so the
-    new ones overwrite the old by number.
+    new ones supersede the old by number.
     """
 
     LOG = "loan_status_changes"
-    HISTORY = "loan_status_history"
+    HISTORY = LayeredTable("loan_status_history", keys=("loan_id", "version_number"))
 
     name = "loan_status_history"
     feed = LOAN_CHANGES
-    tables = {LOG: (CHANGE_ID,), HISTORY: ("loan_id", "version_number")}
+    tables = {LOG: (CHANGE_ID,), HISTORY.name: HISTORY.keys}
 
     def apply(self, changes: Transaction, batch: DataFrame) -> None:
         status = F.when(~F.col("is_deleted"), F.col("status")).alias("status")
         states = batch.select(CHANGE_ID, "loan_id", "is_deleted", status, "committed_at")
         fresh = changes.append(self.LOG, first_deliveries(changes, [self.LOG], states, CHANGE_ID))
-        if self.HISTORY in changes:
+        if self.HISTORY.name in changes:
             to_redo = stash(self._reopened(changes, fresh))
         else:
             to_redo = fresh.withColumn("versions_kept", F.lit(0))
@@ -71,10 +71,10 @@ class LoanStatusHistory(StreamJob):
             F.col("committed_at").alias(VALID_FROM),
             F.col("next_start").alias(VALID_TO),
         )
-        upsert(changes, self.HISTORY, versions, self.tables[self.HISTORY])
+        self.HISTORY.add(changes, versions)
 
     def result(self, state: StoreState) -> DataFrame:
-        return state.read(self.HISTORY)
+        return self.HISTORY.read(state)
 
     def _reopened(self, state: StoreState, fresh: DataFrame) -> DataFrame:
         """The logged changes from which versions must be redone, and how many ``versions_kept`` precede them."""
@@ -82,7 +82,8 @@ class LoanStatusHistory(StreamJob):
         earliest = fresh.groupBy("loan_id").agg(F.min(CHANGE_ID).alias("earliest"))
         starts_earlier = F.col("first_change_id") < F.col("earliest")
         in_force = (
-            lookup_join(state.read(self.HISTORY).where(these_loans), earliest, "loan_id", where=starts_earlier)
+            self.HISTORY.read(state, lambda versions: lookup_join(versions.where(these_loans), earliest, "loan_id"))
+            .where(starts_earlier)
             .groupBy("loan_id")
             .agg(F.max("first_change_id").alias("since"), (F.max("version_number") - 1).alias("versions_kept"))
         )
