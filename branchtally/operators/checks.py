@@ -1,4 +1,4 @@
-"""Data checks, and a runner that shares one scan among all row-level checks of a table."""
+"""Data checks, and a runner that scans a table once for all its row checks and once for all its key checks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.functions.amounts import TOTAL_TYPE, total
@@ -23,16 +24,27 @@ class ChecksFailed(Exception):
     """Data broke a rule that the job cannot go on without."""
 
 
+@dataclass(frozen=True)
+class KeyRule:
+    """The columns' values must not repeat or, if a ``parent`` table is named, must occur in its ``parent_columns``."""
+
+    columns: tuple[str, ...]
+    parent: str | None = None
+    parent_columns: tuple[str, ...] = ()
+    ignores_null: bool = True
+
+
 @dataclass(frozen=True)
 class Rule:
     """A number to observe in a table, which passes if it is at least ``at_least`` and less than ``below``.
 
-    The number is either ``measure``, a SQL aggregate over the table's rows, or the sum of ``row_count`` over the
-    frame that ``violations`` makes from the table and a reader of other tables.
+    The number is either ``measure``, a SQL aggregate over the table's rows, or how often the table breaks a ``key``
+    rule, or the number of rows that ``violations`` picks from it.
     """
 
     measure: str = "0"
-    violations: Callable[[DataFrame, Reader], DataFrame] | None = None
+    key: KeyRule | None = None
+    violations: Callable[[DataFrame], DataFrame] | None = None
     at_least: float | None = None
     below: float | None = 1
 
@@ -84,34 +96,25 @@ def fresh(column: str, as_of: datetime, max_age: timedelta) -> Rule:
     return Rule(f"unix_seconds(timestamp_micros({now} - unix_micros(max({column}))))", below=max_age.total_seconds())
 
 
-def repeated_keys(rows: DataFrame, *columns: str) -> DataFrame:
-    """The combinations that occur more than once, with their ``row_count``. Nulls are equal here."""
-    return rows.groupBy(*columns).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-
-
 def unique(column: str) -> Rule:
     """Counts the non-null values that repeat, not their surplus rows."""
-    return Rule(violations=lambda rows, _: _one_each(repeated_keys(rows.where(f"{column} IS NOT NULL"), column)))
+    return Rule(key=KeyRule((column,)))
 
 
 def unique_combination(*columns: str) -> Rule:
-    return Rule(violations=lambda rows, _: _one_each(repeated_keys(rows, *columns)))
+    """Counts the combinations that repeat. Nulls are equal here."""
+    return Rule(key=KeyRule(columns, ignores_null=False))
 
 
 def references(column: str, parent: str, parent_column: str) -> Rule:
-    """Counts rows whose non-null value no parent row has. Rows are counted per value before the join."""
-
-    def orphans(rows: DataFrame, read: Reader) -> DataFrame:
-        per_value = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr("count(*) AS row_count"))
-        return per_value.join(read(parent).selectExpr(f"{parent_column} AS {column}"), column, "left_anti")
-
-    return Rule(violations=orphans)
+    """Counts rows whose non-null value no parent row has."""
+    return Rule(key=KeyRule((column,), parent, (parent_column,)))
 
 
 def no_overlap(key: str) -> Rule:
     """Counts versions that end after the key's next version starts. One without an end is not counted."""
     overlaps = f"{VALID_TO} > next_valid_from_ts"
-    return Rule(violations=lambda rows, _: _one_each(with_next_start(rows, key).where(overlaps)))
+    return Rule(violations=lambda rows: with_next_start(rows, key).where(overlaps))
 
 
 def _unlisted(column: str, allowed: Sequence[str]) -> str:
@@ -122,10 +125,6 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _one_each(violations: DataFrame) -> DataFrame:
-    return violations.selectExpr("1 AS row_count")
-
-
 def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
     """Run all checks in one plan, whether or not some fail.
 
@@ -136,9 +135,8 @@ def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
     by_table: dict[str, dict[int, Rule]] = defaultdict(dict)
     for number, check in enumerate(checks):
         by_table[check.table][number] = check.rule
-    observations = stack(
-        part for table, rules in by_table.items() for part in _observations(read(table), rules, read)
-    )
+    parts = [part for table, rules in by_table.items() for part in _observations(read(table), rules)]
+    observations = stack([*parts, *_key_observations(read, checks)])
     declared = literal_structs(
         [
             {
@@ -169,19 +167,65 @@ def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _observations(rows: DataFrame, rules: dict[int, Rule], read: Reader) -> list[DataFrame]:
-    """Frames whose ``observed`` values add up, per check ``number``, to what its rule observes."""
+def _observations(rows: DataFrame, rules: dict[int, Rule]) -> list[DataFrame]:
+    """Frames whose ``observed`` values add up, per check ``number``, to what its rule observes, keys apart."""
     measured = ", ".join(f"{number}, CAST({rule.measure} AS {TOTAL_TYPE})" for number, rule in rules.items())
     return [
         rows.selectExpr("count(*) AS rows_tested", f"stack({len(rules)}, {measured}) AS (number, observed)"),
         *(
-            rule.violations(rows, read).selectExpr(f"{number} AS number", "row_count AS observed")
+            rule.violations(rows).selectExpr(f"{number} AS number", "1 AS observed")
             for number, rule in rules.items()
             if rule.violations
         ),
     ]
 
 
+def _key_observations(read: Reader, checks: Sequence[Check]) -> list[DataFrame]:
+    """What all key rules observe, from one count per value.
+
+    A *domain* is a table's key. Its own rows use a value in role 0, and each column that refers to it in another role.
+    A value repeats if role 0 counts more than one row, and is an orphan if that counts none.
+    """
+    domains: dict[tuple[str, tuple[str, ...]], list[tuple[str, tuple[str, ...]]]] = {}
+    measures = []
+    for number, check in enumerate(checks):
+        if key := check.rule.key:
+            owner = (key.parent, key.parent_columns) if key.parent else (check.table, key.columns)
+            roles = domains.setdefault(owner, [owner])
+            counted = f"domain = {list(domains).index(owner)}"
+            if key.ignores_null:
+                counted += " AND (id IS NOT NULL OR text IS NOT NULL)"
+            if key.parent:
+                measures.append(f"{number}, sum(if({counted} AND role_0 = 0, role_{len(roles)}, 0))")
+                roles.append((check.table, key.columns))
+            else:
+                measures.append(f"{number}, count_if({counted} AND role_0 > 1)")
+    if not measures:
+        return []
+    uses = defaultdict(list)
+    for domain, roles in enumerate(domains.values()):
+        by_id = all(isinstance(read(table).schema[columns[0]].dataType, IntegralType) for table, columns in roles)
+        for role, (table, columns) in enumerate(roles):
+            uses[table].append(f"{domain}, {role}, {_key_value(read(table), columns, by_id)}")
+    values = stack(
+        read(table).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (domain, role, id, text)")
+        for table, own in uses.items()
+    )
+    counts = (F.expr(f"count_if(role = {role}) AS role_{role}") for role in range(max(map(len, domains.values()))))
+    suspects = values.groupBy("domain", "id", "text").agg(*counts).where("role_0 != 1")
+    return [suspects.selectExpr(f"stack({len(measures)}, {', '.join(measures)}) AS (number, observed)")]
+
+
+def _key_value(rows: DataFrame, columns: Sequence[str], by_id: bool) -> str:
+    """Any key as a number and a text, so that all keys can share a shuffle. Only a leading integer is the number."""
+    number, others = (columns[0], columns[1:]) if by_id else ("NULL", columns)
+    texts = [
+        f"string(unix_micros({name}))" if rows.schema[name].dataType == TimestampType() else f"string({name})"
+        for name in others
+    ] or ["string(NULL)"]
+    return f"bigint({number}), " + (texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))")
+
+
 def count_failures(report: DataFrame) -> int:
     """The number of rows of a report whose ``passed`` is false."""
     return report.where(~F.col("passed")).count()

@@ -72,6 +72,7 @@ def holder_branches(links: DataFrame) -> DataFrame:
         links.dropna(subset="primary_branch_id")
         .groupBy(F.col(HOLDER_ID).alias("policy_holder_id"), F.col("primary_branch_id").alias("branch_id"))
         .agg(F.sum("snapshot_count").alias("snapshot_count"))
+        .transform(_shuffled_once, "snapshot_count")
     )
 
 
@@ -151,4 +152,13 @@ def _active_coverage(policies: DataFrame, calendar: Calendar) -> DataFrame:
         clip_to_calendar(active, "coverage_start_date", "coverage_end_date", calendar)
         .groupBy("policy_holder_id", "first_month", "last_month")
         .agg(F.count("*").alias("policies"))
+        .transform(_shuffled_once, "policies")
     )
+
+
+def _shuffled_once(counts: DataFrame, count: str) -> DataFrame:
+    """Make every reader of an aggregate need its count and rule out null keys.
+
+    Their plans are then equal after pruning and filter inference, and Spark shares the shuffle.
+    """
+    return counts.where(" AND ".join([f"{count} > 0", *(f"{column} IS NOT NULL" for column in counts.columns)]))
