@@ -119,9 +119,9 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """What ``nearest_neighbours`` approximates: each block of queries against each block of vectors of one length."""
-    zero = F.lit(0).cast("long")
-    entries = vectors.withColumns({"key": zero, "cell": zero})
-    return _search(entries, queries.withColumns({"cell": zero, "keys": F.array(zero)}), k)
+    length = F.size("vector").cast("long")
+    entries = vectors.withColumns({"key": length, "cell": length})
+    return _search(entries, queries.withColumns({"cell": length, "keys": F.array(length)}), k)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
