@@ -7,17 +7,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.functions.amounts import TOTAL_TYPE
+from branchtally.functions.amounts import TOTAL_TYPE, total_or_zero
+from branchtally.functions.dates import utc_month
 from branchtally.jobs.build import STAGED_LOANS
+from branchtally.jobs.loads import changed_loads, load_checksums
 from branchtally.operators.frames import newest, stack
-from branchtally.operators.merge import merge_newer, upsert
+from branchtally.operators.history import VALID_FROM
+from branchtally.operators.joins import lookup_join
+from branchtally.operators.merge import LayeredTable, in_range_of, merge_newer, upsert
 from branchtally.plans import identity, mart, staging
 from branchtally.plans.dimensions import CUSTOMER_HISTORY
+from branchtally.plans.rollups import is_completed
 from branchtally.sources.files import Tables
 from branchtally.sources.schemas import CUSTOMERS, HOLDERS, LOANS, REPAYMENTS, TableSpec
-from branchtally.sources.store import StoreState, TableStore, Transaction
+from branchtally.sources.scratch import scratch_scope, stash
+from branchtally.sources.store import StoreState, TableStore
 
-CUSTOMER_VERSIONS = "dim_customer_incremental"
+CUSTOMER_STARTS = "dim_customer_incremental"
+CONTRIBUTIONS = LayeredTable("repayment_contributions", keys=("repayment_id",))
 MONTHLY_REPAYMENTS = "monthly_repayments"
 REPAYMENT_MOVEMENTS = "monthly_repayment_movements"
 
@@ -31,71 +38,104 @@ def stage_loans(loans: DataFrame, store: TableStore, full_refresh: bool = False)
 def extend_customer_dimension(landing: Tables, store: TableStore, before: datetime | None = None) -> None:
     """Apply the snapshots that the stored customer dimension has not seen, optionally only those ``before``.
 
-    Only they are resolved, and compared with the current versions. The result equals a full rebuild.
+    Only the starts of versions are stored, so a snapshot appends its changes and rewrites nothing. The newest snapshot
+    of the last run is looked at again: if it has since been completed or corrected, its starts are replaced. Older
+    snapshots are not read. ``customer_dimension`` then equals a full rebuild.
     """
-    # Closed versions never change again, so they are stored apart from the current ones.
-    order = ["is_current", CUSTOMER_HISTORY.surrogate]
+    note = f"{CUSTOMER_STARTS}_newest_load"
     with store.transaction() as changes:
-        unseen = _unseen_loads(changes, CUSTOMER_VERSIONS, before)
-        customers, holders = (_staged(landing, spec, unseen) for spec in (CUSTOMERS, HOLDERS))
-        seen_through = newest(stack(rows.select("loaded_at") for rows in (customers, holders)))
-        snapshots = identity.customer_360(customers, holders)
-        if CUSTOMER_VERSIONS not in changes:
-            changes.replace(CUSTOMER_VERSIONS, CUSTOMER_HISTORY.build(snapshots).sortWithinPartitions(*order))
-        elif seen_through:
-            versions = CUSTOMER_HISTORY.changes(changes.read(CUSTOMER_VERSIONS), snapshots)
-            upsert(changes, CUSTOMER_VERSIONS, versions, [CUSTOMER_HISTORY.surrogate], order=order)
-        _advance_mark(changes, CUSTOMER_VERSIONS, seen_through)
+        seen = changes.notes.get(note, {})
+        recent = _loaded_between(min(map(datetime.fromisoformat, seen), default=None), before)
+        landed = load_checksums(landing.read(spec.name).where(recent) for spec in (CUSTOMERS, HOLDERS))
+        first_changed = min(changed_loads(seen, landed), default=None)
+        changed = _loaded_between(first_changed, before)
+        snapshots = identity.customer_360(*(_staged(landing, spec, changed) for spec in (CUSTOMERS, HOLDERS)))
+        if CUSTOMER_STARTS not in changes:
+            changes.replace(CUSTOMER_STARTS, CUSTOMER_HISTORY.starts(snapshots))
+        elif first_changed and landed:
+            outdated = F.col(VALID_FROM) >= F.lit(first_changed)
+            starts = CUSTOMER_HISTORY.later_starts(changes.read(CUSTOMER_STARTS).where(~outdated), snapshots)
+            changes.replace_where(CUSTOMER_STARTS, outdated, starts)
+        if newest_load := max(landed, key=datetime.fromisoformat, default=None):
+            changes.notes[note] = {newest_load: landed[newest_load]}
+
+
+def customer_dimension(state: StoreState) -> DataFrame:
+    """The dimension that ``extend_customer_dimension`` keeps, with all its columns."""
+    return CUSTOMER_HISTORY.with_ends(state.read(CUSTOMER_STARTS))
 
 
 def fold_in_repayments(landing: Tables, store: TableStore, before: datetime | None = None) -> DataFrame:
-    """Add the repayments loaded since the last run, optionally only those ``before``, to the monthly totals.
+    """Bring the monthly totals up to date with the loads since the last run, optionally only those ``before``.
 
-    Returns what moved: for each branch and month, ``added_rows``, ``added_amount``, ``previous_amount`` and the
-    new ``repayment_amount``. Totals and high-water mark are committed together, so nothing is added twice. That needs
-    repayments to keep their stamp: a table that has been reloaded whole since the last run raises ``ValueError``.
+    What each repayment has contributed is kept by its id. One that lands again, changed or not, therefore moves the
+    totals only by the difference, and that goes for a corrected load under the last stamp too. If all of landing has
+    been loaded again, repayments that it no longer holds are taken out. A repayment counts at the branch that its loan
+    had when the repayment was last loaded.
+
+    Returns what moved: for each branch and month, the net ``added_rows`` and ``added_amount``, ``previous_amount`` and
+    the new ``repayment_amount``.
     """
-    with store.transaction() as changes:
-        mark = _loaded_through(changes, MONTHLY_REPAYMENTS)
-        if mark and landing.read(REPAYMENTS.name).where(F.col("loaded_at") == F.lit(mark)).isEmpty():
-            raise ValueError("repayments were reloaded under a new stamp; start the totals again in a new store")
-        repayments = _staged(landing, REPAYMENTS, _unseen_loads(changes, MONTHLY_REPAYMENTS, before))
-        added = mart.monthly_repayments(repayments, _staged(landing, LOANS, F.lit(True)))
-        stored = changes.read(MONTHLY_REPAYMENTS) if MONTHLY_REPAYMENTS in changes else added.limit(0)
-        previous = stored.select(*mart.GRAIN, F.col("repayment_amount").alias("previous_amount"))
-        new_total = (F.zeroifnull("previous_amount") + F.col("repayment_amount")).cast(TOTAL_TYPE)
-        movements = changes.replace(
-            REPAYMENT_MOVEMENTS,
-            added.join(previous, list(mart.GRAIN), "left").select(
-                *mart.GRAIN,
-                F.col("repayment_count").alias("added_rows"),
-                F.col("repayment_amount").alias("added_amount"),
-                "previous_amount",
-                new_total.alias("repayment_amount"),
-            ),
-        )
-        upsert(changes, MONTHLY_REPAYMENTS, movements.select(*mart.GRAIN, "repayment_amount"), mart.GRAIN)
-        _advance_mark(changes, MONTHLY_REPAYMENTS, newest(repayments))
-    return movements
+    note = f"{MONTHLY_REPAYMENTS}_loaded_through"
+    with scratch_scope(store.spark), store.transaction() as changes:
+        mark = datetime.fromisoformat(changes.notes[note]) if note in changes else None
+        if mark and before and before <= mark:
+            raise ValueError(f"the totals already hold the loads up to {mark.isoformat()}")
+        repayments = _staged(landing, REPAYMENTS, _loaded_between(mark, before))
+        fresh = stash(_contributions(repayments, landing.read(LOANS.name)), "contributions")
+        if not mark or landing.read(REPAYMENTS.name).where(_loaded_between(None, mark)).isEmpty():
+            replaced = CONTRIBUTIONS.read(changes) if CONTRIBUTIONS.name in changes else fresh.limit(0)
+            CONTRIBUTIONS.replace(changes, fresh)
+        else:
+            in_range = in_range_of(fresh, "repayment_id")
+            replaced = CONTRIBUTIONS.read(changes, lambda rows: rows.where(in_range).join(fresh, "repayment_id", "semi"))
+            CONTRIBUTIONS.add(changes, fresh)
+        movements = changes.replace(REPAYMENT_MOVEMENTS, _movements(changes, fresh, replaced))
+        totals = movements.select(*mart.GRAIN, "repayment_amount", "repayment_count")
+        upsert(changes, MONTHLY_REPAYMENTS, totals, mart.GRAIN)
+        if newest_load := newest(repayments):
+            changes.notes[note] = newest_load.isoformat()
+    return movements.drop("repayment_count")
+
+
+def repayment_totals(state: StoreState) -> DataFrame:
+    """The totals that ``fold_in_repayments`` keeps, for each branch and month that has a repayment."""
+    return state.read(MONTHLY_REPAYMENTS).where("repayment_count > 0").drop("repayment_count")
+
+
+def _contributions(repayments: DataFrame, loans: DataFrame) -> DataFrame:
+    """What each repayment adds to which total. One of an unknown loan has no branch."""
+    return lookup_join(repayments, loans.select("loan_id", "branch_id"), "loan_id", "left").select(
+        "repayment_id",
+        "branch_id",
+        utc_month("paid_at").alias(mart.MONTH),
+        F.when(is_completed(), F.col("amount")).alias("amount"),
+    )
+
+
+def _movements(state: StoreState, fresh: DataFrame, replaced: DataFrame) -> DataFrame:
+    added = (
+        stack([fresh.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+        .groupBy(*fresh.columns)
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0 AND branch_id IS NOT NULL")
+        .groupBy(*mart.GRAIN)
+        .agg(F.sum("sign").alias("added_rows"), total_or_zero(F.col("sign") * F.col("amount")).alias("added_amount"))
+    )
+    nothing = added.selectExpr(*mart.GRAIN, "added_amount AS repayment_amount", "added_rows AS repayment_count").limit(0)
+    stored = state.read(MONTHLY_REPAYMENTS) if MONTHLY_REPAYMENTS in state else nothing
+    return added.join(stored, list(mart.GRAIN), "left").select(
+        *added.columns,
+        F.col("repayment_amount").alias("previous_amount"),
+        (F.zeroifnull("repayment_amount") + F.col("added_amount")).cast(TOTAL_TYPE).alias("repayment_amount"),
+        (F.zeroifnull("repayment_count") + F.col("added_rows")).alias("repayment_count"),
+    )
 
 
 def _staged(landing: Tables, spec: TableSpec, loads: Column) -> DataFrame:
     return staging.stage(landing.read(spec.name).where(loads), spec)
 
 
-def _loaded_through(state: StoreState, table: str) -> datetime | None:
-    """A table's high-water mark: the newest load that it has taken in."""
-    mark = state.notes.get(f"{table}_loaded_through")
-    return datetime.fromisoformat(mark) if mark else None
-
-
-def _advance_mark(changes: Transaction, table: str, newest_load: datetime | None) -> None:
-    if newest_load:
-        changes.notes[f"{table}_loaded_through"] = newest_load.isoformat()
-
-
-def _unseen_loads(state: StoreState, table: str, before: datetime | None) -> Column:
-    unseen = F.lit(True) if before is None else F.col("loaded_at") < F.lit(before)
-    if mark := _loaded_through(state, table):
-        unseen &= F.col("loaded_at") > F.lit(mark)
-    return unseen
+def _loaded_between(first: datetime | None, before: datetime | None) -> Column:
+    since = F.lit(True) if first is None else F.col("loaded_at") >= F.lit(first)
+    return since if before is None else since & (F.col("loaded_at") < F.lit(before))

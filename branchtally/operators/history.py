@@ -52,34 +52,24 @@ class History:
 
     def build(self, snapshots: DataFrame) -> DataFrame:
         """One row per version, with its validity, ``is_current`` and ``version_number``. One shuffle."""
-        return self._versions(snapshots, first_number=F.lit(1))
-
-    def changes(self, history: DataFrame, snapshots: DataFrame) -> DataFrame:
-        """The versions that later snapshots close or open, ready to be upserted into the history."""
-        columns = [column for column in snapshots.columns if column != self.stamp]
-        current = history.where("is_current").select(
-            *columns, F.col(VALID_FROM).alias(self.stamp), F.col("version_number").alias("_stored_number")
-        )
-        stored_number = F.first("_stored_number").over(Window.partitionBy(self.key).orderBy(self.stamp))
-        versions = self._versions(
-            current.unionByName(snapshots, allowMissingColumns=True), F.coalesce(stored_number, F.lit(1))
-        )
-        return versions.where(F.col("_stored_number").isNull() | ~F.col("is_current")).drop("_stored_number")
-
-    def _versions(self, snapshots: DataFrame, first_number: Column) -> DataFrame:
-        in_order = Window.partitionBy(self.key).orderBy(self.stamp)
-        next_start = F.lead(self.stamp).over(in_order)
-        return (
-            self.keyed_starts(self.mark_starts(snapshots))
-            .withColumns(
-                {
-                    VALID_TO: next_start,
-                    "is_current": next_start.isNull(),
-                    "version_number": (first_number + F.row_number().over(in_order) - 1).cast("long"),
-                }
-            )
-            .drop(self.stamp)
-        )
+        return self.with_ends(self.starts(snapshots))
+
+    def starts(self, snapshots: DataFrame) -> DataFrame:
+        """All that is known of each version when it starts, and that no later snapshot changes."""
+        return self.keyed_starts(self.mark_starts(snapshots)).drop(self.stamp)
+
+    def later_starts(self, starts: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """The ``starts`` that later snapshots add to the given ones."""
+        known = starts.drop(self.surrogate).withColumnRenamed(VALID_FROM, self.stamp).withColumn("_known", F.lit(True))
+        together = snapshots.unionByName(known, allowMissingColumns=True)
+        return self.starts(together).where(F.col("_known").isNull()).drop("_known")
+
+    def with_ends(self, starts: DataFrame) -> DataFrame:
+        """Turn ``starts`` into versions: each one ends where the next begins."""
+        in_order = Window.partitionBy(self.key).orderBy(VALID_FROM)
+        next_start = F.lead(VALID_FROM).over(in_order)
+        number = F.row_number().over(in_order).cast("long")
+        return starts.withColumns({VALID_TO: next_start, "is_current": next_start.isNull(), "version_number": number})
 
 
 def with_next_start(history: DataFrame, *keys: str) -> DataFrame:
