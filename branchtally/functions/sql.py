@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from branchtally.functions.text import normalized_name_sql
+
 SQL_FUNCTIONS = {
-    "normalize_name(name STRING)": r"trim(regexp_replace(upper(name), r'\s+', ' '))",
+    "normalize_name(name STRING)": normalized_name_sql("name"),
     "safe_ratio(numerator DOUBLE, denominator DOUBLE)": "try_divide(numerator, denominator)",
 }
 

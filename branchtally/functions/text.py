@@ -14,6 +14,11 @@ def normalize_name(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.upper(name), r"\s+", " "))
 
 
+def normalized_name_sql(name: str) -> str:
+    """``normalize_name`` for views and SQL functions."""
+    return rf"trim(regexp_replace(upper({name}), r'\s+', ' '))"
+
+
 def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 

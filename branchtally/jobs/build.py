@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.jobs.layout import store_fact
+from branchtally.jobs.loads import changed_loads, load_checksums
+from branchtally.jobs.model_catalog import register_models
 from branchtally.operators.frames import row_counts, stack
 from branchtally.operators.merge import merge_newer
+from branchtally.plans import identity
 from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, Warehouse
 from branchtally.session import map_concurrently
 from branchtally.sources.catalog import create_view, quoted
 from branchtally.sources.files import FileTables
-from branchtally.sources.schemas import LOANS
+from branchtally.sources.schemas import CUSTOMERS, HOLDERS, LOANS
 from branchtally.sources.store import TableStore, Transaction
 
 STAGED_LOANS = model_name(LOANS)
@@ -31,38 +34,62 @@ BUILD_WAVES = (
 
 
 def build(
-    landing: FileTables, store: TableStore, run_date: date, full_refresh: bool = False, serve: bool = True
+    landing: FileTables,
+    store: TableStore,
+    run_date: date,
+    full_refresh: bool = False,
+    serve: bool = True,
+    register: bool = False,
 ) -> Warehouse:
     """Build all models, and make them visible in one commit.
 
-    Staged loans are merged into their table from its high-water mark on, unless ``full_refresh`` is set. All
-    other tables are replaced. Published views move to the new mart, unless ``serve`` is off: then they stay on
-    the old one until they are published again.
+    Unless ``full_refresh`` is set, staged loans are merged into their table from its high-water mark on, and people
+    are matched only in snapshots that are new or replaced. All other tables are replaced. Published views move to the
+    new mart, unless ``serve`` is off: then they stay on the old one until they are published again. With ``register``,
+    the models get their SQL names, such as ``marts.dim_customer``, after this build and every later one.
     """
     warehouse = Warehouse(landing, run_date)
     built_at = datetime.now(UTC)
 
+    def planned(model: str) -> DataFrame:
+        rows, is_stamped = warehouse.read(model), LAYER_OF[model] == "marts" and model != "dim_date"
+        return rows.withColumn("loaded_at", F.lit(built_at)) if is_stamped else rows
+
     def store_model(changes: Transaction, model: str) -> None:
-        rows = warehouse.read(model)
-        if LAYER_OF[model] == "marts" and model != "dim_date":
-            rows = rows.withColumn("loaded_at", F.lit(built_at))
         if model == STAGED_LOANS:
-            merge_newer(changes, model, rows, LOANS.key, "loaded_at", full_refresh)
+            merge_newer(changes, model, planned(model), LOANS.key, "loaded_at", full_refresh)
+        elif model == "customer_360":
+            _resolve_changed_snapshots(changes, warehouse, full_refresh)
         elif model in FACTS:
-            store_fact(changes, model, rows)
+            store_fact(changes, model, planned(model))
         else:
-            changes.replace(model, rows)
+            changes.replace(model, planned(model))
         warehouse.pin(model, changes.read(model))
 
     with store.transaction() as changes:
         for wave in BUILD_WAVES:
             map_concurrently(store.spark, lambda model: store_model(changes, model), wave)
         changes.notes["run_date"] = run_date.isoformat()
+        changes.notes["registered"] = register or changes.notes.get("registered", False)
+    if changes.notes["registered"]:
+        register_models(landing, store.state())
     if serve:
         follow_mart(store)
     return warehouse
 
 
+def _resolve_changed_snapshots(changes: Transaction, warehouse: Warehouse, full_refresh: bool) -> None:
+    """People are matched within a snapshot, so the stored result of an unchanged one stays right."""
+    landed = load_checksums(warehouse.landing.read(spec.name) for spec in (CUSTOMERS, HOLDERS))
+    if full_refresh or "resolved_loads" not in changes.notes:
+        changes.replace("customer_360", warehouse.customer_360)
+    elif loads := changed_loads(changes.notes["resolved_loads"], landed):
+        changed = F.col("loaded_at").isin(loads)
+        resolved = identity.customer_360(warehouse.customers.where(changed), warehouse.holders.where(changed))
+        changes.replace_where("customer_360", changed, resolved)
+    changes.notes["resolved_loads"] = landed
+
+
 def open_warehouse(landing: FileTables, store: TableStore) -> Warehouse:
     """The warehouse as last built: its stored tables, and the views over them and over landing."""
     state = store.state()

@@ -33,6 +33,16 @@ MASTER_ID_PARTS = {
     UNMATCHED_INSURANCE: ("ins", (HOLDER_ID,)),
 }
 
+RESOLVED_COLUMNS = (
+    MASTER_ID,
+    CUSTOMER_ID,
+    HOLDER_ID,
+    "match_method",
+    "loaded_at",
+    *BY_NATIONAL_ID.keys,
+    *BY_PHONE_AND_NAME.keys,
+)
+
 # The audit label that resolved rows, and the customer dimension, carry.
 RECORD_SOURCE = "int_customer_identity_resolution"
 
@@ -76,15 +86,7 @@ def customer_360(customers: DataFrame, holders: DataFrame) -> DataFrame:
 
 def resolved_identities(customer_360: DataFrame) -> DataFrame:
     """The outcome of matching alone: ids, method and the surviving match keys."""
-    return customer_360.select(
-        MASTER_ID,
-        CUSTOMER_ID,
-        HOLDER_ID,
-        "match_method",
-        "loaded_at",
-        *BY_NATIONAL_ID.keys,
-        *BY_PHONE_AND_NAME.keys,
-    )
+    return customer_360.select(*RESOLVED_COLUMNS)
 
 
 def master_id() -> Column:

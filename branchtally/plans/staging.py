@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from branchtally.functions.text import normalize_name
+from branchtally.functions.text import normalized_name_sql
 from branchtally.sources.schemas import APPLICATIONS, CLAIMS, LOANS, POLICIES, REPAYMENTS, TableSpec
 
 STATUS_COLUMNS = {
@@ -27,15 +27,15 @@ def staged_column(spec: TableSpec, column: str) -> str:
     return "lending_customer_id" if column == "customer_id" else column
 
 
-def stage(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stage a landing table. No row is dropped and no value is changed."""
+def staged_expressions(spec: TableSpec) -> list[str]:
+    """The staged columns, as SQL over the landing table."""
     columns = [f"{column} AS {staged_column(spec, column)}" for column in spec.operational().columns]
     if "full_name" in spec.columns:
-        landed = landed.withColumn("normalized_full_name", normalize_name("full_name"))
-        columns.insert(spec.columns.index("full_name") + 1, "normalized_full_name")
-    return landed.selectExpr(
-        *columns,
-        f"'staging.{spec.name}' AS record_source",
-        f"'{spec.system}' AS source_system",
-        "loaded_at",
-    )
+        normalized = f"{normalized_name_sql('full_name')} AS normalized_full_name"
+        columns.insert(spec.columns.index("full_name") + 1, normalized)
+    return [*columns, f"'staging.{spec.name}' AS record_source", f"'{spec.system}' AS source_system", "loaded_at"]
+
+
+def stage(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stage a landing table. No row is dropped and no value is changed."""
+    return landed.selectExpr(*staged_expressions(spec))
