@@ -1,4 +1,4 @@
-"""The two end-to-end jobs: the daily refresh, and a release that ends in published views."""
+"""The end-to-end jobs: the daily refresh, its lenient form, and a release that ends in published views."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from branchtally.clock import LogicalDate, load_stamp
 from branchtally.jobs.build import build, expose_mart
 from branchtally.jobs.ingest import ingest
+from branchtally.jobs.quarantine import Screen, incomplete_rows, ingest_screened
 from branchtally.jobs.steps import Role, RunReport, Step, run_steps
 from branchtally.operators.checks import count_failures
 from branchtally.operators.frames import stack
@@ -49,6 +50,15 @@ class Refresh:
             Step("mart_tests", Role.TEST, self._test_marts),
         )
 
+    def carry_forward(self, full_refresh: bool = False) -> RunReport:
+        """Land the day's rows, with incomplete ones quarantined, bring the models up to date and test them."""
+        return self._run(
+            "carry_forward",
+            Step("ingest", Role.WRITE, lambda: self._ingest(incomplete_rows)),
+            Step("build", Role.WRITE, lambda: self._build(full_refresh, serve=True)),
+            Step("mart_tests", Role.TEST, self._test_marts),
+        )
+
     def release(
         self, warn_on_source_tests: bool = False, database: str | None = None, full_refresh: bool = False
     ) -> RunReport:
@@ -76,12 +86,15 @@ class Refresh:
             Step("build", Role.WRITE, lambda: self._build(full_refresh, serve)),
         ]
 
-    def _ingest(self) -> int:
-        ingest(self._sources, self._landing, self._stamp)
+    def _ingest(self, screen: Screen | None = None) -> int:
+        if screen:
+            ingest_screened(self._sources, self._landing, self._stamp, screen)
+        else:
+            ingest(self._sources, self._landing, self._stamp)
         return _total_rows({name: self._landing.read(name) for name in LANDING})
 
     def _build(self, full_refresh: bool, serve: bool) -> int:
-        warehouse = build(self._landing.state(), self._store, self._stamp.date(), full_refresh, serve)
+        warehouse = build(self._landing.state(), self._store, self._stamp.date(), full_refresh, serve, register=True)
         return _total_rows({model: warehouse.read(model) for model in LAYER_OF})
 
     def _check_history(self) -> int:

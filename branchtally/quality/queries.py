@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.clock import DEFAULT_RUN_DATE, LogicalDate, load_stamp
 from branchtally.plans.warehouse import Warehouse
-from branchtally.quality import audits, contracts, monitoring, records, suites
+from branchtally.quality import audits, contracts, differences, monitoring, records, suites
 from branchtally.sources.files import ParquetTables
-from branchtally.sources.schemas import FEEDS, LANDING, POLICIES, POLICY_EXTRACT, REPAYMENTS
+from branchtally.sources.schemas import EXPORTS, FEEDS, LANDING, POLICIES, POLICY_EXTRACT, REPAYMENTS
 
 
 def snapshot_history_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,12 @@ def reconcile_mart_to_landing(
     return audits.mart_against_landing(warehouse)
 
 
+def reconcile_landing_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer, holder, loan and repayment that differs between landing and its source's export."""
+    folder = ParquetTables(spark, data_dir)
+    return differences.landing_against_sources(folder, {spec.name: folder.read(name) for name, spec in EXPORTS.items()})
+
+
 def load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load of every landing table, flagged if it was overdue or suddenly small."""
     folder = ParquetTables(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.session import apply_defaults, map_concurrently
 from branchtally.sources.filesystem import Folder
-from branchtally.sources.schemas import FEEDS, LANDING, TableSpec
+from branchtally.sources.schemas import EXPORTS, FEEDS, LANDING, TableSpec
 
 
 class Tables(Protocol):
@@ -32,7 +32,7 @@ class ParquetTables:
     def __init__(self, spark: SparkSession, root: str, specs: Mapping[str, TableSpec] | None = None):
         self.spark = apply_defaults(spark)
         self._folder = Folder(spark, root)
-        self._specs = specs or LANDING | FEEDS
+        self._specs = specs or LANDING | FEEDS | EXPORTS
 
     def __contains__(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")

@@ -55,6 +55,10 @@ class TableSpec:
     snapshot: bool = False
     version: str = "1.0.0"
 
+    def __post_init__(self) -> None:
+        if not (self.name and self.system and self.fields and self.version):
+            raise ValueError(f"the declaration of {self.name!r} needs a system, a table, columns and a version")
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -263,4 +267,6 @@ LANDING = {
     for spec in (BRANCHES, CUSTOMERS, HOLDERS, APPLICATIONS, LOANS, REPAYMENTS, POLICIES, CLAIMS)
 }
 OPERATIONAL = {name: spec.operational() for name, spec in LANDING.items()}
+# Operational tables that have been exported into the folder of landing tables, and not landed yet.
+EXPORTS = {f"source_{spec.name}": spec.operational() for spec in (CUSTOMERS, HOLDERS, LOANS, REPAYMENTS)}
 FEEDS = {spec.name: spec for spec in (LOAN_CHANGES, REPAYMENT_EVENTS, CLAIM_MESSAGES, POLICY_EXTRACT)}
