@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchtally.clock import DEFAULT_LOAD_DATE, DEFAULT_RUN_DATE, LogicalDate
 from branchtally.functions.amounts import total_or_zero
-from branchtally.jobs import backfill, build, current_state, incremental, layout, policy_extract
+from branchtally.jobs import backfill, build, current_state, incremental, layout, model_catalog, policy_extract
 from branchtally.jobs.ingest import adopt_landing
 from branchtally.jobs.refresh import publish
 from branchtally.operators.frames import newest, stack
@@ -24,6 +25,7 @@ from branchtally.plans.mart import MONTH
 from branchtally.plans.queries import branch_monthly_performance
 from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.quality.suites import run_mart_tests
+from branchtally.serving.declarations import CLAIM_VIEWS, Declaration
 from branchtally.serving.semantics import CLAIMED, DISBURSED
 from branchtally.serving.views import reconcile_totals
 from branchtally.sources.files import ParquetTables
@@ -38,7 +40,13 @@ def build_warehouse(
 ) -> DataFrame:
     """Build all twenty models and count the rows of each."""
     landing, store = ParquetTables(spark, data_dir), TableStore.temporary(spark)
-    return build.model_row_counts(build.build(landing, store, run_date, full_refresh))
+    return build.model_row_counts(build.build(landing, store, run_date, full_refresh, register=True))
+
+
+def catalog_warehouse_models(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Build and register the models, and list their columns as another session finds them by their SQL names."""
+    build.build(ParquetTables(spark, data_dir), TableStore.temporary(spark), run_date, register=True)
+    return model_catalog.column_listing(spark.newSession())
 
 
 def mart_test_suite(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -61,6 +69,18 @@ def publish_serving_views(spark: SparkSession, data_dir: str, run_date: date = D
     )
 
 
+def publish_declared_views(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, declaration_file: str | Path = CLAIM_VIEWS
+) -> DataFrame:
+    """Store the model that a declaration file names, publish its views, and read the first of them."""
+    declaration = Declaration.read(declaration_file)
+    warehouse, store = Warehouse.over_folder(spark, data_dir, run_date), TableStore.temporary(spark)
+    with store.transaction() as changes:
+        changes.replace(declaration.table, warehouse.read(f"{declaration.schema}.{declaration.table}"))
+    model_catalog.register_model(warehouse.landing, store.state(), declaration.table)
+    return declaration.publish(spark)[declaration.views[0].name]
+
+
 def reconcile_serving_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Publish the serving views, then check that they exist and serve the stored mart's totals."""
     store = _stored_mart(spark, data_dir, run_date)
@@ -100,7 +120,7 @@ def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.extend_customer_dimension(landing, store, before=last_load)
     incremental.extend_customer_dimension(landing, store)
     opened, closed = (F.col(bound) == F.lit(last_load) for bound in (VALID_FROM, VALID_TO))
-    return store.read(incremental.CUSTOMER_VERSIONS).select(
+    return incremental.customer_dimension(store.state()).select(
         "customer_key",
         MASTER_ID,
         CUSTOMER_ID,
