@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, time, timedelta
 # The business day that named queries report on unless told otherwise, and the day that is loaded next.
 DEFAULT_RUN_DATE = date(2026, 4, 10)
 DEFAULT_LOAD_DATE = DEFAULT_RUN_DATE + timedelta(days=1)
+DEFAULT_FEED_DATE = date(2026, 6, 10)
 
 CALENDAR_REACH = timedelta(days=800)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them on a second engine.
 
 Each package keeps them in its ``sql`` folder, one DuckDB ``SELECT`` per file. A file reads the input tables
-by name, and the other files that it lists in ``-- uses:`` lines. They are written for clarity, not speed.
+by name, and the other files that it lists in ``-- uses:`` lines. A ``-- replaces: a by b`` line makes all of those
+read the file ``b`` where they name ``a``. They are written for clarity, not speed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Mapping
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_REPLACES = re.compile(r"^-- replaces: (.+)$", re.MULTILINE)
 
 
 def definition_files() -> dict[str, Path]:
@@ -27,9 +29,12 @@ def definition(name: str, overrides: Mapping[str, str] | None = None) -> str:
     overrides = overrides or {}
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(part: str, file: str | None = None) -> None:
         if part not in parts:
-            text = overrides.get(part) or files[part].read_text(encoding="utf-8")
+            text = overrides.get(part) or files[file or part].read_text(encoding="utf-8")
+            for line in _REPLACES.findall(text):
+                for replacement in line.split(","):
+                    include(*replacement.strip().split(" by "))
             for line in _USES.findall(text):
                 for used in line.split(","):
                     include(used.strip())

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.clock import DEFAULT_RUN_DATE
+from branchtally.clock import DEFAULT_FEED_DATE, DEFAULT_RUN_DATE
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.store import TableStore
 from branchtally.streaming.claims import LandClaims
 from branchtally.streaming.job import StreamJob
+from branchtally.streaming.live_mart import LiveMart
 from branchtally.streaming.loans import LoanStatusHistory, MergeLoans, ReplicationLag
 from branchtally.streaming.repayments import FailedPaymentRecovery, HourlyRepayments, LandRepayments, RepaymentFacts
 
@@ -56,6 +57,12 @@ def stream_land_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(LandClaims, spark, data_dir)
 
 
+def stream_feeds_to_mart(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_FEED_DATE) -> DataFrame:
+    """The branch-month mart after all loan changes, repayment events and claim messages."""
+    folder = ParquetTables(spark, data_dir)
+    return LiveMart(folder, TableStore.temporary(spark), run_date).catch_up(folder.stream)
+
+
 def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     folder = ParquetTables(spark, data_dir)
     return job(Warehouse(folder, run_date)).catch_up(folder.stream(job.feed.name), TableStore.temporary(spark))

@@ -41,8 +41,11 @@ class LandRepayments(StreamJob):
             .when(F.col("amount") < 0, "negative_amount")
         )
         events = stash(first_deliveries(changes, self.tables, batch, EVENT_ID).withColumn("reason", reason))
-        changes.append(self.LANDED, events.where(F.col("reason").isNull()).drop("reason"))
         changes.append(self.QUARANTINE, events.dropna(subset="reason"))
+        self.land(changes, events.where(F.col("reason").isNull()).drop("reason"))
+
+    def land(self, changes: Transaction, events: DataFrame) -> None:
+        changes.append(self.LANDED, events)
 
     def result(self, state: StoreState) -> DataFrame:
         destinations = {"landing": self.LANDED, "quarantine": self.QUARANTINE}
