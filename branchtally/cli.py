@@ -16,13 +16,16 @@ from branchtally.jobs import current_state, incremental
 from branchtally.jobs.backfill import backfill_mart
 from branchtally.jobs.build import build, model_row_counts, open_warehouse
 from branchtally.jobs.ingest import adopt_landing, ingest, land_database_table
+from branchtally.jobs.model_catalog import column_listing, register_models
 from branchtally.jobs.policy_extract import merge_extract
+from branchtally.jobs.quarantine import QUARANTINES, destinations, ingest_screened
 from branchtally.jobs.refresh import Refresh, publish
 from branchtally.jobs.steps import FAILED, SKIPPED, RunReport
 from branchtally.operators.checks import ChecksFailed, require_passed
 from branchtally.plans.warehouse import MART, Warehouse
-from branchtally.quality import contracts, suites
+from branchtally.quality import contracts, differences, suites
 from branchtally.registry import named_queries
+from branchtally.serving.declarations import Declaration
 from branchtally.serving.metrics import MetricRequest, evaluate
 from branchtally.serving.views import reconcile_totals
 from branchtally.session import build_session
@@ -32,6 +35,7 @@ from branchtally.sources.files import ParquetTables
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, TableStore
 from branchtally.streaming.catalog import STREAM_JOBS
+from branchtally.streaming.live_mart import LiveMart
 
 log = logging.getLogger("branchtally")
 
@@ -49,7 +53,7 @@ OPTIONS = {
     "--sources": {"help": "a folder of operational tables; without it they are read from the two databases"},
     "--logical-date": {"type": load_stamp, "default": "", "help": "yyyy-MM-dd or an ISO instant; default: now"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the calendar is centred on"},
-    "--full-refresh": {"action": "store_true", "help": "rebuild staged loans instead of merging into them"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild staged loans, and match people in all snapshots again"},
     "--warn-on-source-tests": {"action": "store_true", "help": "go on although source tests fail"},
     "--database": {"help": "the catalog database of the serving views; without it they last for this session"},
     "--readers": {"type": int, "default": DEFAULT_READERS, "help": "parallel connections per database table"},
@@ -66,6 +70,7 @@ OPTIONS = {
     "logical_dates": {"nargs": "+", "type": load_stamp},
     "table": {},
     "statement": {},
+    "declaration": {"help": "a YAML file that declares a source and views over it"},
     "model": {"help": "such as dim_branch or staging.stg_lending_loans"},
     "metrics": {"nargs": "+"},
     "job": {"choices": STREAM_JOBS},
@@ -95,6 +100,14 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest(_sources(spark, args), TableStore(spark, args.landing), args.logical_date)
 
 
+@command("ingest-screened", "--sources", "--readers", "--landing", "--logical-date")
+def _ingest_screened(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land the rows that keep their contracts, and quarantine the others with all that depends on them."""
+    landing = TableStore(spark, args.landing)
+    stamp = ingest_screened(_sources(spark, args), landing, args.logical_date)
+    return destinations(landing.state(), stamp).groupBy("table_name", "destination", "reason").count()
+
+
 @command("extract", "table", "--connection", "--columns", "--readers", "--landing", "--logical-date")
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Land some columns of any one database table under its own name."""
@@ -106,7 +119,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build all models from landing, by default for today."""
     store, run_date = TableStore(spark, args.warehouse), args.run_date or load_stamp().date()
-    return model_row_counts(build(_landing(spark, args), store, run_date, args.full_refresh))
+    return model_row_counts(build(_landing(spark, args), store, run_date, args.full_refresh, register=True))
 
 
 REFRESH_OPTIONS = ("--sources", "--readers", "--landing", "--warehouse", "--logical-date", "--full-refresh")
@@ -118,6 +131,14 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     return _step_report(spark, _refresh(spark, args).daily(args.full_refresh))
 
 
+@command("carry-forward", *REFRESH_OPTIONS)
+def _carry_forward(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a built warehouse forward by a day, with incomplete rows quarantined, and show what changed."""
+    before = _warehouse(spark, args)
+    require_passed(_step_report(spark, _refresh(spark, args).carry_forward(args.full_refresh)))
+    return differences.model_changes(before, _warehouse(spark, args))
+
+
 @command("release", *REFRESH_OPTIONS, "--warn-on-source-tests", "--database")
 def _release(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run everything from ingest to published and reconciled views."""
@@ -138,6 +159,29 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return _reconcile(spark, args)
 
 
+@command("publish-declared", "declaration", "--landing", "--warehouse")
+def _publish_declared(spark: SparkSession, args: Arguments) -> None:
+    """Publish the views that a file declares over a built model."""
+    declaration = Declaration.read(args.declaration)
+    _register(spark, args)
+    declaration.publish(spark)
+
+
+@command("catalog", "--landing", "--warehouse", "--output")
+def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the built models their SQL names by layer, and list their columns."""
+    _register(spark, args)
+    return column_listing(spark)
+
+
+@command("reconcile-sources", "--sources", "--readers", "--landing", "--output")
+def _reconcile_sources(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the records in which the operational tables differ from landing."""
+    sources = _sources(spark, args)
+    tables = {name: sources.read(name) for name in schemas.OPERATIONAL}
+    return differences.landing_against_sources(_landing(spark, args), tables)
+
+
 @command("reconcile", "--warehouse", "--database")
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check that the serving views exist and serve the mart's totals."""
@@ -154,7 +198,8 @@ def _check_history(spark: SparkSession, args: Arguments) -> DataFrame:
 def _check_contracts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Hold the landing tables to their contracts. A table without one fails, as does one without a table."""
     landing = _landing(spark, args)
-    tables = landing.as_found(name for name in landing.names() if name not in schemas.FEEDS)
+    not_landed = {*schemas.FEEDS, *schemas.EXPORTS, *QUARANTINES.values()}
+    tables = landing.as_found(name for name in landing.names() if name not in not_landed)
     return contracts.contract_report(spark, tables, schemas.LANDING)
 
 
@@ -220,7 +265,7 @@ def _extend_customers(spark: SparkSession, args: Arguments) -> None:
 
 @command("fold-repayments", "--landing", "--store", "--output")
 def _fold_repayments(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Add newly loaded repayments to stored monthly totals, and show what moved."""
+    """Fold new and changed repayments into stored monthly totals, and show what moved."""
     return incremental.fold_in_repayments(_landing(spark, args), TableStore(spark, args.store))
 
 
@@ -232,6 +277,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(feed, TableStore(spark, args.store), args.interval).awaitTermination()
 
 
+@command("stream-mart", "--tables", "--landing", "--store", "--run-date", "--max-files", "--output")
+def _stream_mart(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take in what the three feeds have delivered, and bring a mart of its own up to date."""
+    feeds = ParquetTables(spark, args.tables)
+    live = LiveMart(_landing(spark, args), TableStore(spark, args.store), args.run_date or load_stamp().date())
+    return live.catch_up(lambda name: feeds.stream(name, args.max_files))
+
+
 @command("show", "model", "--landing", "--warehouse", "--output")
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read a built model."""
@@ -240,7 +293,8 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("sql", "statement", "--landing", "--warehouse", "--output")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Query the built models in Spark SQL."""
+    """Query the built models in Spark SQL, by name alone or after their layer."""
+    _register(spark, args)
     return _warehouse(spark, args).sql(args.statement)
 
 
@@ -273,6 +327,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse))
 
 
+def _register(spark: SparkSession, args: Arguments) -> None:
+    register_models(_landing(spark, args), TableStore(spark, args.warehouse).state())
+
+
 def _sources(spark: SparkSession, args: Arguments) -> ParquetTables | DatabaseTables:
     if args.sources:
         return ParquetTables(spark, args.sources, schemas.OPERATIONAL)
