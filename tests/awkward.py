@@ -76,6 +76,17 @@ class _Draw(random.Random):
         self.shuffle(rows)
         return rows
 
+    def export(self, landed: list[dict]) -> list[dict]:
+        """The landed rows a day later: a few gone, a few new, and some with another row's value, none or a long one."""
+        id_column, *columns, _ = landed[0]
+        rows = [dict(row) for row in landed if self.random() < 0.95]
+        rows += [{**self.choice(landed), id_column: 1000 + number} for number in range(5)]
+        for row in self.sample(rows, len(rows) // 4):
+            for column in self.sample(columns, 2):
+                odd = {"phone_number": [None, "é" * 32, "9" * 33], "disbursement_date": [None], "paid_at": [None]}
+                row[column] = self.choice([self.choice(landed)[column], *odd.get(column, [])])
+        return rows
+
     def loan(self) -> dict:
         return {
             "application_id": self.maybe(self.reference(40)),
@@ -189,7 +200,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     person["created_at"] = sign_ups
     office = {"branch_name": ["A", "a", "A|B"], "city": ["C", "B|C", "unknown"], "opened_at": sign_ups}
     policies = draw.transactions("policy_id", 120, draw.policy)
-    return {
+    tables = {
         "lending_branches": draw.snapshots("branch_id", 4, office, SNAPSHOTS),
         "lending_customers": draw.snapshots("customer_id", 40, person | {"primary_branch_id": [1, 1, 2, 9]}, SNAPSHOTS),
         "insurance_policy_holders": draw.snapshots("policy_holder_id", 40, person, [utc("2024-03-01"), *SNAPSHOTS]),
@@ -203,3 +214,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "claim_messages": draw.feed("message_id", 250, draw.claim_message),
         "policy_extract": [{"line_id": n, **draw.extract_line(draw.choice(policies))} for n in range(1, 250)],
     }
+    for name in ("lending_customers", "insurance_policy_holders"):
+        tables[f"source_{name}"] = draw.export([row for row in tables[name] if row["loaded_at"] == SNAPSHOTS[-1]])
+    return tables | {f"source_{name}": draw.export(tables[name]) for name in ("lending_loans", "lending_repayments")}

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from branchtally.sources.schemas import FEEDS, LANDING
+from branchtally.sources.schemas import EXPORTS, FEEDS, LANDING
 
-SPECS = LANDING | FEEDS
+SPECS = LANDING | FEEDS | EXPORTS
 
 
 def utc(text: str) -> datetime:

@@ -1,5 +1,6 @@
 """The stored warehouse: its tables, their layout, and what is served from them."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from urllib.parse import unquote, urlparse
@@ -13,9 +14,11 @@ from branchtally.definitions import definition
 from branchtally.jobs import build as build_job
 from branchtally.jobs.build import build, open_warehouse
 from branchtally.jobs.layout import FACT_LAYOUTS, facts_between
+from branchtally.jobs.model_catalog import column_listing, register_models
 from branchtally.jobs.refresh import publish
-from branchtally.plans.warehouse import FACTS, LAYERS, MART
+from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, STAGED
 from branchtally.quality.suites import run_mart_tests
+from branchtally.serving.declarations import Declaration
 from branchtally.serving.metrics import MetricRequest, evaluate
 from branchtally.serving.semantics import METRICS
 from branchtally.serving.views import EXECUTIVE_TREND, View, publish_views, reconcile_totals
@@ -151,6 +154,60 @@ def test_published_views_follow_the_next_build(spark, folder_of, store):
         assert rows_of(spark.sql(f"SELECT total_repayment_amount FROM {view}")) == [(20,)]
 
 
+def test_the_catalog_shows_each_model_as_its_definition_has_it(spark, awkward, awkward_dir, built):
+    register_models(awkward, built.state())
+    expected = []
+    for model, layer in LAYER_OF.items():
+        stated = f"stage_{STAGED[model].source_table.removeprefix('loan_')}" if model in STAGED else model
+        rows = run_sql(definition(stated), awkward_dir)
+        types = spark.createDataFrame(rows.slice(0, 0)).dtypes
+        expected += [(layer, model, column, kind, len(rows), rows[column].null_count) for column, kind in types]
+        if layer == "marts" and model != "dim_date":
+            expected.append((layer, model, "loaded_at", "timestamp", len(rows), 0))
+    assert rows_of(column_listing(spark.newSession())) == sorted(expected)
+
+
+def test_sql_names_and_declared_views_follow_only_finished_builds(spark, folder_of, store, tmp_path, monkeypatch):
+    def build_with(amount: int, **options) -> None:
+        landing = folder_of(lending_loans=[loan()], lending_repayments=[repayment(amount=Decimal(amount))])
+        build(landing, store, DEFAULT_RUN_DATE, **options)
+
+    build_with(10, register=True)
+    views = [
+        {"name": "repaid", "sql": "SELECT repayment_amount FROM {source_relation}", "owner": "ignored"},
+        {"name": "repaid_again", "sql": "SELECT * FROM semantic.repaid", "type": "view"},
+    ]
+    (tmp_path / "views.yml").write_text(json.dumps({"source": {"schema": "marts", "table": MART}, "artifacts": views}))
+    Declaration.read(tmp_path / "views.yml").publish(spark)
+    build_with(20)
+    monkeypatch.setattr(build_job, "store_fact", None)
+    with pytest.raises(TypeError):
+        build_with(30)
+    amounts = """
+        SELECT amount FROM staging.stg_lending_repayments
+        UNION ALL SELECT repayment_amount_all FROM intermediate.daily_loan_cashflow
+        UNION ALL SELECT * FROM semantic.repaid_again"""
+    assert rows_of(spark.newSession().sql(amounts)) == [(20,)] * 3
+
+
+@pytest.mark.parametrize(
+    "flaw",
+    [
+        {"source": None},
+        {"source": {"schema": "marts"}},
+        {"artifacts": []},
+        {"artifacts": [{"name": "declared", "sql": "SELECT 1 AS one"}, {"name": "no_query"}]},
+        {"artifacts": [{"name": "declared", "sql": "SELECT 1 AS one", "type": "table"}]},
+    ],
+)
+def test_a_flawed_declaration_file_publishes_nothing(spark, tmp_path, flaw):
+    sound = {"source": {"schema": "marts", "table": MART}, "artifacts": [{"name": "declared", "sql": "SELECT 1 AS one"}]}
+    (tmp_path / "views.yml").write_text(json.dumps(sound | flaw))
+    with pytest.raises(ValueError):
+        Declaration.read(tmp_path / "views.yml").publish(spark)
+    assert not spark.catalog.tableExists("semantic.declared")
+
+
 def test_reconciliation_notices_wrong_totals_and_missing_views(spark, built):
     def outcome(mart):
         return rows_of(reconcile_totals(mart, "reconciled"), "views_found", "passed")

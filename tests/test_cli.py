@@ -5,7 +5,9 @@ import pytest
 
 from branchtally.cli import COMMANDS, main
 from branchtally.registry import named_queries
+from branchtally.serving.declarations import CLAIM_VIEWS
 from branchtally.sources.store import TableStore
+from branchtally.streaming.loans import MergeLoans
 from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_table, write_tables
 
 
@@ -59,7 +61,12 @@ def test_from_earlier_loads_to_metrics(run, spark, tmp_path, awkward_dir, capsys
     assert "Aston" in capsys.readouterr().out
 
     assert run("stream", "merge_loans", "--tables", awkward_dir, *stores, "--store", tmp_path / "stream") == 0
-    assert TableStore(spark, str(tmp_path / "stream")).read("loans_by_load").count() > 1
+    assert MergeLoans.MIRROR.live(TableStore(spark, str(tmp_path / "stream")).state()).count() > 1
+
+    assert run("publish-declared", CLAIM_VIEWS, *stores) == 0
+    assert run("sql", "SELECT count(*) FROM marts.dim_branch", *stores) == 0
+    assert run("reconcile-sources", "--sources", sources, *landing, "--output", tmp_path / "differences") == 0
+    assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
 
 
 def test_a_named_check_fails_the_command_but_a_plain_query_does_not(run, awkward_dir):

@@ -9,6 +9,7 @@ from branchtally.registry import named_queries
 from tests.comparison import assert_same_table, run_sql
 
 STATED = {name: query for name, query in named_queries().items() if name in definition_files()}
+WRITE_TO_THE_CATALOG = ("build_warehouse", "catalog_warehouse_models", "publish_declared_views")
 
 
 @pytest.fixture(scope="module", params=["awkward", "empty"])
@@ -20,12 +21,15 @@ def data_dir(request, awkward_dir, empty_dir):
 def results(request, spark, data_dir):
     """The selected queries, run side by side since each is too small to keep Spark busy.
 
-    Each has a session of its own, so that the views of one are hidden from the others.
+    Each has a session of its own, so that the views of one are hidden from the others. Those that give models
+    their permanent names take turns.
     """
     selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(6) as pool, ThreadPoolExecutor(1) as in_turn:
         yield {
-            name: pool.submit(lambda query: query(spark.newSession(), data_dir).toArrow(), query)
+            name: (in_turn if name in WRITE_TO_THE_CATALOG else pool).submit(
+                lambda query: query(spark.newSession(), data_dir).toArrow(), query
+            )
             for name, query in STATED.items()
             if name in selected
         }

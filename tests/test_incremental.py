@@ -1,22 +1,26 @@
 """Jobs that update a stored table give the same result in any number of runs, and nothing more when repeated."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from branchtally.clock import DEFAULT_RUN_DATE
 from branchtally.definitions import definition
 from branchtally.jobs import current_state, incremental, policy_extract
-from branchtally.jobs.ingest import adopt_landing
+from branchtally.jobs.ingest import adopt_landing, ingest
+from branchtally.plans.warehouse import Warehouse
+from branchtally.sources.store import TableStore
 from tests.awkward import DAILY_LOADS, SNAPSHOTS
 from tests.comparison import assert_matches_sql
-from tests.tables import FIRST_LOAD, SECOND_LOAD, repayment, rows_of, utc
+from tests.tables import FIRST_LOAD, SECOND_LOAD, THIRD_LOAD, customer, holder, loan, repayment, rows_of, utc
 
 
 def test_customer_dimension_grows_snapshot_by_snapshot(awkward, awkward_dir, store):
     for before in (SNAPSHOTS[1], SNAPSHOTS[3], None):
         incremental.extend_customer_dimension(awkward, store, before)
-    assert_matches_sql(store.read(incremental.CUSTOMER_VERSIONS), definition("dim_customer"), awkward_dir)
+    assert_matches_sql(incremental.customer_dimension(store.state()), definition("dim_customer"), awkward_dir)
     stored = store.state().tables
     incremental.extend_customer_dimension(awkward, store)
     assert store.state().tables == stored
@@ -26,13 +30,47 @@ def test_repayments_are_folded_in_once(awkward, awkward_dir, store):
     for before in (DAILY_LOADS[0], DAILY_LOADS[2] + timedelta(microseconds=1), None):
         incremental.fold_in_repayments(awkward, store, before)
     assert incremental.fold_in_repayments(awkward, store).isEmpty()
-    assert_matches_sql(store.read(incremental.MONTHLY_REPAYMENTS), definition("monthly_repayments"), awkward_dir)
-
-
-def test_restamped_repayments_are_not_added_again(folder_of, store):
-    incremental.fold_in_repayments(folder_of(lending_repayments=[repayment(loaded_at=FIRST_LOAD)]), store)
-    with pytest.raises(ValueError, match="reloaded"):
-        incremental.fold_in_repayments(folder_of(lending_repayments=[repayment(loaded_at=SECOND_LOAD)]), store)
+    assert_matches_sql(incremental.repayment_totals(store.state()), definition("monthly_repayments"), awkward_dir)
+
+
+def test_the_newest_snapshot_can_be_completed_and_corrected(folder_of, store):
+    def extend(**tables) -> set[str]:
+        landing = folder_of(**tables)
+        incremental.extend_customer_dimension(landing, store)
+        rebuilt = Warehouse(landing, DEFAULT_RUN_DATE).dim_customer
+        assert rows_of(incremental.customer_dimension(store.state())) == rows_of(rebuilt)
+        return set(store.read(incremental.CUSTOMER_STARTS).inputFiles())
+
+    first = [customer(1, FIRST_LOAD), customer(2, FIRST_LOAD)]
+    second = [customer(1, SECOND_LOAD, full_name="Typo"), customer(3, SECOND_LOAD, national_id="N")]
+    late = [holder(1, SECOND_LOAD, national_id="N")]
+    base = extend(lending_customers=first)
+    assert base < extend(lending_customers=first + second)
+    assert base < extend(lending_customers=first + second, insurance_policy_holders=late)
+    assert base < extend(lending_customers=[*first, customer(1, SECOND_LOAD)], insurance_policy_holders=late)
+
+
+def test_repayments_that_land_again_move_the_totals_by_the_difference(folder_of, store):
+    def fold(second: dict) -> list[tuple]:
+        landing = folder_of(lending_loans=[loan()], lending_repayments=[repayment(1, loaded_at=FIRST_LOAD), second])
+        moved = rows_of(incremental.fold_in_repayments(landing, store), "added_rows", "added_amount", "repayment_amount")
+        rebuilt = Warehouse(landing, DEFAULT_RUN_DATE).monthly_repayments
+        assert rows_of(incremental.repayment_totals(store.state())) == rows_of(rebuilt)
+        return moved
+
+    assert fold(repayment(2, loaded_at=FIRST_LOAD)) == [(2, 20, 20)]
+    assert fold(repayment(2, loaded_at=SECOND_LOAD)) == []
+    assert fold(repayment(2, loaded_at=THIRD_LOAD, paid_at=utc("2026-02-01"), amount=Decimal(7))) == [(-1, -10, 10), (1, 7, 7)]
+    assert fold(repayment(2, loaded_at=THIRD_LOAD, status="failed")) == [(-1, -7, 0), (1, 0, 10)]
+
+
+def test_totals_follow_full_reloads(spark, folder_of, store, tmp_path):
+    landing = TableStore(spark, str(tmp_path / "landing"))
+    for day, branch_id, ids in (("2026-04-10", 1, (1, 2, 3)), ("2026-04-11", 2, (2, 4))):
+        sources = folder_of(lending_loans=[loan(branch_id=branch_id)], lending_repayments=list(map(repayment, ids)))
+        ingest(sources, landing, day, ["lending_loans", "lending_repayments"])
+        incremental.fold_in_repayments(landing.state(), store)
+    assert rows_of(incremental.repayment_totals(store.state())) == [(2, date(2026, 3, 1), 20)]
 
 
 def test_customers_are_upserted_batch_by_batch(awkward, awkward_dir, store):

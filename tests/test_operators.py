@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from itertools import groupby, pairwise
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,8 @@ from branchtally.operators.history import History
 from branchtally.operators.intervals import merge_intervals
 from branchtally.operators.joins import asof_join, version_spans
 from branchtally.operators.matching import MatchRule, Waterfall
-from branchtally.operators.merge import incoming_wins
 from branchtally.operators.sequences import first_after, runs
-from branchtally.operators.similarity import DIRECT_COMPARISON_LIMIT, near_pairs
+from branchtally.operators.similarity import candidate_pairs, near_pairs
 from tests.tables import frame, in_order, rows_of, utc
 
 
@@ -71,8 +71,8 @@ def test_extending_a_history_equals_building_it_anew(spark, draw):
     rows = [(key, hour(load), draw.choice(["a", "a", "b", None]), load) for key in range(30) for load in range(7)]
     snapshots = frame(spark, "id long, loaded_at timestamp, value string, load int", draw.sample(rows, 150))
     history = History("id", "version_key", ("value",))
-    stored = history.build(snapshots.where("load < 4"))
-    extended = incoming_wins(stored, history.changes(stored, snapshots.where("load >= 4")), ["version_key"])
+    stored = history.starts(snapshots.where("load < 4"))
+    extended = history.with_ends(stored.union(history.later_starts(stored, snapshots.where("load >= 4"))))
     assert rows_of(extended) == rows_of(history.build(snapshots))
 
 
@@ -161,7 +161,7 @@ def test_near_pairs_miss_nothing_in_crowded_or_small_blocks(spark, draw):
 
     def side():
         crowded = {("crowded", mistyped(word)) for word in words for _ in range(14)}
-        return sorted(crowded | {("small", mistyped(words[8])) for _ in range(DIRECT_COMPARISON_LIMIT)})
+        return sorted(crowded | {("small", mistyped(words[8])) for _ in range(16)})
 
     left, right = side(), side() + [("alone", "a")]
     expected = [
@@ -174,6 +174,14 @@ def test_near_pairs_miss_nothing_in_crowded_or_small_blocks(spark, draw):
     assert rows_of(near_pairs(*tables, "block", "text")) == sorted(expected)
 
 
+def test_near_pairs_tell_names_with_a_long_common_part_apart(spark, draw):
+    def side() -> list[tuple]:
+        return sorted({("000", "UNKNOWN CUSTOMER " + "".join(draw.choices(ascii_uppercase, k=7))) for _ in range(8000)})
+
+    tables = [frame(spark, "block string, text string", side()) for _ in range(2)]
+    assert candidate_pairs(*tables, "block", "text").count() < 0.01 * 8000**2
+
+
 def test_each_rule_passes_clean_rows_and_counts_dirty_ones(spark):
     schema = "id long, parent long, status string, amount int, valid_from_ts timestamp, valid_to_ts timestamp"
     clean = [(1, 1, "it's", 0, hour(0), hour(48)), (2, None, None, 5, hour(1), None)]

@@ -9,7 +9,10 @@ from branchtally.operators.joins import asof_join, lookup_join, version_spans
 from branchtally.operators.matching import MatchRule, Waterfall
 from branchtally.operators.sequences import _with_blocks
 from branchtally.plans import queries as plans
-from tests.tables import rows_of, settings
+from branchtally.quality import queries as quality
+from branchtally.sources.files import ParquetTables
+from branchtally.sources.schemas import LANDING
+from tests.tables import branch, customer, loan, repayment, rows_of, settings, write_table
 
 # What a cluster would do with tables too large to broadcast, scaled down to a few kilobytes.
 AS_IF_LARGE = {
@@ -77,3 +80,34 @@ def test_the_mart_reads_each_table_narrowly_and_uses_only_equi_joins(spark, samp
     assert not re.search("NestedLoop|Cartesian|Python|BroadcastExchange|SinglePartition", plan)
     assert plan.count("lending_repayments.parquet") == 1 and "lending_customers.parquet" not in plan
     assert "repayment_id" not in plan and "policy_number" not in plan
+
+
+def test_the_repayment_fact_splits_a_pooled_loan(spark, tmp_path):
+    tables = {"lending_branches": [branch()], "lending_customers": [customer()], "lending_loans": map(loan, range(300))}
+    for name, rows in {**tables, "insurance_policy_holders": []}.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    for part in range(16):
+        payments = (repayment(n, loan_id=n % 300 if n % 3 else 0) for n in range(part, 48_000, 16))
+        write_table(tmp_path / "lending_repayments.parquet" / f"{part}.parquet", "lending_repayments", payments)
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share(plans.fact_repayment(spark, str(tmp_path)), F.spark_partition_id()) < 1 / 5
+
+
+def test_the_mart_shares_the_shuffles_of_coverage_and_holder_branches(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(plans.branch_monthly_performance(spark, sample_dir)).count("ReusedExchange") >= 2
+
+
+def test_the_source_tests_scan_each_table_once_for_rows_and_once_for_keys(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "999"}):
+        plan = plan_of(quality.source_test_suite(spark, sample_dir))
+    assert [plan.count(f"/{name}.parquet") for name in LANDING] == [2] * len(LANDING)
+    assert "Join" not in plan and plan.count("hashpartitioning(domain") == 1
+
+
+def test_reading_a_table_leaves_partition_size_and_timestamp_type_alone(spark, sample_dir):
+    session, keys = spark.newSession(), ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.parquet.outputTimestampType"]
+    for key in keys:
+        session.conf.unset(key)
+    ParquetTables(session, sample_dir).read("lending_loans")
+    assert [session.conf.get(key, None) for key in keys] == [None, None]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchtally.definitions import definition
+from branchtally.scoring import logistic
 from branchtally.scoring import queries as scoring
 from branchtally.scoring.logistic import Scores, fit_and_score
-from tests.awkward import awkward_tables
-from tests.comparison import assert_matches_sql
-from tests.tables import frame, repayment, rows_of, utc, write_tables
+from tests.awkward import SNAPSHOTS, awkward_tables
+from tests.comparison import assert_matches_sql, run_sql
+from tests.tables import frame, policy, repayment, rows_of, utc, write_tables
 
 # The query, the definition of its rows, its label, and the single column that it must rank better than.
 MODELS = [
@@ -44,6 +45,8 @@ def test_held_out_accuracy(spark, sample_root, query, examples, label, rival):
     holdout, training = labelled[labelled.is_holdout], labelled[~labelled.is_holdout]
     assert area_under_roc(holdout[label], holdout[score]) > area_under_roc(holdout[label], holdout[rival])
     assert training[score].mean() == pytest.approx(training[label].mean(), abs=0.005)
+    if label == "same_person":
+        assert holdout[score].mean() == pytest.approx(holdout[label].mean(), abs=0.1)
 
 
 def test_quality_report_covers_the_three_scores(spark, sample_dir):
@@ -67,6 +70,45 @@ def test_holdout_labels_and_later_payments_change_no_default_score(spark, awkwar
     assert before == after
 
 
+def test_holdout_labels_change_no_propensity(spark, awkward_dir, tmp_path):
+    tables = awkward_tables(seed=1)
+    newest = [row for row in tables["lending_customers"] if row["loaded_at"] == SNAPSHOTS[-1]]
+    held_out = {row["customer_id"] for row in newest if row["created_at"].day >= 22}
+    holders = {
+        row["insurance_policy_holder_id"]
+        for row in run_sql(definition("identity_resolution"), awkward_dir).to_pylist()
+        if row["loaded_at"] == SNAPSHOTS[-1] and row["lending_customer_id"] in held_out
+    } - {None}
+    insured = {row["policy_holder_id"] for row in tables["insurance_policies"] if row["status"] == "active"}
+    others = [row for row in tables["insurance_policies"] if row["policy_holder_id"] not in holders]
+    tables["insurance_policies"] = others + [policy(-each, policy_holder_id=each) for each in holders - insured]
+    before, after = (scoring.cross_sell_propensity_model(spark, each) for each in (awkward_dir, write_tables(tmp_path, **tables)))
+    assert rows_of(before, "customer_id", "is_insured") != rows_of(after, "customer_id", "is_insured")
+    assert rows_of(before, "customer_id", "propensity") == rows_of(after, "customer_id", "propensity")
+
+
+def test_national_ids_serve_the_match_model_only_as_labels(spark, awkward_dir, tmp_path):
+    tables = awkward_tables(seed=1)
+    for row in tables["lending_customers"]:
+        if row["created_at"].year >= 2023:
+            row["national_id"] = None
+    before, after = (scoring.match_probability_model(spark, each) for each in (awkward_dir, write_tables(tmp_path, **tables)))
+    assert rows_of(before) != rows_of(after)
+    assert rows_of(before.drop("same_person")) == rows_of(after.drop("same_person"))
+
+
+def test_quality_tells_the_smallest_probabilities_apart(spark):
+    scored = frame(spark, "label boolean, score double, is_holdout boolean", [(True, 4e-5, True), (False, 1e-5, True)])
+    assert rows_of(Scores(scored, "label", "score", {}).holdout_quality(), "area_under_roc") == [(1.0,)]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    examples = spark.range(50).selectExpr("id", "id > 35 AS label", "FALSE AS is_holdout")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_and_score(examples, ["label", "is_holdout"], {"x": F.col("id")}, "label", "score")
+
+
 def test_quality_counts_a_tie_as_half(spark):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 0.3)]
     scored = frame(spark, "label boolean, score double", rows).withColumn("is_holdout", F.lit(True))

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from branchtally.operators.merge import append_unique, latest_wins, merge_newer, upsert
+from branchtally.operators.merge import LayeredTable, append_unique, latest_wins, merge_newer, upsert
 from branchtally.sources.filesystem import Folder
 from branchtally.sources.scratch import scratch_scope, shared_folder, stash
 from branchtally.sources.store import TableStore
@@ -107,6 +107,21 @@ def test_latest_wins_whatever_the_order_of_arrival(store, pairs):
     assert rows_of(store.read("a")) == [(1, "c")]
 
 
+def test_scattered_keys_leave_every_base_file_in_place_until_the_layers_are_folded(spark, store, pairs):
+    table = LayeredTable("a", keys=("id",))
+    with store.transaction() as changes:
+        table.add(changes, spark.range(0, 3200, 1, 32).withColumn("value", F.lit("z")))
+        base = set(changes.read("a").inputFiles())
+        for value in ("y", None):
+            table.add(changes, pairs(*((own_id, value) for own_id in range(16, 3216, 16))))
+    expected = [(own_id, None if own_id and own_id % 16 == 0 else "z") for own_id in range(3201)]
+    assert len(base) == 32 and set(store.read("a").inputFiles()) == base and len(data_files(store)) == 34
+    assert rows_of(table.read(store.state())) == expected
+    with store.transaction() as changes:
+        table.fold(changes)
+    assert store.state().names() == ["a"] and rows_of(table.read(store.state())) == expected
+
+
 def test_replace_where_keeps_rows_for_which_the_condition_is_null(store, pairs):
     with store.transaction() as changes:
         changes.replace("a", pairs((1, "x"), (2, None), (3, "y")))

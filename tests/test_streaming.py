@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from branchtally.clock import DEFAULT_RUN_DATE
+from branchtally.clock import DEFAULT_FEED_DATE, DEFAULT_RUN_DATE
 from branchtally.definitions import definition
-from branchtally.plans.warehouse import Warehouse
+from branchtally.operators import merge
+from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.sources.files import ParquetTables
 from branchtally.streaming import job as job_module
 from branchtally.streaming.catalog import STREAM_JOBS
 from branchtally.streaming.claims import LandClaims, parse_messages
+from branchtally.streaming.live_mart import LiveMart
 from branchtally.streaming.repayments import LandRepayments
 from tests.comparison import assert_matches_sql
 from tests.tables import frame, rows_of, write_table
@@ -45,6 +47,7 @@ def test_batches_restarts_and_a_replay_change_nothing(awkward, awkward_dir, deli
         patched.setattr(job, "_commit", crash_before_spark_learns_of_the_commit)
         job.catch_up(deliver(job.feed.name, 0), store)
     monkeypatch.setattr(job_module, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(merge, "MAX_LAYERS", 2)
     result = job.catch_up(deliver(job.feed.name, 1, 2), store)
 
     stream_id, last_batch = store.state().notes[name]
@@ -52,6 +55,33 @@ def test_batches_restarts_and_a_replay_change_nothing(awkward, awkward_dir, deli
     assert_matches_sql(result, definition(f"stream_{name}"), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["merge_loans", "land_claims"])
+def test_batches_leave_the_landed_files_in_place(awkward, deliver, store, name):
+    job = STREAM_JOBS[name](Warehouse(awkward, DEFAULT_RUN_DATE))
+    job.catch_up(deliver(job.feed.name, 0, 1), store)
+    (base,) = store.state().paths(next(iter(job.tables)))
+    assert not base.startswith(store.folder.location)
+
+
+def test_the_live_mart_follows_loads_and_survives_a_stop(awkward, awkward_dir, deliver, store):
+    def stop_at_the_claims(feed: str):
+        if feed == LandClaims.feed.name:
+            raise KeyboardInterrupt
+        return deliver(feed, 2)
+
+    with pytest.raises(KeyboardInterrupt):
+        LiveMart(awkward, store, DEFAULT_FEED_DATE).catch_up(stop_at_the_claims)
+    landed = definition("branch_monthly_performance", {"run_day": f"SELECT DATE '{DEFAULT_FEED_DATE}' AS run_date"})
+    assert_matches_sql(store.read(MART), landed, awkward_dir)
+    policies = store.state().paths("monthly_active_policies")
+
+    live = LiveMart(awkward, store, DEFAULT_FEED_DATE)
+    assert_matches_sql(live.catch_up(lambda feed: deliver(feed, 0, 1, 2)), definition("stream_feeds_to_mart"), awkward_dir)
+    stored = store.state().tables
+    live.catch_up(deliver)
+    assert store.state().tables == stored and store.state().paths("monthly_active_policies") == policies
+
+
 def test_a_feed_that_never_delivered_gives_an_empty_result(awkward, deliver, store):
     job = LandRepayments(Warehouse(awkward, DEFAULT_RUN_DATE))
     assert job.catch_up(deliver(job.feed.name), store).isEmpty()
@@ -80,6 +110,9 @@ def test_reasons_for_rejecting_a_message(spark):
         (1, sound.replace("status", "Status"), "bad_status"),
         (1, sound.replace("08:00:00", "23:59:60"), "bad_filed_at"),
         (1, sound.replace("}", ', "settled_at": false}'), "bad_settled_at"),
+        (1, sound.replace("}", ', "settled_at": {"a": 1, "a": 2}}'), "bad_settled_at"),
+        (1, sound.replace("}", ', "settled_at": ""}'), "bad_settled_at"),
+        (1, sound.replace("}", ', "settled_at": null}'), None),
     ]
     messages = frame(spark, "n int, claim_id long, payload string", [(n, *case[:2]) for n, case in enumerate(cases)])
     assert [reason for _, reason in rows_of(parse_messages(messages), "n", "reason")] == [case[2] for case in cases]
