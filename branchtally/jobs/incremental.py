@@ -88,7 +88,7 @@ def fold_in_repayments(landing: Tables, store: TableStore, before: datetime | No
             CONTRIBUTIONS.replace(changes, fresh)
         else:
             in_range = in_range_of(fresh, "repayment_id")
-            replaced = CONTRIBUTIONS.read(changes, lambda rows: rows.where(in_range).join(fresh, "repayment_id", "semi"))
+            replaced = CONTRIBUTIONS.read(changes, lambda old: old.where(in_range).join(fresh, "repayment_id", "semi"))
             CONTRIBUTIONS.add(changes, fresh)
         movements = changes.replace(REPAYMENT_MOVEMENTS, _movements(changes, fresh, replaced))
         totals = movements.select(*mart.GRAIN, "repayment_amount", "repayment_count")
@@ -122,8 +122,8 @@ def _movements(state: StoreState, fresh: DataFrame, replaced: DataFrame) -> Data
         .groupBy(*mart.GRAIN)
         .agg(F.sum("sign").alias("added_rows"), total_or_zero(F.col("sign") * F.col("amount")).alias("added_amount"))
     )
-    nothing = added.selectExpr(*mart.GRAIN, "added_amount AS repayment_amount", "added_rows AS repayment_count").limit(0)
-    stored = state.read(MONTHLY_REPAYMENTS) if MONTHLY_REPAYMENTS in state else nothing
+    shape = added.selectExpr(*mart.GRAIN, "added_amount AS repayment_amount", "added_rows AS repayment_count")
+    stored = state.read(MONTHLY_REPAYMENTS) if MONTHLY_REPAYMENTS in state else shape.limit(0)
     return added.join(stored, list(mart.GRAIN), "left").select(
         *added.columns,
         F.col("repayment_amount").alias("previous_amount"),

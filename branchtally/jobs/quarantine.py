@@ -55,7 +55,7 @@ def broken_contracts(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Dat
         "unlisted_status": (~F.col(field.name).isin(*field.allowed) for field in others if field.allowed),
         "repeated_number": (F.col(f"_first_{number}") < F.col(own_id.name) for number in numbers),
         "repeated_id": [F.col("_copies").isNotNull()],
-        "unknown_parent": (F.expr(f"{field.name} IS NOT NULL AND _faults_{field.name} IS NULL") for field in references),
+        "unknown_parent": (F.expr(f"{each.name} IS NOT NULL AND _faults_{each.name} IS NULL") for each in references),
         "quarantined_parent": (F.col(f"_faults_{field.name}") > 0 for field in references),
     }
     reason = F.coalesce("reason", *(F.when(_any(conditions), name) for name, conditions in faults.items()))

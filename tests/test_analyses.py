@@ -8,7 +8,7 @@ import pytest
 from branchtally.analytics import queries as analytics
 from branchtally.functions import returns
 from branchtally.serving import queries as serving
-from tests.tables import LOADS, THIRD_LOAD, branch, claim, customer, holder, loan, policy, repayment, rows_of, utc, write_tables
+from tests.tables import LOADS, branch, claim, customer, holder, loan, policy, repayment, rows_of, utc, write_tables
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2026, month, 1) for month in range(1, 5))
 
@@ -16,11 +16,14 @@ JANUARY, FEBRUARY, MARCH, APRIL = (date(2026, month, 1) for month in range(1, 5)
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     """Ann borrows 100 twice in February, overpays one loan in March and gets 50 back in April. Bo has nothing."""
-    asked = {"customer_id": 1, "branch_id": 1, "amount_requested": Decimal(70), "loaded_at": THIRD_LOAD}
+    asked = {"customer_id": 1, "branch_id": 1, "amount_requested": Decimal(70), "loaded_at": LOADS[-1]}
     return write_tables(
         tmp_path_factory.mktemp("by-hand"),
         lending_branches=[branch()],
-        lending_customers=[*(customer(1, load, national_id="N") for load in LOADS), customer(2, THIRD_LOAD, full_name="Bo")],
+        lending_customers=[
+            *(customer(1, load, national_id="N") for load in LOADS),
+            customer(2, LOADS[-1], full_name="Bo"),
+        ],
         insurance_policy_holders=[holder(1, load, national_id="N") for load in LOADS[1:]],
         lending_loan_applications=[
             {"application_id": 1, "status": "approved", "applied_at": utc("2026-01-29 23:59"), **asked},
@@ -104,7 +107,10 @@ def test_a_yield_that_runs_out_of_steps_fails_the_query(spark, awkward_dir, monk
 def test_keys_that_differ_only_in_where_the_phone_ends_are_ambiguous(spark, tmp_path):
     tables = write_tables(
         tmp_path,
-        lending_customers=[customer(1, phone_number="1|2", full_name="X"), customer(2, phone_number="1", full_name="2|X")],
+        lending_customers=[
+            customer(1, phone_number="1|2", full_name="X"),
+            customer(2, phone_number="1", full_name="2|X"),
+        ],
         insurance_policy_holders=[holder(1, phone_number="1|2", full_name="X")],
     )
     assert rows_of(analytics.ambiguous_match_keys(spark, tables), "match_key", "candidate_pairs") == [("1|2|X", 2)]

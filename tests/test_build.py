@@ -201,7 +201,8 @@ def test_sql_names_and_declared_views_follow_only_finished_builds(spark, folder_
     ],
 )
 def test_a_flawed_declaration_file_publishes_nothing(spark, tmp_path, flaw):
-    sound = {"source": {"schema": "marts", "table": MART}, "artifacts": [{"name": "declared", "sql": "SELECT 1 AS one"}]}
+    view = {"name": "declared", "sql": "SELECT 1 AS one"}
+    sound = {"source": {"schema": "marts", "table": MART}, "artifacts": [view]}
     (tmp_path / "views.yml").write_text(json.dumps(sound | flaw))
     with pytest.raises(ValueError):
         Declaration.read(tmp_path / "views.yml").publish(spark)

@@ -53,14 +53,15 @@ def test_the_newest_snapshot_can_be_completed_and_corrected(folder_of, store):
 def test_repayments_that_land_again_move_the_totals_by_the_difference(folder_of, store):
     def fold(second: dict) -> list[tuple]:
         landing = folder_of(lending_loans=[loan()], lending_repayments=[repayment(1, loaded_at=FIRST_LOAD), second])
-        moved = rows_of(incremental.fold_in_repayments(landing, store), "added_rows", "added_amount", "repayment_amount")
+        moved = incremental.fold_in_repayments(landing, store)
         rebuilt = Warehouse(landing, DEFAULT_RUN_DATE).monthly_repayments
         assert rows_of(incremental.repayment_totals(store.state())) == rows_of(rebuilt)
-        return moved
+        return rows_of(moved, "added_rows", "added_amount", "repayment_amount")
 
     assert fold(repayment(2, loaded_at=FIRST_LOAD)) == [(2, 20, 20)]
     assert fold(repayment(2, loaded_at=SECOND_LOAD)) == []
-    assert fold(repayment(2, loaded_at=THIRD_LOAD, paid_at=utc("2026-02-01"), amount=Decimal(7))) == [(-1, -10, 10), (1, 7, 7)]
+    corrected = repayment(2, loaded_at=THIRD_LOAD, paid_at=utc("2026-02-01"), amount=Decimal(7))
+    assert fold(corrected) == [(-1, -10, 10), (1, 7, 7)]
     assert fold(repayment(2, loaded_at=THIRD_LOAD, status="failed")) == [(-1, -7, 0), (1, 0, 10)]
 
 

@@ -71,7 +71,7 @@ def test_only_the_new_snapshot_is_matched_and_a_correction_replaces_it(spark, fo
     for renamed in (1, 2):
         sources = folder_of(
             lending_branches=[branch()],
-            lending_customers=[customer(renamed, full_name="Bo"), customer(3 - renamed), customer(3, phone_number=None)],
+            lending_customers=[customer(renamed, full_name="Bo"), customer(3 - renamed), customer(3, full_name=None)],
             lending_loans=[loan(1), loan(2, status="closed")],
             lending_repayments=[repayment(1)],
         )

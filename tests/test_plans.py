@@ -106,7 +106,8 @@ def test_the_source_tests_scan_each_table_once_for_rows_and_once_for_keys(spark,
 
 
 def test_reading_a_table_leaves_partition_size_and_timestamp_type_alone(spark, sample_dir):
-    session, keys = spark.newSession(), ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.parquet.outputTimestampType"]
+    session = spark.newSession()
+    keys = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.parquet.outputTimestampType"]
     for key in keys:
         session.conf.unset(key)
     ParquetTables(session, sample_dir).read("lending_loans")

@@ -82,7 +82,8 @@ def test_holdout_labels_change_no_propensity(spark, awkward_dir, tmp_path):
     insured = {row["policy_holder_id"] for row in tables["insurance_policies"] if row["status"] == "active"}
     others = [row for row in tables["insurance_policies"] if row["policy_holder_id"] not in holders]
     tables["insurance_policies"] = others + [policy(-each, policy_holder_id=each) for each in holders - insured]
-    before, after = (scoring.cross_sell_propensity_model(spark, each) for each in (awkward_dir, write_tables(tmp_path, **tables)))
+    folders = (awkward_dir, write_tables(tmp_path, **tables))
+    before, after = (scoring.cross_sell_propensity_model(spark, folder) for folder in folders)
     assert rows_of(before, "customer_id", "is_insured") != rows_of(after, "customer_id", "is_insured")
     assert rows_of(before, "customer_id", "propensity") == rows_of(after, "customer_id", "propensity")
 
@@ -92,7 +93,8 @@ def test_national_ids_serve_the_match_model_only_as_labels(spark, awkward_dir, t
     for row in tables["lending_customers"]:
         if row["created_at"].year >= 2023:
             row["national_id"] = None
-    before, after = (scoring.match_probability_model(spark, each) for each in (awkward_dir, write_tables(tmp_path, **tables)))
+    folders = (awkward_dir, write_tables(tmp_path, **tables))
+    before, after = (scoring.match_probability_model(spark, folder) for folder in folders)
     assert rows_of(before) != rows_of(after)
     assert rows_of(before.drop("same_person")) == rows_of(after.drop("same_person"))
 

@@ -76,7 +76,8 @@ def test_the_live_mart_follows_loads_and_survives_a_stop(awkward, awkward_dir, d
     policies = store.state().paths("monthly_active_policies")
 
     live = LiveMart(awkward, store, DEFAULT_FEED_DATE)
-    assert_matches_sql(live.catch_up(lambda feed: deliver(feed, 0, 1, 2)), definition("stream_feeds_to_mart"), awkward_dir)
+    mart = live.catch_up(lambda feed: deliver(feed, 0, 1, 2))
+    assert_matches_sql(mart, definition("stream_feeds_to_mart"), awkward_dir)
     stored = store.state().tables
     live.catch_up(deliver)
     assert store.state().tables == stored and store.state().paths("monthly_active_policies") == policies
