@@ -62,6 +62,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return unpack(ranked.where("choice = 1"), {})
 
 
+def join_by_id(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a narrow table with at most one row for each, without sorting their texts.
+
+    That table grows with the corpus, so it is not broadcast even while it is small. A trial on a sample thus runs the
+    plan, and has the cost per byte, of the full job.
+    """
+    return docs.join(results.hint("shuffle_hash"), "doc_id", how)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of the block's actions as each one ends, rather than at some later garbage collection."""
