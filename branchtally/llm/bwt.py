@@ -1,8 +1,9 @@
 """Burrows-Wheeler transforms of shards, merged by refining their interleave (Holt and McMillan, 2014).
 
-A shard is read as a ring of bytes. After ``h`` refinements, the interleave orders the rotations of all shards by
-their first ``h`` bytes. The step at which two neighbours first differ is the length of their common prefix (Egidi and
-Manzini, 2017). The merge reads only the transforms, never the text.
+A shard is read as a ring of bytes, and a symbol of its transform is the few bytes before a rotation. After ``h``
+refinements, the interleave orders the rotations of all shards by their first ``h`` symbols. The step at which two
+neighbours first differ is the length of their common prefix (Egidi and Manzini, 2017). Wider symbols take fewer steps,
+and give that length less finely. The merge reads only the transforms, never the text.
 """
 
 from __future__ import annotations
@@ -16,16 +17,21 @@ from branchtally.llm.arrays import eight_byte_windows, offsets_of
 
 
 class Transform(NamedTuple):
-    """For each of a ring's rotations in order, the byte before it and where it starts."""
+    """For each of a ring's rotations in order, the symbol before it and where it starts."""
 
     symbols: np.ndarray
     starts: np.ndarray
 
 
-def transform(ring: np.ndarray, depth: int) -> Transform:
+def widest_symbol(depth: int, rows: int) -> int:
+    """The most bytes that divide the depth, and fit into 64 bits together with the number of a row."""
+    return max(width for width in range(1, (64 - rows.bit_length()) // 8 + 1) if depth % width == 0)
+
+
+def transform(ring: np.ndarray, depth: int, symbol_bytes: int = 1) -> Transform:
     """Order the rotations by at least their first ``depth`` bytes, through prefix doubling."""
     size, sorted_bytes = len(ring), 8
-    keys = eight_byte_windows(np.resize(ring, size + 8))[:size].byteswap()
+    keys = beginnings = eight_byte_windows(np.resize(ring, size + 8))[:size].byteswap()
     starts = np.argsort(keys)
     while sorted_bytes < depth:
         ordered = keys[starts]
@@ -34,33 +40,41 @@ def transform(ring: np.ndarray, depth: int) -> Transform:
         keys = ranks * size + np.roll(ranks, -sorted_bytes)
         starts = np.argsort(keys)
         sorted_bytes *= 2
-    return Transform(ring[starts - 1], starts)
+    return Transform(np.roll(beginnings, symbol_bytes)[starts] >> np.uint64(64 - 8 * symbol_bytes), starts)
 
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(shards: Sequence[Transform], depth: int, symbol_bytes: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of all shards, and each entry's common prefix with the one before, both up to ``depth`` bytes.
 
-    Positions count through the shards as if they lay end to end.
+    Positions count through the shards as if they lay end to end. Prefixes are in bytes, rounded down to whole symbols.
     """
     firsts = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
-    # A row's rotation, moved back by one byte, is that row of its own shard.
+    # A row's rotation, moved back by one symbol, is that row of its own shard.
     one_back = np.empty(len(symbols), np.int32)
     for first, shard in zip(firsts, shards):
-        one_back[first + np.argsort(shard.symbols, kind="stable")] = first + np.arange(len(shard.symbols))
-    counts = np.bincount(symbols)
-    symbol_starts = offsets_of(counts[counts > 0])[:-1]
+        one_back[first + _deal(shard.symbols.copy())] = first + np.arange(len(shard.symbols))
+    new_symbol = np.diff(np.sort(symbols)) != 0
 
     # Each shard's rows always appear in their own order, so this says no more than which shard comes next.
     interleave = np.arange(len(symbols), dtype=np.int32)
-    differs = np.zeros(len(symbols), bool)
+    differs = np.arange(len(symbols)) == 0
     common = np.zeros(len(symbols), np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(symbols.take(interleave), kind="stable")
+    for _ in range(depth // symbol_bytes):
+        dealt = _deal(symbols.take(interleave))
         interleave = one_back.take(interleave).take(dealt)
         blocks = np.cumsum(differs, dtype=np.int32).take(dealt)
-        np.not_equal(blocks[1:], blocks[:-1], out=differs[1:])
-        differs[symbol_starts] = True
+        differs[1:] = new_symbol | (blocks[1:] != blocks[:-1])
         common += ~differs
     starts = np.concatenate([first + shard.starts for first, shard in zip(firsts, shards)])
-    return starts[interleave], common
+    return starts[interleave], common * symbol_bytes
+
+
+def _deal(symbols: np.ndarray) -> np.ndarray:
+    """The rows by symbol, and in their old order within each. Works in the given array, with the row in the low bits."""
+    bits = len(symbols).bit_length()
+    symbols <<= np.uint64(bits)
+    symbols |= np.arange(len(symbols), dtype=np.uint64)
+    symbols.sort()
+    symbols &= np.uint64((1 << bits) - 1)
+    return symbols.view(np.int64)

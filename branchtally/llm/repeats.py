@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from branchtally.llm import bwt
 from branchtally.llm.arrays import (
-    CHUNK_BYTES,
     GOLDEN,
     binary_array,
     chunks,
@@ -36,13 +35,15 @@ from branchtally.llm.arrays import (
     raw_bytes,
     run_offsets,
 )
-from branchtally.llm.corpus import Batches, carry, one_row_per_id, settle, ship_library, unpack
+from branchtally.llm.corpus import Batches, carry, join_by_id, one_row_per_id, settle, ship_library, unpack
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
 TEXT_BYTES_PER_ANCHOR_BUCKET = 8 << 20
-MERGE_BYTES = 1 << 17
-SHARD_BYTES = 1 << 15
+# Each byte takes several numbers while it is worked on, and these sizes keep them in the processor's cache.
+SCAN_BYTES = 1 << 15
+MERGE_BYTES = 1 << 16
+SHARD_BYTES = 1 << 14
 HOME_STRETCH_BYTES = 2048
 # An anchor with more uses than this is a home of its own, so that no stretch of text draws a crowd.
 MAX_GUESTS = 64
@@ -70,12 +71,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     docs = one_row_per_id(docs)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    fragments = texts.join(_shared_runs(texts, min_bytes), "doc_id").mapInArrow(
+    fragments = join_by_id(texts, _shared_runs(texts, min_bytes)).mapInArrow(
         partial(_cut_fragments, width=min_bytes), "doc_id long, start int, home long, fragment binary"
     )
     fragments, distinct = _within_bounds(settle(fragments, "fragments"), min_bytes, max_home_bytes)
     spans = _repeated_spans(fragments, distinct, min_bytes)
-    joined = docs.select(doc_id, carry(docs)).join(spans, "doc_id", "left")
+    joined = join_by_id(docs.select(doc_id, carry(docs)), spans, "left")
     cut = F.arrow_udf(_cut_out, f"kept binary, spans {_SPANS}")
     joined = joined.withColumn("cut", cut(F.coalesce("row.text", F.lit("")).cast("binary"), F.coalesce("spans", F.array())))
     return unpack(joined, {"kept": F.col("cut.kept"), "spans": F.col("cut.spans")})
@@ -93,13 +94,14 @@ def _shared_runs(texts: DataFrame, width: int) -> DataFrame:
         .applyInArrow(_assign_homes, "doc_id long, start int, windows int, home long")
     )
     in_order = F.sort_array(F.collect_list(F.struct("start", "windows", "home")))
-    return settle(runs.groupBy("doc_id").agg(in_order.alias("runs")), "shared-runs")
+    # A task has few runs of any one document, so gathering them before the shuffle would only cost a sort.
+    return settle(runs.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("runs")), "shared-runs")
 
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     """The anchor of each window that fits into the bytes."""
     length = max(8, width // 2 + 1)
-    windows, count = eight_byte_windows(data), len(data) - length + 1
+    windows, count = eight_byte_windows(data).copy(), len(data) - length + 1
     hashes = np.zeros(count, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes ^= hashes >> np.uint64(32)
@@ -116,8 +118,8 @@ def _runs(ids: np.ndarray, texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     data, offsets = raw_bytes(texts)
     limits = offsets[1:] - width + 1
     breaks = np.concatenate([offsets, limits])
-    for begin in range(0, len(data) - width + 1, CHUNK_BYTES):
-        anchors = _anchors(data[begin : begin + CHUNK_BYTES + width - 1], width)
+    for begin in range(0, len(data) - width + 1, SCAN_BYTES):
+        anchors = _anchors(data[begin : begin + SCAN_BYTES + width - 1], width)
         is_edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
         is_edge[breaks[(breaks > begin) & (breaks < begin + len(anchors))] - begin] = True
         edges = np.flatnonzero(is_edge)
@@ -242,7 +244,8 @@ def _search_bucket(bucket: pa.Table, width: int) -> pa.Table:
     data, offsets = raw_bytes(bucket["fragment"].combine_chunks())
     # Shards end where fragments end, so no window is cut.
     cuts = offsets[run_offsets(offsets[:-1] // SHARD_BYTES)]
-    suffixes, common = bwt.merge([bwt.transform(ring, width) for ring in np.split(data, cuts[1:-1])], width)
+    step = bwt.widest_symbol(width, len(data))
+    suffixes, common = bwt.merge([bwt.transform(ring, width, step) for ring in np.split(data, cuts[1:-1])], width, step)
 
     intervals = np.cumsum(common < width, dtype=np.int32)
     holders = owners(offsets)[suffixes]

@@ -30,14 +30,15 @@ def by_brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("ab\x00", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 20))
-def test_the_merge_sorts_all_rotations_and_knows_their_common_prefixes(rings, depth):
-    shards = [bwt.transform(np.frombuffer(ring.encode(), np.uint8), depth) for ring in rings]
-    suffixes, common = bwt.merge(shards, depth)
+@given(st.lists(st.text("ab\x00", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 20), st.booleans())
+def test_the_merge_sorts_all_rotations_and_knows_their_common_prefixes(rings, depth, wide):
+    step = bwt.widest_symbol(depth, sum(map(len, rings))) if wide else 1
+    shards = [bwt.transform(np.frombuffer(ring.encode(), np.uint8), depth, step) for ring in rings]
+    suffixes, common = bwt.merge(shards, depth, step)
     rotations = [(ring * (depth + 1))[at : at + depth] for ring in rings for at in range(len(ring))]
     merged = [rotations[at] for at in suffixes]
     assert merged == sorted(rotations) and sorted(suffixes) == list(range(len(rotations)))
-    assert common.tolist() == [len(commonprefix(pair)) for pair in zip(["", *merged], merged)]
+    assert common.tolist() == [len(commonprefix(pair)) // step * step for pair in zip(["", *merged], merged)]
 
 
 @pytest.mark.parametrize("width, max_home_bytes", [(50, 1 << 20), (50, 300), (9, 1 << 20)])
