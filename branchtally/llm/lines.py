@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.llm.corpus import carry, one_row_per_id, settle, text_of, unpack
+from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, settle, text_of, unpack
 from branchtally.operators.joins import lookup_join
 
 BLOCKS_PER_STEP = 8
@@ -37,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: i
         .groupBy("doc_id")
         .agg(F.collect_list("line_no").alias("removed"), F.count_if(F.col("edits") > 0).alias("n_near"))
     )
-    joined = docs.select("doc_id", carry(docs)).join(removals, "doc_id", "left")
+    joined = join_by_id(docs.select("doc_id", carry(docs)), removals, "left")
     joined = joined.withColumn("lines", F.split(text_of("row.text"), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rewritten = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
@@ -93,7 +93,7 @@ def _suspects(lines: DataFrame, cells: int) -> DataFrame:
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.doc_id").agg(F.collect_list("place.line_no").alias("numbers"))
-    split = texts.join(wanted, "doc_id").select("doc_id", "numbers", F.explode(F.array(F.split("text", "\n"))))
+    split = join_by_id(texts, wanted).select("doc_id", "numbers", F.explode(F.array(F.split("text", "\n"))))
     picked = F.transform("numbers", lambda at: F.struct(at.alias("line_no"), F.col("col")[at].alias("line")))
     lines = split.select("doc_id", F.inline(picked))
     return settle(lines.select(_place(), "line", F.xxhash64("line").alias("line_hash")), "suspect-lines")
