@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchtally.llm.corpus import carry, one_row_per_id, settle, text_of, unpack
+from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, settle, text_of, unpack
 from branchtally.operators.joins import lookup_join
 
 MAX_BROADCAST_WINDOWS = 500_000
@@ -69,7 +69,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     texts = docs.select("doc_id", text_of().alias("text"))
     passages = _passages(_check_slots(texts, _window_hits(texts, _index(benchmark, rules)), rules), rules)
     found = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
-    joined = docs.select("doc_id", carry(docs)).join(settle(found, "contamination"), "doc_id", "left")
+    joined = join_by_id(docs.select("doc_id", carry(docs)), settle(found, "contamination"), "left")
     return unpack(joined, {"contaminated": F.col("passages").isNotNull(), "passages": F.coalesce("passages", F.array())})
 
 
@@ -173,7 +173,7 @@ def _check_slots(texts: DataFrame, hits: DataFrame, rules: MatchRules) -> DataFr
         return hit.withField("broken_at", F.greatest(F.array_max(F.transform(hit.repeats, broken_at)), F.lit(-1)))
 
     # Exploding a single element pins the words down, which would otherwise be worked out again for every slot.
-    read = _read(texts.join(hits, "doc_id")).select("doc_id", "hits", F.explode(F.array(words)).alias("words"))
+    read = _read(join_by_id(texts, hits)).select("doc_id", "hits", F.explode(F.array(words)).alias("words"))
     return read.select("doc_id", F.inline(F.transform("hits", checked)))
 
 
