@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from branchtally.llm.alignment import labelled, order_sketch, within_edits
 from branchtally.llm.arrays import as_matrix, chunks
-from branchtally.llm.corpus import carry, one_row_per_id, settle, ship_library, text_of, unpack
+from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, settle, ship_library, text_of, unpack
+from branchtally.llm.linking import smallest_linked, to_roots
 from branchtally.llm.words import split_words
-from branchtally.operators.components import connected_components
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
@@ -78,13 +78,13 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     copies = settle(lookup_join(sketches.select("doc_id", "content"), originals, "content").drop("content"), "copies")
     distinct = sketches.drop("content").join(copies.where("doc_id != class_id"), "doc_id", "left_anti")
     members = _members(distinct)
-    candidates = settle(distinct.join(members, "doc_id", "left_semi").join(texts, "doc_id"), "candidates")
+    candidates = settle(join_by_id(texts, distinct.join(members, "doc_id", "left_semi")), "candidates")
 
-    first_merges = _merges(_home_links(members, candidates, likeness))
-    members = _reclassed(members.withColumn("class_id", F.col("doc_id")), first_merges)
-    further_merges = _merges(_tile_links(members, candidates, likeness, block_words))
-    classes = _reclassed(_reclassed(copies, first_merges), further_merges).where("doc_id != class_id")
-    joined = docs.select(doc_id, carry(docs)).join(settle(classes, "classes"), "doc_id", "left")
+    first_roots = smallest_linked(_home_links(members, candidates, likeness))
+    members = to_roots(members.withColumn("class_id", F.col("doc_id")), "class_id", first_roots)
+    further_roots = smallest_linked(_tile_links(members, candidates, likeness, block_words))
+    classes = to_roots(to_roots(copies, "class_id", first_roots), "class_id", further_roots).where("doc_id != class_id")
+    joined = join_by_id(docs.select(doc_id, carry(docs)), settle(classes, "classes"), "left")
     return unpack(joined, {"class_id": F.coalesce("class_id", "doc_id"), "keep": F.col("class_id").isNull()})
 
 
@@ -191,17 +191,3 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
                 links["b"].append(classes[other])
                 classes[classes == classes[asker]] = classes[other]
     return pa.table(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
-
-
-def _merges(links: DataFrame) -> DataFrame:
-    """For each linked ``class_id``, the smallest in its component, as ``merged``."""
-    if links.isEmpty():
-        return links.selectExpr("a AS class_id", "b AS merged")
-    nodes = settle(connected_components(links), "components")
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("merged"))
-    return settle(lookup_join(nodes, smallest, "component").selectExpr("node AS class_id", "merged"), "merges")
-
-
-def _reclassed(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = lookup_join(rows, merges, "class_id", "left")
-    return merged.withColumn("class_id", F.coalesce("merged", "class_id")).drop("merged")

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 
 from branchtally.llm.alignment import order_sketch, within_edits
 from branchtally.llm.arrays import mix
+from branchtally.llm.linking import smallest_linked
 from branchtally.llm.near_duplicates import Likeness, group_near_duplicates
 from tests.llm.corpora import documents, edit_distance, prose, with_odd_ids
-from tests.tables import rows_of
+from tests.tables import frame, rows_of
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
 
@@ -32,6 +33,12 @@ def test_sketches_see_order_and_repeats():
     assert agreement(words, np.tile(words, 2)) == pytest.approx(0.5**2, abs=0.05)
 
 
+def test_chains_and_stars_end_at_their_smallest_id(spark, draw):
+    links = [*pairwise(draw.sample(range(30), 30)), *pairwise(range(100, 140)), *((299, leaf) for leaf in range(200, 299))]
+    expected = [(node, node // 100 * 100) for node in sorted(set().union(*links)) if node % 100]
+    assert rows_of(smallest_linked(frame(spark, "a long, b long", links))) == expected
+
+
 @pytest.mark.parametrize("block_words", [2000, 1 << 19])
 def test_classes_equal_those_of_all_pairs(spark, draw, block_words):
     """With single words as shingles every close pair is a candidate, and most buckets are mixed."""
