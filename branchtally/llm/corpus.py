@@ -18,6 +18,8 @@ from branchtally.sources.filesystem import Folder
 from branchtally.sources.scratch import scratch_path, stash
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Ten thousand documents, Spark's usual batch, take tens of megabytes on each side of a Python task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 SUM_BLOCKS = 1024
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,6 +33,11 @@ def text_of(column: str | Column = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
+def bytes_of(column: str) -> Column:
+    """A text's bytes exactly as stored. Null is empty."""
+    return F.coalesce(column, F.lit("")).cast("binary")
+
+
 def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -89,8 +96,10 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return stash(rows, label)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, also on executors where it is not installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, and bound their batches unless the session's owner has."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return
@@ -128,7 +137,7 @@ def sum_over_partitions(
                 sums[block] = sums.get(block, 0) + np.frombuffer(cells.as_buffer(), dtype)
         yield as_batch(sums.items())
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     schema = "block int, cells binary"
     total = np.zeros(shape, dtype)
     blocks = np.array_split(total.reshape(-1), SUM_BLOCKS)

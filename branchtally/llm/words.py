@@ -41,14 +41,13 @@ def split_words(texts: pa.Array) -> Words:
     folded, text_offsets, in_word = fold(texts)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    hashes = _hash_spans(folded, starts, ends - starts)
+    hashes = hash_spans(folded, starts, ends - starts)
     return Words(hashes, np.searchsorted(starts, text_offsets), folded, text_offsets, starts, ends)
 
 
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of the texts in lower case, each followed by a space; their offsets; and which bytes are in words."""
-    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-    folded, offsets = raw_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, space))
+    folded, offsets = raw_bytes(with_final_space(pc.utf8_lower(texts)))
     in_word = np.frombuffer(bytearray(folded).translate(_WORD_BYTES), bool)
     leads = np.flatnonzero(folded >= 0xC0)
     widths = 2 + (folded[leads] >= 0xE0) + (folded[leads] >= 0xF0)
@@ -59,11 +58,15 @@ def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return folded, offsets, in_word
 
 
+def with_final_space(texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type))
+
+
 def _is_word_character(encoded: int) -> bool:
     return unicodedata.category(encoded.to_bytes(4, "little").decode(errors="replace")[0])[0] in "LMN"
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time. Only the few spans longer than sixteen bytes need a list of their parts."""
     windows = eight_byte_windows(data)
     hashes = mix(windows[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
