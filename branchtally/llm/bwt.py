@@ -71,7 +71,7 @@ def merge(shards: Sequence[Transform], depth: int, symbol_bytes: int = 1) -> tup
 
 
 def _deal(symbols: np.ndarray) -> np.ndarray:
-    """The rows by symbol, and in their old order within each. Works in the given array, with the row in the low bits."""
+    """The rows by symbol, and in their old order within each. Works in place, with the row in the low bits."""
     bits = len(symbols).bit_length()
     symbols <<= np.uint64(bits)
     symbols |= np.arange(len(symbols), dtype=np.uint64)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.llm.arrays import chunks, matrix_rows, offsets_of, piece_sums
-from branchtally.llm.corpus import Batches, carry, settle, ship_library, sum_over_partitions, text_of, unpack
+from branchtally.llm.corpus import Batches, carry, prepare_tasks, settle, sum_over_partitions, text_of, unpack
 from branchtally.llm.words import fold
 from branchtally.operators.joins import lookup_join
 
@@ -54,7 +54,8 @@ SUFFIXES = {
 }
 
 _NOT_CONTENT = r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
-_DECLARATION = r"""(?i)<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)\s*=["'\s]*([a-z]{2,3})\b"""
+_LANGUAGE_ATTRIBUTE = r"<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)"
+_DECLARATION = rf"""(?i){_LANGUAGE_ATTRIBUTE}\s*=["'\s]*([a-z]{{2,3}})\b"""
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _DOMAIN = r"(?<![^.])[^.]+(?:\.(?:ac|co|com|edu|gov|net|org)(?=\.[a-z]{2}$))?(?:\.[^.]+)?$"
 
@@ -162,7 +163,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_likelihoods(rows: DataFrame, profiles: LanguageProfiles, text: Column) -> Column:
     """The text's log likelihood per language, or null if it has no letters."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     table = rows.sparkSession.sparkContext.broadcast(profiles.log_probabilities)
 
     @F.arrow_udf("array<double>")

@@ -16,7 +16,7 @@ LINKS_PER_FILE = 1 << 20
 
 
 def smallest_linked(links: DataFrame) -> DataFrame:
-    """For stored links ``(a, b)`` between different ids, each ``node`` but a group's smallest, with that as ``root``."""
+    """For stored links ``(a, b)`` between different ids, each ``node`` whose group has a smaller one, ``root``."""
     roots = links.selectExpr("a AS node", "b AS root").limit(0)
     while count := links.count():
         # The links are few beside the corpus, for which the number of shuffle partitions is chosen.

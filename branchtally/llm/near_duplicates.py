@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from branchtally.llm.alignment import labelled, order_sketch, within_edits
 from branchtally.llm.arrays import as_matrix, chunks
-from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, settle, ship_library, text_of, unpack
+from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, prepare_tasks, settle, text_of, unpack
 from branchtally.llm.linking import smallest_linked, to_roots
 from branchtally.llm.words import split_words
 from branchtally.operators.joins import lookup_join
@@ -69,7 +69,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     result. Rows without a ``doc_id`` are left out, and of rows that share one, that with the greatest text stays. All
     columns are kept, except those named like a result. No rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     docs = one_row_per_id(docs)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, text_of().alias("text"))

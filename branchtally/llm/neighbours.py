@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchtally.llm.arrays import as_matrix, find, list_array, matrix_rows, owners, ranges, run_offsets
-from branchtally.llm.corpus import Batches, one_row_per_id, settle, ship_library
+from branchtally.llm.corpus import Batches, one_row_per_id, prepare_tasks, settle
 from branchtally.llm.pstable import HashFamily, Trial
 from branchtally.operators.joins import lookup_join
 
@@ -44,7 +44,8 @@ def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
     """
     single = rows.schema[vector].dataType.simpleString() == "array<float>"
     vectors = rows.select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>" if single else "array<double>").alias("vector")
+        F.col(key).cast("long").alias("id"),
+        F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"),
     )
     finite = F.forall("vector", lambda part: F.abs(part) < math.inf)
     return one_row_per_id(vectors.where(finite & F.exists("vector", lambda part: part != 0)), "id", "vector")
@@ -65,7 +66,7 @@ def build_index(
     frequent length take part, or of the shortest such. Copies of a vector beyond its ``k + 1`` smallest ids need no
     entry, since they lose every tie.
     """
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     vectors = vectors.where(F.size("vector") == dimensions).withColumn("copy", copy).where(F.col("copy") <= k + 1)
@@ -90,7 +91,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
     candidate. A query whose buckets hold too few rows is compared with all, so each gets ``k`` neighbours if there
     are as many. One of another length than the indexed vectors gets none. No queries or no vectors give no rows.
     """
-    ship_library(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     family = index.family
     cells = max(MIN_CELLS, 2 * index.rows * family.tables // BLOCK_ROWS)
     queries = queries.where(F.size("vector") == len(family.directions))
@@ -107,7 +108,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
     entries = index.vectors.withColumn("key", F.explode(keys_of("vector"))).withColumn("cell", F.pmod("key", cells))
     vector_type = queries.schema["vector"].dataType.simpleString()
-    probes = queries.select("id", "vector").mapInArrow(probe, f"id long, vector {vector_type}, cell long, keys array<long>")
+    probe_schema = f"id long, vector {vector_type}, cell long, keys array<long>"
+    probes = queries.select("id", "vector").mapInArrow(probe, probe_schema)
     found = settle(_search(entries, probes, index.k), "neighbours")
     served = found.where(F.col("rank") == index.k).select(F.col("query_id").alias("id"))
     starved = settle(queries.join(served, "id", "left_anti"), "starved-queries")

@@ -69,7 +69,7 @@ def expected_squares(projections: int) -> np.ndarray:
 
 @lru_cache(maxsize=32)
 def perturbations(projections: int, count: int) -> np.ndarray:
-    """Up to ``count`` sets of edges to cross, by rising expected cost, as rows of zeros and ones. The first is empty."""
+    """Up to ``count`` sets of edges to cross, by rising expected cost from the empty one, as rows of 0 and 1."""
     costs = expected_squares(projections).tolist()
     chosen: list[tuple[int, ...]] = [()]
     waiting = [(costs[0], (0,))] if costs else []

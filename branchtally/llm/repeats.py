@@ -35,7 +35,7 @@ from branchtally.llm.arrays import (
     raw_bytes,
     run_offsets,
 )
-from branchtally.llm.corpus import Batches, carry, join_by_id, one_row_per_id, settle, ship_library, unpack
+from branchtally.llm.corpus import Batches, bytes_of, carry, join_by_id, one_row_per_id, prepare_tasks, settle, unpack
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
@@ -67,10 +67,10 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     docs = one_row_per_id(docs)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    texts = docs.select(doc_id, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(doc_id, bytes_of("text").alias("text"))
     fragments = join_by_id(texts, _shared_runs(texts, min_bytes)).mapInArrow(
         partial(_cut_fragments, width=min_bytes), "doc_id long, start int, home long, fragment binary"
     )
@@ -78,7 +78,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     spans = _repeated_spans(fragments, distinct, min_bytes)
     joined = join_by_id(docs.select(doc_id, carry(docs)), spans, "left")
     cut = F.arrow_udf(_cut_out, f"kept binary, spans {_SPANS}")
-    joined = joined.withColumn("cut", cut(F.coalesce("row.text", F.lit("")).cast("binary"), F.coalesce("spans", F.array())))
+    joined = joined.withColumn("cut", cut(bytes_of("row.text"), F.coalesce("spans", F.array())))
     return unpack(joined, {"kept": F.col("cut.kept"), "spans": F.col("cut.spans")})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.llm.arrays import GOLDEN, chunks, find, mix, owners
-from branchtally.llm.corpus import Batches, carry, settle, ship_library, text_of, unpack
+from branchtally.llm.corpus import Batches, carry, prepare_tasks, settle, text_of, unpack
 from branchtally.llm.words import Words, split_words
 
 _SEGMENT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("log_odds", pa.float64())])
@@ -77,7 +77,7 @@ def fit_toxicity(
     lexicon from ``min_log_odds``. Null ids and labels are ignored, and a document labelled both ways is toxic.
     Without examples, every text scores one half.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -109,11 +109,12 @@ def score_toxicity(
     lowest score. Every row is scored on its own, so repeated rows and null ids are no different from others. All
     columns are kept, except those named like a result. No rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     scanned = docs.select(carry(docs), _scan(docs, model.lexicon, text_of(text)).alias("scan"))
     scan = F.col("scan")
     rated = F.transform(
-        scan.segments, lambda each: each.withField("p_value", F.exp(model.tail.log_p_value(each.log_odds, scan.n_words)))
+        scan.segments,
+        lambda each: each.withField("p_value", F.exp(model.tail.log_p_value(each.log_odds, scan.n_words))),
     )
     score = 1 / (1 + F.exp(-model.intercept - model.slope * model.tail.evidence(scan)))
     return unpack(scanned, {"score": score, "passages": F.filter(rated, lambda each: each.p_value <= significance)})

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from branchtally.llm import warc_records
 from branchtally.llm.arrays import CHUNK_BYTES, chunks
-from branchtally.llm.corpus import Batches, freeing_shuffles, one_row_per_id, settle, ship_library, text_of
+from branchtally.llm.corpus import Batches, bytes_of, freeing_shuffles, one_row_per_id, prepare_tasks, settle, text_of
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
@@ -97,11 +97,11 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, layout:
     target = Folder(spark, folder)
     if target.exists(".") and target.names():
         raise FileExistsError(target.location)
-    ship_library(spark)
+    prepare_tasks(spark)
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         text_of("url").alias("url"),
-        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+        bytes_of("html").alias("payload"),
     )
     pages = one_row_per_id(pages, "page_id", "payload")
     sizes = pages.selectExpr("page_id", "url", "length(payload) AS size", "unhex(sha2(payload, 256)) AS content")
@@ -137,7 +137,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has a null ``payload``, and the ``record_id`` of its response in ``refers_to_record``.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     location = Folder(spark, folder).location
 
     def read(batches: Batches) -> Batches:
@@ -160,7 +160,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _revisits(sizes: DataFrame, min_bytes: int) -> DataFrame:
     eligible = sizes.where(F.col("size") >= min_bytes)
-    groups = eligible.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = eligible.groupBy("content").agg(original, F.count("*").alias("n"))
     copies = lookup_join(eligible, groups.where("n > 1"), "content")
     return copies.where("page_id != original.page_id").select("page_id", "url", "original")
 
@@ -216,7 +217,9 @@ def _write_shard(records: Iterator[_Record], shard: int, location: str, date: st
             while record and (not entry["records"] or entry["bytes"] + len(record.content) <= layout.max_file_bytes):
                 stream.write(record.content)
                 checksum.update(record.content)
-                entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(record.content), last_url=record.url)
+                entry["records"] += 1
+                entry["bytes"] += len(record.content)
+                entry["last_url"] = record.url
                 record = next(records, None)
         files.move(draft, f"{folder}/{name}")
         yield entry | {"sha256": checksum.hexdigest()}
@@ -231,6 +234,7 @@ def _read_file(location: str, name: str, expected: int) -> Batches:
             if headers["WARC-Type"] == "warcinfo":
                 continue
             payload = warc_records.http_payload(block) if headers["WARC-Type"] == "response" else None
+            digest = headers["WARC-Payload-Digest"] if payload is None else warc_records.digest(payload)
             rows.append(
                 {
                     "file": name,
@@ -239,7 +243,7 @@ def _read_file(location: str, name: str, expected: int) -> Batches:
                     "record_type": headers["WARC-Type"],
                     "record_id": headers["WARC-Record-ID"],
                     "refers_to_record": headers.get("WARC-Refers-To"),
-                    "payload_digest": headers["WARC-Payload-Digest"] if payload is None else warc_records.digest(payload),
+                    "payload_digest": digest,
                     "payload": payload,
                 }
             )

@@ -17,9 +17,10 @@ CLASHING_NAMES = """
     row key home hits lines removed scan cut spans kept score passages contaminated language confidence accepted host
     vote class_id keep n_lines n_tokens sums shard vector id size a.b a`b
 """.split()
+SYLLABLES = ("ka", "lo", "mi", "né", "ru", "sa", "tó")
 
 
-def prose(draw: random.Random, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "né", "ru", "sa", "tó")) -> str:
+def prose(draw: random.Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 

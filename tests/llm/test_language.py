@@ -14,7 +14,7 @@ SYLLABLES = {"de": ("sch", "ung", "ei", "kr"), "fr": ("eau", "oi", "é", "qu")}
 def profiles(spark):
     """Two languages in which the word "taxi" is equally common."""
     draw = random.Random(1)
-    rows = [(language, prose(draw, 2000, own).encode()[:9000].decode(errors="ignore")) for language, own in SYLLABLES.items()]
+    rows = [(name, prose(draw, 2000, own).encode()[:9000].decode(errors="ignore")) for name, own in SYLLABLES.items()]
     rows += [(language, "taxi " * 50) for language in SYLLABLES] + [(None, "zzz"), ("de", None)]
     return fit_profiles(frame(spark, "lang string, text string", rows))
 
@@ -51,7 +51,8 @@ def test_odd_rows(spark, profiles):
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).isEmpty()
     no_profiles = fit_profiles(frame(spark, "lang string, text string", []))
-    assert rows_of(identify_languages(documents(spark, {1: "a"}), no_profiles), "language", "accepted") == [("und", False)]
+    found = identify_languages(documents(spark, {1: "a"}), no_profiles)
+    assert rows_of(found, "language", "accepted") == [("und", False)]
 
 
 def test_markup_gives_its_text_and_its_declaration(spark):

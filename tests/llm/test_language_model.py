@@ -18,13 +18,14 @@ def unigram_rows(rows: list[tuple], training: list[str | None]) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens(text))
     outcomes = counts.total() + len(counts) + 1
     known = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in rows]
-    scores = [(doc, len(own), sum(map(bool, own)), sum(math.log10((n + 1) / outcomes) for n in own)) for doc, own in known]
+    scores = [(doc, len(ns), sum(map(bool, ns)), sum(math.log10((n + 1) / outcomes) for n in ns)) for doc, ns in known]
     return [(*row[:-1], pytest.approx(row[-1], rel=1e-9)) for row in in_order(scores)]
 
 
 def test_odd_rows_and_infrequent_tokens_are_counted_exactly(spark, draw):
     training = [prose(draw, 300), None, "", "A\x0bb\x0c É é x \x1c " + "z" * 99, " ka\r\n", " ka\r\n"]
-    model = fit_language_model(documents(spark, list(enumerate(training))), hash_bits=8, mixing_steps=1, max_frequent_tokens=60)
+    corpus = documents(spark, list(enumerate(training)))
+    model = fit_language_model(corpus, hash_bits=8, mixing_steps=1, max_frequent_tokens=60)
     rows = [*enumerate(training), (None, "Ka unseen"), (9, " \t"), (9, " \t"), (10, prose(draw, 100_000))]
     scored = score_texts(documents(spark, rows), model, keep=["doc_id", "n_tokens", "sums"])
     assert rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score") == unigram_rows(rows, training)
@@ -35,13 +36,17 @@ def test_the_model_is_a_distribution_and_learns_skips(spark, draw):
     phrases = [f"{first} {draw.choice(vocabulary)} {third}" for first, third in [("a", "b"), ("c", "d")] * 40_000]
     training = [*vocabulary, *phrases]
     model = fit_language_model(documents(spark, list(enumerate(training))).coalesce(2), hash_bits=16)
-    right, wrong = (score for _, score in rows_of(score_texts(documents(spark, {1: "a ? b", 2: "a ? d"}), model), "doc_id", "score"))
+
+    def scores(*texts: str) -> list[float]:
+        scored = score_texts(documents(spark, list(enumerate(texts))), model)
+        return [score for _, score in rows_of(scored, "doc_id", "score")]
+
+    right, wrong = scores("a ? b", "a ? d")
     assert right > wrong + 0.5
 
     # Without weights, a text of one word is that word and the end, and the empty text is the end alone.
     model.predictor.weights[:] = 0
-    outcomes = dict(enumerate(["", *vocabulary, *"abcd?"]))
-    end, *others = (10**score for _, score in rows_of(score_texts(documents(spark, outcomes), model), "doc_id", "score"))
+    end, *others = (10**score for score in scores("", *vocabulary, *"abcd?"))
     assert end + sum(others) / end == pytest.approx(1, abs=1e-4)
 
 

@@ -8,7 +8,7 @@ pytestmark = pytest.mark.usefixtures("no_python_tasks")
 
 
 def by_brute_force(texts: dict[int, str], max_edits: int, min_chars: int) -> list[tuple]:
-    lines = [(doc, n, line) for doc, text in sorted(texts.items()) for n, line in enumerate(text.split("\n")) if line.strip()]
+    lines = [(doc, n, line) for doc in sorted(texts) for n, line in enumerate(texts[doc].split("\n")) if line.strip()]
     found = []
     for at, (doc, number, line) in enumerate(lines):
         near = [

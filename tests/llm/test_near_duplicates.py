@@ -34,7 +34,7 @@ def test_sketches_see_order_and_repeats():
 
 
 def test_chains_and_stars_end_at_their_smallest_id(spark, draw):
-    links = [*pairwise(draw.sample(range(30), 30)), *pairwise(range(100, 140)), *((299, leaf) for leaf in range(200, 299))]
+    links = [*pairwise(draw.sample(range(30), 30)), *pairwise(range(100, 140)), *((299, n) for n in range(200, 299))]
     expected = [(node, node // 100 * 100) for node in sorted(set().union(*links)) if node % 100]
     assert rows_of(smallest_linked(frame(spark, "a long, b long", links))) == expected
 

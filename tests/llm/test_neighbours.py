@@ -21,7 +21,7 @@ def by_brute_force(vectors: dict[int, list[float]], queries, k: int) -> list[tup
         (query, rank, other, pytest.approx(distance, rel=1e-12))
         for query in queries
         for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)[:k], 1
+            sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)[:k], 1
         )
     ]
 
@@ -52,7 +52,8 @@ def test_copies_ties_and_crowded_cells(spark, monkeypatch):
 def test_odd_vectors_take_no_part_and_a_query_with_empty_buckets_meets_all_rows(spark):
     vectors = {1: [1.0, 0.0], 2: [2.0**100, 0.0], 3: [-7.0, 3.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    usable = vectors_of(spark, [*vectors.items(), *enumerate(odd, 10), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (3, [-8.0, 0.0])])
+    odd_ids = [(None, [1.0, 1.0]), (1, [1.0, 0.0]), (3, [-8.0, 0.0])]
+    usable = vectors_of(spark, [*vectors.items(), *enumerate(odd, 10), *odd_ids])
     narrow = VectorIndex(usable, 3, 10, HashFamily.draw(2, 2, 8, 0.01, 2, seed=0))
     assert rows_of(nearest_neighbours(narrow, usable)) == by_brute_force(vectors, vectors, 10)
 

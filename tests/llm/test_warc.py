@@ -24,7 +24,7 @@ def archives(folder: Path) -> dict[str, bytes]:
 
 @pytest.fixture
 def rows(draw) -> list[tuple]:
-    usual = [(n, f"https://h{draw.randrange(9)}.test/", f"<p>{n} {prose(draw, draw.randrange(200))}") for n in range(120)]
+    usual = [(n, f"https://h{draw.randrange(9)}.test/", f"<p>{n} {prose(draw, n * 7 % 200)}") for n in range(120)]
     odd = [(200, None, None), (201, "", ""), (202, "http://a.test/é b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n")]
     return [*usual, *odd, (203, "z", prose(draw, 200_000)), *((n, f"c{n}", "copy") for n in range(300, 330))]
 
