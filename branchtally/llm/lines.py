@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: i
         .agg(F.collect_list("line_no").alias("removed"), F.count_if(F.col("edits") > 0).alias("n_near"))
     )
     joined = join_by_id(docs.select("doc_id", carry(docs)), removals, "left")
-    joined = joined.withColumn("lines", F.split(text_of("row.text"), "\n"))
+    # Exploding a single element pins the lines down. A later filter would otherwise split the text again for each.
+    joined = joined.withColumn("lines", F.explode(F.array(F.split(text_of("row.text"), "\n"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rewritten = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     results = {
@@ -117,7 +118,7 @@ def _near_lines(lines: DataFrame, cells: int) -> DataFrame:
     head, tail = F.col("same.head").cast("int"), F.col("same.tail").cast("int")
     ends = [F.concat(F.left(line, head), F.right(line, tail)) for line in ("line", "other")]
     middles = [F.substring(line, head + 1, F.length(line) - head - tail) for line in ("line", "other")]
-    verified = pairs.withColumn("edits", F.levenshtein(*middles, cells)).where((ends[0] == ends[1]) & (F.col("edits") >= 0))
+    verified = pairs.where(ends[0] == ends[1]).withColumn("edits", F.levenshtein(*middles, cells)).where("edits >= 0")
     return verified.groupBy("place").agg(F.min(F.struct("earlier", "edits")).alias("best")).select("place", "best.*")
 
 
@@ -151,7 +152,7 @@ def _refine(variants: DataFrame, cells: int, blocks: int) -> DataFrame:
             }
         )
     in_order = [before <= after for before, after in zip(starts, starts[1:])]
-    has_room = [sum((other == start).cast("int") for other in starts) <= end - start for start, end in zip(starts, ends)]
+    has_room = [sum((each == start).cast("int") for each in starts) <= end - start for start, end in zip(starts, ends)]
     refined = refined.where(reduce(Column.__and__, in_order + has_room))
 
     def characters_before(position: Column) -> Column:
