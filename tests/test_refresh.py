@@ -44,7 +44,7 @@ def outcomes(report) -> str:
 
 
 def raising(error: BaseException):
-    def run(*_):
+    def run(*_, **__):
         raise error
 
     return run
