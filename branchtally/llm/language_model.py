@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from branchtally.llm import maxent
 from branchtally.llm.arrays import chunks, list_array, offsets_of, piece_sums
-from branchtally.llm.corpus import Batches, quoted, settle, ship_library, sum_over_partitions, text_of, unpack
+from branchtally.llm.corpus import Batches, prepare_tasks, quoted, settle, sum_over_partitions, text_of, unpack
+from branchtally.llm.words import with_final_space
 from branchtally.operators.joins import lookup_join
 
 BATCH_TOKENS = 8192
@@ -70,12 +71,12 @@ def fit_language_model(
     ``max_frequent_tokens`` of all, which that many can do at most. A null text is empty, and a repeated row is
     learned from each time. Without rows, every token is unknown.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(text_of(text).alias("text"))
     count = F.col("count")
-    counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token").agg(F.sum(count).alias("count"))
-    counts = settle(counts, "token-counts")
-    total, distinct, singletons = counts.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*"), F.count_if(count == 1)).first()
+    counts = texts.mapInArrow(_count_tokens, "token string, count long")
+    counts = settle(counts.groupBy("token").agg(F.sum(count).alias("count")), "token-counts")
+    total, distinct, singletons = counts.agg(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count == 1)).first()
     is_frequent = (count >= total / max_frequent_tokens) & (F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
     frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     frequencies = frequent["count"].to_numpy()
@@ -102,7 +103,7 @@ def score_texts(
     text is its end token alone. Every row is scored on its own, so repeated rows and null ids are no different from
     others. A result takes the place of a kept column of its name. No rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     predictor = docs.sparkSession.sparkContext.broadcast(model.predictor)
 
     @F.arrow_udf(_SUMS)
@@ -140,9 +141,7 @@ def score_texts(
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens and their offsets by text. The end token is the empty string that follows an added space."""
-    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space)
-    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(with_final_space(pc.ascii_lower(texts))))
     return tokens.flatten().cast(pa.string()), tokens.offsets.to_numpy().astype(np.int64)
 
 
@@ -177,7 +176,8 @@ def _mean_change(
             for part in chunks(batch["text"]):
                 tokens, offsets = _tokenize(batch["text"][part])
                 for choices in _batches(tokens, _ranks(tokens, vocabulary), offsets, len(own)):
-                    uses += maxent.ascend(own, priors, choices, learning_rate)
+                    rows, counts = maxent.ascend(own, priors, choices, learning_rate)
+                    uses[rows] += counts
         changes = np.rint((own - start.value) / WEIGHT_UNIT).astype(np.int32)
         return np.pad(changes, [(0, 0), (0, 1)], constant_values=1) * uses[:, None]
 

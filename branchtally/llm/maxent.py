@@ -13,15 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from branchtally.llm.arrays import GOLDEN, eight_byte_windows, mix, raw_bytes
+from branchtally.llm.arrays import GOLDEN, eight_byte_windows, mix, raw_bytes, run_offsets
 
-BRANCHES = 8
+BRANCH_BITS = 3
+BRANCHES = 1 << BRANCH_BITS
 DEPTH = 4
 SHORTLIST = (BRANCHES - 1) * BRANCHES ** (DEPTH - 1)
 # How far back each feature looks: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # A row that few tokens of a batch use takes a smaller step, as if this many more had had no gradient.
 DAMPING = 24.0
+_WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
 _FIRST_NODES = [(BRANCHES**level - 1) // (BRANCHES - 1) for level in range(DEPTH)]
 
 
@@ -63,11 +65,12 @@ def context_features(tokens: pa.Array, leaves: np.ndarray, offsets: np.ndarray)
 def choices(features: np.ndarray, leaves: np.ndarray, table_rows: int) -> Choices:
     listed = np.flatnonzero(leaves < SHORTLIST)
     tokens = [np.arange(len(leaves)), *[listed] * (DEPTH - 1)]
-    paths = [leaves[own] // BRANCHES ** (DEPTH - 1 - level) for level, own in enumerate(tokens)]
-    nodes = np.concatenate([first + path // BRANCHES for first, path in zip(_FIRST_NODES, paths)])
-    tokens = np.concatenate(tokens)
-    weight_rows = (features.take(tokens, axis=1) + nodes) & (table_rows - 1)
-    return Choices(tokens, nodes, np.concatenate(paths) % BRANCHES, weight_rows)
+    paths = [leaves.take(own) >> BRANCH_BITS * (DEPTH - 1 - level) for level, own in enumerate(tokens)]
+    nodes = np.concatenate([first + (path >> BRANCH_BITS) for first, path in zip(_FIRST_NODES, paths)])
+    weight_rows = np.concatenate([features, *[features.take(listed, axis=1)] * (DEPTH - 1)], axis=1)
+    weight_rows += nodes
+    weight_rows &= table_rows - 1
+    return Choices(np.concatenate(tokens), nodes, np.concatenate(paths) & BRANCHES - 1, weight_rows)
 
 
 def log10_probabilities(weights: np.ndarray, priors: np.ndarray, batch: Choices) -> np.ndarray:
@@ -76,20 +79,35 @@ def log10_probabilities(weights: np.ndarray, priors: np.ndarray, batch: Choices)
     return np.bincount(batch.tokens, np.log10(shares[np.arange(len(shares)), batch.branches]))
 
 
-def ascend(weights: np.ndarray, priors: np.ndarray, batch: Choices, learning_rate: float) -> np.ndarray:
-    """Move the weights up the gradient of the batch's log likelihood, and return how often each row was used."""
-    gradient = -_softmax(weights, priors, batch)
-    gradient[np.arange(len(gradient)), batch.branches] += 1
-    uses = np.bincount(batch.weight_rows.ravel(), minlength=len(weights))
-    steps = (learning_rate / (uses[batch.weight_rows] + DAMPING)).astype(np.float32)
-    first_cells = batch.weight_rows.ravel() * BRANCHES
-    for branch, slopes in enumerate(np.ascontiguousarray(gradient.T)):
-        np.add.at(weights.reshape(-1)[branch:], first_cells, (steps * slopes).ravel())
-    return uses
+def ascend(weights: np.ndarray, priors: np.ndarray, batch: Choices, learning_rate: float) -> tuple[np.ndarray, ...]:
+    """Move the weights up the gradient of the batch's log likelihood. Returns the rows used, and how often each was."""
+    errors = _softmax(weights, priors, batch)
+    errors.reshape(-1)[np.arange(0, errors.size, BRANCHES) + batch.branches] -= 1
+    # In the order of the rows, each row's total is a difference of running sums, and the table is walked only once.
+    by_row = (batch.weight_rows << 32 | np.arange(len(errors))).ravel()
+    by_row.sort()
+    rows = (by_row >> 32).astype(np.int32)
+    edges = run_offsets(rows)
+    used, uses = rows.take(edges[:-1]).astype(np.intp), np.diff(edges)
+    by_row &= 0xFFFFFFFF
+    running = errors.take(by_row, axis=0)
+    # Read as complex numbers, two columns are summed at once.
+    np.cumsum(running.view(np.complex64), axis=0, out=running.view(np.complex64))
+    steps = running.take(edges[1:] - 1, axis=0)
+    steps[1:] -= steps[:-1]
+    steps.reshape(-1)[:] *= (np.float32(-learning_rate) / (uses.astype(np.float32) + DAMPING)).repeat(BRANCHES)
+    steps += weights.take(used, axis=0)
+    weights.view(_WHOLE_ROW).put(used, steps.view(_WHOLE_ROW))
+    return used, uses
 
 
 def _softmax(weights: np.ndarray, priors: np.ndarray, batch: Choices) -> np.ndarray:
+    logits = weights.take(batch.weight_rows[0], axis=0)
+    for rows in batch.weight_rows[1:]:
+        logits += weights.take(rows, axis=0)
     # The limit on the learned part keeps single precision from overflowing, without a search for the largest logit.
-    learned = np.clip(sum(weights.take(rows, axis=0) for rows in batch.weight_rows), -20, 20)
-    odds = np.exp(learned + priors.take(batch.nodes, axis=0))
-    return odds / np.einsum("ij->i", odds)[:, None]
+    np.clip(logits, -20, 20, out=logits)
+    logits += priors.take(batch.nodes, axis=0)
+    odds = np.exp(logits, out=logits)
+    odds /= np.einsum("ij->i", odds)[:, None]
+    return odds
