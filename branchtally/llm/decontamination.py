@@ -70,7 +70,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     passages = _passages(_check_slots(texts, _window_hits(texts, _index(benchmark, rules)), rules), rules)
     found = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     joined = join_by_id(docs.select("doc_id", carry(docs)), settle(found, "contamination"), "left")
-    return unpack(joined, {"contaminated": F.col("passages").isNotNull(), "passages": F.coalesce("passages", F.array())})
+    results = {"contaminated": F.col("passages").isNotNull(), "passages": F.coalesce("passages", F.array())}
+    return unpack(joined, results)
 
 
 def _read(texts: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def _read(texts: DataFrame) -> DataFrame:
 
     def canonical(token: Column, word: Column) -> Column:
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
+            F.when((word < chr(ord("9") + 1)) & (word >= "0"), NUMBER)
+            .when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), UNIT).otherwise(NUMBER))
             .when((token != word) & (token != F.upper(token)), NAME)
             .otherwise(word)
         )
@@ -94,14 +95,6 @@ def _read(texts: DataFrame) -> DataFrame:
     )
 
 
-def _window_key(token_hashes: Column, verbatim: Column) -> Column:
-    return F.xxhash64(verbatim, token_hashes)
-
-
-def _hashed(tokens: str | Column) -> Column:
-    return F.transform(tokens, lambda token: F.xxhash64(token))
-
-
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The benchmark's distinct windows, so that one which many items share does not multiply its hits.
 
@@ -124,13 +117,14 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         .withColumn("verbatim", F.explode(F.lit([True, False])))
     )
     verbatim = F.col("verbatim")
+    reading = F.when(verbatim, F.col("run.word")).otherwise(F.col("run.form"))
     slots = F.size(F.filter("run.form", lambda each: each.isin(*PLACEHOLDERS)))
     repeats = F.transform("run.back", lambda distance, offset: F.struct(offset.alias("offset"), distance.alias("back")))
     entries = (
         # A window of mostly placeholders would match any table of names and figures.
         windows.where(verbatim | (3 * slots <= 2 * F.size("run")))
         .groupBy(
-            _window_key(_hashed(F.when(verbatim, F.col("run.word")).otherwise(F.col("run.form"))), verbatim).alias("key"),
+            F.xxhash64(verbatim, reading).alias("key"),
             F.size("run").alias("width"),
             verbatim,
             F.filter(repeats, lambda each: ~verbatim & each.back.isNotNull()).alias("repeats"),
@@ -144,14 +138,14 @@ def _window_hits(texts: DataFrame, index: DataFrame) -> DataFrame:
     """The index entries that each document's windows meet, with the window's ``start``."""
     size, widths = index.agg(F.count("*"), F.collect_set("width")).first()
 
-    def keys(reading: str, width: int) -> Column:
-        hashes, verbatim = F.col(reading), F.lit(reading == "words")
-        return F.transform(hashes, lambda _, start: _window_key(F.slice(hashes, start + 1, width), verbatim))
+    def key(reading: str, width: int) -> Column:
+        """Spark hashes an array, as in the index, like the list of its elements."""
+        return F.xxhash64(F.lit(reading == "words"), *(F.get(reading, F.col("start") + at) for at in range(width)))
 
-    hashed = _read(texts).select("doc_id", _hashed("words").alias("words"), _hashed("template").alias("template"))
-    all_keys = [keys(reading, width) for reading in ("words", "template") for width in widths or [1]]
-    windows = hashed.select("doc_id", F.explode(F.array(*all_keys)).alias("keys"))
-    windows = windows.select("doc_id", F.posexplode("keys").alias("start", "key"))
+    # From here to the join all is one generated loop, which reads the windows in place and copies no array.
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))))
+    keys = F.explode(F.array(*(key(reading, width) for reading in ("words", "template") for width in widths or [1])))
+    windows = _read(texts).withColumn("start", starts).select("doc_id", "start", keys.alias("key"))
     small = size <= MAX_BROADCAST_WINDOWS
     hits = windows.join(F.broadcast(index), "key") if small else lookup_join(windows, index, "key")
     hit = F.struct("start", "width", "verbatim", "repeats", "needed", "item_id")
