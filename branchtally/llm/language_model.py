@@ -1,10 +1,10 @@
 """Scoring of texts by a maximum-entropy language model that is trained on the corpus, beside a unigram baseline.
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, followed by one end token. Their exact
-counts are a table as large as the vocabulary. Only the frequent part of it is broadcast, and the remaining tokens
-are looked up by a join. The weights of the model in ``maxent`` have a fixed size. They are trained in a few passes,
-each over another slice of the texts: every partition runs gradient steps from the current weights, and their changes
-are averaged (McDonald, Hall and Mann, 2010).
+counts and their leaves in the model are a table as large as the vocabulary. Only the frequent part of it is broadcast,
+and the remaining tokens are looked up by a join. The weights of the model in ``maxent`` have a fixed size. They are
+trained in a few passes, each over another slice of the texts: every partition runs gradient steps from the current
+weights, and their changes are averaged (McDonald, Hall and Mann, 2010).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.llm import maxent
-from branchtally.llm.arrays import chunks, list_array, offsets_of, piece_sums
+from branchtally.llm.arrays import binary_array, chunks, list_array, offsets_of, piece_sums, raw_bytes
 from branchtally.llm.corpus import Batches, prepare_tasks, quoted, settle, sum_over_partitions, text_of, unpack
 from branchtally.llm.words import with_final_space
 from branchtally.operators.joins import lookup_join
@@ -31,29 +31,31 @@ LOOKUP_BYTES = 2 << 20
 MAX_FREQUENT_TOKEN_BYTES = 32
 # Changes of weights are summed as integers in this unit, so the order of the sum cannot change the model.
 WEIGHT_UNIT = 2.0**-12
+# Spark's increasing ids hold the partition above this many bits, and the row's number within it below.
+ROW_BITS = 33
 
-_SUMS = "n_tokens long, n_known long, smoothed double, model double, infrequent array<string>"
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``leaves`` holds each training ``token`` with its ``leaf``, and ``frequent`` the part that every task holds."""
+
+    leaves: DataFrame
+    frequent: pa.Table
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """What every task holds: the frequent tokens by falling count, and the arrays of the model."""
+    """The arrays of the model."""
 
-    tokens: pa.Array
-    counts: np.ndarray
-    rare_count: int
-    priors: np.ndarray
+    tree: maxent.Tree
     weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` holds each training ``token`` with its ``count``. Any other token counts ``unknown_count`` times."""
-
-    counts: DataFrame
+    vocabulary: Vocabulary
     train_tokens: int
     distinct_tokens: int
-    unknown_count: int
     predictor: Predictor
 
 
@@ -68,29 +70,28 @@ def fit_language_model(
     """Count all tokens, and train on each of them once, in ``mixing_steps`` slices of the texts.
 
     The model has ``2 ** hash_bits`` rows of weights. A token is frequent if it makes up one in
-    ``max_frequent_tokens`` of all, which that many can do at most. A null text is empty, and a repeated row is
-    learned from each time. Without rows, every token is unknown.
+    ``max_frequent_tokens`` of all, which that many can do at most; that decides how it is looked up and changes no
+    result. A null text is empty, and a repeated row is learned from each time. Without rows, every token is unknown.
     """
     prepare_tasks(docs.sparkSession)
     texts = docs.select(text_of(text).alias("text"))
     count = F.col("count")
-    counts = texts.mapInArrow(_count_tokens, "token string, count long")
-    counts = settle(counts.groupBy("token").agg(F.sum(count).alias("count")), "token-counts")
-    total, distinct, singletons = counts.agg(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count == 1)).first()
+    counts = _ranked_counts(texts)
+    spectrum = np.array(sorted(counts.groupBy(count).agg(F.count("*")).collect(), reverse=True), np.int64)
+    frequencies, sizes = spectrum.reshape(-1, 2).T
+    total, tree = int(frequencies @ sizes), maxent.class_tree(frequencies, sizes)
     is_frequent = (count >= total / max_frequent_tokens) & (F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
-    frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    frequencies = frequent["count"].to_numpy()
-    # By Good and Turing, unseen tokens together are about as likely as those seen once.
-    unknown_count = singletons + 1
-    rare_count = total - int(frequencies[: maxent.SHORTLIST].sum()) + unknown_count
-    priors = maxent.class_priors(frequencies[: maxent.SHORTLIST], rare_count)
-    shortlist = frequent["token"][: maxent.SHORTLIST].to_pylist()
+    vocabulary = Vocabulary(counts.drop("count"), counts.where(is_frequent).drop("count").toArrow().combine_chunks())
+    encoded = _encode(texts.withColumn("step", F.pmod(F.xxhash64("text"), mixing_steps)), vocabulary)
+    partition = F.shiftright("row_id", ROW_BITS).cast("int")
+    partitions = encoded.agg(F.zeroifnull(F.max(partition))).first()[0] + 1
     weights = np.zeros((1 << hash_bits, maxent.BRANCHES), np.float32)
     for step in range(mixing_steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), mixing_steps) == step)
-        weights = weights + _mean_change(share, shortlist, priors, weights, learning_rate / math.sqrt(step + 1))
-    predictor = Predictor(frequent["token"].combine_chunks(), frequencies, rare_count, priors, weights)
-    return LanguageModel(counts, total, distinct, unknown_count, predictor)
+        # The texts are learned in their own partitions and order, whatever the join has made of them.
+        share = encoded.where(F.col("step") == step).repartitionById(partitions, partition)
+        share = share.sortWithinPartitions("row_id")
+        weights = weights + _mean_change(share, tree, weights, learning_rate / math.sqrt(step + 1))
+    return LanguageModel(vocabulary, total, int(sizes.sum()), Predictor(tree, weights))
 
 
 def score_texts(
@@ -106,37 +107,22 @@ def score_texts(
     prepare_tasks(docs.sparkSession)
     predictor = docs.sparkSession.sparkContext.broadcast(model.predictor)
 
-    @F.arrow_udf(_SUMS)
-    def frequent_sums(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_frequent_sums(texts[part], predictor.value) for part in chunks(texts, LOOKUP_BYTES)])
-
-    rows = docs.select(
-        F.struct(*map(quoted, keep)).alias("row"),
-        F.monotonically_increasing_id().alias("row_id"),
-        frequent_sums(text_of(text)).alias("sums"),
-    )
-    rows = settle(rows.select("row", "row_id", "sums.*"), "frequent-sums")
-    found = (
-        lookup_join(rows.select("row_id", F.explode("infrequent").alias("token")), model.counts, "token")
-        .groupBy("row_id")
-        .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("more_smoothed"),
-            F.sum(F.log10(F.col("count") / model.predictor.rare_count)).alias("more_model"),
-        )
-    )
-    n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + F.col("more_known")
-    unknown = math.log10(model.unknown_count / model.predictor.rare_count)
-    score = F.col("model") + F.col("more_model") + (n_tokens - n_known) * unknown
+    @F.arrow_udf("n_tokens long, n_known long, smoothed double, model double")
+    def sums_of(leaves: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sums(*part, predictor.value) for part in _decode(leaves, found)])
+
+    rows = docs.select(F.struct(*map(quoted, keep)).alias("row"), text_of(text).alias("text"))
+    rows = _encode(rows, model.vocabulary).select("row", sums_of("leaves", "found").alias("sums"))
+    n_tokens, score = F.col("n_tokens"), F.col("model")
     outcomes = math.log10(model.train_tokens + model.distinct_tokens + 1)
     results = {
         "n_tokens": n_tokens,
-        "n_known": n_known,
-        "base_score": F.col("smoothed") + F.col("more_smoothed") - n_tokens * outcomes,
+        "n_known": F.col("n_known"),
+        "base_score": F.col("smoothed") - n_tokens * outcomes,
         "score": score,
         "perplexity": F.pow(10.0, -score / n_tokens),
     }
-    return unpack(rows.join(found, "row_id", "left").fillna(0, found.columns), results)
+    return unpack(settle(rows.select("row", "sums.*"), "text-sums"), results)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -151,32 +137,74 @@ def _count_tokens(batches: Batches) -> Batches:
             yield pa.record_batch(pc.value_counts(_tokenize(batch["text"][part])[0]).flatten(), ["token", "count"])
 
 
-def _ranks(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    return pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+def _ranked_counts(texts: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``count``, and as ``leaf`` its rank by falling count."""
+    counts = texts.mapInArrow(_count_tokens, "token string, count long")
+    counts = counts.groupBy("token").agg(F.sum("count").alias("count")).sort(F.desc("count"), "token")
+    counts = settle(counts.withColumn("place", F.monotonically_increasing_id()), "token-counts")
+    partition = F.shiftright("place", ROW_BITS).cast("int")
+    sizes = dict(counts.groupBy(partition).count().collect())
+    firsts = F.lit(offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))]))
+    return counts.select("token", "count", (firsts[partition] + F.col("place") % (1 << ROW_BITS)).alias("leaf"))
+
+
+def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Put a ``row_id``, the ``leaves`` of the frequent tokens and those ``found`` by a join in place of ``text``."""
+    frequent = rows.sparkSession.sparkContext.broadcast(vocabulary.frequent)
 
+    @F.arrow_udf("leaves binary, infrequent array<string>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_frequent_leaves(texts[part], frequent.value) for part in chunks(texts, LOOKUP_BYTES)])
 
-def _batches(tokens: pa.Array, ranks: np.ndarray, offsets: np.ndarray, table_rows: int) -> Iterator[maxent.Choices]:
-    leaves = np.where(ranks < 0, maxent.SHORTLIST, np.minimum(ranks, maxent.SHORTLIST))
-    features = maxent.context_features(tokens, leaves, offsets)
+    rows = rows.withColumns({"row_id": F.monotonically_increasing_id(), "text": look_up("text")})
+    rows = settle(rows.select("*", "text.*").drop("text"), "frequent-leaves")
+    infrequent = rows.select("row_id", F.posexplode("infrequent").alias("gap", "token"))
+    # The join scatters the tokens of a text, so there is nothing to gather before they are dealt back.
+    found = lookup_join(infrequent, vocabulary.leaves.hint("shuffle_hash"), "token").repartition("row_id")
+    found = found.groupBy("row_id").agg(F.collect_list(F.struct("gap", "leaf")).alias("found"))
+    return rows.drop("infrequent").join(settle(found, "infrequent-leaves").hint("merge"), "row_id", "left")
+
+
+def _frequent_leaves(texts: pa.Array, frequent: pa.Table) -> pa.StructArray:
+    """Each text's leaves as far as its tokens are frequent, and the tokens that belong in the gaps."""
+    tokens, offsets = _tokenize(texts)
+    leaves = frequent["leaf"].take(pc.index_in(tokens, frequent["token"])).fill_null(maxent.UNKNOWN).to_numpy()
+    gaps = leaves == maxent.UNKNOWN
+    encoded = {
+        "leaves": binary_array(leaves.astype("<i4").view(np.uint8), 4 * offsets),
+        "infrequent": list_array(tokens.filter(gaps), offsets_of(piece_sums(gaps, offsets, np.int64))),
+    }
+    return pa.record_batch(encoded).to_struct_array()
+
+
+def _decode(leaves: pa.Array, found: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, the leaves of all their tokens and their offsets by text."""
+    for part in chunks(leaves):
+        data, offsets = raw_bytes(leaves[part])
+        whole, offsets = data.view("<i4").astype(np.int64), offsets // 4
+        gaps, fillings = np.flatnonzero(whole == maxent.UNKNOWN), found[part].flatten()
+        first_gaps = np.searchsorted(gaps, offsets[:-1]).repeat(found[part].value_lengths().fill_null(0).to_numpy())
+        whole[gaps[first_gaps + fillings.field("gap").to_numpy()]] = fillings.field("leaf").to_numpy()
+        yield whole, offsets
+
+
+def _batches(tree: maxent.Tree, leaves: np.ndarray, offsets: np.ndarray, table_rows: int) -> Iterator[maxent.Choices]:
+    features = maxent.context_features(leaves, offsets)
     for start in range(0, len(leaves), BATCH_TOKENS):
         part = slice(start, start + BATCH_TOKENS)
-        yield maxent.choices(features[:, part], leaves[part], table_rows)
+        yield maxent.choices(tree, features[:, part], leaves[part], table_rows)
 
 
-def _mean_change(
-    texts: DataFrame, shortlist: list[str], priors: np.ndarray, weights: np.ndarray, learning_rate: float
-) -> np.ndarray:
+def _mean_change(texts: DataFrame, tree: maxent.Tree, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     """Train on each partition apart, and average each row's changes by how much the partitions used it."""
     start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def train(batches: Batches) -> np.ndarray:
         own, uses = start.value.copy(), np.zeros(len(start.value), np.int64)
-        vocabulary = pa.array(shortlist, pa.string())
         for batch in batches:
-            for part in chunks(batch["text"]):
-                tokens, offsets = _tokenize(batch["text"][part])
-                for choices in _batches(tokens, _ranks(tokens, vocabulary), offsets, len(own)):
-                    rows, counts = maxent.ascend(own, priors, choices, learning_rate)
+            for leaves, offsets in _decode(batch["leaves"], batch["found"]):
+                for choices in _batches(tree, leaves, offsets, len(own)):
+                    rows, counts = maxent.ascend(own, tree.priors, choices, learning_rate)
                     uses[rows] += counts
         changes = np.rint((own - start.value) / WEIGHT_UNIT).astype(np.int32)
         return np.pad(changes, [(0, 0), (0, 1)], constant_values=1) * uses[:, None]
@@ -186,21 +214,14 @@ def _mean_change(
     return (sums[:, :-1] / np.maximum(sums[:, -1:], 1) * WEIGHT_UNIT).astype(np.float32)
 
 
-def _frequent_sums(texts: pa.Array, predictor: Predictor) -> pa.StructArray:
-    """Each text's sums as far as the frequent tokens settle them, and the tokens that remain to be looked up."""
-    tokens, offsets = _tokenize(texts)
-    ranks = _ranks(tokens, predictor.tokens)
-    counts = np.append(predictor.counts, 0)[ranks]
-    batches = _batches(tokens, ranks, offsets, len(predictor.weights))
-    scores = np.concatenate([maxent.log10_probabilities(predictor.weights, predictor.priors, each) for each in batches])
-    rare = ranks >= maxent.SHORTLIST
-    scores[rare] += np.log10(counts[rare] / predictor.rare_count)
-    missing = piece_sums(ranks < 0, offsets, np.int64)
+def _sums(leaves: np.ndarray, offsets: np.ndarray, predictor: Predictor) -> pa.StructArray:
+    tree, weights = predictor.tree, predictor.weights
+    batches = _batches(tree, leaves, offsets, len(weights))
+    scores = np.concatenate([maxent.log10_probabilities(weights, tree, each) for each in batches])
     sums = {
         "n_tokens": np.diff(offsets),
-        "n_known": np.diff(offsets) - missing,
-        "smoothed": piece_sums(np.log10(counts + 1), offsets),
+        "n_known": piece_sums(leaves != maxent.UNKNOWN, offsets, np.int64),
+        "smoothed": piece_sums(np.log10(tree.counts_of(leaves) + 1), offsets),
         "model": piece_sums(scores, offsets),
-        "infrequent": list_array(tokens.filter(ranks < 0), offsets_of(missing)),
     }
     return pa.record_batch(sums).to_struct_array()

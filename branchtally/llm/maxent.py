@@ -1,9 +1,11 @@
 """A hashed maximum-entropy model of the next token, as sparse numpy batches.
 
-The softmax is factored by classes (Goodman, 2001; Mikolov and others, 2011). Tokens are ranked by frequency, and the
-digits of a rank pick a class, a class within that, and so on down to the token. All tokens beyond the shortlist share
-the last top class. A choice's logits are the log unigram shares of its branches plus one row of weights for each
-context feature, found by hashing the feature with the class. With zero weights the model is thus the unigram model.
+The softmax is factored by classes (Goodman, 2001; Mikolov and others, 2011). Every training token has a leaf of its
+own, numbered by falling count. The top classes hold 1, 8, 64 and so on of the leaves, which keeps common paths short,
+and the last is as deep as the rest of the vocabulary needs. The digits of a leaf's place in its top class pick a class
+within that, and so on down to the token. A choice's logits are the log unigram shares of its branches plus one row of
+weights for each context feature, found by hashing the feature with the class. With zero weights the model is thus the
+unigram model.
 """
 
 from __future__ import annotations
@@ -11,47 +13,83 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from branchtally.llm.arrays import GOLDEN, eight_byte_windows, mix, raw_bytes, run_offsets
+from branchtally.llm.arrays import GOLDEN, find, mix, offsets_of, run_offsets
 
 BRANCH_BITS = 3
 BRANCHES = 1 << BRANCH_BITS
-DEPTH = 4
-SHORTLIST = (BRANCHES - 1) * BRANCHES ** (DEPTH - 1)
+# In the place of a leaf, for a token that did not occur in training.
+UNKNOWN = -1
 # How far back each feature looks: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # A row that few tokens of a batch use takes a smaller step, as if this many more had had no gradient.
 DAMPING = 24.0
 _WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
-_FIRST_NODES = [(BRANCHES**level - 1) // (BRANCHES - 1) for level in range(DEPTH)]
+_FIRST_LEAVES = offsets_of(BRANCHES ** np.arange(BRANCHES - 1))
+
+
+class Tree(NamedTuple):
+    """The classes over a vocabulary, in space that grows only with the number of different counts.
+
+    The leaves from ``edges[i]`` up to ``edges[i + 1]`` were each seen ``counts[i]`` times. ``priors`` has the log
+    shares of the branches of each of the ``listed`` nodes, then the even shares of all others. ``unknown_shares`` is
+    the part of each top class that is left to unknown tokens.
+    """
+
+    edges: np.ndarray
+    counts: np.ndarray
+    depths: np.ndarray
+    first_nodes: np.ndarray
+    listed: np.ndarray
+    priors: np.ndarray
+    unknown_shares: np.ndarray
+
+    def counts_of(self, leaves: np.ndarray) -> np.ndarray:
+        return np.append(0, self.counts)[np.searchsorted(self.edges, leaves, "right")]
 
 
 class Choices(NamedTuple):
-    """One entry for each class that a token passes through."""
+    """One entry for each class that a token passes through, the root's first. ``unknown`` has one for each token."""
 
     tokens: np.ndarray
-    nodes: np.ndarray
+    prior_rows: np.ndarray
     branches: np.ndarray
     weight_rows: np.ndarray
-
-
-def class_priors(shortlist_counts: np.ndarray, rare_count: int) -> np.ndarray:
-    """For each class, the log of each branch's share of its tokens."""
-    leaves = np.zeros(BRANCHES**DEPTH)
-    leaves[: len(shortlist_counts)] = shortlist_counts
-    leaves[SHORTLIST] = rare_count
-    masses = np.concatenate([leaves.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DEPTH)])
+    unknown: np.ndarray
+
+
+def class_tree(counts: np.ndarray, sizes: np.ndarray) -> Tree:
+    """The tree over ``sizes[i]`` tokens of each of the falling ``counts[i]``."""
+    edges, totals = offsets_of(sizes), offsets_of(counts * sizes)
+    depths = np.append(np.arange(BRANCHES - 1), 1)
+    while _FIRST_LEAVES[-1] + BRANCHES ** depths[-1] < edges[-1]:
+        depths[-1] += 1
+    bounds = np.minimum(offsets_of(BRANCHES**depths), edges[-1])
+    # By Good and Turing, the unseen tokens of a class together are about as likely as those seen once.
+    unseen = np.diff(np.maximum(bounds, sizes[counts > 1].sum()))
+    unseen[np.searchsorted(bounds[1:], edges[-1])] += 1
+    top = np.diff(np.interp(bounds, edges, totals)) + unseen
+    listed, masses = [[0]], [[top]]
+    first_nodes, next_node = np.zeros((depths.max(), BRANCHES), np.int64), 1
+    for number, (first, depth) in enumerate(zip(_FIRST_LEAVES, depths)):
+        for level in range(depth):
+            span = BRANCHES ** (depth - level)
+            # In the last class, only a node in which the count changes can have uneven branches.
+            uneven = np.unique((edges[edges > first] - 1 - first) // span)
+            nodes = uneven if number == BRANCHES - 1 else np.arange(BRANCHES**level)
+            branch_edges = first + span * nodes[:, None] + span // BRANCHES * np.arange(BRANCHES + 1)
+            listed.append(next_node + nodes)
+            masses.append(np.diff(np.interp(branch_edges, edges, totals)))
+            first_nodes[level, number], next_node = next_node, next_node + BRANCHES**level
+    masses = np.concatenate([*masses, np.ones((1, BRANCHES))])
     with np.errstate(divide="ignore"):
-        return np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        priors = np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    return Tree(edges, counts, depths, first_nodes, np.concatenate(listed), priors, unseen / np.maximum(top, 1))
 
 
-def context_features(tokens: pa.Array, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each of ``FEATURES``, a hash per token. As context, a rare token stands for its first three bytes."""
-    data, starts = raw_bytes(tokens)
-    masks = (1 << 8 * np.minimum(np.diff(starts), 3)) - 1
-    beginnings = eight_byte_windows(np.append(data, np.uint8(0)))[starts[:-1]].view(np.int64) & masks
-    symbols = mix((1 + leaves + beginnings * (leaves == SHORTLIST)).view(np.uint64))
+def context_features(leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each of ``FEATURES``, a hash per token of the whole tokens that it looks back at."""
+    symbols = mix((leaves - UNKNOWN + 1).view(np.uint64))
     positions = np.arange(len(leaves)) - offsets[:-1].repeat(np.diff(offsets))
     earlier = {back: np.roll(symbols, back) * (positions >= back) for back in set().union(*FEATURES)}
     features = np.empty((len(FEATURES), len(leaves)), np.uint64)
@@ -62,21 +100,33 @@ def context_features(tokens: pa.Array, leaves: np.ndarray, offsets: np.ndarray)
     return (features >> np.uint64(32)).view(np.int64)
 
 
-def choices(features: np.ndarray, leaves: np.ndarray, table_rows: int) -> Choices:
-    listed = np.flatnonzero(leaves < SHORTLIST)
-    tokens = [np.arange(len(leaves)), *[listed] * (DEPTH - 1)]
-    paths = [leaves.take(own) >> BRANCH_BITS * (DEPTH - 1 - level) for level, own in enumerate(tokens)]
-    nodes = np.concatenate([first + (path >> BRANCH_BITS) for first, path in zip(_FIRST_NODES, paths)])
-    weight_rows = np.concatenate([features, *[features.take(listed, axis=1)] * (DEPTH - 1)], axis=1)
+def choices(tree: Tree, features: np.ndarray, leaves: np.ndarray, table_rows: int) -> Choices:
+    classes = np.searchsorted(_FIRST_LEAVES[1:], leaves, "right")
+    places, depths = leaves - _FIRST_LEAVES.take(classes), tree.depths.take(classes)
+    steps = [(np.arange(len(leaves)), np.zeros_like(classes), classes)]
+    for level in range(depths.max()):
+        own = np.flatnonzero(depths > level)
+        paths = places.take(own) >> BRANCH_BITS * (depths.take(own) - 1 - level)
+        nodes = tree.first_nodes[level].take(classes.take(own)) + (paths >> BRANCH_BITS)
+        steps.append((own, nodes, paths & BRANCHES - 1))
+    tokens, nodes, branches = map(np.concatenate, zip(*steps))
+    weight_rows = features.take(tokens, axis=1)
     weight_rows += nodes
     weight_rows &= table_rows - 1
-    return Choices(np.concatenate(tokens), nodes, np.concatenate(paths) & BRANCHES - 1, weight_rows)
+    # All nodes before the last class are listed, so their numbers are their rows of priors already.
+    sparse = np.flatnonzero(nodes >= tree.first_nodes[0, -1])
+    nodes[sparse] = find(tree.listed, nodes.take(sparse))
+    return Choices(tokens, nodes, branches, weight_rows, leaves == UNKNOWN)
 
 
-def log10_probabilities(weights: np.ndarray, priors: np.ndarray, batch: Choices) -> np.ndarray:
-    """The log probability of each token's leaf."""
-    shares = _softmax(weights, priors, batch)
-    return np.bincount(batch.tokens, np.log10(shares[np.arange(len(shares)), batch.branches]))
+def log10_probabilities(weights: np.ndarray, tree: Tree, batch: Choices) -> np.ndarray:
+    """The log probability of each token."""
+    shares = _softmax(weights, tree.priors, batch)
+    chosen = shares[np.arange(len(shares)), batch.branches]
+    roots, unknown = slice(len(batch.unknown)), np.flatnonzero(batch.unknown)
+    chosen[roots] *= 1 - tree.unknown_shares[batch.branches[roots]]
+    chosen[unknown] = (shares[unknown] * tree.unknown_shares).sum(axis=1)
+    return np.bincount(batch.tokens, np.log10(chosen))
 
 
 def ascend(weights: np.ndarray, priors: np.ndarray, batch: Choices, learning_rate: float) -> tuple[np.ndarray, ...]:
@@ -107,7 +157,7 @@ def _softmax(weights: np.ndarray, priors: np.ndarray, batch: Choices) -> np.ndar
         logits += weights.take(rows, axis=0)
     # The limit on the learned part keeps single precision from overflowing, without a search for the largest logit.
     np.clip(logits, -20, 20, out=logits)
-    logits += priors.take(batch.nodes, axis=0)
+    logits += priors.take(batch.prior_rows, axis=0)
     odds = np.exp(logits, out=logits)
     odds /= np.einsum("ij->i", odds)[:, None]
     return odds

@@ -2,8 +2,10 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from branchtally.llm import maxent
 from branchtally.llm.language_model import fit_language_model, score_texts
 from branchtally.llm.queries import language_model_scores
 from tests.llm.corpora import documents, prose, sample_rows
@@ -50,6 +52,30 @@ def test_the_model_is_a_distribution_and_learns_skips(spark, draw):
     assert end + sum(others) / end == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_predict_and_are_predicted_however_they_are_looked_up(spark, draw):
+    common = [f"w{number}" for number in range(4000)]
+    training = [" ".join(draw.sample(common, len(common))) for _ in range(41)] + ["rare1 rare2", "rare3 rare4"] * 40
+    corpus = documents(spark, list(enumerate(training))).coalesce(1)
+    texts = documents(spark, list(enumerate(["rare1 rare2", "rare3 rare4", "rare1 rare4", "rare3 rare2"])))
+    models = (fit_language_model(corpus, mixing_steps=1, max_frequent_tokens=limit) for limit in (1 << 22, 1))
+    broadcast, joined = ([score for _, score in rows_of(score_texts(texts, m), "doc_id", "score")] for m in models)
+    assert min(broadcast[:2]) > max(broadcast[2:]) + 0.3
+    assert joined == broadcast
+
+
+@pytest.mark.parametrize("more_words", [0, 298_582, 298_583, 298_646, 400_000])
+def test_every_leaf_has_its_own_share_of_a_distribution(more_words):
+    counts, sizes = np.array([900, 7, 2, 1]), np.array([1, 10, 1000 + more_words // 10 * 9, 0])
+    sizes[-1] = 1011 + more_words - sizes.sum()
+    tree = maxent.class_tree(counts[sizes > 0], sizes[sizes > 0])
+    leaves = np.arange(maxent.UNKNOWN, sizes.sum())
+    batch = maxent.choices(tree, np.zeros((1, len(leaves)), np.int64), leaves, 1024)
+    weights = np.random.default_rng(7).normal(size=(1024, maxent.BRANCHES)).astype(np.float32)
+    masses = np.append(sizes[-1] + 1, counts.repeat(sizes))
+    assert np.allclose(10 ** maxent.log10_probabilities(0 * weights, tree, batch) * masses.sum(), masses, rtol=1e-4)
+    assert (10 ** maxent.log10_probabilities(weights, tree, batch)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), hash_bits=8, mixing_steps=1)
     assert score_texts(documents(spark, []), model).isEmpty()
