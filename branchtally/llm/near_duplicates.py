@@ -42,13 +42,15 @@ class Likeness:
 
     A sketch has ``entries`` entries of ``picks`` shingles each. Texts whose shingles are in the same order and have
     the Jaccard similarity ``j`` become candidates with the probability ``1 - (1 - j ** picks) ** entries``. By
-    default, that misses one pair in ten billion at 0.8, and one in seventy at 0.5.
+    default, that misses one pair in 190 at 0.2, which is what a fifth of the words changed at random leave of ``j``,
+    and one in 170,000 at 0.3. Texts so short or so evenly changed that they share fewer than ``picks`` shingles are
+    never candidates.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    picks: int = 3
-    entries: int = 32
+    picks: int = 2
+    entries: int = 128
 
     def max_edits(self, longer: int | np.ndarray) -> np.ndarray:
         return np.floor((1 - self.similarity) * longer + 1e-9).astype(np.int64)

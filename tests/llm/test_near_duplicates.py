@@ -61,6 +61,23 @@ def test_classes_equal_those_of_all_pairs(spark, draw, block_words):
     assert rows_of(found, "doc_id", "class_id") == list(enumerate(classes))
 
 
+def test_scattered_changes_are_found_down_to_the_threshold(spark, draw):
+    texts = []
+    for changes in [10, 15, 20] * 40:
+        # Made-up prose, and a copy with words replaced at random places.
+        words, places = prose(draw, 100).split(), draw.sample(range(100), changes)
+        texts += [words, [f"x{at}" if at in places else word for at, word in enumerate(words)]]
+    numbers = np.unique(texts, return_inverse=True)[1].reshape(len(texts), -1)
+    counts = np.array([np.bincount(each, minlength=numbers.max() + 1) for each in numbers])
+    possible = [(a, b) for a, b in combinations(range(len(texts)), 2) if np.minimum(counts[a], counts[b]).sum() >= 80]
+    links = [(a, b) for a, b in possible if edit_distance(texts[a], texts[b]) <= 20]
+    docs = documents(spark, {number: " ".join(words) for number, words in enumerate(texts)})
+    classes = dict(rows_of(group_near_duplicates(docs), "doc_id", "class_id"))
+    found = sum(classes[a] == classes[b] for a, b in links)
+    assert len(links) == 120 and found >= 0.98 * len(links)
+    assert len(set(classes.values())) == len(texts) - found
+
+
 def test_copies_are_grouped_and_odd_rows_defined(spark, draw):
     head, tail, long_text = prose(draw, 100), prose(draw, 100), prose(draw, 100_000)
     cases = [
