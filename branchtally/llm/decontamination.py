@@ -57,17 +57,19 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     """Add to each document ``contaminated`` and the ``passages`` that come from ``benchmark`` (``item_id``, ``text``).
 
     A passage has ``start`` and ``end`` in tokens from zero, ``verbatim`` and the ``item_ids`` that it matches; a
-    window that several items share is credited to one of them. A quotation is usually listed twice, as verbatim and
+    window that several items share is credited to all of them. A quotation is usually listed twice, as verbatim and
     as a template. Punctuation, white space and, in quotations, case are ignored. A name is one word in mixed case.
 
     Null and empty texts match nothing, on either side, and texts of any length are searched whole. Repeated items
-    change nothing, and one without an id still matches. Rows without a ``doc_id`` are left out, and of rows that
+    are all named, and one without an id still matches. Rows without a ``doc_id`` are left out, and of rows that
     share one, that with the greatest text stays. All columns are kept, except those named like a result. An empty
     benchmark flags nothing, and no documents give no rows.
     """
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", text_of().alias("text"))
-    passages = _passages(_check_slots(texts, _window_hits(texts, _index(benchmark, rules)), rules), rules)
+    index = _index(benchmark, rules)
+    hits = _check_slots(texts, _window_hits(texts, index.drop("item_ids")), rules)
+    passages = _name_items(_passages(hits, rules), index)
     found = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     joined = join_by_id(docs.select("doc_id", carry(docs)), settle(found, "contamination"), "left")
     results = {"contaminated": F.col("passages").isNotNull(), "passages": F.coalesce("passages", F.array())}
@@ -100,11 +102,12 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
     ``repeats`` lists the slots whose value the item has used before, by their ``offset`` in the window and the
     distance ``back`` to that use. Items are also read in lower case, for copies in which names do not stand out.
+    ``item_ids`` lists all items that have the window, and ``item_class`` is a hash that stands for that list in a hit.
     """
     items = benchmark.select("item_id", F.explode(F.array(text_of(), F.lower(text_of()))).alias("text"))
-    items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.sha2("text", 256))
-    tokens = _read(items).select(
-        "item", "item_id", F.size("words").alias("length"), F.posexplode(F.arrays_zip("words", "template"))
+    items = items.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
+    tokens = _read(items.withColumn("item", F.sha2("text", 256))).select(
+        "item", "item_ids", F.size("words").alias("length"), F.posexplode(F.arrays_zip("words", "template"))
     )
     word, form = F.col("col.words"), F.col("col.template")
     back = F.col("pos") - F.lag("pos").over(Window.partitionBy("item", "col").orderBy("pos"))
@@ -129,9 +132,17 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             verbatim,
             F.filter(repeats, lambda each: ~verbatim & each.back.isNotNull()).alias("repeats"),
         )
-        .agg(F.min(F.struct(F.least("length", F.lit(rules.min_tokens)).alias("needed"), "item_id")).alias("item"))
+        .agg(
+            F.min(F.least("length", F.lit(rules.min_tokens))).alias("needed"),
+            _union("item_ids").alias("item_ids"),
+        )
     )
-    return settle(entries.select("key", "width", "verbatim", "repeats", "item.*"), "benchmark-windows")
+    return settle(entries.withColumn("item_class", F.xxhash64("item_ids")), "benchmark-windows")
+
+
+def _union(arrays: str) -> Column:
+    """The distinct elements of a group's arrays, in order."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
 
 def _window_hits(texts: DataFrame, index: DataFrame) -> DataFrame:
@@ -148,7 +159,7 @@ def _window_hits(texts: DataFrame, index: DataFrame) -> DataFrame:
     windows = _read(texts).withColumn("start", starts).select("doc_id", "start", keys.alias("key"))
     small = size <= MAX_BROADCAST_WINDOWS
     hits = windows.join(F.broadcast(index), "key") if small else lookup_join(windows, index, "key")
-    hit = F.struct("start", "width", "verbatim", "repeats", "needed", "item_id")
+    hit = F.struct("start", "width", "verbatim", "repeats", "needed", "item_class")
     return settle(hits.groupBy("doc_id").agg(F.collect_list(hit).alias("hits")), "window-hits")
 
 
@@ -173,13 +184,15 @@ def _check_slots(texts: DataFrame, hits: DataFrame, rules: MatchRules) -> DataFr
 
 def _passages(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """Join up adjoining hits, and keep the passages that are long enough and break no repetition within them."""
+    hit = F.struct("broken_at", "needed", "item_class")
     best = (
         hits.groupBy("doc_id", "verbatim", "start", (F.col("start") + F.col("width")).alias("end"))
-        .agg(F.min(F.struct("broken_at", "needed", "item_id")).alias("hit"))
-        .select("doc_id", "verbatim", "start", "end", "hit.*")
+        .agg(F.min(hit).alias("hit"), F.collect_list(hit).alias("hits"))
+        .select("doc_id", "verbatim", "start", "end", "hit.broken_at", "hit.needed", "hits")
     )
     in_order = Window.partitionBy("doc_id", "verbatim").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    consistent = F.filter("hits", lambda each: each.broken_at < F.col("start"))
     return (
         best.withColumn("reached", reached)
         .withColumn("number", F.count_if(F.col("start") > F.col("reached") + rules.max_gap).over(in_order))
@@ -190,8 +203,20 @@ def _passages(hits: DataFrame, rules: MatchRules) -> DataFrame:
             F.max("end").alias("end"),
             F.min("needed").alias("needed"),
             F.max("broken_at").alias("broken_at"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.flatten(F.collect_list("hits")).alias("hits"),
         )
         .where("covered >= needed AND broken_at < start")
+        .select("doc_id", "start", "end", "verbatim", F.array_distinct(consistent.item_class).alias("item_classes"))
+    )
+
+
+def _name_items(passages: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``passage`` with the ids of all items in its classes."""
+    members = index.select("item_class", "item_ids").dropDuplicates(["item_class"])
+    classes = passages.withColumn("item_class", F.explode("item_classes")).drop("item_classes")
+    return (
+        lookup_join(classes, members, "item_class")
+        .groupBy("doc_id", "start", "end", "verbatim")
+        .agg(_union("item_ids").alias("item_ids"))
         .select("doc_id", F.struct("start", "end", "verbatim", "item_ids").alias("passage"))
     )

@@ -46,11 +46,19 @@ def test_quoted_and_reparameterised_items_are_found(spark, draw, monkeypatch, br
     items = benchmark(spark, [(7, ITEM), (8, ITEM), (None, SHORT_ITEM), (9, "yes or no"), (10, None), (11, "")])
     flagged = flag_contamination(documents(spark, with_odd_ids(texts)), items).sort("doc_id").collect()
     assert [row.contaminated for row in flagged] == [expected for _, expected in cases]
-    assert [tuple(each) for each in flagged[3].passages] == [(9, 38, False, [7])]
+    assert [tuple(each) for each in flagged[3].passages] == [(9, 38, False, [7, 8])]
     assert [each.verbatim for each in flagged[0].passages] == [False, True]
     assert flagged[-1].passages == [] and flagged[0].hits == "extra"
 
 
+def test_all_items_of_a_template_are_named_unless_their_slots_disagree(spark):
+    # Made-up items. The last repeats a name where the document does not.
+    template = "{} walked home with {} after the show"
+    items = [(1, template.format("Ann", "Bob")), (2, template.format("Eve", "Ivo")), (3, template.format("Ann", "Ann"))]
+    flagged = flag_contamination(documents(spark, {1: template.format("Eve", "Ivo")}), benchmark(spark, items))
+    assert [tuple(each) for each in flagged.first().passages] == [(0, 8, False, [1, 2]), (0, 8, True, [2])]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert rows_of(flag_contamination(documents(spark, {1: ITEM}), benchmark(spark, [])), "contaminated") == [(False,)]
