@@ -68,6 +68,11 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The characters of strings without nulls, end to end."""
+    return np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<i4")
+
+
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one little-endian number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

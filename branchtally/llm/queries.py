@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from branchtally.clock import EPOCH
 from branchtally.llm import warc
 from branchtally.llm.decontamination import flag_contamination
+from branchtally.llm.infilling import fill_in_middle, restored_text
 from branchtally.llm.language import declared_language, fit_profiles, identify_languages, visible_text
 from branchtally.llm.language_model import fit_language_model, score_texts
 from branchtally.llm.lines import remove_repeated_lines
@@ -22,6 +23,8 @@ from branchtally.llm.near_duplicates import group_near_duplicates
 from branchtally.llm.neighbours import build_index, nearest_neighbours, usable_vectors
 from branchtally.llm.packing import pack_documents
 from branchtally.llm.repeats import remove_repeated_strings
+from branchtally.llm.spelling import group_spelling_variants, word_occurrences
+from branchtally.llm.token_counts import count_tokens
 from branchtally.llm.toxicity import fit_toxicity, score_toxicity
 from branchtally.operators.frames import stack
 from branchtally.sources.scratch import scratch_path
@@ -29,6 +32,9 @@ from branchtally.sources.scratch import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
+COUNTING_TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
+MIN_VARIANT_LETTERS = 7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -150,6 +156,32 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id", "keep")
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the far more frequent word that it may be a misspelling of."""
+    occurrences = word_occurrences(read_table(spark, folder, "documents"), MIN_VARIANT_LETTERS)
+    return group_spelling_variants(occurrences, MIN_VARIANT_LETTERS)
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of its undoing."""
+    return fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and byte-level BPE tokens, and whether it is too long for a context of 1024."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], COUNTING_TOKENIZER_FILE)
+    counted = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """A split by id that other engines can reproduce. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
