@@ -11,6 +11,8 @@ from typing import Protocol
 
 import numpy as np
 
+from branchtally.llm.arrays import mix
+
 START = 0
 CHUNK_SYMBOLS = 64
 WINDOW_SYMBOLS = 1 << 19
@@ -77,4 +79,15 @@ def _state_maps(machine: Transducer, chunks: np.ndarray, first_state: int) -> tu
         exits.append(leaving)
         runs.append((tried, outputs.T))
         entering = np.where(is_known, _NO_RUN, handed_on)
+        if len(runs) > 2:
+            entering = _shared_by_equal_chunks(entering, chunks)
     return np.stack(maps), np.stack(exits), runs
+
+
+def _shared_by_equal_chunks(entering: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Try a chunk's new state on its idle copies too. In periodic input it would else advance one chunk per run."""
+    content = chunks @ mix(np.arange(1, CHUNK_SYMBOLS + 1, dtype=np.uint64))
+    kinds = np.unique(content, return_inverse=True)[1]
+    offered = np.full(len(chunks), _NO_RUN)
+    np.maximum.at(offered, kinds, entering)
+    return np.where(entering == _NO_RUN, offered[kinds], entering)
