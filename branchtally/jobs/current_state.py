@@ -38,9 +38,9 @@ class LoanMirror:
     A delete is kept as a flagged row, so that an older change that arrives late cannot bring the loan back.
     """
 
-    def __init__(self, table: str, order: tuple[str, ...]):
+    def __init__(self, table: str, order: tuple[str, ...], kind: type[LayeredTable] = LayeredTable):
         self.table = table
-        self._loans = LayeredTable(table, (LOANS.id_column,), order)
+        self.loans = kind(table, (LOANS.id_column,), order)
         self._schema = LOANS.schema.add("change_id", ID).add("is_deleted", FLAG)
 
     def start_from(self, changes: Transaction, landing: FileTables) -> None:
@@ -49,14 +49,14 @@ class LoanMirror:
             changes.adopt(self.table, landing.paths(LOANS.name), self._schema)
 
     def apply(self, changes: Transaction, log: DataFrame) -> None:
-        self._loans.add(changes, latest_per_key(log.select(*self._schema.names), LOANS.key, self._loans.order))
+        self.loans.add(changes, latest_per_key(log.select(*self._schema.names), LOANS.key, self.loans.order))
 
     def fold(self, changes: Transaction) -> None:
-        self._loans.fold(changes)
+        self.loans.fold(changes)
 
     def with_deleted(self, state: StoreState) -> DataFrame:
         """Every loan ever seen. ``change_id`` is null for one that no change has touched."""
-        return self._loans.read(state).fillna({"is_deleted": False})
+        return self.loans.read(state).fillna({"is_deleted": False})
 
     def live(self, state: StoreState) -> DataFrame:
         return self.with_deleted(state).where(~F.col("is_deleted")).drop("is_deleted")

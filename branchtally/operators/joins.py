@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SPAN_START = "span_start"
 SPAN_END = "span_end"
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -35,6 +37,23 @@ def lookup_join(
     return joined.drop(*(f"_lookup_{key}" for key in keys))
 
 
+class KeySet:
+    """The values of an integer column in some stored rows, for picking the rows of large tables that have them.
+
+    Up to ``MAX_BROADCAST_KEYS`` rows, the values are broadcast, and the large table is only scanned within their range.
+    Beyond that it is shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        size, *bounds = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+        self._key = key
+        self._in_range = F.col(key).between(*bounds)
+        self._values = F.broadcast(rows.select(key)) if size <= MAX_BROADCAST_KEYS else rows.select(key).distinct()
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        return lookup_join(table.where(self._in_range), self._values, self._key, "left_semi")
+
+
 def version_spans(
     versions: DataFrame,
     key: str,
@@ -59,7 +78,11 @@ def asof_join(events: DataFrame, spans: DataFrame, key: str, at: str, how: str =
     """Add to each event the values of the one of ``version_spans`` that holds the instant in ``at``.
 
     Spans of a key never overlap, so no event is multiplied. One without a span is dropped by an ``inner``
-    join and gets nulls from a ``left`` join. Events are never sorted by time or gathered by key.
+    join and gets nulls from a ``left`` join. Events are never sorted by time or gathered by key, but each
+    is tested against all spans of its key. For long histories there is ``time_bins.binned_asof_join``.
     """
-    in_span = F.expr(f"{at} >= coalesce({SPAN_START}, {at}) AND ({at} < {SPAN_END} OR {SPAN_END} IS NULL)")
-    return lookup_join(events, spans, key, how, in_span).drop(SPAN_START, SPAN_END)
+    return lookup_join(events, spans, key, how, in_span(at)).drop(SPAN_START, SPAN_END)
+
+
+def in_span(at: str) -> Column:
+    return F.expr(f"{at} >= coalesce({SPAN_START}, {at}) AND ({at} < {SPAN_END} OR {SPAN_END} IS NULL)")

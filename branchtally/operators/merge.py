@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType, TimestampType
 
 from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.operators.frames import newest, stack
+from branchtally.operators.joins import lookup_join
 from branchtally.sources.scratch import scratch_scope, stash
 from branchtally.sources.store import StoreState, Transaction, Transform
 
@@ -93,6 +94,10 @@ class LayeredTable:
     def _layers(self) -> str:
         return f"{self.name}_layers"
 
+    @property
+    def _overlays(self) -> tuple[str, ...]:
+        return (self._layers,)
+
     @property
     def _precedence(self) -> tuple[str, ...]:
         return self.order or ("_revision",)
@@ -116,13 +121,26 @@ class LayeredTable:
             upsert(changes, self.name, winners, self.keys, latest_wins(*self._precedence))
             changes.forget(self._layers)
 
-    def read(self, state: StoreState, pick_keys: Transform = lambda rows: rows) -> DataFrame:
-        """One row per key. ``pick_keys`` can leave out keys before their rows are compared."""
-        rows = pick_keys(stack(state.read(table) for table in (self.name, self._layers) if table in state))
-        if self._layers in state:
-            rows = latest_per_key(rows, self.keys, self._precedence)
+    def read(self, state: StoreState, pick_keys: Transform | None = None) -> DataFrame:
+        """One row per key. ``pick_keys`` can leave out keys before their rows are compared.
+
+        Without it, only keys that the layers hold are compared, and all other rows pass straight through.
+        """
+        overlays = [state.read(table) for table in self._overlays if table in state]
+        if pick_keys:
+            rows = pick_keys(self._all_rows(state))
+            rows = latest_per_key(rows, self.keys, self._precedence) if overlays else rows
+        elif overlays:
+            base, newer = state.read(self.name), stack(overlays)
+            contested, others = (lookup_join(base, newer.select(*self.keys), self.keys, how) for how in ("semi", "anti"))
+            rows = stack([others, latest_per_key(stack([contested, newer]), self.keys, self._precedence)])
+        else:
+            rows = state.read(self.name)
         return rows.drop("_revision")
 
+    def _all_rows(self, state: StoreState) -> DataFrame:
+        return stack(state.read(table) for table in (self.name, *self._overlays) if table in state)
+
     def _numbered(self, changes: Transaction, rows: DataFrame) -> DataFrame:
         if self.order:
             return rows

@@ -31,14 +31,7 @@ def disbursements(
     versions, and ``is_backdated`` tells them apart.
     """
     day = F.col("disbursement_date")
-    keyed = loans.where(in_calendar(day, calendar)).withColumn("disbursed_at", utc_midnight(day))
-    for versions, natural_key, surrogate in (
-        (dim_branch, "branch_id", "branch_key"),
-        (customer_versions, CUSTOMER_ID, "customer_key"),
-    ):
-        values = [surrogate, F.col(VALID_FROM).alias(f"{surrogate}_since")]
-        spans = version_spans(versions, natural_key, values, backdate=backdate)
-        keyed = asof_join(keyed, spans, natural_key, "disbursed_at")
+    keyed = key_loans(loans, dim_branch, customer_versions, calendar, backdate)
     is_backdated = F.expr("disbursed_at < greatest(branch_key_since, customer_key_since)")
     return keyed.select(
         "loan_id",
@@ -54,6 +47,22 @@ def disbursements(
     )
 
 
+def key_loans(
+    loans: DataFrame, dim_branch: DataFrame, customer_versions: DataFrame, calendar: Calendar, backdate: bool = False
+) -> DataFrame:
+    """Keep the loans of ``disbursements``, and add both dimension keys and since when each version holds."""
+    day = F.col("disbursement_date")
+    keyed = loans.where(in_calendar(day, calendar)).withColumn("disbursed_at", utc_midnight(day))
+    for versions, natural_key, surrogate in (
+        (dim_branch, "branch_id", "branch_key"),
+        (customer_versions, CUSTOMER_ID, "customer_key"),
+    ):
+        values = [surrogate, F.col(VALID_FROM).alias(f"{surrogate}_since")]
+        spans = version_spans(versions, natural_key, values, backdate=backdate)
+        keyed = asof_join(keyed, spans, natural_key, "disbursed_at")
+    return keyed
+
+
 def loan_spans(loans: DataFrame, customer_versions: DataFrame) -> DataFrame:
     """Each loan's branch, and its customer's versions over time.
 

@@ -38,15 +38,15 @@ MONEY_MEASURES = ("loan_disbursement_amount", "repayment_amount", "claim_amount"
 
 def assemble(*results: DataFrame) -> DataFrame:
     """One row per branch and month found in any monthly result, with zero for a measure that has no row."""
-
-    def summed(measure: str) -> Column:
-        return total_or_zero(measure) if measure in MONEY_MEASURES else F.zeroifnull(F.sum(measure))
-
     parts = stack(results)
     rows = parts.groupBy(*GRAIN).agg(*(summed(name).alias(name) for name in MEASURES if name in parts.columns))
     return rows.select(surrogate_key(*map(F.col, GRAIN)).alias("branch_month_sk"), "*")
 
 
+def summed(measure: str) -> Column:
+    return total_or_zero(measure) if measure in MONEY_MEASURES else F.zeroifnull(F.sum(measure))
+
+
 def monthly_disbursements(fact_disbursement: DataFrame) -> DataFrame:
     return fact_disbursement.groupBy("branch_id", month_start("disbursement_date").alias(MONTH)).agg(
         total("loan_disbursement_amount").alias("loan_disbursement_amount"),
@@ -133,10 +133,7 @@ def monthly_cross_sell(loans: DataFrame, policies: DataFrame, links: DataFrame,
         .distinct()
         .join(links.select(CUSTOMER_ID, MASTER_ID).distinct(), CUSTOMER_ID)
     )
-    homes = links.select(
-        F.col(HOLDER_ID).alias("policy_holder_id"), MASTER_ID, F.col("primary_branch_id").alias("branch_id")
-    )
-    insured = _active_coverage(policies, calendar).join(homes.distinct(), "policy_holder_id")
+    insured = insured_masters(policies, links, calendar)
     covered = F.col(MONTH).between(F.col("first_month"), F.col("last_month"))
     return (
         lookup_join(borrowed, insured, [MASTER_ID, "branch_id"], "left_semi", covered)
@@ -145,6 +142,14 @@ def monthly_cross_sell(loans: DataFrame, policies: DataFrame, links: DataFrame,
     )
 
 
+def insured_masters(policies: DataFrame, links: DataFrame, calendar: Calendar) -> DataFrame:
+    """The spans of months in which each master has an active policy, for every branch that they have had."""
+    homes = links.select(
+        F.col(HOLDER_ID).alias("policy_holder_id"), MASTER_ID, F.col("primary_branch_id").alias("branch_id")
+    )
+    return _active_coverage(policies, calendar).join(homes.distinct(), "policy_holder_id")
+
+
 def _active_coverage(policies: DataFrame, calendar: Calendar) -> DataFrame:
     """How many active policies each holder has for each span of calendar months."""
     active = policies.where(F.col("policy_status") == "active")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,8 +64,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit ``job`` for all items at once, so that the tail of one does not leave the cluster idle.
 
-    The jobs inherit the caller's job group and tags. All of them have ended by the time an error is raised.
+    The jobs inherit the caller's job group, tags and scratch scope. All have ended by the time an error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -1,48 +1,54 @@
 """The branch-month mart, kept current from the loan, repayment and claim feeds together.
 
-Each feed is merged into a copy of its landing table. The mart is derived from those tables, never from the events, so
-it cannot matter in which order the feeds arrive. Its five monthly results are stored too, and a load recomputes only
-those that read a table it has changed. People are matched once, at the start.
+Each feed is merged into a copy of its landing table. After a load, each table tells which of its rows came and went,
+and only those deltas are carried through the joins into the stored totals. They are deltas of the tables, not of the
+events, so it cannot matter in which order the feeds arrive. Two ledgers make that possible: what each loan has repaid
+per month, which a moved loan takes along, and how many loans make each customer a cross-sell, which tells when a
+distinct count changes. People are matched once, at the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.jobs.current_state import LOANS_BY_LOG_POSITION
-from branchtally.operators.merge import LayeredTable, latest_per_key
-from branchtally.plans import mart, staging
+from branchtally.jobs.current_state import LOANS_BY_LOG_POSITION, LoanMirror
+from branchtally.operators.deltas import Ledger, TrackedTable, inserted, net
+from branchtally.operators.joins import KeySet
+from branchtally.operators.merge import latest_per_key
+from branchtally.plans import mart, mart_deltas, staging
+from branchtally.plans.identity import CUSTOMER_ID, MASTER_ID
 from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.session import map_concurrently
 from branchtally.sources.files import FileTables
-from branchtally.sources.schemas import CLAIMS, ID, INSTANT, LOANS, REPAYMENTS
+from branchtally.sources.schemas import CLAIMS, ID, LOANS, REPAYMENTS, TableSpec
+from branchtally.sources.scratch import scratch_scope, stash
 from branchtally.sources.store import StoreState, TableStore, Transaction
-from branchtally.streaming.claims import LandClaims
-from branchtally.streaming.loans import MergeLoans
+from branchtally.streaming.claims import MESSAGE_ID, LandClaims
+from branchtally.streaming.loans import CHANGE_ID, MergeLoans
 from branchtally.streaming.repayments import EVENT_ID, LandRepayments
 
 
 class CurrentLoans(MergeLoans):
     """The loans as of their last change, without deleted ones and those that the mart could not place."""
 
-    MIRROR = LOANS_BY_LOG_POSITION
+    MIRROR = LoanMirror(LOANS_BY_LOG_POSITION.table, order=(CHANGE_ID,), kind=TrackedTable)
+    CURRENT = MIRROR.loans
 
     name = "current_loans"
     tables = {MIRROR.table: ("loan_id",)}
 
     def result(self, state: StoreState) -> DataFrame:
-        needed = ["customer_id", "branch_id", "principal_amount", "disbursement_date"]
-        return self.MIRROR.live(state).dropna(subset=needed)
+        return _placeable(self.CURRENT.read(state))
 
 
 class CurrentRepayments(LandRepayments):
     """The landed repayments, each replaced or added by its last sound event."""
 
-    CURRENT = LayeredTable("repayments_by_event", keys=(REPAYMENTS.id_column,), order=(EVENT_ID,))
+    CURRENT = TrackedTable("repayments_by_event", keys=(REPAYMENTS.id_column,), order=(EVENT_ID,))
     SCHEMA = REPAYMENTS.operational().schema.add(EVENT_ID, ID)
 
     name = "current_repayments"
@@ -59,63 +65,122 @@ class CurrentRepayments(LandRepayments):
         return self.CURRENT.read(state)
 
 
-JOBS = {LOANS: CurrentLoans, REPAYMENTS: CurrentRepayments, CLAIMS: LandClaims}
+class CurrentClaims(LandClaims):
+    """The landed claims, each replaced or added by its last valid message."""
+
+    CURRENT = TrackedTable(LandClaims.CURRENT.name, keys=(CLAIMS.id_column,), order=(MESSAGE_ID,))
+
+
+JOBS = {LOANS: CurrentLoans, REPAYMENTS: CurrentRepayments, CLAIMS: CurrentClaims}
 STATIC_MODELS = ("dim_branch", "customer_versions", "customer_links")
 
-# Each monthly result, and the jobs whose tables it reads.
-MONTHLY_RESULTS = {
-    "monthly_disbursements": (CurrentLoans,),
-    "monthly_repayments": (CurrentLoans, CurrentRepayments),
-    "monthly_active_policies": (),
-    "monthly_claims": (LandClaims,),
-    "monthly_cross_sell": (CurrentLoans,),
-}
+TOTALS = "mart_totals"
+INSURED_BORROWERS = "insured_borrowers"
+POLICY_BRANCHES = "policy_branches"
+REPAID = Ledger("loan_month_repayments", keys=("loan_id", mart.MONTH), count="payments")
+CROSS_SOLD = Ledger("cross_sell_references", keys=(mart_deltas.MASTER_HASH, MASTER_ID, *mart.GRAIN), count="loans")
 
 
 class LiveMart:
     """Keeps the mart in a store of its own. Branches, people and policies stay as they are in ``landing``."""
 
     def __init__(self, landing: FileTables, store: TableStore, run_date: date):
-        self._landing = landing
         self._store = store
-        self._run_date = run_date
-        self._jobs = {spec: job(Warehouse(landing, run_date)) for spec, job in JOBS.items()}
+        self._static = Warehouse(landing, run_date)
+        self._jobs = [job(self._static) for job in JOBS.values()]
 
     def catch_up(self, stream_of: Callable[[str], DataFrame]) -> DataFrame:
-        """Take one load: read each feed to its present end, then replace the mart in one commit and return it.
+        """Take one load: read each feed to its present end, then update the mart in one commit and return it.
 
         The first call begins by storing the mart over landing alone. A call that was stopped is finished by the next.
+        A new run date moves the calendar, so the totals are then worked out afresh.
         """
-        with self._store.transaction() as changes:
+        with scratch_scope(self._store.spark), self._store.transaction() as changes:
             if MART not in changes:
                 self._start(changes)
-        for job in self._jobs.values():
+        for job in self._jobs:
             job.start(stream_of(job.feed.name), self._store).awaitTermination()
-        with self._store.transaction() as changes:
-            self._update(changes)
+        with scratch_scope(self._store.spark), self._store.transaction() as changes:
+            deltas = map_concurrently(changes.spark, lambda spec: _staged_delta(changes, spec), JOBS)
+            if changes.notes.get("mart_run_date") != self._static.run_date.isoformat():
+                self._rebuild(changes)
+            elif movements := list(self._movements(changes, *deltas)):
+                _publish(changes, changes.read(TOTALS), *movements)
         return self._store.read(MART)
 
     def _start(self, changes: Transaction) -> None:
-        resolved = Warehouse(self._landing, self._run_date).resolve_identities_once()
+        resolved = Warehouse(self._static.landing, self._static.run_date).resolve_identities_once()
         map_concurrently(changes.spark, lambda model: changes.replace(model, getattr(resolved, model)), STATIC_MODELS)
-        for job in self._jobs.values():
+        for job in self._jobs:
             job.prepare(changes)
-        self._update(changes)
-
-    def _update(self, changes: Transaction) -> None:
-        inputs = {
-            result: [self._run_date.isoformat(), *(changes.notes.get(job.name) for job in jobs)]
-            for result, jobs in MONTHLY_RESULTS.items()
-        }
-        stale = [result for result in inputs if inputs[result] != changes.notes.get("mart_inputs", {}).get(result)]
-        if not stale:
-            return
-        warehouse = Warehouse(self._landing, self._run_date)
-        for model in STATIC_MODELS:
-            warehouse.pin(model, changes.read(model))
-        for spec, job in self._jobs.items():
-            rows = job.result(changes).withColumn("loaded_at", F.lit(None).cast(INSTANT))
-            warehouse.pin(staging.model_name(spec), staging.stage(rows, spec))
-        map_concurrently(changes.spark, lambda result: changes.replace(result, getattr(warehouse, result)), stale)
-        changes.replace(MART, mart.assemble(*map(changes.read, MONTHLY_RESULTS)))
-        changes.notes["mart_inputs"] = inputs
+        self._rebuild(changes)
+
+    def _rebuild(self, changes: Transaction) -> None:
+        """Take each table as one delta that inserts all its rows."""
+        loans, repayments, claims = (inserted(_staged(job.CURRENT.read(changes), spec)) for spec, job in JOBS.items())
+        branches, versions, links = map(changes.read, STATIC_MODELS)
+        policies, calendar = self._static.policies, self._static.calendar
+
+        def repaid() -> DataFrame:
+            return mart_deltas.repayment_movements(REPAID.open(changes, mart_deltas.loan_months(repayments)), loans)
+
+        def claimed() -> DataFrame:
+            credited = changes.replace(POLICY_BRANCHES, mart_deltas.policy_branches(policies, links))
+            return mart_deltas.claim_movements(claims, credited)
+
+        def cross_sold() -> DataFrame:
+            insured = changes.replace(INSURED_BORROWERS, mart_deltas.insured_borrowers(policies, links, calendar))
+            masters = CROSS_SOLD.open(changes, mart_deltas.cross_sell_references(loans, insured))
+            return mart_deltas.cross_sell_movements(inserted(masters))
+
+        covered = mart.monthly_active_policies(policies, links, calendar)
+        _publish(
+            changes,
+            covered.withColumn(mart_deltas.SUPPORT, F.col("active_policy_count")),
+            mart_deltas.disbursement_movements(loans, branches, versions, calendar),
+            *map_concurrently(changes.spark, lambda part: part(), (repaid, claimed, cross_sold)),
+        )
+        changes.notes["mart_run_date"] = self._static.run_date.isoformat()
+
+    def _movements(
+        self, changes: Transaction, loans: DataFrame | None, repayments: DataFrame | None, claims: DataFrame | None
+    ) -> Iterator[DataFrame]:
+        """Post the deltas to the ledgers, and give their effects. Stored rows are picked by key before any shuffle."""
+        if loans is not None:
+            loans = stash(net(loans, "loan_id", CUSTOMER_ID, "branch_id", "principal_amount", "disbursement_date"))
+            borrowers = KeySet(loans, CUSTOMER_ID)
+            branches, versions = changes.read("dim_branch"), borrowers.pick(changes.read("customer_versions"))
+            yield mart_deltas.disbursement_movements(loans, branches, versions, self._static.calendar)
+
+            references = mart_deltas.cross_sell_references(loans, borrowers.pick(changes.read(INSURED_BORROWERS)))
+            yield mart_deltas.cross_sell_movements(CROSS_SOLD.post_references(changes, references))
+
+            # Changed loans meet the repayments from before this load, and changed repayments the loans from after it.
+            # That counts every pair once, also where both sides changed.
+            earlier = KeySet(loans, "loan_id").pick(changes.read(REPAID.name))
+            yield mart_deltas.repayment_movements(earlier, net(loans, "loan_id", "branch_id"))
+        if repayments is not None:
+            posted = REPAID.post(changes, mart_deltas.loan_months(repayments))
+            their_loans = CurrentLoans.CURRENT.read(changes, KeySet(posted, "loan_id").pick)
+            yield mart_deltas.repayment_movements(posted, inserted(_placeable(their_loans)))
+        if claims is not None:
+            yield mart_deltas.claim_movements(claims, KeySet(claims, "policy_id").pick(changes.read(POLICY_BRANCHES)))
+
+
+def _publish(changes: Transaction, *movements: DataFrame) -> None:
+    changes.replace(MART, mart.assemble(changes.replace(TOTALS, mart_deltas.added_up(*movements))))
+
+
+def _staged_delta(changes: Transaction, spec: TableSpec) -> DataFrame | None:
+    delta = JOBS[spec].CURRENT.take_delta(changes)
+    return None if delta is None else _staged(delta, spec)
+
+
+def _staged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    rows = _placeable(rows) if spec is LOANS else rows
+    return rows.withColumnsRenamed({column: staging.staged_column(spec, column) for column in spec.columns})
+
+
+def _placeable(loans: DataFrame) -> DataFrame:
+    needed = ["customer_id", "branch_id", "principal_amount", "disbursement_date"]
+    return loans.where("is_deleted IS NOT TRUE").drop("is_deleted").dropna(subset=needed)
