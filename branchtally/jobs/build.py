@@ -7,19 +7,23 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.jobs.fact_months import fact_in_months, stale_months
 from branchtally.jobs.layout import store_fact
-from branchtally.jobs.loads import changed_loads, load_checksums
+from branchtally.jobs.loads import changed_loads, updated_checksums
 from branchtally.jobs.model_catalog import register_models
 from branchtally.operators.frames import row_counts, stack
+from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.merge import merge_newer
 from branchtally.plans import identity
+from branchtally.plans.dimensions import CUSTOMER_HISTORY
 from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, Warehouse
 from branchtally.session import map_concurrently
 from branchtally.sources.catalog import create_view, quoted
 from branchtally.sources.files import FileTables
 from branchtally.sources.schemas import CUSTOMERS, HOLDERS, LOANS
-from branchtally.sources.store import TableStore, Transaction
+from branchtally.sources.scratch import scratch_scope
+from branchtally.sources.store import StoreState, TableStore, Transaction
 
 STAGED_LOANS = model_name(LOANS)
 
@@ -40,6 +44,7 @@ def build(
     full_refresh: bool = False,
     serve: bool = True,
     register: bool = False,
+    keep_unchanged: bool = False,
 ) -> Warehouse:
     """Build all models, and make them visible in one commit.
 
@@ -47,26 +52,37 @@ def build(
     are matched only in snapshots that are new or replaced. All other tables are replaced. Published views move to the
     new mart, unless ``serve`` is off: then they stay on the old one until they are published again. With ``register``,
     the models get their SQL names, such as ``marts.dim_customer``, after this build and every later one.
+
+    With ``keep_unchanged``, the facts are computed and written only for the months that the new loads affect. The
+    other months keep their files, and in them the time of the build that wrote them.
     """
     warehouse = Warehouse(landing, run_date)
     built_at = datetime.now(UTC)
+    before = store.state()
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("loaded_at", F.lit(built_at))
 
     def planned(model: str) -> DataFrame:
-        rows, is_stamped = warehouse.read(model), LAYER_OF[model] == "marts" and model != "dim_date"
-        return rows.withColumn("loaded_at", F.lit(built_at)) if is_stamped else rows
+        rows = warehouse.read(model)
+        return stamped(rows) if LAYER_OF[model] == "marts" and model != "dim_date" else rows
 
     def store_model(changes: Transaction, model: str) -> None:
         if model == STAGED_LOANS:
             merge_newer(changes, model, planned(model), LOANS.key, "loaded_at", full_refresh)
         elif model == "customer_360":
             _resolve_changed_snapshots(changes, warehouse, full_refresh)
+        elif model == "dim_customer" and "resolved_loads" in before.notes and not full_refresh:
+            changes.replace(model, stamped(_extended_customers(before, changes)))
         elif model in FACTS:
-            store_fact(changes, model, planned(model))
+            months = stale_months(changes, model, warehouse, before if keep_unchanged and not full_refresh else None)
+            rows = warehouse.read(model) if months is None else fact_in_months(warehouse, model, months)
+            store_fact(changes, model, stamped(rows), months)
         else:
             changes.replace(model, planned(model))
         warehouse.pin(model, changes.read(model))
 
-    with store.transaction() as changes:
+    with scratch_scope(store.spark), store.transaction() as changes:
         for wave in BUILD_WAVES:
             map_concurrently(store.spark, lambda model: store_model(changes, model), wave)
         changes.notes["run_date"] = run_date.isoformat()
@@ -80,7 +96,9 @@ def build(
 
 def _resolve_changed_snapshots(changes: Transaction, warehouse: Warehouse, full_refresh: bool) -> None:
     """People are matched within a snapshot, so the stored result of an unchanged one stays right."""
-    landed = load_checksums(warehouse.landing.read(spec.name) for spec in (CUSTOMERS, HOLDERS))
+    landing, people = warehouse.landing, (CUSTOMERS, HOLDERS)
+    seen_paths = {} if full_refresh else changes.notes.get("resolved_paths", {})
+    landed = updated_checksums(landing, people, changes.notes.get("resolved_loads", {}), seen_paths)
     if full_refresh or "resolved_loads" not in changes.notes:
         changes.replace("customer_360", warehouse.customer_360)
     elif loads := changed_loads(changes.notes["resolved_loads"], landed):
@@ -88,6 +106,19 @@ def _resolve_changed_snapshots(changes: Transaction, warehouse: Warehouse, full_
         resolved = identity.customer_360(warehouse.customers.where(changed), warehouse.holders.where(changed))
         changes.replace_where("customer_360", changed, resolved)
     changes.notes["resolved_loads"] = landed
+    is_store = isinstance(landing, StoreState)
+    changes.notes["resolved_paths"] = {spec.name: landing.paths(spec.name) for spec in people if is_store}
+
+
+def _extended_customers(before: StoreState, now: StoreState) -> DataFrame:
+    """The customer dimension from its stored versions up to the first changed snapshot, and the snapshots since."""
+    stored = before.read("dim_customer").drop("loaded_at")
+    loads = changed_loads(before.notes["resolved_loads"], now.notes["resolved_loads"])
+    if not loads:
+        return stored
+    kept = stored.where(F.col(VALID_FROM) < F.lit(loads[0])).drop(VALID_TO, "is_current", "version_number")
+    snapshots = now.read("customer_360").where(F.col("loaded_at") >= F.lit(loads[0]))
+    return CUSTOMER_HISTORY.with_ends(kept.unionByName(CUSTOMER_HISTORY.later_starts(kept, snapshots)))
 
 
 def open_warehouse(landing: FileTables, store: TableStore) -> Warehouse:

@@ -7,6 +7,7 @@ single ids and customers, which that order scatters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -55,8 +56,8 @@ FACT_LAYOUTS = {
 }
 
 
-def store_fact(changes: Transaction, fact: str, rows: DataFrame) -> DataFrame:
-    """Replace a stored fact, which gains the partition column ``month_start_date``.
+def store_fact(changes: Transaction, fact: str, rows: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
+    """Replace a stored fact, or only some ``months`` of it. It gains the partition column ``month_start_date``.
 
     The sort ends in the fact's own id, so a busy month, branch or customer is spread over many tasks and files.
     """
@@ -65,7 +66,10 @@ def store_fact(changes: Transaction, fact: str, rows: DataFrame) -> DataFrame:
     month = F.make_date((year_and_month / 100).cast("int"), year_and_month % 100, F.lit(1))
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.filtered}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    return changes.replace(fact, rows.withColumn(MONTH, month).sort(MONTH, *layout.order), [MONTH], options)
+    laid_out = rows.withColumn(MONTH, month).sort(MONTH, *layout.order)
+    if months is None:
+        return changes.replace(fact, laid_out, [MONTH], options)
+    return changes.replace_partitions(fact, laid_out, MONTH, map(str, months), options)
 
 
 def store_facts(models: Tables, store: TableStore) -> None:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.operators.frames import stack
+from branchtally.sources.files import FileTables
+from branchtally.sources.schemas import TableSpec
+from branchtally.sources.store import StoreState
+
+
+def row_hash(rows: DataFrame, salt: int = 0) -> Column:
+    """A hash of all columns. Spark's hashes skip nulls, so it also covers which of them are null."""
+    return F.xxhash64(F.lit(salt), *rows.columns, *map(F.isnull, rows.columns))
 
 
 def load_checksums(tables: Iterable[DataFrame]) -> dict[str, list[int]]:
@@ -18,16 +26,35 @@ def load_checksums(tables: Iterable[DataFrame]) -> dict[str, list[int]]:
     This is a scan whose shuffle and result hold one row per load.
     """
     hashes = stack(
-        rows.select(
-            F.unix_micros("loaded_at").alias("load"),
-            F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns)).alias("hash"),
-        )
+        rows.select(F.unix_micros("loaded_at").alias("load"), row_hash(rows, number).alias("hash"))
         for number, rows in enumerate(tables)
     )
     sums = hashes.groupBy("load").agg(F.count("*"), F.bit_xor("hash")).collect()
     return {(EPOCH + load * MICROSECOND).isoformat(): checksum for load, *checksum in sums}
 
 
+def updated_checksums(
+    landing: FileTables,
+    specs: Sequence[TableSpec],
+    seen: Mapping[str, list[int]],
+    seen_paths: Mapping[str, Sequence[str]],
+) -> dict[str, list[int]]:
+    """The ``load_checksums`` of some tables, given those that they had when they lay in ``seen_paths``.
+
+    The files of a store never change. So if its tables have only gained paths since, only those are read.
+    """
+    paths = {spec.name: set(landing.paths(spec.name)) for spec in specs}
+    only_grew = all(name in seen_paths and now >= set(seen_paths[name]) for name, now in paths.items())
+    if not (only_grew and isinstance(landing, StoreState)):
+        return load_checksums(landing.read(spec.name) for spec in specs)
+    sums = dict(seen)
+    gained = (landing.read(name, sorted(now - set(seen_paths[name]))) for name, now in paths.items())
+    for load, (rows, checksum) in load_checksums(gained).items():
+        earlier_rows, earlier_checksum = seen.get(load, (0, 0))
+        sums[load] = [earlier_rows + rows, earlier_checksum ^ checksum]
+    return sums
+
+
 def changed_loads(seen: Mapping[str, list[int]], landed: Mapping[str, list[int]]) -> list[datetime]:
     """The loads that are new, different or gone, oldest first."""
     return sorted(datetime.fromisoformat(load) for load in {*seen, *landed} if seen.get(load) != landed.get(load))

@@ -1,7 +1,13 @@
-"""The twenty models under SQL names such as ``marts.dim_customer``, for sessions that do not have this library."""
+"""The twenty models under SQL names such as ``marts.dim_customer``, for sessions that do not have this library.
+
+Each is one scan of one catalog table. The facts are also in the schema ``by_month``, where they show their partition
+column ``month_start_date``: a filter on it is answered from the catalog, without listing any other month's folder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.operators.frames import stack
@@ -10,28 +16,20 @@ from branchtally.plans.mart import MONTH
 from branchtally.plans.staging import staged_expressions
 from branchtally.plans.warehouse import FACTS, LAYER_OF, STAGED
 from branchtally.session import map_concurrently
-from branchtally.sources.catalog import create_view, quoted
+from branchtally.sources.catalog import ViewName, external_table, switch_views
 from branchtally.sources.files import FileTables
 from branchtally.sources.store import StoreState
 
+MONTHLY_SCHEMA = "by_month"
 
-def register_models(landing: FileTables, built: StoreState) -> None:
-    """Point each model's name at a committed build. Files of a commit never change, so neither do the names' rows."""
-    map_concurrently(built.spark, lambda model: register_model(landing, built, model), LAYER_OF)
 
+def register_models(landing: FileTables, built: StoreState, models: Iterable[str] = tuple(LAYER_OF)) -> None:
+    """Point the models' names at a committed build: all of them, or after a failure none.
 
-def register_model(landing: FileTables, built: StoreState, model: str) -> None:
-    """Create or replace the model's view in the schema of its layer."""
-    if model in built:
-        query = _files_sql(built, model, hidden=(MONTH,) if model in FACTS else ())
-    elif model in STAGED:
-        spec = STAGED[model]
-        query = f"SELECT {', '.join(staged_expressions(spec))} FROM ({_files_sql(landing, spec.name)})"
-    elif model == "identity_resolution":
-        query = f"SELECT {', '.join(RESOLVED_COLUMNS)} FROM ({_files_sql(built, 'customer_360')})"
-    else:
-        raise ValueError(f"{model} has not been built")
-    create_view(built.spark, model, query, LAYER_OF[model])
+    Files of a commit never change, so neither do the names' rows.
+    """
+    prepared = map_concurrently(built.spark, lambda model: _views(landing, built, model), models)
+    switch_views(built.spark, {name: query for views in prepared for name, query in views.items()})
 
 
 def column_listing(spark: SparkSession) -> DataFrame:
@@ -47,10 +45,16 @@ def column_listing(spark: SparkSession) -> DataFrame:
     return stack(map_concurrently(spark, columns, LAYER_OF))
 
 
-def _files_sql(tables: FileTables, name: str, hidden: tuple[str, ...] = ()) -> str:
-    """SQL that reads a table straight from its files, in its declared types."""
-    rows = tables.read(name).drop(*hidden)
-    if not rows.inputFiles():
-        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} WHERE FALSE"
-    columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in rows.dtypes)
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(path)}" for path in tables.paths(name))
+def _views(landing: FileTables, built: StoreState, model: str) -> dict[ViewName, str]:
+    name = ViewName(LAYER_OF[model], model)
+    if model in built:
+        query = external_table(built, model)
+        if model in FACTS and MONTH in built.read(model).columns:
+            return {name: f"SELECT * EXCEPT ({MONTH}) FROM ({query})", ViewName(MONTHLY_SCHEMA, model): query}
+        return {name: query}
+    if model in STAGED:
+        spec = STAGED[model]
+        return {name: f"SELECT {', '.join(staged_expressions(spec))} FROM ({external_table(landing, spec.name)})"}
+    if model == "identity_resolution":
+        return {name: f"SELECT {', '.join(RESOLVED_COLUMNS)} FROM ({external_table(built, 'customer_360')})"}
+    raise ValueError(f"{model} has not been built")

@@ -1,14 +1,42 @@
-"""Names in Spark's catalog, for SQL users: permanent in a database, or else for the session."""
+"""Names in Spark's catalog, for SQL users: permanent in a database, or else for the session.
+
+A stored table gets its name in two steps. Its files become one external table in the schema ``stored``, which nobody
+reads yet. Then a view with the public name is pointed at that table. So all the slow work is done before any name
+changes, and a switch of many names can be undone.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+from branchtally.session import map_concurrently
+from branchtally.sources.files import FileTables
+from branchtally.sources.store import StoreState, plain_path
+
+STORAGE_SCHEMA = "stored"
+
+_EXTERNAL_TABLE = re.compile(rf"`{STORAGE_SCHEMA}`\.`\w+_[0-9a-f]{{32}}`")
+
+
+class ViewName(NamedTuple):
+    database: str
+    name: str
+
 
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(name: str, database: str | None) -> str:
     return f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
 
@@ -18,3 +46,81 @@ def create_view(spark: SparkSession, name: str, query: str, database: str | None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     kind = "VIEW" if database else "TEMPORARY VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {qualified(name, database)} AS {query}")
+
+
+def external_table(tables: FileTables, name: str) -> str:
+    """Enter a table's present files in the catalog, and return a query that reads them in one scan.
+
+    The catalog knows the table's partitions or buckets. A table that has neither, but lies in several folders, gets a
+    hidden partition for each. Files in those folders that are not the table's are ruled out by name, unopened.
+    """
+    spark, rows, paths = tables.spark, tables.read(name), tables.paths(name)
+    files = rows.inputFiles()
+    if not files:
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} WHERE FALSE"
+    columns = [f"{quoted(column)} {kind}" for column, kind in rows.dtypes]
+    partitions, buckets = (tables.partitions(name), tables.buckets(name)) if isinstance(tables, StoreState) else ({}, None)
+    layout = own_files = ""
+    if buckets:
+        layout = f"CLUSTERED BY ({buckets.key}) SORTED BY ({', '.join(buckets.order)}) INTO {buckets.count} BUCKETS"
+    elif not partitions and len(paths) > 1:
+        folders = sorted({plain_path(file).rpartition("/")[0] for file in files})
+        partitions = {("_folder", str(number)): folder for number, folder in enumerate(folders)}
+        columns.append("_folder int")
+        if not set(folders) <= set(paths):
+            own_files = f" WHERE _metadata.file_name IN ({', '.join(literal(f.rpartition('/')[2]) for f in files)})"
+    if partitions:
+        layout = f"PARTITIONED BY ({next(iter(partitions))[0]})"
+
+    table, location = qualified(f"{name}_{uuid.uuid4().hex}", STORAGE_SCHEMA), next(iter(partitions.values()), paths[0])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(STORAGE_SCHEMA)}")
+    spark.sql(f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet {layout} LOCATION {literal(location)}")
+    if partitions:
+        added = (f"PARTITION ({by} = {literal(value)}) LOCATION {literal(at)}" for (by, value), at in partitions.items())
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    return f"SELECT {', '.join(map(quoted, rows.columns))} FROM {table}{own_files}"
+
+
+def switch_views(spark: SparkSession, queries: Mapping[ViewName, str]) -> None:
+    """Create or replace all the views. After an error or an interrupt, each is put back as it was.
+
+    The entries of ``external_table`` that are left without a view are then dropped, which touches no file.
+    """
+    earlier = dict(zip(queries, map_concurrently(spark, lambda view: _view_text(spark, view), queries)))
+    try:
+        _point(spark, queries)
+    except BaseException:
+        _point(spark, earlier)
+        _drop_external_tables(spark, queries.values(), still_read_by=list(earlier.values()))
+        raise
+    _drop_external_tables(spark, earlier.values(), still_read_by=list(queries.values()))
+
+
+def _point(spark: SparkSession, queries: Mapping[ViewName, str | None]) -> None:
+    def point(view: ViewName) -> None:
+        if queries[view]:
+            create_view(spark, view.name, queries[view], view.database)
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {qualified(view.name, view.database)}")
+
+    map_concurrently(spark, point, queries)
+
+
+def _view_text(spark: SparkSession, view: ViewName) -> str | None:
+    name = qualified(view.name, view.database)
+    if not spark.catalog.tableExists(name):
+        return None
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    if "view_text" not in described:
+        raise ValueError(f"{name} is taken by a table")
+    return described["view_text"]
+
+
+def _drop_external_tables(
+    spark: SparkSession, queries: Iterable[str | None], still_read_by: Sequence[str | None]
+) -> None:
+    def read_by(texts: Iterable[str | None]) -> set[str]:
+        return {table for text in texts for table in _EXTERNAL_TABLE.findall(text or "")}
+
+    unused = read_by(queries) - read_by(still_read_by)
+    map_concurrently(spark, lambda table: spark.sql(f"DROP TABLE IF EXISTS {table}"), unused)

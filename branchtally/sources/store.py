@@ -9,9 +9,10 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,17 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_FILE_BYTES = 4 << 20
 
+# The folder of each write to a partitioned table is named like a partition, so that one scan can span several.
+WRITE_COLUMN = "written_by"
+
+
+class Buckets(NamedTuple):
+    """Rows are dealt into ``count`` files by Spark's hash of ``key``, and each file is sorted by ``order``."""
+
+    key: str
+    count: int
+    order: Sequence[str]
+
 
 class StoreState:
     """The tables of a store as of one commit, and the notes that jobs committed along with them."""
@@ -49,8 +61,20 @@ class StoreState:
             raise KeyError(f"no table {name!r} in {self._folder.location}")
         return [path if ":/" in path else self._folder.path(path) for path in self.tables[name]["paths"]]
 
-    def read(self, name: str) -> DataFrame:
-        return self._scan(name, self.paths(name))
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table, or just the rows in some of its paths."""
+        return self._scan(name, self.paths(name) if paths is None else paths)
+
+    def partitions(self, name: str) -> dict[tuple[str, str], str]:
+        """The folder of each partition, by its column and value. A table that is not partitioned has none."""
+        folders = []
+        for path in self.paths(name) if self.tables[name].get("partitioned") else ():
+            is_whole_write = _parent(path) == self._folder.path(name)
+            folders += [f"{path}/{n}" for n in Folder(self.spark, path).names() if "=" in n] if is_whole_write else [path]
+        return {tuple(map(unquote, folder.rpartition("/")[2].split("="))): folder for folder in folders}
+
+    def buckets(self, name: str) -> Buckets | None:
+        return Buckets(*layout) if (layout := self.tables[name].get("buckets")) else None
 
     def as_found(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the tables that exist, with all columns that their files really have."""
@@ -65,7 +89,12 @@ class StoreState:
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self._schema(name)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        if self.tables[name].get("partitioned"):
+            reader = self.spark.read.schema(schema.add(WRITE_COLUMN, "string"))
+            return reader.option("basePath", self._folder.path(name)).parquet(*paths).drop(WRITE_COLUMN)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(StoreState):
@@ -81,7 +110,7 @@ class Transaction(StoreState):
         The paths must include their scheme. Columns of ``schema`` that the files lack read as null.
         """
         given = set(paths)
-        for file in map(_plain_path, self.spark.read.schema(schema).parquet(*paths).inputFiles()):
+        for file in map(plain_path, self.spark.read.schema(schema).parquet(*paths).inputFiles()):
             if file not in given and _parent(file) not in given:
                 raise ValueError(f"{name} is partitioned into subfolders, so it must be copied, not adopted")
         self.tables[name] = {"schema": schema.jsonValue(), "paths": list(paths)}
@@ -93,11 +122,31 @@ class Transaction(StoreState):
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored. A partitioned table can only be replaced."""
+        """Make ``rows`` the whole table and return it as stored."""
         paths = [self._write(name, rows, partition_by, options)]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "paths": paths, "partitioned": bool(partition_by)}
         return self.read(name)
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[str], options: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Put ``rows``, which lie in them, in the place of some partitions. All other files stay where they are."""
+        replaced = {(column, value) for value in values}
+        if replaced:
+            kept = [folder for partition, folder in self.partitions(name).items() if partition not in replaced]
+            paths = [*map(self._relative, kept), self._write(name, rows, [column], options)]
+            self.tables[name] = {**self.tables[name], "paths": paths}
+        return self.read(name)
+
+    def replace_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
+        """Make ``rows`` the whole table, in buckets. Only readers that go through the catalog know of them."""
+        target, draft = self._new_folder(f"{name}/"), f"default.draft_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets.count, buckets.key).write.bucketBy(buckets.count, buckets.key)
+        # Spark writes buckets only for a named table. With a path it is external, so its files outlive the name.
+        writer.sortBy(*buckets.order).saveAsTable(draft, "parquet", path=self._folder.path(target))
+        self.spark.sql(f"DROP TABLE {draft}")
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "paths": [target], "buckets": buckets}
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if it is absent, and return just them as stored."""
         if name not in self:
@@ -112,10 +161,10 @@ class Transaction(StoreState):
         files and returns the rows to store in their place.
         """
         hits = affected(self.read(name).select("*", "_metadata")).select("_metadata.file_path").distinct()
-        touched = {_plain_path(hit.file_path) for hit in hits.collect()}
+        touched = {plain_path(hit.file_path) for hit in hits.collect()}
         # A folder that loses a file is listed by its remaining files from now on.
         opened = set(map(_parent, touched)) & set(self.paths(name))
-        their_files = sorted(map(_plain_path, self._scan(name, sorted(opened)).inputFiles()))
+        their_files = sorted(map(plain_path, self._scan(name, sorted(opened)).inputFiles()))
         kept = [path for path in (*self.paths(name), *their_files) if path not in touched and path not in opened]
         self._extend(name, kept, update(self._scan(name, sorted(touched))))
 
@@ -148,13 +197,12 @@ class Transaction(StoreState):
             self._folder.discard(self._written.pop())
 
     def _extend(self, name: str, kept: Sequence[str], rows: DataFrame) -> None:
-        if self.tables[name].get("partitioned"):
-            raise ValueError(f"{name} is partitioned and can only be replaced whole")
+        if self.tables[name].get("partitioned") or self.buckets(name):
+            raise ValueError(f"{name} is partitioned or bucketed, so rows cannot be merged into it")
         schema = self._schema(name)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        paths = [path.removeprefix(self._folder.path("")) for path in kept]
-        paths.append(self._write(name, rows.select(*schema.names)))
+        paths = [*map(self._relative, kept), self._write(name, rows.select(*schema.names))]
         self.tables[name] = {**self.tables[name], "paths": paths}
 
     def _write(
@@ -164,11 +212,18 @@ class Transaction(StoreState):
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> str:
-        target = self._folder.new_name(f"{name}/")
-        self._written.append(target)
+        target = self._new_folder(f"{name}/{WRITE_COLUMN}=" if partition_by else f"{name}/")
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(self._folder.path(target))
         return target
 
+    def _new_folder(self, prefix: str) -> str:
+        target = self._folder.new_name(prefix)
+        self._written.append(target)
+        return target
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(self._folder.path(""))
+
 
 class TableStore:
     """A folder of tables with atomic commits over any number of them."""
@@ -233,7 +288,7 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _plain_path(uri: str) -> str:
+def plain_path(uri: str) -> str:
     """Spark reports files as escaped URIs in two spellings, but reads them by plain path."""
     return unquote(uri).replace(":///", ":/", 1)
 

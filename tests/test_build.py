@@ -25,6 +25,7 @@ from branchtally.serving.views import EXECUTIVE_TREND, View, publish_views, reco
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.store import TableStore
 from tests.comparison import assert_matches_sql, run_sql
+from tests.plans import scan_metric
 from tests.tables import frame, loan, repayment, rows_of
 
 
@@ -165,6 +166,8 @@ def test_the_catalog_shows_each_model_as_its_definition_has_it(spark, awkward, a
         if layer == "marts" and model != "dim_date":
             expected.append((layer, model, "loaded_at", "timestamp", len(rows), 0))
     assert rows_of(column_listing(spark.newSession())) == sorted(expected)
+    one_month = spark.newSession().sql("SELECT * FROM by_month.fact_repayment WHERE month_start_date = '2026-02-01'")
+    assert scan_metric(one_month, "numPartitions") == 1 < len(built.state().partitions("fact_repayment"))
 
 
 def test_sql_names_and_declared_views_follow_only_finished_builds(spark, folder_of, store, tmp_path, monkeypatch):
