@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.analytics import insurance, lending, people
+from branchtally.analytics import insurance, lending, loan_states, people
 from branchtally.clock import DEFAULT_RUN_DATE, Calendar
 from branchtally.operators.history import VALID_FROM
 from branchtally.operators.snapshots import history_with_deletes, snapshot_changes
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID, is_matched
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.files import ParquetTables
-from branchtally.sources.schemas import CUSTOMERS
+from branchtally.sources.schemas import CUSTOMERS, LOAN_CHANGES, LOANS, REPAYMENT_EVENTS
 
 CUSTOMER_DETAILS = ("national_id", "phone_number", "full_name", "email", "primary_branch_id")
 
@@ -68,6 +68,12 @@ def customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.positions(Warehouse.over_folder(spark, data_dir).keep_newest_people())
 
 
+def loan_state_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repayment event with the branch, principal and status that its loan had when it was paid."""
+    folder = ParquetTables(spark, data_dir)
+    return loan_states.state_at_payment(*(folder.read(spec.name) for spec in (REPAYMENT_EVENTS, LOAN_CHANGES, LOANS)))
+
+
 def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications followed through to funding, per branch and month of application."""
     warehouse = Warehouse.over_folder(spark, data_dir)

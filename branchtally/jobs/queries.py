@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from branchtally.clock import DEFAULT_LOAD_DATE, DEFAULT_RUN_DATE, LogicalDate
 from branchtally.functions.amounts import total_or_zero
 from branchtally.jobs import backfill, build, current_state, incremental, layout, model_catalog, policy_extract
-from branchtally.jobs.ingest import adopt_landing
+from branchtally.jobs.ingest import adopt_landing, copy_landing
+from branchtally.jobs.loan_book import statements, store_loan_book
 from branchtally.jobs.refresh import publish
 from branchtally.operators.frames import newest, stack
 from branchtally.operators.history import VALID_FROM, VALID_TO
@@ -77,7 +78,7 @@ def publish_declared_views(
     warehouse, store = Warehouse.over_folder(spark, data_dir, run_date), TableStore.temporary(spark)
     with store.transaction() as changes:
         changes.replace(declaration.table, warehouse.read(f"{declaration.schema}.{declaration.table}"))
-    model_catalog.register_model(warehouse.landing, store.state(), declaration.table)
+    model_catalog.register_models(warehouse.landing, store.state(), [declaration.table])
     return declaration.publish(spark)[declaration.views[0].name]
 
 
@@ -95,6 +96,17 @@ def write_clustered_facts(spark: SparkSession, data_dir: str, run_date: date = D
     return layout.partition_summary(store)
 
 
+def loan_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store loans and repayments in buckets by loan, and give every repayment its place and balance in the statement."""
+    store_loan_book(ParquetTables(spark, data_dir), TableStore.temporary(spark))
+    return statements(spark)
+
+
+def copy_landing_checked(spark: SparkSession, data_dir: str, scan_time: LogicalDate = DEFAULT_RUN_DATE) -> DataFrame:
+    """Copy the landing tables, and report the row counts and row checks that the writes measured on the way."""
+    return copy_landing(ParquetTables(spark, data_dir), TableStore.temporary(spark), scan_time)
+
+
 def backfill_mart(
     spark: SparkSession, data_dir: str, logical_dates: Sequence[LogicalDate] = DEFAULT_BACKFILL_DATES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from branchtally.clock import LogicalDate, load_stamp
 from branchtally.jobs.build import build, expose_mart
-from branchtally.jobs.ingest import ingest
+from branchtally.jobs.ingest import ingest, landed_rows
 from branchtally.jobs.quarantine import Screen, incomplete_rows, ingest_screened
 from branchtally.jobs.steps import Role, RunReport, Step, run_steps
 from branchtally.operators.checks import count_failures
@@ -51,11 +51,14 @@ class Refresh:
         )
 
     def carry_forward(self, full_refresh: bool = False) -> RunReport:
-        """Land the day's rows, with incomplete ones quarantined, bring the models up to date and test them."""
+        """Land the day's rows, with incomplete ones quarantined, bring the models up to date and test them.
+
+        Of the facts, only the months that the day's rows affect are written again.
+        """
         return self._run(
             "carry_forward",
             Step("ingest", Role.WRITE, lambda: self._ingest(incomplete_rows)),
-            Step("build", Role.WRITE, lambda: self._build(full_refresh, serve=True)),
+            Step("build", Role.WRITE, lambda: self._build(full_refresh, serve=True, keep_unchanged=True)),
             Step("mart_tests", Role.TEST, self._test_marts),
         )
 
@@ -91,10 +94,11 @@ class Refresh:
             ingest_screened(self._sources, self._landing, self._stamp, screen)
         else:
             ingest(self._sources, self._landing, self._stamp)
-        return _total_rows({name: self._landing.read(name) for name in LANDING})
+        return landed_rows(self._landing.state())
 
-    def _build(self, full_refresh: bool, serve: bool) -> int:
-        warehouse = build(self._landing.state(), self._store, self._stamp.date(), full_refresh, serve, register=True)
+    def _build(self, full_refresh: bool, serve: bool, keep_unchanged: bool = False) -> int:
+        landing, day = self._landing.state(), self._stamp.date()
+        warehouse = build(landing, self._store, day, full_refresh, serve, register=True, keep_unchanged=keep_unchanged)
         return _total_rows({model: warehouse.read(model) for model in LAYER_OF})
 
     def _check_history(self) -> int:

@@ -15,9 +15,11 @@ from pyspark.sql.types import IntegralType, TimestampType
 from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.functions.amounts import TOTAL_TYPE, total
 from branchtally.operators.frames import literal_structs, stack
-from branchtally.operators.history import VALID_TO, with_next_start
+from branchtally.operators.history import VALID_FROM, VALID_TO, with_next_start
 
 Reader = Callable[[str], DataFrame]
+# A table, and the SQL condition that its rows must meet, if any.
+Selection = tuple[str, str | None]
 
 
 class ChecksFailed(Exception):
@@ -48,15 +50,21 @@ class Rule:
     at_least: float | None = None
     below: float | None = 1
 
+    @property
+    def takes_one_pass(self) -> bool:
+        """Whether the number can be found without a shuffle."""
+        return not (self.key or self.violations or self.measure.startswith("count(DISTINCT"))
+
 
 @dataclass(frozen=True)
 class Check:
-    """A rule applied to a table, and the names it is reported under."""
+    """A rule applied to a table, or to its rows ``where`` a SQL condition holds, and the names it is reported under."""
 
     table: str
     name: str
     column: str
     rule: Rule
+    where: str | None = None
 
 
 def no_rows_where(condition: str) -> Rule:
@@ -111,10 +119,10 @@ def references(column: str, parent: str, parent_column: str) -> Rule:
     return Rule(key=KeyRule((column,), parent, (parent_column,)))
 
 
-def no_overlap(key: str) -> Rule:
+def no_overlap(key: str, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> Rule:
     """Counts versions that end after the key's next version starts. One without an end is not counted."""
-    overlaps = f"{VALID_TO} > next_valid_from_ts"
-    return Rule(violations=lambda rows: with_next_start(rows, key).where(overlaps))
+    windows, overlaps = (key, f"{valid_from} AS {VALID_FROM}", f"{valid_to} AS {VALID_TO}"), f"{VALID_TO} > next_valid_from_ts"
+    return Rule(violations=lambda rows: with_next_start(rows.selectExpr(*windows), key).where(overlaps))
 
 
 def _unlisted(column: str, allowed: Sequence[str]) -> str:
@@ -131,12 +139,21 @@ def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:
     Returns ``table_name``, ``check_name``, ``column_name``, ``rows_tested``, ``observed`` and ``passed``. A
     check that observes null, like the minimum of an empty table, fails.
     """
-    read = cache(read)
-    by_table: dict[str, dict[int, Rule]] = defaultdict(dict)
+
+    @cache
+    def selected(selection: Selection) -> DataFrame:
+        table, where = selection
+        return read(table) if where is None else read(table).where(where)
+
+    by_table: dict[Selection, dict[int, Rule]] = defaultdict(dict)
     for number, check in enumerate(checks):
-        by_table[check.table][number] = check.rule
-    parts = [part for table, rules in by_table.items() for part in _observations(read(table), rules)]
-    observations = stack([*parts, *_key_observations(read, checks)])
+        by_table[check.table, check.where][number] = check.rule
+    parts = [part for table, rules in by_table.items() for part in _observations(selected(table), rules)]
+    return judged(stack([*parts, *_key_observations(selected, checks)]), checks)
+
+
+def judged(observations: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The report of ``run_checks``, from rows with a check's ``number``, ``rows_tested`` and part of ``observed``."""
     declared = literal_structs(
         [
             {
@@ -180,24 +197,25 @@ def _observations(rows: DataFrame, rules: dict[int, Rule]) -> list[DataFrame]:
     ]
 
 
-def _key_observations(read: Reader, checks: Sequence[Check]) -> list[DataFrame]:
+def _key_observations(read: Callable[[Selection], DataFrame], checks: Sequence[Check]) -> list[DataFrame]:
     """What all key rules observe, from one count per value.
 
     A *domain* is a table's key. Its own rows use a value in role 0, and each column that refers to it in another role.
     A value repeats if role 0 counts more than one row, and is an orphan if that counts none.
     """
-    domains: dict[tuple[str, tuple[str, ...]], list[tuple[str, tuple[str, ...]]]] = {}
+    domains: dict[tuple[Selection, tuple[str, ...]], list[tuple[Selection, tuple[str, ...]]]] = {}
     measures = []
     for number, check in enumerate(checks):
         if key := check.rule.key:
-            owner = (key.parent, key.parent_columns) if key.parent else (check.table, key.columns)
+            user = ((check.table, check.where), key.columns)
+            owner = ((key.parent, None), key.parent_columns) if key.parent else user
             roles = domains.setdefault(owner, [owner])
             counted = f"domain = {list(domains).index(owner)}"
             if key.ignores_null:
                 counted += " AND (id IS NOT NULL OR text IS NOT NULL)"
             if key.parent:
                 measures.append(f"{number}, sum(if({counted} AND role_0 = 0, role_{len(roles)}, 0))")
-                roles.append((check.table, key.columns))
+                roles.append(user)
             else:
                 measures.append(f"{number}, count_if({counted} AND role_0 > 1)")
     if not measures:

@@ -90,6 +90,15 @@ def first_after(events: DataFrame, candidates: DataFrame, keys: Sequence[str], a
     return lookup_join(events, answers, [*keys, at], "left")
 
 
+def with_successor(events: DataFrame, key: str, at: str) -> DataFrame:
+    """Add ``next_start``: the key's next instant. Instants are unique per key. ``events`` is read more than once."""
+    placed = _with_blocks(events, F.unix_micros(at))
+    firsts = placed.groupBy(key, "_block").agg(F.min(at).alias("_first"))
+    beyond = firsts.select(key, "_block", _next_value(F.col("_first"), [key], "_block").alias("_far"))
+    near = F.lead(at).over(Window.partitionBy(key, "_block").orderBy(at))
+    return placed.join(beyond, [key, "_block"]).select(*events.columns, F.coalesce(near, "_far").alias("next_start"))
+
+
 def running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
     """Add ``running_total``: the sum of ``value`` up to each row, by a numeric ``order`` over the whole table.
 

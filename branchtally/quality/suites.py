@@ -74,7 +74,7 @@ def run_mart_tests(models: Tables) -> DataFrame:
 
 def scan_landing(landing: Tables, scan_time: datetime) -> DataFrame:
     """Measure landing's completeness, duplicates, validity, minimum amounts and freshness at ``scan_time``."""
-    checks = [check for spec in LANDING.values() for check in _scan_checks(spec, scan_time)]
+    checks = [check for spec in LANDING.values() for check in scan_checks(spec, scan_time)]
     return run_checks(landing.read, checks).drop("rows_tested")
 
 
@@ -146,7 +146,7 @@ def _mart_tests() -> Iterator[Check]:
         yield Check(model, "no_overlap", history.key, rules.no_overlap(history.key))
 
 
-def _scan_checks(spec: TableSpec, scan_time: datetime) -> Iterator[Check]:
+def scan_checks(spec: TableSpec, scan_time: datetime) -> Iterator[Check]:
     yield Check(spec.name, "freshness", "loaded_at", rules.fresh("loaded_at", scan_time, MAX_LOAD_AGE))
     if spec.snapshot:
         yield Check(spec.name, "duplicate", spec.id_column, rules.unique_combination(*spec.key))

@@ -45,7 +45,9 @@ class ParquetTables:
         return [self._folder.path(f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema, which also saves inferring one."""
+        """The table with its declared schema, which also saves inferring one, or else as it is found."""
+        if name not in self._specs and name in self:
+            return self.spark.read.parquet(*self.paths(name))
         return self.spark.read.schema(self._specs[name].schema).parquet(*self.paths(name))
 
     def as_found(self, names: Iterable[str]) -> dict[str, DataFrame]:
