@@ -10,6 +10,7 @@ from branchtally.clock import DEFAULT_FEED_DATE, DEFAULT_RUN_DATE
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.store import TableStore
+from branchtally.streaming.audit import FeedAudit
 from branchtally.streaming.claims import LandClaims
 from branchtally.streaming.job import StreamJob
 from branchtally.streaming.live_mart import LiveMart
@@ -63,6 +64,13 @@ def stream_feeds_to_mart(spark: SparkSession, data_dir: str, run_date: date = DE
     return LiveMart(folder, TableStore.temporary(spark), run_date).catch_up(folder.stream)
 
 
+def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the three raw feeds, and total the audit log: rows, failed row checks, least amount and newest time."""
+    audit = FeedAudit(TableStore.temporary(spark))
+    audit.run(ParquetTables(spark, data_dir).stream)
+    return audit.totals()
+
+
 def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     folder = ParquetTables(spark, data_dir)
     return job(Warehouse(folder, run_date)).catch_up(folder.stream(job.feed.name), TableStore.temporary(spark))

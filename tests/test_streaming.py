@@ -12,9 +12,11 @@ from branchtally.operators import merge
 from branchtally.plans.warehouse import MART, Warehouse
 from branchtally.sources.files import ParquetTables
 from branchtally.streaming import job as job_module
+from branchtally.streaming.audit import RAW, AuditedLoad, FeedAudit
 from branchtally.streaming.catalog import STREAM_JOBS
 from branchtally.streaming.claims import LandClaims, parse_messages
-from branchtally.streaming.live_mart import LiveMart
+from branchtally.streaming.live_mart import INSURED_BORROWERS, LiveMart
+from branchtally.streaming.progress import ProgressLog
 from branchtally.streaming.repayments import LandRepayments
 from tests.comparison import assert_matches_sql
 from tests.tables import frame, rows_of, write_table
@@ -73,14 +75,48 @@ def test_the_live_mart_follows_loads_and_survives_a_stop(awkward, awkward_dir, d
         LiveMart(awkward, store, DEFAULT_FEED_DATE).catch_up(stop_at_the_claims)
     landed = definition("branch_monthly_performance", {"run_day": f"SELECT DATE '{DEFAULT_FEED_DATE}' AS run_date"})
     assert_matches_sql(store.read(MART), landed, awkward_dir)
-    policies = store.state().paths("monthly_active_policies")
+    policies = store.state().paths(INSURED_BORROWERS)
 
     live = LiveMart(awkward, store, DEFAULT_FEED_DATE)
     mart = live.catch_up(lambda feed: deliver(feed, 0, 1, 2))
     assert_matches_sql(mart, definition("stream_feeds_to_mart"), awkward_dir)
     stored = store.state().tables
     live.catch_up(deliver)
-    assert store.state().tables == stored and store.state().paths("monthly_active_policies") == policies
+    assert store.state().tables == stored and store.state().paths(INSURED_BORROWERS) == policies
+
+
+def test_the_audit_has_every_row_and_batch_once_across_a_crash(awkward, awkward_dir, deliver, store, monkeypatch):
+    audit, commit, seen_meanwhile = FeedAudit(store), AuditedLoad._commit, []
+
+    def crash_before_spark_learns_of_the_commit(load, *arguments):
+        commit(load, *arguments)
+        if load.name == "repayment_events":
+            seen_meanwhile.extend(rows_of(FeedAudit(store).log(), "feed", "batch_id"))
+            raise OSError
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="OSError"):
+        patched.setattr(AuditedLoad, "_commit", crash_before_spark_learns_of_the_commit)
+        audit.run(lambda feed: deliver(feed, 0), interval="1 second")
+    assert ("repayment_events", 0) in seen_meanwhile and not store.spark.streams.active
+    for _ in range(2):
+        audit.run(lambda feed: deliver(feed, 1, 2))
+
+    assert_matches_sql(audit.totals(), definition("stream_load_audit"), awkward_dir)
+    assert all("audit_log" in file for file in audit.totals().inputFiles())
+    feeds = ("claim_messages", "loan_changes", "repayment_events")
+    batches = [(feed, batch) for feed in feeds for batch in range(3)]
+    assert rows_of(audit.log().where("duration_ms > 0"), "feed", "batch_id") == batches
+    assert rows_of(ProgressLog(store).read(), "job", "batch_id") == batches
+    unbroken = audit.batches().where("batch_id > 0 AND rows_read = row_count AND trigger_ms >= duration_ms")
+    assert unbroken.dropna(subset="started_at").count() == 6
+    for feed in feeds:
+        assert rows_of(audit.store_of(feed).read(RAW)) == rows_of(awkward.read(feed))
+
+
+def test_silent_feeds_have_their_rows_in_the_audit(empty_dir, deliver, store):
+    audit = FeedAudit(store)
+    audit.run(deliver)
+    assert_matches_sql(audit.totals(), definition("stream_load_audit"), empty_dir)
 
 
 def test_a_feed_that_never_delivered_gives_an_empty_result(awkward, deliver, store):
