@@ -15,27 +15,34 @@ from branchtally.clock import load_stamp
 from branchtally.jobs import current_state, incremental
 from branchtally.jobs.backfill import backfill_mart
 from branchtally.jobs.build import build, model_row_counts, open_warehouse
-from branchtally.jobs.ingest import adopt_landing, ingest, land_database_table
+from branchtally.jobs.ingest import adopt_landing, copy_landing, ingest, land_database_table
+from branchtally.jobs.loan_book import register_loan_book, statements, store_loan_book
 from branchtally.jobs.model_catalog import column_listing, register_models
 from branchtally.jobs.policy_extract import merge_extract
 from branchtally.jobs.quarantine import QUARANTINES, destinations, ingest_screened
 from branchtally.jobs.refresh import Refresh, publish
 from branchtally.jobs.steps import FAILED, SKIPPED, RunReport
+from branchtally.jobs.versioned_landing import land_load, read_table
 from branchtally.operators.checks import ChecksFailed, require_passed
-from branchtally.plans.warehouse import MART, Warehouse
+from branchtally.plans.warehouse import MART, AllTables, Warehouse
 from branchtally.quality import contracts, differences, suites
+from branchtally.quality.check_files import run_check_files
 from branchtally.registry import named_queries
 from branchtally.serving.declarations import Declaration
+from branchtally.serving.metric_files import evaluate_files
 from branchtally.serving.metrics import MetricRequest, evaluate
 from branchtally.serving.views import reconcile_totals
 from branchtally.session import build_session
 from branchtally.sources import schemas
+from branchtally.sources.contract_files import Contract
 from branchtally.sources.database import DEFAULT_READERS, Database, DatabaseTables
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, TableStore
+from branchtally.streaming.audit import FeedAudit
 from branchtally.streaming.catalog import STREAM_JOBS
 from branchtally.streaming.live_mart import LiveMart
+from branchtally.streaming.progress import ProgressLog
 
 log = logging.getLogger("branchtally")
 
@@ -66,9 +73,18 @@ OPTIONS = {
     "--last-day": {"type": date.fromisoformat, "help": "leave out everything after this day"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'; default: stop at the feed's end"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
+    "--built": {"dest": "warehouse", "help": "the store of built models; without it they are computed from landing"},
+    "--files": {"nargs": "+", "required": True, "help": "the YAML files that declare the checks, metrics or contracts"},
+    "--stamp": {"type": load_stamp, "help": "set loaded_at to this logical date; default: keep the load's own"},
+    "--version": {"help": "read the table as it was under this contract; default: the newest"},
+    "--quarantine": {"action": "store_true", "help": "read the rejected rows"},
+    "--buckets": {"type": int, "help": "how many buckets each table has; default: by the number of repayments"},
+    "--loans": {"nargs": "+", "type": int, "help": "only these loan ids"},
     "--output": {"help": "write all rows as Parquet to this new folder, instead of showing the first"},
     "logical_dates": {"nargs": "+", "type": load_stamp},
     "table": {},
+    "load": {"help": "a Parquet file or folder"},
+    "contract": {"help": "the YAML contract that the load was made under"},
     "statement": {},
     "declaration": {"help": "a YAML file that declares a source and views over it"},
     "model": {"help": "such as dim_branch or staging.stg_lending_loans"},
@@ -94,6 +110,26 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     adopt_landing(ParquetTables(spark, args.tables), TableStore(spark, args.landing))
 
 
+@command("copy-landing", "--tables", "--landing", "--logical-date")
+def _copy_landing(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a folder of earlier loads into a landing store, and check their rows on the way."""
+    return copy_landing(ParquetTables(spark, args.tables), TableStore(spark, args.landing), args.logical_date)
+
+
+@command("land", "load", "contract", "--store", "--stamp")
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Append a load to the table that a versioned contract file describes, with its bad rows quarantined."""
+    load = spark.read.parquet(args.load)
+    load = load.withColumn("loaded_at", F.lit(args.stamp)) if args.stamp else load
+    log.info("%s", land_load(load, args.contract, TableStore(spark, args.store)))
+
+
+@command("show-landed", "table", "--store", "--version", "--quarantine", "--output")
+def _show_landed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read all loads of a <schema>.<table> with versioned contracts as one table."""
+    return read_table(TableStore(spark, args.store).state(), args.table, args.version, args.quarantine)
+
+
 @command("ingest", "--sources", "--readers", "--landing", "--logical-date")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Copy the eight operational tables into landing."""
@@ -209,6 +245,19 @@ def _check_source_contracts(spark: SparkSession, args: Arguments) -> DataFrame:
     return contracts.contract_report(spark, _sources(spark, args).as_found(schemas.OPERATIONAL), schemas.OPERATIONAL)
 
 
+@command("check-contract-files", "--files", "--landing")
+def _check_contract_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hold tables to the contracts that files declare for them."""
+    specs = {contract.spec.name: contract.spec for contract in map(Contract.read, args.files)}
+    return contracts.contract_report(spark, _landing(spark, args).as_found(specs), specs)
+
+
+@command("run-checks", "--files", "--landing", "--built", "--logical-date", "--output")
+def _run_checks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the checks that files declare, on any landed tables, feeds and models."""
+    return run_check_files(_all_tables(spark, args, args.logical_date.date()).read, args.files, args.logical_date)
+
+
 @command("test-sources", "--landing")
 def _test_sources(spark: SparkSession, args: Arguments) -> DataFrame:
     """Test landing's keys, essential columns, status lists and references."""
@@ -269,12 +318,46 @@ def _fold_repayments(spark: SparkSession, args: Arguments) -> DataFrame:
     return incremental.fold_in_repayments(_landing(spark, args), TableStore(spark, args.store))
 
 
+@command("store-loan-book", "--landing", "--store", "--buckets")
+def _store_loan_book(spark: SparkSession, args: Arguments) -> None:
+    """Store loans and repayments so that joins by loan need no shuffle, and name them in the schema loan_book."""
+    store_loan_book(_landing(spark, args), TableStore(spark, args.store), buckets=args.buckets)
+
+
+@command("statements", "--store", "--loans", "--output")
+def _statements(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Draw up the statements of a stored loan book, with their running balances."""
+    register_loan_book(TableStore(spark, args.store).state())
+    return statements(spark).where(F.col("loan_id").isin(args.loans)) if args.loans else statements(spark)
+
+
 @command("stream", "job", "--tables", "--landing", "--warehouse", "--store", "--interval", "--max-files")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream job on a feed in the folder of tables."""
     job = STREAM_JOBS[args.job](_warehouse(spark, args))
     feed = ParquetTables(spark, args.tables).stream(job.feed.name, args.max_files)
-    job.start(feed, TableStore(spark, args.store), args.interval).awaitTermination()
+    store = TableStore(spark, args.store)
+    ProgressLog(store).follow({job.name: job.start(feed, store, args.interval)})
+
+
+@command("stream-progress", "--store", "--output")
+def _stream_progress(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the batches of a running or ended stream job, newest first, with their rows and durations."""
+    return ProgressLog(TableStore(spark, args.store)).read().sort(F.desc("started_at"))
+
+
+@command("stream-raw", "--tables", "--store", "--interval", "--max-files")
+def _stream_raw(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land the three raw feeds unchanged, with an audit record for every batch."""
+    feeds, audit = ParquetTables(spark, args.tables), FeedAudit(TableStore(spark, args.store))
+    audit.run(lambda name: feeds.stream(name, args.max_files), args.interval)
+    return audit.totals()
+
+
+@command("audit-log", "--store", "--output")
+def _audit_log(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the audit records of stream-raw, which may still be running."""
+    return FeedAudit(TableStore(spark, args.store)).batches().sort(F.desc("batch_id"), "feed")
 
 
 @command("stream-mart", "--tables", "--landing", "--store", "--run-date", "--max-files", "--output")
@@ -304,9 +387,14 @@ SLICE_OPTIONS = ("--by", "--grain", "--where", "--first-day", "--last-day")
 @command("metrics", "metrics", "--landing", "--warehouse", *SLICE_OPTIONS, "--output")
 def _metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate declared metrics over the built warehouse."""
-    wanted = {attribute: values for attribute, *values in args.where}
-    request = MetricRequest(args.metrics, args.by, args.grain, wanted, args.first_day, args.last_day)
-    return evaluate(_warehouse(spark, args), request)
+    return evaluate(_warehouse(spark, args), _metric_request(args))
+
+
+@command("metric-files", "metrics", "--files", "--landing", "--built", "--run-date", *SLICE_OPTIONS, "--output")
+def _metric_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Evaluate metrics that files declare, over any landed tables and models."""
+    tables = _all_tables(spark, args, args.run_date or load_stamp().date())
+    return evaluate_files(tables, args.files, _metric_request(args))
 
 
 @command("query", "name", "--tables", "--run-date", "--output")
@@ -327,6 +415,15 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return open_warehouse(_landing(spark, args), TableStore(spark, args.warehouse))
 
 
+def _all_tables(spark: SparkSession, args: Arguments, run_date: date) -> AllTables:
+    return AllTables(_warehouse(spark, args) if args.warehouse else Warehouse(_landing(spark, args), run_date))
+
+
+def _metric_request(args: Arguments) -> MetricRequest:
+    wanted = {attribute: values for attribute, *values in args.where}
+    return MetricRequest(args.metrics, args.by, args.grain, wanted, args.first_day, args.last_day)
+
+
 def _register(spark: SparkSession, args: Arguments) -> None:
     register_models(_landing(spark, args), TableStore(spark, args.warehouse).state())
 

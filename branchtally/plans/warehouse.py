@@ -27,6 +27,19 @@ LAYERS = {
 }
 LAYER_OF = {model: layer for layer, models in LAYERS.items() for model in models}
 
+# The prefixed names by which declaration files may also refer to models.
+MODEL_ALIASES = {
+    "int_customer_identity_resolution": "identity_resolution",
+    "int_customer_360": "customer_360",
+    "int_daily_loan_cashflow": "daily_loan_cashflow",
+    "int_policy_claim_summary": "policy_claim_summary",
+    "fct_loan_disbursement": "fact_disbursement",
+    "fct_repayment": "fact_repayment",
+    "fct_policy": "fact_policy",
+    "fct_claim": "fact_claim",
+    "mart_branch_monthly_performance": MART,
+}
+
 
 def _staged(spec: schemas.TableSpec) -> property:
     return property(lambda warehouse: warehouse.read(staging.model_name(spec)), doc=f"Staged {spec.name}.")
@@ -197,3 +210,15 @@ class Warehouse:
         return mart.assemble(
             disbursements, self.monthly_repayments, self.monthly_active_policies, claims, self.monthly_cross_sell
         )
+
+
+class AllTables:
+    """What declaration files can name: a warehouse's models, and any table where its landing tables lie."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self._warehouse = warehouse
+
+    def read(self, name: str) -> DataFrame:
+        name = MODEL_ALIASES.get(name, name)
+        return self._warehouse.read(name) if name in LAYER_OF else self._warehouse.landing.read(name)

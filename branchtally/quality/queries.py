@@ -6,13 +6,16 @@ line turn a failed check into an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.clock import DEFAULT_RUN_DATE, LogicalDate, load_stamp
-from branchtally.plans.warehouse import Warehouse
+from branchtally.clock import DEFAULT_FEED_DATE, DEFAULT_RUN_DATE, LogicalDate, load_stamp
+from branchtally.plans.warehouse import AllTables, Warehouse
 from branchtally.quality import audits, contracts, differences, monitoring, records, suites
+from branchtally.quality.check_files import FEED_CHECKS, run_check_files
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import EXPORTS, FEEDS, LANDING, POLICIES, POLICY_EXTRACT, REPAYMENTS
 
@@ -34,6 +37,16 @@ def landing_quality_scan(
     return suites.scan_landing(ParquetTables(spark, data_dir), load_stamp(scan_time))
 
 
+def run_declared_checks(
+    spark: SparkSession,
+    data_dir: str,
+    check_files: Sequence[str | Path] = (FEED_CHECKS,),
+    scan_time: LogicalDate = DEFAULT_FEED_DATE,
+) -> DataFrame:
+    """The result of each check that some files declare, by default those on the raw loan and repayment feeds."""
+    return run_check_files(AllTables(Warehouse.over_folder(spark, data_dir)).read, check_files, load_stamp(scan_time))
+
+
 def validate_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing table against its contract, and the raw policy extract against the policy table's."""
     folder = ParquetTables(spark, data_dir)

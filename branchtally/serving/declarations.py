@@ -6,7 +6,6 @@ optionally a ``type``, which must be ``view``. In the SQL, ``{source_relation}``
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,12 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.serving.views import View, publish_views
 from branchtally.sources.catalog import qualified
-
-try:
-    from yaml import safe_load as parse
-except ImportError:
-    # Without PyYAML, a declaration must keep to the part of YAML that is also JSON.
-    parse = json.loads
+from branchtally.sources.yaml_files import read_mapping
 
 SEMANTIC_SCHEMA = "semantic"
 CLAIM_VIEWS = Path(__file__).with_name("claim_views.yml")
@@ -34,7 +28,7 @@ class Declaration:
     @classmethod
     def read(cls, path: str | Path) -> Declaration:
         """Raises ``ValueError`` if the file lacks a source or a list of artifacts."""
-        match parse(Path(path).read_text(encoding="utf-8")):
+        match read_mapping(path):
             case {"source": {"schema": str(schema), "table": str(table)}, "artifacts": [*listed]} if schema and table:
                 return cls(schema, table, tuple(map(_view, listed)))
         raise ValueError(f"{path} needs a source with a schema and a table, and a list of artifacts")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from branchtally.functions.dates import GRAINS, period_start, utc_date
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.plans.mart import MONTH
-from branchtally.serving.semantics import ENTITIES, METRICS, Entity, Metric, Ratio, Total
+from branchtally.serving.semantics import BUILT_IN, Entity, Formula, Metric, Ratio, SemanticLayer, Total, totals_of
 from branchtally.sources.files import Tables
 
 PERIOD = "period_start"
@@ -37,6 +38,7 @@ class MetricRequest:
         where: For each attribute, the value it must have, a list of values, or a function of its column.
         first_day, last_day: Inclusive bounds on each entity's own time column.
         unlinked: The text to show in place of null, as where a link leads to no row.
+        layer: Where names are looked up.
     """
 
     metrics: Sequence[str | Metric]
@@ -46,17 +48,18 @@ class MetricRequest:
     first_day: date | None = None
     last_day: date | None = None
     unlinked: str | None = None
+    layer: SemanticLayer = BUILT_IN
 
     def resolved_metrics(self) -> list[Metric]:
         if not self.metrics:
             raise ValueError("a request needs at least one metric")
-        return [_declared(metric) for metric in self.metrics]
+        return [_declared(metric, self.layer.metrics) for metric in self.metrics]
 
     def totals_by_entity(self) -> dict[Entity, dict[str, Total]]:
         """The totals that the metrics are made of, by name, under the entity that each is summed over."""
         totals: dict[Entity, dict[str, Total]] = {}
         for metric in self.resolved_metrics():
-            for part in (metric.numerator, metric.denominator) if isinstance(metric, Ratio) else (metric,):
+            for part in totals_of(metric):
                 totals.setdefault(part.entity, {})[part.name] = part
         return totals
 
@@ -68,56 +71,92 @@ def evaluate(models: Tables, request: MetricRequest) -> DataFrame:
     multiply another. A total is null in a group where its entity has no row.
     """
     keys = [*([PERIOD] if request.grain else []), *request.by]
+    by_entity = request.totals_by_entity()
     partials = stack(
         _partial_totals(models, entity, list(totals.values()), request).select(*keys, *totals)
-        for entity, totals in request.totals_by_entity().items()
+        for entity, totals in by_entity.items()
     )
     if request.unlinked is not None:
-        partials = partials.fillna(request.unlinked)
-    return partials.groupBy(*keys).agg(*(rolled_up(metric).alias(metric.name) for metric in request.resolved_metrics()))
+        partials = partials.fillna(request.unlinked, keys)
+    sums = (rolled_up(part).alias(name) for totals in by_entity.values() for name, part in totals.items())
+    rows = reduce(_with_metric, request.resolved_metrics(), partials.groupBy(*keys).agg(*sums))
+    return rows.select(*keys, *(metric.name for metric in request.resolved_metrics()))
 
 
-def rolled_up(metric: Metric) -> Column:
+def rolled_up(metric: Total | Ratio) -> Column:
     """The aggregate that gives a metric from partial totals held in columns of their own names."""
     if isinstance(metric, Ratio):
         return safe_ratio(rolled_up(metric.numerator), rolled_up(metric.denominator))
-    return total(metric.name) if metric.is_money else F.sum(metric.name)
+    if metric.aggregate in ("count_distinct", "min", "max"):
+        return getattr(F, metric.aggregate)(metric.name)
+    return total(metric.name) if metric.is_money and metric.aggregate == "sum" else F.sum(metric.name)
 
 
-def _declared(metric: str | Metric) -> Metric:
-    if isinstance(metric, str) and metric not in METRICS:
-        raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
-    return METRICS[metric] if isinstance(metric, str) else metric
+def _with_metric(rows: DataFrame, metric: Metric) -> DataFrame:
+    """Add a metric's column, and first those of its inputs, to rows that have all totals."""
+    if metric.name in rows.columns:
+        return rows
+    if isinstance(metric, Ratio):
+        parts = metric.numerator, metric.denominator
+        return reduce(_with_metric, parts, rows).withColumn(metric.name, safe_ratio(*(F.col(p.name) for p in parts)))
+    return _with_formula(reduce(_with_metric, metric.inputs.values(), rows), metric)
+
+
+def _with_formula(rows: DataFrame, formula: Formula) -> DataFrame:
+    """The formula sees its inputs and no other column."""
+    divides = "/" in formula.sql or "divide" in formula.sql.lower()
+    inputs = (
+        (F.col(part.name).cast("double") if divides else F.col(part.name)).alias(alias)
+        for alias, part in formula.inputs.items()
+    )
+    scope = rows.select(F.struct("*").alias("_row"), *inputs)
+    return scope.select("_row", F.expr(formula.sql).alias(formula.name)).select("_row.*", formula.name)
+
+
+def _declared(metric: str | Metric, metrics: Mapping[str, Metric]) -> Metric:
+    if isinstance(metric, str) and metric not in metrics:
+        raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(metrics)}")
+    return metrics[metric] if isinstance(metric, str) else metric
 
 
 def _partial_totals(models: Tables, entity: Entity, totals: Sequence[Total], request: MetricRequest) -> DataFrame:
-    """An entity's totals with the requested attributes. They are summed by link key before any join."""
-    rows = _in_time_range(_rows(models, entity), entity.time, request)
+    """An entity's totals with the requested attributes. They are summed by link key before any join.
+
+    Distinct values cannot be counted in parts, so they stay in the grouping until the end.
+    """
+    rows = _in_time_range(entity.rows(models), entity, request)
     paths = {attribute: attribute.split("__") for attribute in (*request.by, *request.where)}
-    columns, follow_links = _reach(models, entity, rows, paths)
+    columns, follow_links = _reach(models, request.layer, entity, rows, paths)
     if request.grain:
         columns.append(period_start(_day(rows, entity.time), request.grain).alias(PERIOD))
         if GRAINS.index(request.grain) < GRAINS.index(entity.finest_grain):
             raise ValueError(f"{entity.name} is kept by {entity.finest_grain}, not by {request.grain}")
-    sums = ((F.sum(part.column) if part.column else F.count("*")).alias(part.name) for part in totals)
+    sums = [F.count("*").alias("_rows")]
+    for part in totals:
+        value = F.col(part.column) if part.column else F.lit(1)
+        value = value if part.where is None else F.when(F.expr(part.where), value)
+        if part.aggregate == "count_distinct":
+            columns.append(value.alias(part.name))
+        else:
+            sums.append(getattr(F, part.aggregate)(value).alias(part.name))
     partials = follow_links(rows.groupBy(*columns).agg(*sums))
     for attribute, wanted in request.where.items():
         partials = partials.where(_condition(F.col(attribute), wanted))
     return partials
 
 
-def _in_time_range(rows: DataFrame, time: str, request: MetricRequest) -> DataFrame:
+def _in_time_range(rows: DataFrame, entity: Entity, request: MetricRequest) -> DataFrame:
     """Stored facts are partitioned by the month of their time column, so that is bounded too."""
     if not (request.first_day or request.last_day):
         return rows
     first_day, last_day = request.first_day or date.min, request.last_day or date.max
-    if MONTH in rows.columns:
+    if MONTH in rows.columns and not entity.expressions:
         rows = rows.where(F.col(MONTH).between(str(first_day.replace(day=1)), str(last_day)))
-    return rows.where(_day(rows, time).between(str(first_day), str(last_day)))
+    return rows.where(_day(rows, entity.time).between(str(first_day), str(last_day)))
 
 
 def _reach(
-    models: Tables, entity: Entity, rows: DataFrame, paths: Mapping[str, Sequence[str]]
+    models: Tables, layer: SemanticLayer, entity: Entity, rows: DataFrame, paths: Mapping[str, Sequence[str]]
 ) -> tuple[list[Column], Callable[[DataFrame], DataFrame]]:
     """The columns to take from an entity's rows, and the joins that then add its linked attributes."""
     columns = []
@@ -134,19 +173,23 @@ def _reach(
 
     def follow_links(linked: DataFrame) -> DataFrame:
         for link, further in beyond.items():
-            target = ENTITIES[link]
-            target_rows = _rows(models, target)
-            target_columns, follow_further = _reach(models, target, target_rows, further)
-            lookup = follow_further(target_rows.select(F.col(target.key).alias(f"_{link}"), *target_columns))
+            target = layer.entities[link]
+            target_rows = target.rows(models)
+            target_columns, follow_further = _reach(models, layer, target, target_rows, further)
+            lookup = target_rows.select(F.col(target.key).alias(f"_{link}"), *target_columns)
+            lookup = follow_further(_one_row_per_key(lookup, target) if target.expressions else lookup)
             linked = lookup_join(linked, lookup, f"_{link}", "left").drop(f"_{link}")
         return linked
 
     return columns, follow_links
 
 
-def _rows(models: Tables, entity: Entity) -> DataFrame:
-    rows = models.read(entity.model)
-    return rows.where(F.col(entity.only)) if entity.only else rows
+def _one_row_per_key(lookup: DataFrame, target: Entity) -> DataFrame:
+    """Fail the job if a user's table repeats its declared key. The keys of the built-in models have their own tests."""
+    key, *values = lookup.columns
+    complaint = F.concat(F.lit(f"{target.model} has several rows for the {target.name} "), F.col(key).cast("string"))
+    sole = (F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(F.max(name)).alias(name) for name in values)
+    return lookup.dropna(subset=key).groupBy(key).agg(*sole)
 
 
 def _day(rows: DataFrame, column: str) -> Column:

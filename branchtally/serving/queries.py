@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from branchtally.functions.dates import GRAINS, each_period
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID, MASTER_ID
 from branchtally.plans.mart import MONTH, assemble
 from branchtally.plans.queries import branch_monthly_performance
-from branchtally.plans.warehouse import Warehouse
+from branchtally.plans.warehouse import AllTables, Warehouse
 from branchtally.serving import reports, semantics, views
+from branchtally.serving.metric_files import COLLECTION_METRICS, evaluate_files
 from branchtally.serving.metrics import PERIOD, MetricRequest, evaluate, rolled_up
 from branchtally.sources.scratch import stash
 
@@ -26,6 +29,12 @@ MATCHED_LENDING_BY_CITY = MetricRequest(
     grain="quarter",
     where={"customer__match_method": ("national_id", "phone_and_name")},
 )
+COLLECTIONS_BY_APPLICATION_STATUS = MetricRequest(
+    metrics=("lent_amount", "loan_count", "collected_amount", "collection_ratio"),
+    by=("loan__application__application_status",),
+    grain="quarter",
+    unlinked=UNKNOWN,
+)
 
 
 def branch_monthly_kpi_base(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -163,6 +172,18 @@ def declared_metric_request(
     return evaluate(warehouse, request)
 
 
+def evaluate_metric_files(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    metric_files: Sequence[str | Path] = (COLLECTION_METRICS,),
+    request: MetricRequest = COLLECTIONS_BY_APPLICATION_STATUS,
+) -> DataFrame:
+    """Any request for metrics that files declare; by default, lending and collections by quarter and application."""
+    result = evaluate_files(AllTables(Warehouse.over_folder(spark, data_dir, run_date)), metric_files, request)
+    return _without_link_names(result).withColumnRenamed(PERIOD, f"{request.grain}_start_date")
+
+
 def _watchlist(warehouse: Warehouse) -> DataFrame:
     """The watchlist has only months that lent money, so it needs just two of the mart's five parts."""
     return views.RISK_WATCHLIST.over(assemble(warehouse.monthly_disbursements, warehouse.monthly_claims))

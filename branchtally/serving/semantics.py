@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from branchtally.plans.warehouse import MART
+from branchtally.sources.files import Tables
 
 
 @dataclass(frozen=True, eq=False)
@@ -13,7 +17,8 @@ class Entity:
     """A model seen as a set of things, one per ``key``, optionally limited to rows where ``only`` is true.
 
     ``time`` dates a row, to a ``finest_grain``. ``links`` maps each entity that a row belongs to, at most one
-    of each, to the column that holds its key.
+    of each, to the column that holds its key. An entity from a user's file has ``expressions``: the SQL for each of
+    its columns.
     """
 
     name: str
@@ -24,20 +29,33 @@ class Entity:
     links: Mapping[str, str] = field(default_factory=dict)
     finest_grain: str = "day"
     only: str | None = None
+    expressions: Mapping[str, str] | None = None
 
     @property
     def attributes(self) -> tuple[str, ...]:
         return (self.key, self.time, *self.dimensions, *self.links.values())
 
+    def rows(self, models: Tables) -> DataFrame:
+        rows = models.read(self.model)
+        if self.expressions:
+            rows = rows.select(*(F.expr(sql).alias(name) for name, sql in self.expressions.items()))
+        return rows.where(F.col(self.only)) if self.only else rows
+
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a column over an entity's rows, or without a column the number of rows."""
+    """The sum of a column over an entity's rows, or without a column the number of rows.
+
+    The ``aggregate`` can also be ``count``, ``count_distinct``, ``min`` or ``max``. With ``where``, a SQL condition on
+    the entity's own attributes, other rows add nothing.
+    """
 
     name: str
     entity: Entity
     column: str | None = None
     is_money: bool = False
+    aggregate: str = "sum"
+    where: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,11 +63,37 @@ class Ratio:
     """One total divided by another after both are summed, never a mean of ratios. Null if the divisor is 0."""
 
     name: str
-    numerator: Total
-    denominator: Total
+    numerator: Metric
+    denominator: Metric
+
+
+@dataclass(frozen=True)
+class Formula:
+    """A SQL expression over other metrics, by the names in ``inputs``. If it divides, they are taken as doubles."""
+
+    name: str
+    sql: str
+    inputs: Mapping[str, Metric]
 
 
-Metric = Total | Ratio
+Metric = Total | Ratio | Formula
+
+
+def totals_of(metric: Metric) -> list[Total]:
+    """The totals that a metric is made of."""
+    if isinstance(metric, Total):
+        return [metric]
+    parts = metric.inputs.values() if isinstance(metric, Formula) else (metric.numerator, metric.denominator)
+    return [total for part in parts for total in totals_of(part)]
+
+
+@dataclass(frozen=True, eq=False)
+class SemanticLayer:
+    """The entities and metrics that requests can name."""
+
+    entities: Mapping[str, Entity]
+    metrics: Mapping[str, Metric]
+
 
 CALENDAR_DAY = Entity(
     "calendar_day",
@@ -184,3 +228,5 @@ FACT_TOTALS = (FACT_DISBURSED, FACT_REPAID, FACT_PREMIUMS, FACT_CLAIMED)
 METRICS: dict[str, Metric] = {
     metric.name: metric for metric in (*MART_METRICS, *DIMENSION_ROW_METRICS, *FACT_TOTALS, FACT_REPAYMENT_RATIO)
 }
+
+BUILT_IN = SemanticLayer(ENTITIES, METRICS)
