@@ -24,12 +24,12 @@ from branchtally.operators.joins import lookup_join
 BLOCKS_PER_STEP = 8
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """The documents with ``repeated_lines`` taken out of ``text``, and with ``n_lines``, ``n_exact`` and ``n_near``.
 
-    A text that loses no line is unchanged, also a null one. One that loses all becomes empty. Rows without a
-    ``doc_id`` are left out, and of rows that share one, that with the greatest text stays. All other columns are
-    kept, except those named like a result. No rows give no rows.
+    A text that loses no line is unchanged, also a null one. One that loses all becomes empty. Texts and lines of any
+    length are compared whole. Rows without a ``doc_id`` are left out, and of rows that share one, that with the
+    greatest text stays. All other columns are kept, except those named like a result. No rows give no rows.
     """
     docs = one_row_per_id(docs)
     removals = (
@@ -51,20 +51,20 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: i
     return unpack(joined, results)
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """``doc_id`` and ``line_no``, from zero, of each line that is within ``max_edits`` of an earlier line.
 
     Lines end at line feeds, are ordered by ``doc_id`` and position, and are judged on the input, whether or not the
     earlier line stays. ``earlier`` is the place of the line's first copy, or else of the first line near it, and
-    ``edits`` the Levenshtein distance to that. Lines shorter than ``min_near_chars`` match only exactly, and blank
-    lines never. Odd rows are treated as by ``remove_repeated_lines``.
+    ``edits`` the Levenshtein distance to that. Blank lines never match. With ``min_near_chars``, shorter lines match
+    only exactly. Odd rows are treated as by ``remove_repeated_lines``.
     """
     return _repeated_lines(one_row_per_id(docs), max_edits, min_near_chars)
 
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    if not 0 <= max_edits <= min_near_chars:
-        raise ValueError("max_edits must lie between 0 and min_near_chars")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     texts = docs.select("doc_id", text_of().alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line"))

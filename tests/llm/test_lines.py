@@ -21,8 +21,8 @@ def by_brute_force(texts: dict[int, str], max_edits: int, min_chars: int) -> lis
     return found
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_every_line_within_the_bound_is_found(spark, draw, max_edits):
+@pytest.mark.parametrize("max_edits, min_chars", [(0, 0), (1, 0), (1, 3), (2, 0)])
+def test_every_line_within_the_bound_is_found(spark, draw, max_edits, min_chars):
     def mistyped(line: str) -> str:
         for _ in range(draw.randrange(4)):
             at = draw.randint(0, len(line))
@@ -31,8 +31,8 @@ def test_every_line_within_the_bound_is_found(spark, draw, max_edits):
 
     lines = ["".join(draw.choices("abé😀 ", k=length)) for length in (*range(12), 17, 33, 66)] + ["a" * 20]
     texts = {doc: "\n".join(mistyped(draw.choice(lines)) for _ in range(8)) for doc in range(-5, 25)}
-    found = repeated_lines(documents(spark, texts), max_edits, min_near_chars=3)
-    assert rows_of(found, "doc_id", "line_no", "earlier.*", "edits") == by_brute_force(texts, max_edits, 3)
+    found = repeated_lines(documents(spark, texts), max_edits, min_chars)
+    assert rows_of(found, "doc_id", "line_no", "earlier.*", "edits") == by_brute_force(texts, max_edits, min_chars)
 
 
 def test_texts_are_rewritten_and_odd_rows_defined(spark, draw):
@@ -48,7 +48,7 @@ def test_texts_are_rewritten_and_odd_rows_defined(spark, draw):
     cleaned = remove_repeated_lines(documents(spark, with_odd_ids(texts)))
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_exact", "n_near", "removed") == [
         (1, texts[1], 4, 0, 0, "extra"),
-        (2, "\nsecond\nfirsts\n", 6, 2, 0, "extra"),
+        (2, "\nsecond\n", 6, 2, 1, "extra"),
         (3, "", 1, 0, 1, "extra"),
         (4, "fourth", 2, 0, 1, "extra"),
         (5, None, 1, 0, 0, "extra"),
