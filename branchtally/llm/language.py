@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 TRIGRAM_BITS = 16
 # The share of any text's trigrams that is put down to noise, such as names and code.
 NOISE = 0.1
+# An unknown language is taken to have this share of new trigrams, and to borrow the rest from all known ones alike.
+NOVELTY = 0.5
 DECLARED_ODDS = 20.0
 SUFFIX_ODDS = 5.0
 LEVELS = ("suffix", "domain", "host")
@@ -62,7 +64,7 @@ _DOMAIN = r"(?<![^.])[^.]+(?:\.(?:ac|co|com|edu|gov|net|org)(?=\.[a-z]{2}$))?(?:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Log probabilities of hashed trigrams per language. The last row is uniform and stands for all other languages."""
+    """Log probabilities of hashed trigrams per language. The last row stands for all other languages."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
@@ -99,7 +101,10 @@ def fit_profiles(
         return counts
 
     counts = sum_over_partitions(examples, count, shape, np.int64) + 1 / shape[1]
-    shares = (1 - NOISE) * counts / counts.sum(axis=1, keepdims=True) + NOISE / shape[1]
+    seen = counts / counts.sum(axis=1, keepdims=True)
+    shares = (1 - NOISE) * seen + NOISE / shape[1]
+    if languages:
+        shares[-1] = (1 - NOVELTY) * seen[:-1].mean(axis=0) + NOVELTY / shape[1]
     return LanguageProfiles((*languages, UNDETERMINED), np.log(shares).astype(np.float32))
 
 
@@ -122,7 +127,7 @@ def identify_languages(
     A text that is null, has no letters or is unlike every known language is ``und`` and never accepted. A null
     declaration is no evidence, and rows without an address share one host. Ties go to the first language in
     alphabetical order. Every row gets a result and a vote, repeated ones too, and ids play no part. All columns are
-    kept, except those named like a result. No rows give no rows.
+    kept, except those named like a result. Texts of any length are read whole. No rows give no rows.
     """
     languages = profiles.languages
     host = F.btrim(F.regexp_extract(F.lower(_text_if_given(address)), _HOST, 1), F.lit("."))

@@ -1,9 +1,13 @@
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from branchtally.llm.language import declared_language, fit_profiles, identify_languages, visible_text
-from branchtally.llm.queries import corpus_languages
+from branchtally.llm.queries import corpus_languages, read_table
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.tables import frame, rows_of
 
@@ -48,6 +52,59 @@ def test_odd_rows(spark, profiles):
     assert rows_of(found.selectExpr("doc_id", "language", "round(confidence)", "accepted", "host")) == expected
 
 
+def test_posteriors_equal_a_plain_computation(spark, draw):
+    def trigrams(text: str) -> list[int]:
+        words = (b"\0" + word.encode() + b"\0" for word in re.findall(r"[^\W\d_]+", text.lower()))
+        codes = (int.from_bytes(word[at : at + 3]) for word in words for at in range(len(word) - 2))
+        return [code * 0x9E3779B1 % 2**32 >> 16 for code in codes]
+
+    training = {name: prose(draw, 300, (*own, "ta")) for name, own in SYLLABLES.items()}
+    counts = [Counter(trigrams(text)) for text in training.values()]
+
+    def vote(text: str, host: str, tag: str | None) -> np.ndarray:
+        odds = np.array([20 ** (tag == "de") * 5 ** host.endswith(".de"), 20 ** (tag == "fr"), 1.0])
+        for trigram in trigrams(text):
+            seen = np.array([(own[trigram] + 2**-16) / (own.total() + 1) for own in counts])
+            odds *= np.append(0.9 * seen + 0.1 / 2**16, 0.5 * seen.mean() + 0.5 / 2**16) ** (1 / 3)
+        return odds / odds.sum()
+
+    hosts = ["a.one.de", "b.one.de", "a.two.de", "a.one.test"]
+    texts = (prose(draw, 1, ("ta", "ta", "ei", "oi")) for _ in range(40))
+    pages = [(text, draw.choice(hosts), draw.choice([None, None, "de", "fr"])) for text in texts]
+    votes, expected = [vote(*page) for page in pages], []
+    for number, (_, host, _) in enumerate(pages):
+        prior = np.full(3, 1 / 3)
+        for scope in ("", host.split(".", 2)[2], host.split(".", 1)[1], host):
+            others = [votes[n] for n, page in enumerate(pages) if n != number and page[1].endswith(scope)]
+            prior = (sum(others) + 8 * prior) / (len(others) + 8)
+        posterior = votes[number] * prior / math.fsum(votes[number] * prior)
+        expected.append((number, ["de", "fr", "und"][posterior.argmax()], pytest.approx(posterior.max(), rel=1e-4)))
+
+    profiles = fit_profiles(frame(spark, "lang string, text string", list(training.items())))
+    rows = frame(spark, "n int, text string, url string, tag string", [(n, *page) for n, page in enumerate(pages)])
+    found = identify_languages(rows, profiles, address="url", declared="tag")
+    assert rows_of(found, "n", "language", "confidence") == expected
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = fit_profiles(frame(spark, "lang string, text string", [("sr", "dobar dan"), ("hr", "dobar dan")]))
+    assert rows_of(identify_languages(documents(spark, {1: "dobar dan"}), twins), "language", "accepted") == [("hr", False)]
+
+
+def test_held_out_documents_are_known_and_related_languages_are_not(spark, sample_dir):
+    # Made-up news in Italian and in Dutch.
+    foreign = [
+        "Il governo ha presentato ieri una nuova legge sulla scuola, che dovrebbe aiutare gli studenti e le famiglie.",
+        "De regering heeft gisteren een nieuwe wet over het onderwijs voorgesteld, die leerlingen en ouders moet helpen.",
+    ]
+    corpus = read_table(spark, sample_dir, "documents")
+    unseen = corpus.where("doc_id % 2 = 1").select("lang", "text")
+    unseen = unseen.union(frame(spark, "lang string, text string", [("und", text) for text in foreign]))
+    found = rows_of(identify_languages(unseen, fit_profiles(corpus.where("doc_id % 2 = 0"))), "lang", "language")
+    assert found[-2:] == [("und", "und")] * 2
+    assert sum(label == language for label, language in found) > 0.99 * len(found)
+
+
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).isEmpty()
     no_profiles = fit_profiles(frame(spark, "lang string, text string", []))
