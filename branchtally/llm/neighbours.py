@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from branchtally.llm.arrays import as_matrix, find, list_array, matrix_rows, owners, ranges, run_offsets
 from branchtally.llm.corpus import Batches, one_row_per_id, prepare_tasks, settle
 from branchtally.llm.pstable import HashFamily, Trial
+from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 
 BLOCK_ROWS = 8192
@@ -26,14 +27,21 @@ ROWS_PER_STEP = 32
 DENSITY_SAMPLE_ROWS = 4096
 
 
+@dataclass(frozen=True)
+class Space:
+    """The number of vectors of one length, and their hash functions."""
+
+    rows: int
+    family: HashFamily
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors as ``id`` and ``vector``, their number, and hash functions that find ``k`` neighbours."""
+    """All usable vectors as ``id`` and ``vector``, and for each length hash functions that find ``k`` neighbours."""
 
     vectors: DataFrame
-    rows: int
     k: int
-    family: HashFamily
+    spaces: tuple[Space, ...]
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -62,39 +70,52 @@ def build_index(
 ) -> VectorIndex:
     """Index ``usable_vectors``, with the slot width, projections and probes that reach ``recall`` most cheaply.
 
-    Recall is measured against brute force over all rows, for ``sample_queries`` of them. Only vectors of the most
-    frequent length take part, or of the shortest such. Copies of a vector beyond its ``k + 1`` smallest ids need no
-    entry, since they lose every tie.
+    Each length of vector gets hash functions of its own, and their recall is measured against brute force over all its
+    rows, for ``sample_queries`` of them. A stray length, whose rows fit one block and are under a hundredth of all, is
+    simply one bucket. Copies of a vector beyond its ``k + 1`` smallest ids need no entry, since they lose every tie.
     """
     prepare_tasks(vectors.sparkSession)
-    dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    vectors = vectors.where(F.size("vector") == dimensions).withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    vectors = settle(vectors.drop("copy"), "vectors")
-    rows = vectors.count()
-    if rows < 2:
-        return VectorIndex(vectors, rows, k, HashFamily.draw(dimensions, 1, 0, 1.0, 1, seed))
-    by_lot = F.xxhash64("id", F.lit(seed))
-    sample = settle(vectors.orderBy(by_lot).limit(max(DENSITY_SAMPLE_ROWS, sample_queries)), "vector-sample")
-    asking = sample.orderBy(by_lot).limit(sample_queries)
-    truth = exact_neighbours(vectors, asking, k).join(vectors.withColumnRenamed("id", "vec_id"), "vec_id").toArrow()
-    asked = asking.toArrow().sort_by("id")
-    askers = np.searchsorted(asked["id"].to_numpy(), truth["query_id"].to_numpy())
-    trial = Trial(_matrix(asked), _matrix(truth), askers, _matrix(sample.toArrow()), rows)
-    return VectorIndex(vectors, rows, k, trial.tune(tables, max_probes, recall, seed))
+    vectors = settle(vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
+    stray = max(min(vectors.count() // 100, BLOCK_ROWS), 1)
+
+    def tuned(length: int, rows: int) -> HashFamily:
+        own, by_lot = vectors.where(F.size("vector") == length), F.xxhash64("id", F.lit(seed))
+        sample = settle(own.orderBy(by_lot).limit(max(DENSITY_SAMPLE_ROWS, sample_queries)), "vector-sample")
+        asking = sample.orderBy(by_lot).limit(sample_queries)
+        truth = exact_neighbours(own, asking, k).join(own.withColumnRenamed("id", "vec_id"), "vec_id").toArrow()
+        asked = asking.toArrow().sort_by("id")
+        askers = np.searchsorted(asked["id"].to_numpy(), truth["query_id"].to_numpy())
+        trial = Trial(_matrix(asked), _matrix(truth), askers, _matrix(sample.toArrow()), rows)
+        return trial.tune(tables, max_probes, recall, seed)
+
+    lengths = sorted(vectors.groupBy(F.size("vector")).count().where(F.col("count") > stray).collect())
+    return VectorIndex(vectors, k, tuple(Space(rows, tuned(length, rows)) for length, rows in lengths))
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
     """For ``usable_vectors`` as queries, the nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
-    Distances are exact, in double precision, and ties go to the smaller id. The row with the query's own id is no
-    candidate. A query whose buckets hold too few rows is compared with all, so each gets ``k`` neighbours if there
-    are as many. One of another length than the indexed vectors gets none. No queries or no vectors give no rows.
+    Distances are exact, in double precision, and ties go to the smaller id. The candidates are the vectors of the
+    query's length, except the row with its own id. A query whose buckets hold too few of them is compared with all, so
+    each gets ``k`` neighbours if there are as many. No queries or no vectors give no rows.
     """
     prepare_tasks(queries.sparkSession)
-    family = index.family
-    cells = max(MIN_CELLS, 2 * index.rows * family.tables // BLOCK_ROWS)
-    queries = queries.where(F.size("vector") == len(family.directions))
+    if not index.spaces:
+        return exact_neighbours(index.vectors, queries, index.k)
+    found = settle(stack(_probe_space(index, space, queries) for space in index.spaces), "neighbours")
+    served = found.where(F.col("rank") == index.k).select(F.col("query_id").alias("id"))
+    starved = settle(queries.join(served, "id", "left_anti"), "starved-queries")
+    if starved.isEmpty():
+        return found
+    complete = found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
+    return complete.unionByName(exact_neighbours(index.vectors, starved, index.k))
+
+
+def _probe_space(index: VectorIndex, space: Space, queries: DataFrame) -> DataFrame:
+    family = space.family
+    cells = max(MIN_CELLS, 2 * space.rows * family.tables // BLOCK_ROWS)
+    vectors, queries = (rows.where(F.size("vector") == len(family.directions)) for rows in (index.vectors, queries))
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -106,17 +127,11 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
             for start in range(0, len(batch), ROWS_PER_STEP):
                 yield _probes_by_cell(batch.slice(start, ROWS_PER_STEP), family, cells)
 
-    entries = index.vectors.withColumn("key", F.explode(keys_of("vector"))).withColumn("cell", F.pmod("key", cells))
+    entries = vectors.withColumn("key", F.explode(keys_of("vector"))).withColumn("cell", F.pmod("key", cells))
     vector_type = queries.schema["vector"].dataType.simpleString()
     probe_schema = f"id long, vector {vector_type}, cell long, keys array<long>"
     probes = queries.select("id", "vector").mapInArrow(probe, probe_schema)
-    found = settle(_search(entries, probes, index.k), "neighbours")
-    served = found.where(F.col("rank") == index.k).select(F.col("query_id").alias("id"))
-    starved = settle(queries.join(served, "id", "left_anti"), "starved-queries")
-    if starved.isEmpty():
-        return found
-    complete = found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
-    return complete.unionByName(exact_neighbours(index.vectors, starved, index.k))
+    return _search(entries, probes, index.k)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from branchtally.llm import neighbours
-from branchtally.llm.neighbours import VectorIndex, build_index, nearest_neighbours, usable_vectors
+from branchtally.llm.neighbours import Space, VectorIndex, build_index, nearest_neighbours, usable_vectors
 from branchtally.llm.pstable import HashFamily, expected_squares, perturbations
 from branchtally.llm.queries import embedding_neighbours
 from tests.llm.corpora import sample_rows, with_clashes
@@ -54,10 +54,18 @@ def test_odd_vectors_take_no_part_and_a_query_with_empty_buckets_meets_all_rows(
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     odd_ids = [(None, [1.0, 1.0]), (1, [1.0, 0.0]), (3, [-8.0, 0.0])]
     usable = vectors_of(spark, [*vectors.items(), *enumerate(odd, 10), *odd_ids])
-    narrow = VectorIndex(usable, 3, 10, HashFamily.draw(2, 2, 8, 0.01, 2, seed=0))
+    narrow = VectorIndex(usable, 10, (Space(3, HashFamily.draw(2, 2, 8, 0.01, 2, seed=0)),))
     assert rows_of(nearest_neighbours(narrow, usable)) == by_brute_force(vectors, vectors, 10)
 
 
+def test_queries_of_every_length_are_answered(spark):
+    flat, solid = {0: [1.0, 0.0], 1: [2.0, 0.0]}, {n: [1.0, 0.0, float(n)] for n in (2, 3, 4)}
+    usable = vectors_of(spark, [*flat.items(), *solid.items(), (5, [1.0])])
+    index = build_index(usable, max_probes=32)
+    assert [space.rows for space in index.spaces] == [2, 3]
+    assert rows_of(nearest_neighbours(index, usable)) == by_brute_force(flat, flat, 10) + by_brute_force(solid, solid, 10)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), (1, [1.0, 2.0])]])
 def test_nothing_to_compare(spark, rows):
     usable = vectors_of(spark, rows)
