@@ -36,6 +36,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Like ``scratch_path``, but no scope removes it."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block stashes as soon as it ends, so that a long-running job does not pile it up."""
