@@ -1,10 +1,11 @@
 """Benchmark items in a corpus, whether quoted or asked again with other numbers, names and units.
 
-Every text is read twice: as case-folded tokens, and as a template in which each number, name and unit is a typed
-placeholder. Hashed windows of both readings are joined to those of the benchmark, and windows that adjoin form a
-passage. A template passage counts only if its slots are consistent: wherever the item repeats a value, the document
-must repeat its own. "Ann has 3 kg ... how many kg has Ann" is thus found as "Bob has 7 lb ... how many lb has Bob",
-but not as "Bob has 7 lb ... how many km has Eve". Everything here is built from Spark's own functions.
+Every text is read twice: as case-folded tokens, and as a template in which each unit, and each run of numbers or
+of names, is a typed placeholder. Hashed windows of both readings are joined to those of the benchmark, and windows that
+adjoin form a passage. A template passage counts only if its slots are consistent: wherever the item repeats a value,
+the document must repeat its own. "Ann has 3 kg ... how many kg has Ann" is thus found as "Bob Ray has twenty-one lb ...
+how many lb has Bob", but not as "Bob has 7 lb ... how many km has Eve". Everything here is built from Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,12 @@ from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, settle, te
 from branchtally.operators.joins import lookup_join
 
 MAX_BROADCAST_WINDOWS = 500_000
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[\p{Sc}%°]"
+# The blocks of Thai, Lao, Myanmar, Khmer, kana and Han. These scripts have no spaces, so each letter is a token.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+TOKEN = (
+    rf"(?:[a-zA-Z]++|[\p{{L}}&&[^{UNSPACED}]]|(?<=\p{{L}})\p{{M}}++)++"
+    r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|\p{N}++|[\p{Sc}%°]"
+)
 PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English numbers as words.
@@ -43,8 +49,9 @@ UNITS = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]
 class MatchRules:
     """A passage must cover ``min_tokens`` tokens, or all of a shorter item, in windows of ``window`` tokens.
 
-    Up to ``max_gap`` tokens may lie between its windows. An item shorter than a window is matched whole, and one of
-    fewer than ``min_item_tokens`` tokens is too common a phrase to be evidence of anything.
+    Up to ``max_gap`` tokens may lie between its windows. A slot counts as one token. An item shorter than a window
+    is matched whole. One of fewer than ``min_item_tokens`` tokens is too common a phrase to prove anything, so it is
+    matched only word for word, and reported as a mention.
     """
 
     window: int = 8
@@ -56,9 +63,13 @@ class MatchRules:
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Add to each document ``contaminated`` and the ``passages`` that come from ``benchmark`` (``item_id``, ``text``).
 
+    Matches that could arise by chance are listed in the same form as ``mentions``, and do not make a document
+    contaminated: those of very short items, and those of templates that are mostly placeholders throughout.
+
     A passage has ``start`` and ``end`` in tokens from zero, ``verbatim`` and the ``item_ids`` that it matches; a
     window that several items share is credited to all of them. A quotation is usually listed twice, as verbatim and
-    as a template. Punctuation, white space and, in quotations, case are ignored. A name is one word in mixed case.
+    as a template. Punctuation, white space and, in quotations, case are ignored. A name is a run of words in mixed
+    case, and two slots hold the same value if they share a word. Passages that start together are ordered by their end.
 
     Null and empty texts match nothing, on either side, and texts of any length are searched whole. Repeated items
     are all named, and one without an id still matches. Rows without a ``doc_id`` are left out, and of rows that
@@ -70,14 +81,17 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     index = _index(benchmark, rules)
     hits = _check_slots(texts, _window_hits(texts, index.drop("item_ids")), rules)
     passages = _name_items(_passages(hits, rules), index)
-    found = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    lists = {"passages": F.col("telling"), "mentions": ~F.col("telling")}
+    found = passages.groupBy("doc_id").agg(
+        *(F.sort_array(F.collect_list(F.when(own, F.col("passage")))).alias(name) for name, own in lists.items())
+    )
     joined = join_by_id(docs.select("doc_id", carry(docs)), settle(found, "contamination"), "left")
-    results = {"contaminated": F.col("passages").isNotNull(), "passages": F.coalesce("passages", F.array())}
-    return unpack(joined, results)
+    results = {name: F.coalesce(name, F.array()) for name in lists}
+    return unpack(joined, {"contaminated": F.size(results["passages"]) > 0, **results})
 
 
 def _read(texts: DataFrame) -> DataFrame:
-    """Put the two readings, ``words`` and ``template``, in the place of ``text``."""
+    """Put the tokens' ``words`` and their canonical ``forms`` in the place of ``text``."""
 
     def canonical(token: Column, word: Column) -> Column:
         return (
@@ -92,11 +106,17 @@ def _read(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("tokens", tokens)
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", canonical))
+        # Exploding a single element pins the arrays down, which would otherwise be worked out again in every lambda.
+        .select("*", F.explode(F.array(F.zip_with("tokens", "words", canonical))).alias("forms"))
         .drop("text", "tokens")
     )
 
 
+def _opens_element(form: Column, previous: Column) -> Column:
+    """Whether a token is an element of the template, and not the rest of a name or a number."""
+    return ~(form.isin(NAME, NUMBER) & form.eqNullSafe(previous))
+
+
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The benchmark's distinct windows, so that one which many items share does not multiply its hits.
 
@@ -107,36 +127,37 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = benchmark.select("item_id", F.explode(F.array(text_of(), F.lower(text_of()))).alias("text"))
     items = items.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
     tokens = _read(items.withColumn("item", F.sha2("text", 256))).select(
-        "item", "item_ids", F.size("words").alias("length"), F.posexplode(F.arrays_zip("words", "template"))
+        "item", "item_ids", F.posexplode(F.arrays_zip("words", "forms"))
+    )
+    verbatim, form, element = F.col("verbatim"), F.col("col.forms"), F.col("element")
+    reading = Window.partitionBy("item", "verbatim")
+    same_value = Window.partitionBy("item", "verbatim", "col").orderBy("pos")
+    elements = (
+        tokens.withColumn("verbatim", F.explode(F.lit([True, False])))
+        .withColumn("opens", verbatim | _opens_element(form, F.lag(form).over(reading.orderBy("pos"))))
+        .withColumn("element", F.count_if("opens").over(reading.orderBy("pos")).cast("int"))
+        .withColumn("back", F.when(~verbatim & form.isin(*PLACEHOLDERS), element - F.lag(element).over(same_value)))
+        .groupBy("item", "verbatim", "element", F.when(verbatim, F.col("col.words")).otherwise(form).alias("symbol"))
+        .agg(F.min(F.nullifzero("back")).alias("back"), F.first("item_ids").alias("item_ids"))
     )
-    word, form = F.col("col.words"), F.col("col.template")
-    back = F.col("pos") - F.lag("pos").over(Window.partitionBy("item", "col").orderBy("pos"))
-    ahead = Window.partitionBy("item").orderBy("pos").rowsBetween(0, rules.window - 1)
+    ahead = reading.orderBy("element").rowsBetween(0, rules.window - 1)
     windows = (
-        tokens.where(F.col("length") >= rules.min_item_tokens)
-        .withColumn("back", F.when(form.isin(*PLACEHOLDERS), back))
-        .withColumn("run", F.collect_list(F.struct(word.alias("word"), form.alias("form"), "back")).over(ahead))
-        .where(F.size("run") == F.least("length", F.lit(rules.window)))
-        .withColumn("verbatim", F.explode(F.lit([True, False])))
+        elements.withColumn("length", F.count("*").over(reading).cast("int"))
+        .withColumn("short", F.col("length") < rules.min_item_tokens)
+        .withColumn("run", F.collect_list(F.struct("symbol", "back")).over(ahead))
+        .where((verbatim | ~F.col("short")) & (F.size("run") == F.least("length", F.lit(rules.window))))
     )
-    verbatim = F.col("verbatim")
-    reading = F.when(verbatim, F.col("run.word")).otherwise(F.col("run.form"))
-    slots = F.size(F.filter("run.form", lambda each: each.isin(*PLACEHOLDERS)))
+    # A window of mostly placeholders would match any table of names and figures.
+    slots = F.size(F.filter("run.symbol", lambda each: each.isin(*PLACEHOLDERS)))
     repeats = F.transform("run.back", lambda distance, offset: F.struct(offset.alias("offset"), distance.alias("back")))
-    entries = (
-        # A window of mostly placeholders would match any table of names and figures.
-        windows.where(verbatim | (3 * slots <= 2 * F.size("run")))
-        .groupBy(
-            F.xxhash64(verbatim, reading).alias("key"),
-            F.size("run").alias("width"),
-            verbatim,
-            F.filter(repeats, lambda each: ~verbatim & each.back.isNotNull()).alias("repeats"),
-        )
-        .agg(
-            F.min(F.least("length", F.lit(rules.min_tokens))).alias("needed"),
-            _union("item_ids").alias("item_ids"),
-        )
-    )
+    entries = windows.groupBy(
+        F.xxhash64(verbatim, "run.symbol").alias("key"),
+        F.size("run").alias("width"),
+        verbatim,
+        "short",
+        (~F.col("short") & (3 * slots <= 2 * F.size("run"))).alias("telling"),
+        F.filter(repeats, lambda each: each.back.isNotNull()).alias("repeats"),
+    ).agg(F.min(F.least("length", F.lit(rules.min_tokens))).alias("needed"), _union("item_ids").alias("item_ids"))
     return settle(entries.withColumn("item_class", F.xxhash64("item_ids")), "benchmark-windows")
 
 
@@ -156,57 +177,69 @@ def _window_hits(texts: DataFrame, index: DataFrame) -> DataFrame:
     # From here to the join all is one generated loop, which reads the windows in place and copies no array.
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))))
     keys = F.explode(F.array(*(key(reading, width) for reading in ("words", "template") for width in widths or [1])))
-    windows = _read(texts).withColumn("start", starts).select("doc_id", "start", keys.alias("key"))
+    template = F.filter("forms", lambda form, at: _opens_element(form, F.get("forms", at - 1)))
+    read = _read(texts).select("doc_id", "words", template.alias("template"))
+    windows = read.withColumn("start", starts).select("doc_id", "start", keys.alias("key"))
     small = size <= MAX_BROADCAST_WINDOWS
     hits = windows.join(F.broadcast(index), "key") if small else lookup_join(windows, index, "key")
-    hit = F.struct("start", "width", "verbatim", "repeats", "needed", "item_class")
+    hit = F.struct("start", "width", "verbatim", "short", "telling", "repeats", "needed", "item_class")
     return settle(hits.groupBy("doc_id").agg(F.collect_list(hit).alias("hits")), "window-hits")
 
 
 def _check_slots(texts: DataFrame, hits: DataFrame, rules: MatchRules) -> DataFrame:
-    """One row per hit. ``broken_at`` is the last place where a repeated value's earlier use is missing, or -1."""
-    words = F.col("words")
+    """One row per hit, with its place in tokens.
+
+    ``broken_at`` is the last place where a repeated value's earlier use is missing, or -1.
+    """
+    words, forms, heads = F.col("words"), F.col("forms"), F.col("heads")
+
+    def values(first: Column, end: Column) -> Column:
+        return F.slice(words, heads[first] + 1, heads[end] - heads[first])
 
     def checked(hit: Column) -> Column:
         def broken_at(repeat: Column) -> Column:
             slot = hit.start + repeat.offset
             expected = slot - repeat.back
             first = F.greatest(expected - rules.max_gap, F.lit(0))
-            count = F.greatest(F.least(expected + rules.max_gap + 1, slot) - first, F.lit(0))
-            return F.when(~F.array_contains(F.slice(words, first + 1, count), words[slot]), expected)
+            end = F.greatest(F.least(expected + rules.max_gap + 1, slot), first)
+            return F.when(~F.arrays_overlap(values(first, end), values(slot, slot + 1)), expected)
 
-        return hit.withField("broken_at", F.greatest(F.array_max(F.transform(hit.repeats, broken_at)), F.lit(-1)))
+        first, end = (F.when(hit.verbatim, at).otherwise(heads[at]) for at in (hit.start, hit.start + hit.width))
+        broken = F.greatest(F.array_max(F.transform(hit.repeats, broken_at)), F.lit(-1))
+        return hit.withField("first_token", first).withField("end_token", end).withField("broken_at", broken)
 
-    # Exploding a single element pins the words down, which would otherwise be worked out again for every slot.
-    read = _read(join_by_id(texts, hits)).select("doc_id", "hits", F.explode(F.array(words)).alias("words"))
+    # Where each element of the template begins among the tokens, followed by their number.
+    places = F.sequence(F.lit(0), F.size(forms))
+    openings = F.filter(places, lambda at: _opens_element(F.get(forms, at), F.get(forms, at - 1)))
+    read = _read(join_by_id(texts, hits)).withColumn("heads", F.explode(F.array(openings)))
     return read.select("doc_id", F.inline(F.transform("hits", checked)))
 
 
 def _passages(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """Join up adjoining hits, and keep the passages that are long enough and break no repetition within them."""
-    hit = F.struct("broken_at", "needed", "item_class")
+    hit, reading = F.struct("broken_at", "needed", "item_class"), ("doc_id", "verbatim", "short")
+    window = (*reading, "telling", "first_token", "end_token", "start")
     best = (
-        hits.groupBy("doc_id", "verbatim", "start", (F.col("start") + F.col("width")).alias("end"))
+        hits.groupBy(*window, (F.col("start") + F.col("width")).alias("end"))
         .agg(F.min(hit).alias("hit"), F.collect_list(hit).alias("hits"))
-        .select("doc_id", "verbatim", "start", "end", "hit.broken_at", "hit.needed", "hits")
+        .select(*window, "end", "hit.broken_at", "hit.needed", "hits")
     )
-    in_order = Window.partitionBy("doc_id", "verbatim").orderBy("start", "end")
+    in_order = Window.partitionBy(*reading).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     consistent = F.filter("hits", lambda each: each.broken_at < F.col("start"))
     return (
         best.withColumn("reached", reached)
         .withColumn("number", F.count_if(F.col("start") > F.col("reached") + rules.max_gap).over(in_order))
-        .groupBy("doc_id", "verbatim", "number")
+        .groupBy(*reading, "number")
         .agg(
             F.sum(F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))).alias("covered"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("needed").alias("needed"),
-            F.max("broken_at").alias("broken_at"),
+            *(F.min(name).alias(name) for name in ("start", "first_token", "needed")),
+            *(F.max(name).alias(name) for name in ("end_token", "broken_at", "telling")),
             F.flatten(F.collect_list("hits")).alias("hits"),
         )
         .where("covered >= needed AND broken_at < start")
-        .select("doc_id", "start", "end", "verbatim", F.array_distinct(consistent.item_class).alias("item_classes"))
+        .withColumn("item_classes", F.array_distinct(consistent.item_class))
+        .selectExpr("doc_id", "first_token AS start", "end_token AS end", "verbatim", "telling", "item_classes")
     )
 
 
@@ -216,7 +249,7 @@ def _name_items(passages: DataFrame, index: DataFrame) -> DataFrame:
     classes = passages.withColumn("item_class", F.explode("item_classes")).drop("item_classes")
     return (
         lookup_join(classes, members, "item_class")
-        .groupBy("doc_id", "start", "end", "verbatim")
+        .groupBy("doc_id", "start", "end", "verbatim", "telling")
         .agg(_union("item_ids").alias("item_ids"))
-        .select("doc_id", F.struct("start", "end", "verbatim", "item_ids").alias("passage"))
+        .select("doc_id", "telling", F.struct("start", "end", "verbatim", "item_ids").alias("passage"))
     )

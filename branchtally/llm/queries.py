@@ -77,7 +77,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
     flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     items = F.sort_array(F.array_distinct(F.flatten("passages.item_ids")))
-    return flagged.select("doc_id", "contaminated", items.alias("item_ids"), "passages")
+    return flagged.select("doc_id", "contaminated", items.alias("item_ids"), "passages", "mentions")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+from itertools import groupby
 
 import pytest
 
@@ -59,6 +60,52 @@ def test_all_items_of_a_template_are_named_unless_their_slots_disagree(spark):
     assert [tuple(each) for each in flagged.first().passages] == [(0, 8, False, [1, 2]), (0, 8, True, [2])]
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    # Made-up items and copies.
+    apples = "{0} has {1} apples and gives {2} of them to {3}. How many apples does {4} have now?"
+    texts = {
+        1: "Question: " + apples.format("Mary Smith", "thirty-one", "twenty-five", "John Doe", "Mary Smith"),
+        2: "so " + apples.format("Mary Ann Smith", "two hundred", 7, "Jo", "Mary") + " well",
+        3: apples.format("Mary Smith", "thirty-one", "twenty-five", "John Doe", "John Doe"),
+    }
+    flagged = flag_contamination(documents(spark, texts), benchmark(spark, [(1, apples.format("Ann", 12, 5, "Bob", "Ann"))]))
+    found = [[tuple(each) for each in row.passages] for row in flagged.sort("doc_id").collect()]
+    assert found == [[(0, 24, False, [1])], [(1, 22, False, [1])], []]
+
+
+def test_unspaced_scripts_are_matched_and_weak_matches_are_mentioned(spark):
+    # Made-up items: a sum in Chinese, a stock phrase and a list of figures.
+    sum_, table = "小明有五个苹果，他给了小红两个，请问他还剩几个？", "{} 3 kg {} 4 cm {} 5 ml"
+    items = benchmark(spark, [(1, sum_), (2, "Yes or no?"), (3, table.format("Ann", "Bob", "Eve"))])
+    texts = {1: f"今天的作业是{sum_}答案是三个", 2: "say yes or no now", 3: table.format("Cy", "Di", "Ed"), 4: "小明有五个梨"}
+    flagged = flag_contamination(documents(spark, texts), items).sort("doc_id").collect()
+    assert [(row.contaminated, [tuple(each) for each in row.mentions]) for row in flagged] == [
+        (True, []),
+        (False, [(1, 4, True, [2])]),
+        (False, [(0, 9, False, [3])]),
+        (False, []),
+    ]
+
+
+def test_templates_and_slots_against_a_plain_comparison(spark, draw):
+    fillers = {"N": ["Ann", "Bob Ray", "Eve"], "D": ["3", "4.5", "twenty one"], "U": ["kg", "miles"]}
+    shapes = ["N ka lo mi N ru", "D U ka lo mi D U", "ka U lo mi ru U N", "N D ka lo mi N D"]
+
+    def instance() -> tuple[str, list[str]]:
+        shape = draw.choice(shapes)
+        return shape, [draw.choice(fillers.get(part, [part])) for part in shape.split()]
+
+    def fits(item: tuple, doc: tuple) -> bool:
+        values = groupby(sorted(zip(item[1], doc[1])), key=lambda pair: pair[0])
+        return item[0] == doc[0] and all(len(set(pairs)) == 1 for _, pairs in values)
+
+    items, docs = [instance() for _ in range(12)], [instance() for _ in range(150)]
+    listed, written = ([(n, " ".join(parts)) for n, (_, parts) in enumerate(rows)] for rows in (items, docs))
+    flagged = flag_contamination(documents(spark, written), benchmark(spark, listed)).sort("doc_id").collect()
+    found = [sorted({item for passage in row.passages for item in passage.item_ids}) for row in flagged]
+    assert found == [[n for n, item in enumerate(items) if fits(item, doc)] for doc in docs]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert rows_of(flag_contamination(documents(spark, {1: ITEM}), benchmark(spark, [])), "contaminated") == [(False,)]
