@@ -9,6 +9,9 @@ are aligned as it takes to know the components:
    This settles a group of near copies of any size with one alignment per member.
 3. Where the buckets of a home still hold several classes, those outside the largest class meet all the members,
    in tiles of bounded size. No candidate that could join two classes is skipped.
+
+Documents that only share boilerplate would fill ever more tiles. So where tiles would copy a text many times, the
+documents that ``private_grams`` proves to be too far from all the others leave first, at a cost linear in their words.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from branchtally.llm.alignment import labelled, order_sketch, within_edits
 from branchtally.llm.arrays import as_matrix, chunks
 from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, prepare_tasks, settle, text_of, unpack
 from branchtally.llm.linking import smallest_linked, to_roots
+from branchtally.llm.private_grams import forced_edits
 from branchtally.llm.words import split_words
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
@@ -32,6 +36,8 @@ from branchtally.session import task_count
 HISTOGRAM_CELLS = 512
 # Each document also counts this many words, which bounds how many short ones a tile can hold.
 DOCUMENT_WORDS = 256
+# Sending a text to this many tiles costs about as much as bounding its distance to all others.
+COPIES_WORTH_A_BOUND = 12
 
 _SKETCH = pa.struct([("content", pa.binary()), ("n_words", pa.int64()), ("sketch", pa.list_(pa.int64()))])
 
@@ -137,8 +143,8 @@ def _home_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -
     return verdicts.where("alike").selectExpr("doc_id AS a", "home AS b")
 
 
-def _tile_links(members: DataFrame, candidates: DataFrame, likeness: Likeness, block_words: int) -> DataFrame:
-    """Links between classes that share a bucket."""
+def _placed(members: DataFrame, block_words: int) -> DataFrame:
+    """The members of homes with several classes, with the ``rows`` and ``columns`` of their home's tiles."""
     members = settle(members, "classed-members")
     grid = (
         members.groupBy("home", "class_id")
@@ -152,7 +158,28 @@ def _tile_links(members: DataFrame, candidates: DataFrame, likeness: Likeness, b
         .where("rows > 0")
     )
     placed = lookup_join(members, grid, "home").withColumn("outside", F.col("class_id") != F.col("largest"))
-    placed = settle(placed.drop("n_words"), "unsettled-members")
+    return settle(placed, "unsettled-members")
+
+
+def _without_loners(placed: DataFrame, candidates: DataFrame, likeness: Likeness, block_words: int) -> DataFrame:
+    """Take out of the costly homes those members that cannot be like any other of them, and place the rest anew."""
+    copies = F.sum(F.col("rows") + F.when(F.col("outside"), F.col("columns")).otherwise(0))
+    costly = placed.groupBy("doc_id").agg(copies.alias("copies")).where(F.col("copies") > COPIES_WORTH_A_BOUND)
+    homes = settle(placed.join(costly, "doc_id", "left_semi").select("home").distinct(), "costly-homes")
+    if homes.isEmpty():
+        return placed
+    examined, others = (lookup_join(placed, homes, "home", how) for how in ("left_semi", "left_anti"))
+    texts = candidates.select("doc_id", "n_words", "text")
+    bounds = forced_edits(settle(join_by_id(texts, examined.select("doc_id").distinct()), "examined-texts"))
+    # The longest text that could be alike allows the most edits.
+    within_reach = F.zeroifnull("edits") * likeness.similarity <= (1 - likeness.similarity) * F.col("n_words") + 1e-6
+    remaining = examined.join(bounds, "doc_id", "left").where(within_reach).drop("edits").unionByName(others)
+    return _placed(remaining.drop("largest", "columns", "rows", "outside"), block_words)
+
+
+def _tile_links(members: DataFrame, candidates: DataFrame, likeness: Likeness, block_words: int) -> DataFrame:
+    """Links between classes that share a bucket."""
+    placed = _without_loners(_placed(members, block_words), candidates, likeness, block_words).drop("n_words")
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
