@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import branchtally
 from branchtally.sources.filesystem import Folder
-from branchtally.sources.scratch import scratch_path, stash
+from branchtally.sources.scratch import lasting_path, stash
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Ten thousand documents, Spark's usual batch, take tens of megabytes on each side of a Python task.
@@ -108,7 +108,7 @@ def prepare_tasks(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "library"))
+    folder = Folder(spark, lasting_path(spark, "library"))
     folder.publish("branchtally-tasks.zip", content.getvalue())
     context.addPyFile(folder.path("branchtally-tasks.zip"))
     _supplied_applications.add(context.applicationId)

@@ -62,6 +62,18 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0)
     return _repeated_lines(one_row_per_id(docs), max_edits, min_near_chars)
 
 
+def texts_before_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each document as it was before it lost any lines.
+
+    That is the text of its id in ``originals``, if this holds all of the document's lines, and otherwise its own.
+    """
+    earlier = one_row_per_id(originals).select("doc_id", F.col("text").alias("original"))
+    both = one_row_per_id(docs).select("doc_id", "text").join(earlier.hint("merge"), "doc_id", "left")
+    own_lines, all_lines = (F.split(text_of(version), "\n") for version in ("text", "original"))
+    lost_lines = (F.col("text") != F.col("original")) & (F.size(F.array_except(own_lines, all_lines)) == 0)
+    return both.select("doc_id", F.when(lost_lines, F.col("original")).otherwise(F.col("text")).alias("text"))
+
+
 def _repeated_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
