@@ -1,3 +1,8 @@
+import math
+import zlib
+from collections import Counter
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,6 +41,57 @@ def test_passages_are_found_anywhere_and_copies_teach_nothing(spark, draw):
     assert scored[3] == scored[4] and scored[0].scan == "extra"
 
 
+def test_log_odds_and_p_values_equal_a_plain_computation(spark, draw):
+    def text(insults: int) -> list[str]:
+        words = [f"w{draw.randrange(30)}" for _ in range(30)] + draw.choices(["blorg", "snarf"], k=insults)
+        return draw.sample(words, len(words))
+
+    examples = [(text(3), 1) for _ in range(30)] + [(text(number < 3), 0) for number in range(300)]
+    uses = {
+        (label, word, tuple([None, *words, None][words.index(word) :][:3])) for words, label in examples for word in words
+    }
+    clean, toxic = (Counter(word for own, word, _ in uses if own == label) for label in (0, 1))
+    totals = clean.total() + 1, toxic.total() + 1
+
+    def log_odds(word: str, own_clean_uses: int = 0) -> float:
+        prior = 2 / sum(totals)
+        return math.log((toxic[word] / totals[1] + prior) / (max(clean[word] - own_clean_uses, 0) / totals[0] + prior))
+
+    listed = [word for word in toxic if log_odds(word) >= 2.5]
+    rests = [1 - sum(side[word] for word in listed) / total for side, total in zip((clean, toxic), totals)]
+
+    def peaks(words: list[str], own_clean_uses: int = 0) -> list[float]:
+        odds = [log_odds(word, own_clean_uses) for word in words]
+        scores = [each if each >= 2.5 else math.log(rests[1] / rests[0]) for each in odds]
+        return [score for _, _, score in best_segments(scores, 0, len(words))]
+
+    by_chance = [peak - 2.5 for words, label in examples if not label for peak in peaks(words, 1)]
+    rate = (len(by_chance) + 1) / (sum(len(words) for words, label in examples if not label) + 1)
+    decay = (len(by_chance) + 1) / (sum(by_chance) + 1)
+
+    labels = frame(spark, "doc_id long, toxic int", [(n, label) for n, (_, label) in enumerate(examples)])
+    model = fit_toxicity(documents(spark, [(n, " ".join(words)) for n, (words, _) in enumerate(examples)]), labels)
+    unseen = [text(insults) for insults in range(4)]
+    scored = score_toxicity(documents(spark, list(enumerate(map(" ".join, unseen)))), model, significance=1)
+    rows = scored.sort("doc_id").collect()
+    for words, row in zip(unseen, rows):
+        p_values = [-math.expm1(-rate * len(words) * math.exp(-decay * (peak - 2.5))) for peak in peaks(words)]
+        assert [each.log_odds for each in row.passages] == pytest.approx(peaks(words))
+        assert [each.p_value for each in row.passages] == pytest.approx(p_values)
+    assert sorted(listed) == ["blorg", "snarf"] and rows[0].score < rows[1].score < rows[2].score
+
+
+def test_held_out_labels_change_no_score(spark, draw, tmp_path):
+    texts = {n: prose(draw, 20) + " blorg " * (n % 10 == 0) + " " + prose(draw, 20) for n in range(300)}
+    results = []
+    for flipped in (False, True):
+        labels = [(n, int((n % 10 == 0) ^ (flipped and zlib.crc32(b"%d" % n) % 3 == 1))) for n in texts]
+        documents(spark, texts).write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        results.append(rows_of(toxicity_scores(spark, f"{tmp_path}/{flipped}"), "doc_id", "held_out", "score"))
+    assert results[0] == results[1] and len({score for _, held_out, score in results[0] if held_out}) > 1
+
+
 def test_empty_tables(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, "doc_id long, toxic int", []))
     assert score_toxicity(documents(spark, []), model).isEmpty()
