@@ -9,16 +9,21 @@ windows out, in such a way that equal windows always meet and neighbouring ones
    one home form a *fragment*, and equal fragments travel once.
 3. Homes are hashed into buckets of bounded size. A bucket's shards are transformed and merged by ``bwt``. Each
    interval of the merged order with a common prefix of a whole window is one repeated string.
+
+A text with very many copies would swamp its home. Its anchors count as *crowded*, and adjoining windows with such
+anchors form one fragment, so an exact copy costs one row. The distinct ones are split by anchor, and their pieces are
+searched like fragments. A home that is still too large is split again by longer anchors, down to whole windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.llm import bwt
@@ -36,16 +41,19 @@ from branchtally.llm.arrays import (
     run_offsets,
 )
 from branchtally.llm.corpus import Batches, bytes_of, carry, join_by_id, one_row_per_id, prepare_tasks, settle, unpack
+from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
 TEXT_BYTES_PER_ANCHOR_BUCKET = 8 << 20
+FRAGMENT_BYTES_PER_TASK = 32 << 20
+SPLIT_BYTES = 1 << 18
 # Each byte takes several numbers while it is worked on, and these sizes keep them in the processor's cache.
 SCAN_BYTES = 1 << 15
 MERGE_BYTES = 1 << 16
 SHARD_BYTES = 1 << 14
 HOME_STRETCH_BYTES = 2048
-# An anchor with more uses than this is a home of its own, so that no stretch of text draws a crowd.
+# An anchor with more uses than this is crowded. Homes are not negative, and in their place it has a number that is.
 MAX_GUESTS = 64
 
 # Consecutive windows of one document with one anchor.
@@ -53,13 +61,21 @@ _RUN = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("start", "i4"), ("windows"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+class _Limits(NamedTuple):
+    """The window, the largest home, and the lengths of the anchors by which larger ones can still be split."""
+
+    width: int
+    home_bytes: int
+    anchor_lengths: tuple[int, ...]
+
+
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes: int = 2 << 20) -> DataFrame:
     """Add the ``kept`` bytes of each text and the ``spans`` that go, as ``start`` and ``end`` in bytes from zero.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` bytes that a document with a smaller
     ``doc_id`` holds too. Strings are judged on the input, never cross documents, and may be cut within a character.
-    Spans are maximal and in order. The windows of a home beyond ``max_home_bytes`` are dealt out one by one, which
-    bounds a task's memory and changes no result.
+    Spans are maximal and in order. A home beyond ``max_home_bytes`` is split, which bounds a task's memory and
+    changes no result.
 
     A null text is empty, and texts of any length are searched whole. Rows without a ``doc_id`` are left out, and of
     rows that share one, that with the greatest text stays. All columns are kept, except those named like a result.
@@ -71,25 +87,27 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     docs = one_row_per_id(docs)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, bytes_of("text").alias("text"))
-    fragments = join_by_id(texts, _shared_runs(texts, min_bytes)).mapInArrow(
+    anchor_length = max(8, min_bytes // 2 + 1)
+    fragments = join_by_id(texts, _shared_runs(texts, min_bytes, anchor_length)).mapInArrow(
         partial(_cut_fragments, width=min_bytes), "doc_id long, start int, home long, fragment binary"
     )
-    fragments, distinct = _within_bounds(settle(fragments, "fragments"), min_bytes, max_home_bytes)
-    spans = _repeated_spans(fragments, distinct, min_bytes)
+    limits = _Limits(min_bytes, max_home_bytes, (anchor_length, (anchor_length + min_bytes) // 2, min_bytes))
+    spans = settle(_listed(_repeated_spans(settle(fragments, "fragments"), limits), "doc_id"), "repeated-spans")
     joined = join_by_id(docs.select(doc_id, carry(docs)), spans, "left")
     cut = F.arrow_udf(_cut_out, f"kept binary, spans {_SPANS}")
     joined = joined.withColumn("cut", cut(bytes_of("row.text"), F.coalesce("spans", F.array())))
     return unpack(joined, {"kept": F.col("cut.kept"), "spans": F.col("cut.spans")})
 
 
-def _shared_runs(texts: DataFrame, width: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
     """For each document, in order, the ``runs`` of windows that may occur elsewhere, with their homes."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(total // TEXT_BYTES_PER_ANCHOR_BUCKET, 4 * task_count(texts.sparkSession))
+    deal = partial(_deal_runs, width=width, anchor_length=anchor_length, buckets=buckets)
     runs = (
         # Which runs count as crowded depends on the order of the rows, and a retried task must decide alike.
         texts.sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_deal_runs, width=width, buckets=buckets), "bucket long, runs binary")
+        .mapInArrow(deal, "bucket long, runs binary")
         .groupBy("bucket")
         .applyInArrow(_assign_homes, "doc_id long, start int, windows int, home long")
     )
@@ -98,9 +116,8 @@ def _shared_runs(texts: DataFrame, width: int) -> DataFrame:
     return settle(runs.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("runs")), "shared-runs")
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+def _anchors(data: np.ndarray, width: int, length: int) -> np.ndarray:
     """The anchor of each window that fits into the bytes."""
-    length = max(8, width // 2 + 1)
     windows, count = eight_byte_windows(data).copy(), len(data) - length + 1
     hashes = np.zeros(count, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
@@ -114,12 +131,12 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _runs(ids: np.ndarray, texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+def _runs(ids: np.ndarray, texts: pa.Array, width: int, anchor_length: int) -> Iterator[np.ndarray]:
     data, offsets = raw_bytes(texts)
     limits = offsets[1:] - width + 1
     breaks = np.concatenate([offsets, limits])
     for begin in range(0, len(data) - width + 1, SCAN_BYTES):
-        anchors = _anchors(data[begin : begin + SCAN_BYTES + width - 1], width)
+        anchors = _anchors(data[begin : begin + SCAN_BYTES + width - 1], width, anchor_length)
         is_edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
         is_edge[breaks[(breaks > begin) & (breaks < begin + len(anchors))] - begin] = True
         edges = np.flatnonzero(is_edge)
@@ -131,7 +148,7 @@ def _runs(ids: np.ndarray, texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield runs.compress(starts < limits[docs])
 
 
-def _deal_runs(batches: Batches, width: int, buckets: int) -> Batches:
+def _deal_runs(batches: Batches, width: int, anchor_length: int, buckets: int) -> Batches:
     """Pack the runs by the bucket of their anchor.
 
     An anchor that is already crowded here sends just one run there, to say so. Its other runs need no answer, and
@@ -139,7 +156,7 @@ def _deal_runs(batches: Batches, width: int, buckets: int) -> Batches:
     """
     for batch in batches:
         for part in chunks(batch["text"], TEXT_BYTES_PER_ANCHOR_BUCKET // 2):
-            found = _runs(batch["doc_id"][part].to_numpy(), batch["text"][part], width)
+            found = _runs(batch["doc_id"][part].to_numpy(), batch["text"][part], width, anchor_length)
             runs = np.concatenate([np.empty(0, _RUN), *found])
             runs = runs.take(np.argsort(runs["anchor"]))
             edges = run_offsets(runs["anchor"])
@@ -162,10 +179,15 @@ def _assign_homes(bucket: pa.Table) -> pa.Table:
     first_doc = np.minimum.reduceat(runs["doc_id"], firsts)
     starts_there = np.where(runs["doc_id"] == first_doc.repeat(uses), runs["start"], np.iinfo(np.int32).max)
     stretch = np.minimum.reduceat(starts_there, firsts) // HOME_STRETCH_BYTES
-    homes = np.where(crowded, runs["anchor"][firsts], mix(mix(first_doc.view(np.uint64)) + stretch.astype(np.uint64)))
+    places = mix(mix(first_doc.view(np.uint64)) + stretch.astype(np.uint64))
+    homes = np.where(crowded, ~_as_home(runs["anchor"][firsts]), _as_home(places))
     shared = (crowded | (first_doc < np.maximum.reduceat(runs["doc_id"], firsts))).repeat(uses)
     columns = {name: runs[name][shared] for name in ("doc_id", "start", "windows")}
-    return pa.table(columns | {"home": homes.view(np.int64).repeat(uses)[shared]})
+    return pa.table(columns | {"home": homes.repeat(uses)[shared]})
+
+
+def _as_home(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(1)).view(np.int64)
 
 
 def _cut_fragments(batches: Batches, width: int) -> Batches:
@@ -177,66 +199,120 @@ def _cut_fragments(batches: Batches, width: int) -> Batches:
             starts, windows, homes = (field.to_numpy() for field in runs.flatten().flatten())
             before = offsets_of(windows)
             # The number of windows that were skipped stays the same for as long as the runs adjoin.
-            edges = run_offsets(docs, homes, starts - before[:-1])
+            edges = run_offsets(docs, np.maximum(homes, -1), starts - before[:-1])
             firsts, lengths = edges[:-1], np.diff(before[edges]) + width - 1
             content = data[ranges(offsets[docs[firsts]] + starts[firsts], lengths)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].take(docs[firsts]),
                     "start": starts[firsts],
-                    "home": homes[firsts],
+                    "home": np.minimum.reduceat(homes, firsts),
                     "fragment": binary_array(content, offsets_of(lengths)),
                 }
             )
 
 
-def _within_bounds(fragments: DataFrame, width: int, max_home_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The fragments and the distinct ones among them, once each window of an oversized home is its own home."""
+def _repeated_spans(fragments: DataFrame, limits: _Limits) -> DataFrame:
+    """The ``start`` and ``end`` of each repeated span of the stored fragments, with their other columns."""
+    distinct = fragments.groupBy("home", "fragment").agg(F.min("doc_id").alias("first_doc"))
+    verdicts = _verdicts(settle(distinct, "distinct-fragments"), limits)
+    others = [name for name in fragments.columns if name not in ("start", "home", "fragment")]
+    uses = fragments.select(*others, F.col("start").alias("base"), F.length("fragment").alias("length"), _identity())
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
+    own = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("spans"))
+    spans = lookup_join(uses, verdicts, "identity").select(*others, "base", F.inline(own))
+    return spans.selectExpr(*others, "base + start AS start", "base + end AS end")
+
+
+def _identity() -> Column:
+    return F.unhex(F.substring(F.sha2("fragment", 256), 1, 32)).alias("identity")
+
+
+def _listed(spans: DataFrame, *owner: str) -> DataFrame:
+    """Each owner's ``spans``. A row without a start adds none, but keeps its owner in the result."""
+    span = F.when(F.col("start").isNotNull(), F.struct("start", "end"))
+    return spans.groupBy(*owner).agg(F.collect_list(span).alias("spans"))
 
-    def distinct_of(rows: DataFrame) -> DataFrame:
-        return settle(rows.groupBy("home", "fragment").agg(F.min("doc_id").alias("first_doc")), "distinct-fragments")
 
-    distinct = distinct_of(fragments)
+def _verdicts(distinct: DataFrame, limits: _Limits) -> DataFrame:
+    """For each distinct fragment, by ``identity``, the ``spans`` that are repeats even in its ``first_doc``."""
+    if not limits.anchor_lengths:
+        return _searched(distinct, limits.width)
     sizes = distinct.groupBy("home").agg(F.sum(F.length("fragment")).alias("size"))
-    oversized = settle(sizes.where(F.col("size") > max_home_bytes).select("home"), "oversized-homes")
-    if oversized.isEmpty():
-        return fragments, distinct
-    windows = F.transform(
-        F.sequence(F.lit(1), F.length("fragment") - width + 1), lambda start: F.substring("fragment", start, width)
-    )
-    singles = (
-        lookup_join(fragments, oversized, "home", "left_semi")
-        .select("doc_id", "start", F.posexplode(windows).alias("shift", "fragment"))
-        .selectExpr("doc_id", "start + shift AS start", "xxhash64(fragment) AS home", "fragment")
-    )
-    return (
-        lookup_join(fragments, oversized, "home", "left_anti").unionByName(singles),
-        lookup_join(distinct, oversized, "home", "left_anti").unionByName(distinct_of(singles)),
+    unfit = settle(sizes.where((F.col("home") < 0) | (F.col("size") > limits.home_bytes)), "unfit-homes")
+    if not (unfit_bytes := unfit.agg(F.sum("size")).first()[0]):
+        return _searched(distinct, limits.width)
+    to_split, to_search = (lookup_join(distinct, unfit.drop("size"), "home", how) for how in ("semi", "anti"))
+
+    # A crowded fragment is filed under its least anchor, so this order brings those of one text together.
+    tasks = max(unfit_bytes // FRAGMENT_BYTES_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
+    lined_up = to_split.repartitionByRange(tasks, "home", "first_doc").sortWithinPartitions("home")
+    pieces = lined_up.select(_identity().alias("parent"), "first_doc", "fragment").mapInArrow(
+        partial(_split, width=limits.width, anchor_length=limits.anchor_lengths[0]),
+        "parent binary, doc_id long, start int, end int, home long, fragment binary",
     )
+    pieces = settle(pieces, "pieces")
+    finer = limits._replace(anchor_lengths=limits.anchor_lengths[1:])
+    searched = _repeated_spans(pieces.dropna(subset="home").drop("end"), finer)
+    every_parent = pieces.where("start = 0").select("parent", "doc_id")
+    spans = stack([every_parent, pieces.where("home IS NULL"), searched])
+    of_split = settle(_listed(spans, "parent", "doc_id").toDF("identity", "first_doc", "spans"), "verdicts")
+    return stack([of_split, _searched(to_search, limits.width)])
 
 
-def _repeated_spans(fragments: DataFrame, distinct: DataFrame, width: int) -> DataFrame:
-    """Each document's repeated ``spans``, which may overlap."""
+def _searched(distinct: DataFrame, width: int) -> DataFrame:
     total = distinct.agg(F.sum(F.length("fragment"))).first()[0] or 0
-    buckets = max(total // MERGE_BYTES, task_count(fragments.sparkSession))
-    identity = F.unhex(F.substring(F.sha2("fragment", 256), 1, 32)).alias("identity")
+    tasks = max(total // FRAGMENT_BYTES_PER_TASK, task_count(distinct.sparkSession))
 
     def search(bucket: pa.Table) -> pa.Table:
         return _search_bucket(bucket, width)
 
+    bucket = F.pmod("home", max(total // MERGE_BYTES, tasks)).alias("bucket")
     verdicts = (
-        distinct.select(F.pmod("home", buckets).alias("bucket"), identity, "first_doc", "fragment")
+        distinct.select(bucket, _identity(), "first_doc", "fragment")
         # Merging costs far more per byte than reading, so the partitions must not be coalesced by their size.
-        .repartition(task_count(fragments.sparkSession), "bucket")
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(search, f"identity binary, first_doc long, spans {_SPANS}")
     )
-    uses = fragments.select("doc_id", F.col("start").alias("base"), F.length("fragment").alias("length"), identity)
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
-    own = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("spans"))
-    spans = lookup_join(uses, settle(verdicts, "verdicts"), "identity").select("doc_id", "base", F.inline(own))
-    span = F.expr("struct(base + start AS start, base + end AS end)")
-    return settle(spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "repeated-spans")
+    return settle(verdicts, "verdicts")
+
+
+def _split(batches: Batches, width: int, anchor_length: int) -> Batches:
+    for batch in batches:
+        for part in chunks(batch["fragment"], SPLIT_BYTES):
+            yield from _pieces(batch[part], width, anchor_length)
+
+
+def _pieces(parents: pa.RecordBatch, width: int, anchor_length: int) -> Batches:
+    """Cut fragments into pieces of at most ``width`` windows with one anchor, which is their home.
+
+    A piece that an earlier document among these holds is a repeat already. Such pieces are not passed on, but merged
+    into spans without a home.
+    """
+    data, offsets = raw_bytes(parents["fragment"])
+    runs = np.concatenate(list(_runs(np.arange(len(parents)), parents["fragment"], width, anchor_length)))
+    counts = -(-runs["windows"].astype(np.int64) // width)
+    runs, skipped = runs.repeat(counts), width * ranges(np.zeros_like(counts), counts)
+    starts = offsets[runs["doc_id"]] + runs["start"] + skipped
+    lengths = np.minimum(runs["windows"] - skipped, width) + width - 1
+    ahead = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, 2 * width)), 2 * width)
+    contents = binary_array(ahead[starts][np.arange(2 * width) < lengths[:, None]], offsets_of(lengths))
+
+    kinds, docs = contents.dictionary_encode().indices.to_numpy(), parents["first_doc"].to_numpy()[runs["doc_id"]]
+    earliest = np.full(len(kinds), docs.max())
+    np.minimum.at(earliest, kinds, docs)
+    is_new, ends = docs == earliest[kinds], starts + lengths
+
+    def rows(begins: np.ndarray, stops: np.ndarray, homes: pa.Array, pieces: pa.Array) -> pa.RecordBatch:
+        own = np.searchsorted(offsets, begins, side="right") - 1
+        bounds = [(bound - offsets[own]).astype(np.int32) for bound in (begins, stops)]
+        columns = [parents["parent"].take(own), parents["first_doc"].take(own), *bounds, homes, pieces]
+        return pa.record_batch(columns, ["parent", "doc_id", "start", "end", "home", "fragment"])
+
+    yield rows(starts[is_new], ends[is_new], pa.array(_as_home(runs["anchor"][is_new])), contents.filter(is_new))
+    begins, stops = _merge_spans(starts[~is_new], ends[~is_new], offsets)
+    yield rows(begins, stops, pa.nulls(len(stops), pa.int64()), pa.nulls(len(stops), pa.binary()))
 
 
 def _search_bucket(bucket: pa.Table, width: int) -> pa.Table:

@@ -21,3 +21,16 @@ def no_python_tasks(monkeypatch):
         return stash(rows, label)
 
     monkeypatch.setattr(corpus, "stash", checked)
+
+
+@pytest.fixture
+def stored(monkeypatch) -> dict:
+    """The newest scratch table of each label that the test's operator writes."""
+    tables, stash = {}, corpus.stash
+
+    def noted(rows, label):
+        tables[label] = stash(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(corpus, "stash", noted)
+    return tables

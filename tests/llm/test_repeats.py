@@ -56,6 +56,15 @@ def test_removal_equals_brute_force(spark, draw, width, max_home_bytes):
     assert rows_of(cleaned.where("cut = 'extra'"), "doc_id", "kept", "spans") == by_brute_force(texts, width)
 
 
+def test_a_crowd_of_copies_costs_a_fragment_for_each_and_a_few_pieces_for_each_edit(spark, draw, stored):
+    text = prose(draw, 300)
+    texts = dict.fromkeys(range(400), text) | {400 + n: f"{text[: 9 * n]}#{text[9 * n :]}" for n in range(200)}
+    cleaned = remove_repeated_strings(documents(spark, texts))
+    assert rows_of(cleaned, "doc_id", "kept", "spans") == by_brute_force(texts, 50)
+    assert stored["fragments"].where("doc_id < 400").count() == 400
+    assert stored["pieces"].count() < 20 * 200
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).isEmpty()
 
