@@ -27,7 +27,7 @@ _RUN = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("end", "i4"), ("words", "u1"
 
 
 def forced_edits(texts: DataFrame) -> DataFrame:
-    """For stored ``doc_id``, ``n_words`` and ``text``, the least number of ``edits`` to any other, where that is not 0."""
+    """For stored ``doc_id``, ``n_words`` and ``text``, the bound as ``edits``. A text with none has no row."""
     words = texts.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(words // WORDS_PER_BUCKET, task_count(texts.sparkSession))
 

@@ -68,7 +68,8 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
         2: "so " + apples.format("Mary Ann Smith", "two hundred", 7, "Jo", "Mary") + " well",
         3: apples.format("Mary Smith", "thirty-one", "twenty-five", "John Doe", "John Doe"),
     }
-    flagged = flag_contamination(documents(spark, texts), benchmark(spark, [(1, apples.format("Ann", 12, 5, "Bob", "Ann"))]))
+    items = benchmark(spark, [(1, apples.format("Ann", 12, 5, "Bob", "Ann"))])
+    flagged = flag_contamination(documents(spark, texts), items)
     found = [[tuple(each) for each in row.passages] for row in flagged.sort("doc_id").collect()]
     assert found == [[(0, 24, False, [1])], [(1, 22, False, [1])], []]
 

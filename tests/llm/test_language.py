@@ -88,14 +88,15 @@ def test_posteriors_equal_a_plain_computation(spark, draw):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_profiles(frame(spark, "lang string, text string", [("sr", "dobar dan"), ("hr", "dobar dan")]))
-    assert rows_of(identify_languages(documents(spark, {1: "dobar dan"}), twins), "language", "accepted") == [("hr", False)]
+    found = identify_languages(documents(spark, {1: "dobar dan"}), twins)
+    assert rows_of(found, "language", "accepted") == [("hr", False)]
 
 
 def test_held_out_documents_are_known_and_related_languages_are_not(spark, sample_dir):
     # Made-up news in Italian and in Dutch.
     foreign = [
         "Il governo ha presentato ieri una nuova legge sulla scuola, che dovrebbe aiutare gli studenti e le famiglie.",
-        "De regering heeft gisteren een nieuwe wet over het onderwijs voorgesteld, die leerlingen en ouders moet helpen.",
+        "De regering heeft gisteren een nieuwe wet over het onderwijs voorgesteld, die de leerlingen moet helpen.",
     ]
     corpus = read_table(spark, sample_dir, "documents")
     unseen = corpus.where("doc_id % 2 = 1").select("lang", "text")

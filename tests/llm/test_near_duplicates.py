@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchtally.llm import near_duplicates
 from branchtally.llm.alignment import order_sketch, within_edits
 from branchtally.llm.arrays import mix
 from branchtally.llm.corpus import prepare_tasks
@@ -84,25 +83,19 @@ def test_scattered_changes_are_found_down_to_the_threshold(spark, draw):
 def test_private_runs_never_overstate_a_distance(spark, draw):
     texts = [draw.choices("abcdefghijkl", k=draw.randrange(14)) for _ in range(60)] + [list("xyz")] * 2 + [list("uvw")]
     prepare_tasks(spark)
-    rows = frame(spark, "doc_id long, n_words long, text string", [(n, len(t), " ".join(t)) for n, t in enumerate(texts)])
-    bounds = dict(rows_of(forced_edits(rows)))
+    rows = [(number, len(words), " ".join(words)) for number, words in enumerate(texts)]
+    bounds = dict(rows_of(forced_edits(frame(spark, "doc_id long, n_words long, text string", rows))))
     for number, edits in bounds.items():
         assert edits <= min(edit_distance(texts[number], other) for n, other in enumerate(texts) if n != number)
     assert bounds[62] == 3 and 60 not in bounds and len(bounds) > 40
 
 
-def test_documents_that_share_only_boilerplate_meet_in_no_tile(spark, draw, monkeypatch):
-    stored, settle = {}, near_duplicates.settle
-
-    def noted(rows, label):
-        stored[label] = settle(rows, label)
-        return stored[label]
-
-    monkeypatch.setattr(near_duplicates, "settle", noted)
+def test_documents_that_share_only_boilerplate_meet_in_no_tile(spark, draw, stored):
     boilerplate = prose(draw, 100)
     texts = {doc: boilerplate + "".join(f" w{draw.randrange(10**6)}" for _ in range(100)) for doc in range(2000)}
     texts[2000] = f"{texts[7]} and more"
-    assert rows_of(group_near_duplicates(documents(spark, texts)).where("NOT keep"), "doc_id", "class_id") == [(2000, 7)]
+    copies = group_near_duplicates(documents(spark, texts)).where("NOT keep")
+    assert rows_of(copies, "doc_id", "class_id") == [(2000, 7)]
     assert stored["unsettled-members"].count() < 20
 
 

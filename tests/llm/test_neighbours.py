@@ -63,7 +63,8 @@ def test_queries_of_every_length_are_answered(spark):
     usable = vectors_of(spark, [*flat.items(), *solid.items(), (5, [1.0])])
     index = build_index(usable, max_probes=32)
     assert [space.rows for space in index.spaces] == [2, 3]
-    assert rows_of(nearest_neighbours(index, usable)) == by_brute_force(flat, flat, 10) + by_brute_force(solid, solid, 10)
+    expected = by_brute_force(flat, flat, 10) + by_brute_force(solid, solid, 10)
+    assert rows_of(nearest_neighbours(index, usable)) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), (1, [1.0, 2.0])]])

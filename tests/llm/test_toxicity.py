@@ -47,9 +47,7 @@ def test_log_odds_and_p_values_equal_a_plain_computation(spark, draw):
         return draw.sample(words, len(words))
 
     examples = [(text(3), 1) for _ in range(30)] + [(text(number < 3), 0) for number in range(300)]
-    uses = {
-        (label, word, tuple([None, *words, None][words.index(word) :][:3])) for words, label in examples for word in words
-    }
+    uses = {(label, word, (None, *words, None)[words.index(word) :][:3]) for words, label in examples for word in words}
     clean, toxic = (Counter(word for own, word, _ in uses if own == label) for label in (0, 1))
     totals = clean.total() + 1, toxic.total() + 1
 
