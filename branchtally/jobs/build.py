@@ -14,7 +14,7 @@ from branchtally.jobs.model_catalog import register_models
 from branchtally.operators.frames import row_counts, stack
 from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.merge import merge_newer
-from branchtally.plans import identity
+from branchtally.plans import identity, mart
 from branchtally.plans.dimensions import CUSTOMER_HISTORY
 from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, Warehouse
@@ -81,6 +81,10 @@ def build(
         else:
             changes.replace(model, planned(model))
         warehouse.pin(model, changes.read(model))
+        if model == "dim_customer":
+            warehouse.suit_joins_to_history()
+        elif model == "daily_loan_cashflow":
+            warehouse.pin("monthly_repayments", mart.monthly_cashflow(warehouse.daily_loan_cashflow))
 
     with scratch_scope(store.spark), store.transaction() as changes:
         for wave in BUILD_WAVES:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ SPAN_END = "span_end"
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A function with the parameters and the result of ``asof_join``.
+AsOfJoin = Callable[..., DataFrame]
+
 
 def lookup_join(
     rows: DataFrame,

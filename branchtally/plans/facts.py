@@ -2,6 +2,7 @@
 
 ``customer_versions`` is the customer dimension, or any frame with its key, source ids and ``valid_from_ts``.
 An event that has only a date counts as happening at 00:00 UTC, so it cannot see that day's own snapshot.
+``asof`` is the join that finds a version, and changes no result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from branchtally.clock import Calendar
 from branchtally.functions.dates import date_key, in_calendar, instant_in_calendar, utc_date, utc_midnight
 from branchtally.operators.history import VALID_FROM
-from branchtally.operators.joins import asof_join, lookup_join, version_spans
+from branchtally.operators.joins import AsOfJoin, asof_join, lookup_join, version_spans
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID
 
 AUDIT_COLUMNS = ("record_source", "source_system")
@@ -24,6 +25,7 @@ def disbursements(
     customer_versions: DataFrame,
     calendar: Calendar,
     backdate: bool = False,
+    asof: AsOfJoin = asof_join,
 ) -> DataFrame:
     """One row per loan in the calendar that has both a branch and a customer version.
 
@@ -31,7 +33,7 @@ def disbursements(
     versions, and ``is_backdated`` tells them apart.
     """
     day = F.col("disbursement_date")
-    keyed = key_loans(loans, dim_branch, customer_versions, calendar, backdate)
+    keyed = key_loans(loans, dim_branch, customer_versions, calendar, backdate, asof)
     is_backdated = F.expr("disbursed_at < greatest(branch_key_since, customer_key_since)")
     return keyed.select(
         "loan_id",
@@ -48,7 +50,12 @@ def disbursements(
 
 
 def key_loans(
-    loans: DataFrame, dim_branch: DataFrame, customer_versions: DataFrame, calendar: Calendar, backdate: bool = False
+    loans: DataFrame,
+    dim_branch: DataFrame,
+    customer_versions: DataFrame,
+    calendar: Calendar,
+    backdate: bool = False,
+    asof: AsOfJoin = asof_join,
 ) -> DataFrame:
     """Keep the loans of ``disbursements``, and add both dimension keys and since when each version holds."""
     day = F.col("disbursement_date")
@@ -59,7 +66,7 @@ def key_loans(
     ):
         values = [surrogate, F.col(VALID_FROM).alias(f"{surrogate}_since")]
         spans = version_spans(versions, natural_key, values, backdate=backdate)
-        keyed = asof_join(keyed, spans, natural_key, "disbursed_at")
+        keyed = asof(keyed, spans, natural_key, "disbursed_at")
     return keyed
 
 
@@ -88,13 +95,25 @@ def key_payments(payments: DataFrame, loans: DataFrame, branches: DataFrame, cal
 
 
 def repayments(
-    payments: DataFrame, loans: DataFrame, dim_branch: DataFrame, customer_versions: DataFrame, calendar: Calendar
+    payments: DataFrame,
+    loans: DataFrame,
+    dim_branch: DataFrame,
+    customer_versions: DataFrame,
+    calendar: Calendar,
+    asof: AsOfJoin = asof_join,
 ) -> DataFrame:
     """One row per repayment that ``key_payments`` can place, whatever its status."""
-    keyed = key_payments(payments, loan_spans(loans, customer_versions), branch_spans(dim_branch), calendar)
+    if asof is asof_join:
+        keyed = key_payments(payments, loan_spans(loans, customer_versions), branch_spans(dim_branch), calendar)
+    else:
+        # A long history must not be repeated for each of the customer's loans.
+        dated = payments.where(instant_in_calendar(F.col("paid_at"), calendar))
+        keyed = lookup_join(dated, loans.select("loan_id", "branch_id", CUSTOMER_ID), "loan_id")
+        keyed = asof(keyed, version_spans(customer_versions, CUSTOMER_ID, ["customer_key"]), CUSTOMER_ID, "paid_at")
+        keyed = asof(keyed, branch_spans(dim_branch), "branch_id", "paid_at")
     return keyed.select(
         "repayment_id",
-        "payment_date_key",
+        date_key(utc_date("paid_at")).alias("payment_date_key"),
         "branch_key",
         "customer_key",
         "loan_id",
@@ -106,12 +125,14 @@ def repayments(
     )
 
 
-def policies(staged: DataFrame, customer_versions: DataFrame, calendar: Calendar) -> DataFrame:
+def policies(
+    staged: DataFrame, customer_versions: DataFrame, calendar: Calendar, asof: AsOfJoin = asof_join
+) -> DataFrame:
     """One row per policy with both coverage dates in the calendar. The customer key may be null."""
     start, end = F.col("coverage_start_date"), F.col("coverage_end_date")
     dated = staged.where(in_calendar(start, calendar) & in_calendar(end, calendar))
     dated = dated.withColumn("covered_from", utc_midnight(start))
-    keyed = asof_join(dated, _holder_spans(customer_versions), "policy_holder_id", "covered_from", "left")
+    keyed = asof(dated, _holder_spans(customer_versions), "policy_holder_id", "covered_from", "left")
     return keyed.select(
         "policy_id",
         date_key(start).alias("coverage_start_date_key"),
@@ -129,7 +150,11 @@ def policies(staged: DataFrame, customer_versions: DataFrame, calendar: Calendar
 
 
 def claims(
-    staged: DataFrame, staged_policies: DataFrame, customer_versions: DataFrame, calendar: Calendar
+    staged: DataFrame,
+    staged_policies: DataFrame,
+    customer_versions: DataFrame,
+    calendar: Calendar,
+    asof: AsOfJoin = asof_join,
 ) -> DataFrame:
     """One row per claim of a known policy that was filed in the calendar. The customer key may be null."""
     filed_at = F.col("filed_at")
@@ -138,7 +163,7 @@ def claims(
         staged_policies.select("policy_id", "policy_holder_id"),
         "policy_id",
     )
-    return asof_join(held, _holder_spans(customer_versions), "policy_holder_id", "filed_at", "left").select(
+    return asof(held, _holder_spans(customer_versions), "policy_holder_id", "filed_at", "left").select(
         "claim_id",
         date_key(utc_date(filed_at)).alias("filed_date_key"),
         "policy_id",

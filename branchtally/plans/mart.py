@@ -66,6 +66,12 @@ def monthly_repayments(repayments: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def monthly_cashflow(daily_loan_cashflow: DataFrame) -> DataFrame:
+    """The amounts of ``monthly_repayments`` from the stored rollup, which spares a shuffle of all repayments."""
+    months = daily_loan_cashflow.groupBy("branch_id", month_start("cashflow_date").alias(MONTH))
+    return months.agg(total("repayment_amount_completed").alias("repayment_amount"))
+
+
 def holder_branches(links: DataFrame) -> DataFrame:
     """Every branch that a holder has ever had, and in how many snapshots."""
     return (

@@ -37,7 +37,7 @@ def insured_borrowers(policies: DataFrame, links: DataFrame, calendar: Calendar)
 
 
 def loan_months(repayments: DataFrame) -> DataFrame:
-    """What a delta of repayments adds to each loan and month: the completed ``amount``, and ``payments`` of any kind."""
+    """What a delta of repayments adds to each loan and month: the completed ``amount``, and all ``payments``."""
     return repayments.groupBy("loan_id", utc_month("paid_at").alias(MONTH)).agg(
         total_or_zero(_weighted("amount"), is_completed()).alias("amount"), F.sum(WEIGHT).alias("payments")
     )

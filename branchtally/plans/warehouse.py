@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from branchtally.clock import DEFAULT_RUN_DATE, Calendar
 from branchtally.functions.sql import register_functions
-from branchtally.operators.frames import newest
+from branchtally.operators.frames import newest, stack
+from branchtally.operators.joins import AsOfJoin, asof_join
+from branchtally.operators.time_bins import binned_asof_join
 from branchtally.plans import dimensions, facts, identity, mart, rollups, staging
 from branchtally.sources import schemas
 from branchtally.sources.files import FileTables, ParquetTables
@@ -20,6 +22,9 @@ STAGED = {staging.model_name(spec): spec for spec in schemas.LANDING.values()}
 FACTS = ("fact_disbursement", "fact_repayment", "fact_policy", "fact_claim")
 MART = "branch_monthly_performance"
 
+# Up to this many versions of a key, testing an event against them all is cheaper than a join on bins of time.
+LONG_HISTORY = 256
+
 LAYERS = {
     "staging": tuple(STAGED),
     "intermediate": ("identity_resolution", "customer_360", "daily_loan_cashflow", "policy_claim_summary"),
@@ -67,6 +72,7 @@ class Warehouse:
         self.run_date = run_date
         self.calendar = Calendar.around(run_date)
         self.loads = loads
+        self.asof: AsOfJoin = asof_join
 
     @classmethod
     def over_folder(cls, spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Warehouse:
@@ -100,6 +106,12 @@ class Warehouse:
         self.pin("customer_links", digest.where(identity.is_matched()))
         return self
 
+    def suit_joins_to_history(self) -> Warehouse:
+        """Let the facts find their versions by bins of time, if a stored dimension has a key with very many."""
+        numbers = stack(dimension.select("version_number") for dimension in (self.dim_branch, self.dim_customer))
+        self.asof = asof_join if numbers.where(F.col("version_number") > LONG_HISTORY).isEmpty() else binned_asof_join
+        return self
+
     def keep_newest_people(self) -> Warehouse:
         """Limit customers and holders to the newest snapshot of customers."""
         is_newest = F.col("loaded_at") == F.lit(newest(self.customers))
@@ -152,27 +164,27 @@ class Warehouse:
 
     @cached_property
     def fact_disbursement(self) -> DataFrame:
-        return facts.disbursements(self.loans, self.dim_branch, self.customer_versions, self.calendar)
+        return facts.disbursements(self.loans, self.dim_branch, self.customer_versions, self.calendar, asof=self.asof)
 
     @cached_property
     def fact_disbursement_backdated(self) -> DataFrame:
         return facts.disbursements(
-            self.loans, self.dim_branch, self.customer_versions, self.calendar, backdate=True
+            self.loans, self.dim_branch, self.customer_versions, self.calendar, backdate=True, asof=self.asof
         )
 
     @cached_property
     def fact_repayment(self) -> DataFrame:
         return facts.repayments(
-            self.repayments, self.loans, self.dim_branch, self.customer_versions, self.calendar
+            self.repayments, self.loans, self.dim_branch, self.customer_versions, self.calendar, self.asof
         )
 
     @cached_property
     def fact_policy(self) -> DataFrame:
-        return facts.policies(self.policies, self.customer_versions, self.calendar)
+        return facts.policies(self.policies, self.customer_versions, self.calendar, self.asof)
 
     @cached_property
     def fact_claim(self) -> DataFrame:
-        return facts.claims(self.claims, self.policies, self.customer_versions, self.calendar)
+        return facts.claims(self.claims, self.policies, self.customer_versions, self.calendar, self.asof)
 
     @cached_property
     def monthly_disbursements(self) -> DataFrame:

@@ -9,10 +9,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchtally.analytics.loan_states import state_at_payment
-from branchtally.clock import MICROSECOND
+from branchtally.clock import DEFAULT_RUN_DATE, MICROSECOND
+from branchtally.definitions import definition
+from branchtally.jobs.build import build
 from branchtally.operators.joins import asof_join, version_spans
 from branchtally.operators.time_bins import binned_asof_join, change_spans, probes_and_bins
-from tests.tables import frame, loan, rows_of, utc
+from branchtally.plans.warehouse import FACTS
+from branchtally.sources.files import ParquetTables
+from tests.comparison import assert_matches_sql
+from tests.tables import (
+    FIRST_LOAD,
+    branch,
+    claim,
+    customer,
+    frame,
+    holder,
+    loan,
+    policy,
+    repayment,
+    rows_of,
+    utc,
+    write_tables,
+)
 
 START = utc("1969-12-31 12:00")
 
@@ -37,8 +55,8 @@ def spans(spark, histories):
 @pytest.fixture(scope="module")
 def events(histories):
     draw = random.Random(4)
-    offsets = (-MICROSECOND, timedelta(0), MICROSECOND, timedelta(seconds=20), timedelta(days=-9000), timedelta(days=9000))
-    picked = [(key, at) for key, starts in histories.items() for at in (starts[0], starts[-1], *draw.choices(starts, k=150))]
+    offsets = (-MICROSECOND, timedelta(0), MICROSECOND, timedelta(seconds=20), timedelta(-9000), timedelta(9000))
+    picked = [(key, at) for key, own in histories.items() for at in (own[0], own[-1], *draw.choices(own, k=150))]
     asked = [(key, at + offset) for key, at in picked for offset in offsets] + [(4, START), (None, START), (1, None)]
     return [(number, *event) for number, event in enumerate(asked)]
 
@@ -46,7 +64,7 @@ def events(histories):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_five_thousand_versions_against_brute_force(spark, histories, spans, events, how):
     found = [(number, bisect_right(histories.get(key, []), at) - 1 if at else -1) for number, key, at in events]
-    expected = [(number, None if version < 0 else version) for number, version in found if version >= 0 or how == "left"]
+    expected = [(n, None if version < 0 else version) for n, version in found if version >= 0 or how == "left"]
     joined = binned_asof_join(frame(spark, "event long, key long, at timestamp", events), spans, "key", "at", how)
     assert joined.columns == ["event", "key", "at", "number"] and rows_of(joined, "event", "number") == expected
 
@@ -67,6 +85,25 @@ def test_backdated_spans_give_what_the_plain_join_gives(spark, histories, events
     assert binned == plain
 
 
+def test_a_build_over_long_histories_keys_its_facts_by_bins(spark, store, tmp_path):
+    """A branch, a customer and a holder change with each of 300 daily snapshots."""
+    loads = [FIRST_LOAD + timedelta(days) for days in range(300)]
+    days = {n: FIRST_LOAD + timedelta(days=7 * n - 10, hours=n % 2) for n in range(50)}
+    tables = write_tables(
+        tmp_path / "tables",
+        lending_branches=[branch(1, load, city=str(load)) for load in loads] + [branch(2)],
+        lending_customers=[customer(1, load, email=str(load)) for load in loads] + [customer(2)],
+        insurance_policy_holders=[holder(1, load, email=str(load)) for load in loads],
+        lending_loans=[loan(n, branch_id=n % 3, customer_id=n % 4, disbursement_date=days[n].date()) for n in days],
+        lending_repayments=[repayment(n, loan_id=n % 12, paid_at=days[n]) for n in days],
+        insurance_policies=[policy(n, policy_holder_id=n % 2, coverage_start_date=days[n].date()) for n in days],
+        insurance_claims=[claim(n, policy_id=n % 5, filed_at=days[n]) for n in days],
+    )
+    assert build(ParquetTables(spark, tables), store, DEFAULT_RUN_DATE).asof is binned_asof_join
+    for fact in FACTS:
+        assert_matches_sql(store.read(fact).drop("loaded_at", "month_start_date"), definition(fact), tables)
+
+
 def test_each_state_of_a_loan_worked_by_hand(folder_of):
     noon, one = utc("2026-05-01 12:00"), utc("2026-05-01 13:00")
     changes = [
