@@ -7,8 +7,6 @@ into numbered blocks of about equal size that follow each other in time.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +24,24 @@ BOOKED_LOANS, ORDINARY, LARGE = "loans", "ordinary_repayments", "large_loan_repa
 ENTRY_ORDER = ("paid_at", "repayment_id")
 
 ROWS_PER_BUCKET = 4_000_000
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
 MIN_LARGE_LOAN_ROWS = 1_000
 
 
-def store_loan_book(landing: Tables, store: TableStore, database: str = BOOK_SCHEMA, buckets: int | None = None) -> None:
+def store_loan_book(
+    landing: Tables, store: TableStore, database: str = BOOK_SCHEMA, buckets: int | None = None
+) -> None:
     """Replace the three tables in one commit, and name them. By default the buckets suit the number of repayments."""
     spark, repayments = store.spark, landing.read(REPAYMENTS.name)
     rows, order = repayments.count(), ("loan_id", *ENTRY_ORDER)
-    buckets = buckets or max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
+    buckets = buckets or min(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_BUCKET), MAX_BUCKETS)
     with scratch_scope(spark), store.transaction() as changes:
         sizes = repayments.groupBy("loan_id").count()
         # Fewer than two loans per bucket can be this large, so their ids are safe to broadcast.
         large = F.broadcast(stash(sizes.where(F.col("count") > max(rows / buckets / 2, MIN_LARGE_LOAN_ROWS))))
-        ordinary, others = (repayments.join(large, "loan_id", how).select(REPAYMENTS.columns) for how in ("anti", "semi"))
+        ordinary = repayments.join(large, "loan_id", "left_anti").select(REPAYMENTS.columns)
+        others = repayments.join(large, "loan_id", "left_semi").select(REPAYMENTS.columns)
         blocks = others.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
         layout = Buckets("loan_id", buckets, order)
         writes = (

@@ -97,7 +97,7 @@ def write_clustered_facts(spark: SparkSession, data_dir: str, run_date: date = D
 
 
 def loan_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store loans and repayments in buckets by loan, and give every repayment its place and balance in the statement."""
+    """Store loans and repayments in buckets by loan, and draw up every statement with its running balance."""
     store_loan_book(ParquetTables(spark, data_dir), TableStore.temporary(spark))
     return statements(spark)
 

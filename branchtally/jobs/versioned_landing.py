@@ -56,7 +56,8 @@ def land_load(load: DataFrame, contract_file: str | Path, store: TableStore) ->
         checksum = F.sum(row_hash(screened).cast("decimal(38,0)"))
         watch = Watch(screened, {"quarantined": F.count(REASON), "checksum": checksum})
         rows, figures = stash(watch.rows, "load"), watch.figures()
-        identity, note = f"{contract.spec.version} {figures['row_count']} {figures['checksum']}", f"{contract.table} loads"
+        identity = f"{contract.spec.version} {figures['row_count']} {figures['checksum']}"
+        note = f"{contract.table} loads"
         is_repeat = identity in changes.notes.get(note, ())
         if not is_repeat:
             if accepted:

@@ -16,6 +16,7 @@ from branchtally.clock import EPOCH, MICROSECOND
 from branchtally.functions.amounts import TOTAL_TYPE, total
 from branchtally.operators.frames import literal_structs, stack
 from branchtally.operators.history import VALID_FROM, VALID_TO, with_next_start
+from branchtally.sources.catalog import literal
 
 Reader = Callable[[str], DataFrame]
 # A table, and the SQL condition that its rows must meet, if any.
@@ -87,7 +88,7 @@ def accepted_values(column: str, allowed: Sequence[str]) -> Rule:
 
 
 def fits_pattern(column: str, pattern: str) -> Rule:
-    return no_rows_where(f"{column} NOT RLIKE " + _quoted(rf"\A(?:{pattern})\z"))
+    return no_rows_where(f"{column} NOT RLIKE " + literal(rf"\A(?:{pattern})\z"))
 
 
 def max_length(column: str, code_points: int) -> Rule:
@@ -121,16 +122,13 @@ def references(column: str, parent: str, parent_column: str) -> Rule:
 
 def no_overlap(key: str, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> Rule:
     """Counts versions that end after the key's next version starts. One without an end is not counted."""
-    windows, overlaps = (key, f"{valid_from} AS {VALID_FROM}", f"{valid_to} AS {VALID_TO}"), f"{VALID_TO} > next_valid_from_ts"
+    windows = (key, f"{valid_from} AS {VALID_FROM}", f"{valid_to} AS {VALID_TO}")
+    overlaps = f"{VALID_TO} > next_valid_from_ts"
     return Rule(violations=lambda rows: with_next_start(rows.selectExpr(*windows), key).where(overlaps))
 
 
 def _unlisted(column: str, allowed: Sequence[str]) -> str:
-    return f"string({column}) NOT IN ({', '.join(map(_quoted, allowed))})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"string({column}) NOT IN ({', '.join(map(literal, allowed))})"
 
 
 def run_checks(read: Reader, checks: Sequence[Check]) -> DataFrame:

@@ -50,6 +50,8 @@ class TrackedTable(LayeredTable):
         return (*super()._overlays, self._unreported)
 
     def add(self, changes: Transaction, rows: DataFrame) -> None:
+        if self.name not in changes:
+            changes.adopt(self.name, [], rows.schema)
         changes.append(self._unreported, rows)
 
     def take_delta(self, changes: Transaction) -> DataFrame | None:

@@ -113,7 +113,8 @@ class LayeredTable:
 
     def replace(self, changes: Transaction, rows: DataFrame) -> None:
         changes.replace(self.name, self._numbered(changes, rows))
-        changes.forget(self._layers)
+        for table in self._overlays:
+            changes.forget(table)
 
     def fold(self, changes: Transaction) -> None:
         if self._layers in changes:
@@ -132,7 +133,8 @@ class LayeredTable:
             rows = latest_per_key(rows, self.keys, self._precedence) if overlays else rows
         elif overlays:
             base, newer = state.read(self.name), stack(overlays)
-            contested, others = (lookup_join(base, newer.select(*self.keys), self.keys, how) for how in ("semi", "anti"))
+            contested = lookup_join(base, newer.select(*self.keys), self.keys, "left_semi")
+            others = lookup_join(base, newer.select(*self.keys), self.keys, "left_anti")
             rows = stack([others, latest_per_key(stack([contested, newer]), self.keys, self._precedence)])
         else:
             rows = state.read(self.name)

@@ -41,6 +41,7 @@ OPTION_NAMES = {
     "business_key": "columns",
     "column_name": "columns",
 }
+REMARKS = ("name", "description")
 SECONDS = {"s": 1, "m": 60, "h": 3_600, "d": 86_400}
 
 # Observed values have two decimals, so a bound that is moved by this much changes between strict and inclusive.
@@ -104,7 +105,7 @@ class Declarations:
         kind = KIND_NAMES.get(kind, kind)
         if kind not in self._kinds:
             raise ValueError(f"unknown kind of check {kind!r}; choose from {', '.join(self._kinds)}")
-        options = {OPTION_NAMES.get(name, name): value for name, value in given.items() if name != "description"}
+        options = {OPTION_NAMES.get(name, name): value for name, value in given.items() if name not in REMARKS}
         named, where, limit = options.pop("columns", None), options.pop("where", None), options.pop("passes", None)
         columns = [self._column(table, name) for name in (named if isinstance(named, list) and named else [named])]
         try:
@@ -128,7 +129,9 @@ class Declarations:
 def _invalid(column: str, *, values: Sequence | None = None, pattern: str | None = None) -> Rule:
     if (values is None) == (pattern is None):
         raise ValueError(f"the validity of {column} needs either values or a pattern")
-    return rules.fits_pattern(column, str(pattern)) if values is None else rules.listed_rows(column, value_texts(values))
+    if values is None:
+        return rules.fits_pattern(column, str(pattern))
+    return rules.listed_rows(column, value_texts(values))
 
 
 def _limited(rule: Rule, limit: str) -> Rule:
@@ -163,9 +166,11 @@ def _items(*lists: object) -> Iterator[tuple[str, dict]]:
     """Entries that are a bare name, or a name with options. These may be nested under ``arguments`` or ``config``."""
     for listed in filter(None, lists):
         for item in listed if isinstance(listed, list) else [listed]:
-            match [(item, None)] if isinstance(item, str) else list(item.items()) if isinstance(item, dict) else None:
-                case [(str(name), dict() | None as options)]:
-                    options = dict(options or {})
-                    yield name, {**(options.pop("arguments", None) or {}), **(options.pop("config", None) or {}), **options}
+            match list(item.items()) if isinstance(item, dict) else item:
+                case str(name) | [(str(name), None)]:
+                    yield name, {}
+                case [(str(name), {**options})]:
+                    arguments, config = (options.pop(nest, None) or {} for nest in ("arguments", "config"))
+                    yield name, {**arguments, **config, **options}
                 case _:
                     raise ValueError(f"{item!r} is not a check")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from pathlib import Path
 
@@ -36,13 +36,13 @@ def evaluate_files(tables: Tables, paths: Iterable[str | Path], request: MetricR
 def read_layer(tables: Tables, paths: Iterable[str | Path]) -> SemanticLayer:
     """The entities and metrics of some files, which may refer to each other."""
     documents = [read_mapping(path) for path in paths]
-    models, declared = ([entry for d in documents for entry in entries(d, key)] for key in ("semantic_models", "metrics"))
+    models = [model for document in documents for model in entries(document, "semantic_models")]
+    declared = [metric for document in documents for metric in entries(document, "metrics")]
     named = _by_name(((_own_entity(model)["name"], model) for model in models), "an entity")
     linkable = {name for name, model in named.items() if _own_entity(model).get("type") == "primary"}
     entities = {name: _entity(name, model, linkable) for name, model in named.items()}
-    measures = _by_name(
-        (pair for name, model in named.items() for pair in _measures(tables, entities[name], model).items()), "a measure"
-    )
+    totals = (total for name, model in named.items() for total in _measures(tables, entities[name], model))
+    measures = _by_name(((total.name, total) for total in totals), "a measure")
     metrics = _by_name(((metric.get("name"), metric) for metric in declared), "a metric")
     return SemanticLayer(entities, {name: _metric(name, metrics, measures) for name in metrics})
 
@@ -73,7 +73,7 @@ def _entity(name: str, model: dict, linkable: set[str]) -> Entity:
     grain = (attributes.get(time, {}).get("type_params") or {}).get("time_granularity", "day")
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
-    measured = {_column_of(measure): measure for measure in entries(model, "measures")}
+    columns = attributes | {_column_of(measure): measure for measure in entries(model, "measures")}
     return Entity(
         name,
         model=table_name(model.get("model")),
@@ -82,7 +82,7 @@ def _entity(name: str, model: dict, linkable: set[str]) -> Entity:
         dimensions=tuple(attributes),
         links={key["name"]: key["name"] for key in keys if key["name"] in linkable - {name}},
         finest_grain=grain,
-        expressions={column: str(entry.get("expr", entry["name"])) for column, entry in (attributes | measured).items()},
+        expressions={column: str(entry.get("expr", entry["name"])) for column, entry in columns.items()},
     )
 
 
@@ -90,19 +90,18 @@ def _column_of(measure: dict) -> str:
     return f"_measure_{identifier(measure.get('name'), 'a measure')}"
 
 
-def _measures(tables: Tables, entity: Entity, model: dict) -> dict[str, Total]:
+def _measures(tables: Tables, entity: Entity, model: dict) -> Iterator[Total]:
     try:
         schema = entity.rows(tables).schema
     except KeyError as error:
         raise ValueError(f"unknown table {entity.model!r}") from error
-    measures = {}
-    for name, measure in _by_name(((entry["name"], entry) for entry in entries(model, "measures")), "a measure").items():
+    for measure in entries(model, "measures"):
+        name = measure["name"]
         if measure.get("agg") not in AGGREGATES or measure.keys() - {"name", "agg", "expr", "description", "label"}:
             raise ValueError(f"the measure {name} takes only an expr and an agg of {', '.join(AGGREGATES)}")
         kind = schema[_column_of(measure)].dataType
         is_money = isinstance(kind, DecimalType) and kind.scale == 2 and kind.precision <= 24
-        measures[name] = Total(name, entity, _column_of(measure), is_money, measure["agg"])
-    return measures
+        yield Total(name, entity, _column_of(measure), is_money, measure["agg"])
 
 
 def _metric(name: str, declared: Mapping[str, dict], measures: Mapping[str, Total], within: tuple = ()) -> Metric:

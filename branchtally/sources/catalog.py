@@ -59,7 +59,8 @@ def external_table(tables: FileTables, name: str) -> str:
     if not files:
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} WHERE FALSE"
     columns = [f"{quoted(column)} {kind}" for column, kind in rows.dtypes]
-    partitions, buckets = (tables.partitions(name), tables.buckets(name)) if isinstance(tables, StoreState) else ({}, None)
+    is_store = isinstance(tables, StoreState)
+    partitions, buckets = (tables.partitions(name), tables.buckets(name)) if is_store else ({}, None)
     layout = own_files = ""
     if buckets:
         layout = f"CLUSTERED BY ({buckets.key}) SORTED BY ({', '.join(buckets.order)}) INTO {buckets.count} BUCKETS"
@@ -76,7 +77,10 @@ def external_table(tables: FileTables, name: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(STORAGE_SCHEMA)}")
     spark.sql(f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet {layout} LOCATION {literal(location)}")
     if partitions:
-        added = (f"PARTITION ({by} = {literal(value)}) LOCATION {literal(at)}" for (by, value), at in partitions.items())
+        added = (
+            f"PARTITION ({column} = {literal(value)}) LOCATION {literal(folder)}"
+            for (column, value), folder in partitions.items()
+        )
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
     return f"SELECT {', '.join(map(quoted, rows.columns))} FROM {table}{own_files}"
 

@@ -57,7 +57,7 @@ class Contract:
     def parse(cls, text: str, origin: str | Path = "the contract") -> Contract:
         """Raises ``ValueError`` if a part is missing or malformed."""
         match parse_mapping(text, origin):
-            case {"contract_version": str(version), "schema": schema, "table": table, "columns": {**columns}} if columns:
+            case {"contract_version": str(version), "schema": schema, "table": table, "columns": {**columns}}:
                 if not re.fullmatch(r"(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*)){2}", version):
                     raise ValueError(f"the version of {origin} must be like 1.0.0, not {version!r}")
                 fields = tuple(_field(name, rules) for name, rules in columns.items())
@@ -84,9 +84,9 @@ class Contract:
         if self.version < previous.version:
             raise ContractViolation(f"{step}: versions must not go back")
         announced = {MAJOR: self.version[0] > previous.version[0], MINOR: self.version[:2] > previous.version[:2]}
-        faults = [f"{change}, which needs a {kind} version" for kind, change in self.changes(previous) if not announced[kind]]
-        if faults:
-            raise ContractViolation(f"{step}: {'; '.join(faults)}")
+        unannounced = ((kind, change) for kind, change in self.changes(previous) if not announced[kind])
+        if faults := "; ".join(f"{change}, which needs a {kind} version" for kind, change in unannounced):
+            raise ContractViolation(f"{step}: {faults}")
 
     def changes(self, previous: Contract) -> Iterator[tuple[str, str]]:
         """Each difference, after the kind of version that it needs. It is major if readers or stored rows may break."""

@@ -69,8 +69,10 @@ class StoreState:
         """The folder of each partition, by its column and value. A table that is not partitioned has none."""
         folders = []
         for path in self.paths(name) if self.tables[name].get("partitioned") else ():
-            is_whole_write = _parent(path) == self._folder.path(name)
-            folders += [f"{path}/{n}" for n in Folder(self.spark, path).names() if "=" in n] if is_whole_write else [path]
+            if _parent(path) == self._folder.path(name):
+                folders += [f"{path}/{child}" for child in Folder(self.spark, path).names() if "=" in child]
+            else:
+                folders.append(path)
         return {tuple(map(unquote, folder.rpartition("/")[2].split("="))): folder for folder in folders}
 
     def buckets(self, name: str) -> Buckets | None:

@@ -4,27 +4,45 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from pathlib import Path
 
 try:
-    from yaml import YAMLError as ParseError
-    from yaml import safe_load as parse
+    import yaml
 except ImportError:
     # Without PyYAML, a declaration must keep to the part of YAML that is also JSON.
-    parse, ParseError = json.loads, json.JSONDecodeError
+    yaml = None
 
 
 def parse_mapping(text: str, origin: str | Path) -> dict:
-    """Raises ``ValueError`` unless the text is a YAML mapping."""
+    """Raises ``ValueError`` unless the text is a YAML mapping in which no key hides another of its name."""
     try:
-        document = parse(text)
-    except ParseError as error:
+        document = _parse_yaml(text) if yaml else json.loads(text, object_pairs_hook=_without_repeats)
+    except ValueError as error:
         raise ValueError(f"{origin} is not valid YAML: {error}") from error
     if not isinstance(document, dict):
         raise ValueError(f"{origin} must hold a mapping")
     return document
 
 
+def _parse_yaml(text: str) -> object:
+    class StrictLoader(yaml.SafeLoader):
+        def construct_mapping(self, node: yaml.MappingNode, deep: bool = False) -> dict:
+            _without_repeats([(str(key.value), value) for key, value in node.value])
+            return super().construct_mapping(node, deep)
+
+    try:
+        return yaml.load(text, StrictLoader)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
+
+
+def _without_repeats(pairs: list[tuple[str, object]]) -> dict:
+    if repeated := [key for key, uses in Counter(key for key, _ in pairs).items() if uses > 1]:
+        raise ValueError(f"the key {repeated[0]!r} is repeated")
+    return dict(pairs)
+
+
 def read_mapping(path: str | Path) -> dict:
     return parse_mapping(Path(path).read_text(encoding="utf-8"), path)
 

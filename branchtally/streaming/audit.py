@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from branchtally.operators.checks import listed_rows
 from branchtally.operators.frames import literal_rows, stack
 from branchtally.operators.observed import Watch
-from branchtally.sources.schemas import CLAIM_MESSAGES, CLAIMS, LOAN_CHANGES, LOANS, REPAYMENT_EVENTS, REPAYMENTS, TableSpec
+from branchtally.sources import schemas
 from branchtally.sources.store import StoreState, TableStore, Transaction
 from branchtally.streaming.job import StreamJob
 from branchtally.streaming.progress import ProgressLog
@@ -33,12 +33,12 @@ _RECORD = """
 class AuditedLoad(StreamJob):
     """Appends a feed unchanged. It is checked against the contract of its ``subject``, which never stops it."""
 
-    subject: ClassVar[TableSpec]
+    subject: ClassVar[schemas.TableSpec]
     arrival: ClassVar[str] = "published_at"
 
-    def __init__(self) -> None:
-        self.name = self.feed.name
-        self.tables = {RAW: (self.feed.id_column,), AUDIT_LOG: ("batch_id",)}
+    def __init_subclass__(cls) -> None:
+        cls.name = cls.feed.name
+        cls.tables = {RAW: (cls.feed.id_column,), AUDIT_LOG: ("batch_id",)}
 
     def prepare(self, changes: Transaction) -> None:
         if RAW not in changes:
@@ -50,7 +50,8 @@ class AuditedLoad(StreamJob):
         changes.append(RAW, watch.rows)
         stream_id, batch_id = changes.notes[self.name]
         record = {"feed": self.name, "stream_id": stream_id, "batch_id": batch_id, **watch.figures()}
-        changes.append(AUDIT_LOG, _records(changes, record | {"duration_ms": round(1000 * (time.monotonic() - started))}))
+        record["duration_ms"] = round(1000 * (time.monotonic() - started))
+        changes.append(AUDIT_LOG, _records(changes, record))
 
     def result(self, state: StoreState) -> DataFrame:
         return state.read(AUDIT_LOG) if AUDIT_LOG in state else _records(state)
@@ -67,17 +68,17 @@ class AuditedLoad(StreamJob):
 
 
 class LoanChangeLoad(AuditedLoad):
-    feed, subject, arrival = LOAN_CHANGES, LOANS, "loaded_at"
+    feed, subject, arrival = schemas.LOAN_CHANGES, schemas.LOANS, "loaded_at"
 
 
 class RepaymentEventLoad(AuditedLoad):
-    feed, subject = REPAYMENT_EVENTS, REPAYMENTS
+    feed, subject = schemas.REPAYMENT_EVENTS, schemas.REPAYMENTS
 
 
 class ClaimMessageLoad(AuditedLoad):
     """The payloads are not parsed, so there is no status or amount to check."""
 
-    feed, subject = CLAIM_MESSAGES, CLAIMS
+    feed, subject = schemas.CLAIM_MESSAGES, schemas.CLAIMS
 
 
 class FeedAudit:

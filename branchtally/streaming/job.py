@@ -29,14 +29,14 @@ class StreamJob(ABC):
     """Applies a feed to some tables, each micro-batch exactly once. Give every job a store of its own.
 
     ``tables`` names the tables that the job writes, with the columns by which each is ordered. ``warehouse``
-    supplies whatever static data the job needs.
+    supplies whatever static data the job needs, if any.
     """
 
     name: ClassVar[str]
     feed: ClassVar[TableSpec]
     tables: ClassVar[Mapping[str, tuple[str, ...]]]
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse | None = None):
         self.warehouse = warehouse
 
     def prepare(self, changes: Transaction) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from branchtally.operators.frames import literal_rows
 from branchtally.sources.store import TableStore
@@ -14,9 +15,10 @@ from branchtally.streaming.job import BATCHES_BETWEEN_COMPACTIONS
 PROGRESS = "stream_progress"
 POLL_SECONDS = 5
 
-_RECORD = "job: string, stream_id: string, batch_id: bigint, started_at: timestamp, rows_read: bigint, "
-_TIMINGS = {"listing_ms": "latestOffset", "processing_ms": "addBatch", "trigger_ms": "triggerExecution"}
-_SCHEMA = _RECORD + ", ".join(f"{name}: bigint" for name in _TIMINGS)
+_SCHEMA = """
+    job: string, stream_id: string, batch_id: bigint, started_at: timestamp, rows_read: bigint, listing_ms: bigint,
+    processing_ms: bigint, trigger_ms: bigint
+"""
 
 
 class ProgressLog:
@@ -49,9 +51,7 @@ class ProgressLog:
                 for progress in stream.recentProgress:
                     if "addBatch" in progress.durationMs and progress.batchId > changes.notes.get(stream.id, -1):
                         changes.notes[stream.id] = progress.batchId
-                        timings = {name: progress.durationMs.get(phase) for name, phase in _TIMINGS.items()}
-                        batch = {"job": job, "stream_id": stream.id, "batch_id": progress.batchId}
-                        records.append(batch | timings | {"started_at": progress.timestamp, "rows_read": progress.numInputRows})
+                        records.append(_record(job, progress))
             if records:
                 changes.append(PROGRESS, literal_rows(changes.spark, records, _SCHEMA))
                 if len(changes.paths(PROGRESS)) % BATCHES_BETWEEN_COMPACTIONS == 0:
@@ -59,3 +59,16 @@ class ProgressLog:
 
     def read(self) -> DataFrame:
         return self._store.read(PROGRESS) if PROGRESS in self._store else literal_rows(self._store.spark, [], _SCHEMA)
+
+
+def _record(job: str, progress: StreamingQueryProgress) -> dict:
+    return {
+        "job": job,
+        "stream_id": str(progress.id),
+        "batch_id": progress.batchId,
+        "started_at": progress.timestamp,
+        "rows_read": progress.numInputRows,
+        "listing_ms": progress.durationMs.get("latestOffset"),
+        "processing_ms": progress.durationMs["addBatch"],
+        "trigger_ms": progress.durationMs["triggerExecution"],
+    }

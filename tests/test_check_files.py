@@ -91,6 +91,7 @@ def test_filters_limits_and_both_forms_worked_by_hand(run, hotel):
         ("{passes: <= 36h}", "{}", "needs a limit"),
         ("<= 36h", "about 36h", "not a limit"),
         ("checks for", "check for", "unknown section"),
+        ("models:", "checks for hotel.visits: []\nmodels:", "is repeated"),
         ("models:", "models: [", "not valid YAML"),
     ],
 )
@@ -101,19 +102,20 @@ def test_a_mistake_is_an_error_and_never_a_pass(run, hotel, sound, flawed, compl
 
 def test_a_file_gives_the_source_tests(run, awkward):
     def tests_of(spec, field):
-        parent = field.references and {"to": f"source('x', '{field.references}')", "field": LANDING[field.references].id_column}
-        return [
-            *["not_null"] * (field.name in (spec.id_column, *suites.ESSENTIAL_COLUMNS[spec.name])),
-            *["unique"] * field.unique,
-            *[{"accepted_values": {"values": field.allowed}}] * bool(field.allowed),
-            *[{"relationships": parent}] * bool(parent),
-        ]
+        if field.name in (spec.id_column, *suites.ESSENTIAL_COLUMNS[spec.name]):
+            yield "not_null"
+        if field.unique:
+            yield "unique"
+        if field.allowed:
+            yield {"accepted_values": {"values": field.allowed}}
+        if parent := field.references:
+            yield {"relationships": {"to": f"source('landing', '{parent}')", "field": LANDING[parent].id_column}}
 
     tables = [
         {
             "name": name,
             "tests": [{"unique_combination_of_columns": {"columns": spec.key}}] * spec.snapshot,
-            "columns": [{"name": field.name, "tests": tests_of(spec, field)} for field in spec.fields],
+            "columns": [{"name": field.name, "tests": list(tests_of(spec, field))} for field in spec.fields],
         }
         for name, spec in LANDING.items()
     ]
@@ -130,7 +132,8 @@ def test_files_give_the_landing_scan(run, awkward):
             yield from [f"duplicate_count({field.name}) = 0"] * field.unique
             yield from [f"min({field.name}) >= 0"] * (field.name == spec.money_column)
             yield from [{invalid: {"valid values": field.allowed}}] * bool(field.allowed)
-            yield from [{invalid: {"valid regex": EMAIL_PATTERN, "filter": "email IS NOT NULL"}}] * (field.name == "email")
+            if field.name == "email":
+                yield {invalid: {"valid regex": EMAIL_PATTERN, "filter": "email IS NOT NULL"}}
 
     files = ({f"checks for staging.{name}": list(lines_of(spec))} for name, spec in LANDING.items())
     assert rows_of(run(awkward.read, *files)) == rows_of(suites.scan_landing(awkward, SCAN_TIME))
@@ -145,8 +148,9 @@ def test_a_file_gives_the_mart_tests(run, awkward, store):
         parent = {"column_name": column, "to": dimension, "field": suites.MART_KEYS[dimension][0]}
         tests[fact] += [{"not_null": {"column_name": column}}, {"relationships": parent}]
     for model, history in suites.HISTORIES.items():
+        required = (history.key, "valid_from_ts", "is_current", "version_number")
         tests[model] += [
-            *({"not_null": {"columns": name}} for name in (history.key, "valid_from_ts", "is_current", "version_number")),
+            *({"not_null": {"columns": column}} for column in required),
             {"accepted_values": {"column_name": "is_current", "values": [True, False]}},
             {"unique_combination": {"columns": [history.key, "valid_from_ts"]}},
             {"no_overlapping_scd2_windows": {"business_key": history.key}},

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from branchtally.cli import COMMANDS, main
+from branchtally.quality.check_files import FEED_CHECKS
 from branchtally.registry import named_queries
 from branchtally.serving.declarations import CLAIM_VIEWS
+from branchtally.serving.metric_files import COLLECTION_METRICS
 from branchtally.sources.store import TableStore
 from branchtally.streaming.loans import MergeLoans
 from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_table, write_tables
@@ -62,6 +64,8 @@ def test_from_earlier_loads_to_metrics(run, spark, tmp_path, awkward_dir, capsys
 
     assert run("stream", "merge_loans", "--tables", awkward_dir, *stores, "--store", tmp_path / "stream") == 0
     assert MergeLoans.MIRROR.live(TableStore(spark, str(tmp_path / "stream")).state()).count() > 1
+    assert run("stream-progress", "--store", tmp_path / "stream") == 0
+    assert "merge_loans" in capsys.readouterr().out
 
     assert run("publish-declared", CLAIM_VIEWS, *stores) == 0
     assert run("sql", "SELECT count(*) FROM marts.dim_branch", *stores) == 0
@@ -69,6 +73,37 @@ def test_from_earlier_loads_to_metrics(run, spark, tmp_path, awkward_dir, capsys
     assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
 
 
+def test_commands_that_read_declaration_files(run, spark, tmp_path, caplog):
+    loans = [loan(1), loan(2, status="lost")]
+    tables = write_tables(tmp_path / "tables", lending_loans=loans, lending_repayments=[repayment()])
+    checks, contract, store = tmp_path / "checks.yml", tmp_path / "contract.yml", ("--store", tmp_path / "store")
+    checks.write_text("checks for daily_loan_cashflow: [min(repayment_amount_all) >= 10]")
+    assert run("run-checks", "--landing", tables, "--files", checks) == 0
+    assert run("run-checks", "--landing", tables, "--files", checks, FEED_CHECKS) == 1
+
+    ratio = ("collection_ratio", "--files", COLLECTION_METRICS, "--output", tmp_path / "ratio")
+    assert run("metric-files", *ratio, "--landing", tables, "--where", "loan__loan_status", "active") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "ratio"))) == [(0.1,)]
+
+    columns = "{loan_id: {physical_type: bigint}, status: {physical_type: text, enum: [active]}}"
+    contract.write_text(f"{{contract_version: 1.0.0, schema: staging, table: lending_loans, columns: {columns}}}")
+    assert run("land", f"{tables}/lending_loans.parquet", contract, *store) == 0
+    assert run("show-landed", "staging.lending_loans", *store, "--output", tmp_path / "landed") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "landed"))) == [("1.0.0", 1, "active")]
+    assert run("check-contract-files", "--landing", tables, "--files", contract) == 1
+    assert "unlisted_rows=1" in caplog.text
+
+
+def test_the_loan_book_and_the_feed_audit_are_read_by_later_commands(run, spark, awkward_dir, tmp_path):
+    tables = write_tables(tmp_path / "tables", lending_loans=[loan(1)], lending_repayments=[repayment()])
+    assert run("store-loan-book", "--landing", tables, "--store", tmp_path / "book", "--buckets", 2) == 0
+    assert run("statements", "--store", tmp_path / "book", "--loans", 1, "--output", tmp_path / "statement") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "statement")), "balance_after") == [(90,)]
+    assert run("stream-raw", "--tables", awkward_dir, "--store", tmp_path / "raw") == 0
+    assert run("audit-log", "--store", tmp_path / "raw", "--output", tmp_path / "log") == 0
+    assert spark.read.parquet(str(tmp_path / "log")).where("rows_read = row_count").count() == 3
+
+
 def test_a_named_check_fails_the_command_but_a_plain_query_does_not(run, awkward_dir):
     assert run("query", "source_test_suite", "--tables", awkward_dir) == 1
     assert run("query", "monthly_loss_ratio", "--tables", awkward_dir, "--run-date", "2026-01-31") == 0

@@ -16,7 +16,19 @@ from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import CUSTOMERS
 from tests.comparison import assert_matches_sql
 from tests.plans import scan_metric
-from tests.tables import SECOND_LOAD, THIRD_LOAD, branch, claim, customer, holder, loan, policy, repayment, utc, write_tables
+from tests.tables import (
+    SECOND_LOAD,
+    THIRD_LOAD,
+    branch,
+    claim,
+    customer,
+    holder,
+    loan,
+    policy,
+    repayment,
+    utc,
+    write_tables,
+)
 
 MONTHS = (2, 3, 4)
 

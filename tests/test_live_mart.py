@@ -62,7 +62,7 @@ def deleted(loan_id: int) -> dict:
     return {"loan_id": loan_id, "is_deleted": True}
 
 
-def refiled(claim_id: int, amount: str, day: str) -> dict:
+def refiled(claim_id: int, amount: str, day: date) -> dict:
     payload = {"policy_id": 1, "claim_amount": amount, "status": "open", "filed_at": f"{day}T08:00:00Z"}
     return {"claim_id": claim_id, "payload": json.dumps(payload)}
 
@@ -89,7 +89,8 @@ def test_moved_deleted_and_late_loans_worked_by_hand(spark, tmp_path, store, mon
         (2, MARCH): (0, 0, 20, 0, 0, 0),
     }
     # The last reason for the cross-sell goes, an outdated change loses, and the claim is filed anew in March.
-    assert feeds.load([deleted(2), loan(1, change_id=0)], [repayment(1, status="failed")], [refiled(1, "5.00", MARCH)]) == {
+    changes = [deleted(2), loan(1, change_id=0)]
+    assert feeds.load(changes, [repayment(1, status="failed")], [refiled(1, "5.00", MARCH)]) == {
         (1, FEBRUARY): (0, 0, 0, 1, 0, 0),
         (1, MARCH): (0, 0, 0, 0, 5, 0),
         (2, FEBRUARY): (100, 1, 0, 0, 0, 0),
@@ -137,7 +138,9 @@ def test_a_tracked_table_reports_the_net_effect_of_its_batches(spark, store, mon
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     table, schema = TrackedTable("a", ("id",), ("position",)), "id long, value string, position long"
     with store.transaction() as changes:
-        table.replace(changes, frame(spark, schema, [(1, "x", None), (2, "x", 5), (3, "x", 5), (9, "x", None)]))
+        first = [(1, "x", None), (2, "x", 5), (3, "x", 5), (9, "x", None)]
+        table.add(changes, frame(spark, schema, first))
+        assert rows_of(table.take_delta(changes)) == [(*row, 1) for row in first]
         table.add(changes, frame(spark, schema, [(1, "y", 1), (2, "late", 4), (4, "new", 2)]))
         table.add(changes, frame(spark, schema, [(1, None, 3), (3, "x", 5)]))
         current = [(1, None, 3), (2, "x", 5), (3, "x", 5), (4, "new", 2), (9, "x", None)]

@@ -1,6 +1,7 @@
 """Screening the operational tables, and carrying a built warehouse forward by their rows."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from branchtally.jobs.refresh import Refresh
 from branchtally.plans import identity
 from branchtally.plans.warehouse import Warehouse
 from branchtally.quality.contracts import contract_report
-from branchtally.quality.differences import model_changes
+from branchtally.quality.differences import landing_against_sources, model_changes
 from branchtally.quality.suites import run_source_tests
 from branchtally.sources.schemas import LOANS, OPERATIONAL, TableSpec
 from branchtally.sources.store import TableStore
@@ -88,6 +89,23 @@ def test_only_the_new_snapshot_is_matched_and_a_correction_replaces_it(spark, fo
     assert against_a_rebuild.where("inserted_rows + updated_rows + deleted_rows > 0").isEmpty()
 
 
+def test_differences_between_landing_and_its_sources_worked_by_hand(folder_of):
+    landing = folder_of(
+        lending_customers=[customer(1, LOADS[0], full_name="Old"), customer(2, LOADS[0]), customer(1, LOADS[1])],
+        lending_loans=[loan(1), loan(2), loan(3)],
+    )
+    sources = folder_of(
+        lending_customers=[customer(1)],
+        lending_loans=[loan(1), loan(2, principal_amount=Decimal(130), application_id=7), loan(4)],
+    )
+    tables = {name: sources.read(name) for name in ("lending_customers", "lending_loans")}
+    assert rows_of(landing_against_sources(landing, tables)) == [
+        ("lending_loans", 2, "changed", "application_id,principal_amount", 30),
+        ("lending_loans", 3, "only_in_landing", None, -100),
+        ("lending_loans", 4, "only_in_source", None, 100),
+    ]
+
+
 def test_a_missing_column_an_extra_one_and_a_repeated_id_each_break_the_contract(spark, folder_of):
     loans = folder_of(lending_loans=[loan(1), loan(1)]).read(LOANS.name)
     live = loans.drop("loaded_at", "status").withColumn("channel", F.lit("web"))
