@@ -61,6 +61,7 @@ OPTIONS = {
     "--logical-date": {"type": load_stamp, "default": "", "help": "yyyy-MM-dd or an ISO instant; default: now"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the calendar is centred on"},
     "--full-refresh": {"action": "store_true", "help": "rebuild staged loans, and match people in all snapshots again"},
+    "--keep-unchanged": {"action": "store_true", "help": "write only those months of the facts that have changed"},
     "--warn-on-source-tests": {"action": "store_true", "help": "go on although source tests fail"},
     "--database": {"help": "the catalog database of the serving views; without it they last for this session"},
     "--readers": {"type": int, "default": DEFAULT_READERS, "help": "parallel connections per database table"},
@@ -151,11 +152,12 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     land_database_table(database, args.table, args.columns, landing, args.logical_date, args.readers)
 
 
-@command("build", "--landing", "--warehouse", "--run-date", "--full-refresh")
+@command("build", "--landing", "--warehouse", "--run-date", "--full-refresh", "--keep-unchanged")
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build all models from landing, by default for today."""
     store, run_date = TableStore(spark, args.warehouse), args.run_date or load_stamp().date()
-    return model_row_counts(build(_landing(spark, args), store, run_date, args.full_refresh, register=True))
+    options = {"register": True, "keep_unchanged": args.keep_unchanged}
+    return model_row_counts(build(_landing(spark, args), store, run_date, args.full_refresh, **options))
 
 
 REFRESH_OPTIONS = ("--sources", "--readers", "--landing", "--warehouse", "--logical-date", "--full-refresh")

@@ -1,15 +1,18 @@
 """The twenty models under SQL names such as ``marts.dim_customer``, for sessions that do not have this library.
 
-Each is one scan of one catalog table. The facts are also in the schema ``by_month``, where they show their partition
-column ``month_start_date``: a filter on it is answered from the catalog, without listing any other month's folder.
+Each is one scan of one catalog table. Those of the facts are partitioned by month, and a filter on a fact's date key
+opens no other month's files. The schema ``by_month`` has the facts with the partition column ``month_start_date``
+itself. A filter on that is answered from the catalog, which spares even the listing of other months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchtally.jobs.layout import FACT_LAYOUTS
 from branchtally.operators.frames import stack
 from branchtally.plans.identity import RESOLVED_COLUMNS
 from branchtally.plans.mart import MONTH
@@ -50,7 +53,7 @@ def _views(landing: FileTables, built: StoreState, model: str) -> dict[ViewName,
     if model in built:
         query = external_table(built, model)
         if model in FACTS and MONTH in built.read(model).columns:
-            return {name: f"SELECT * EXCEPT ({MONTH}) FROM ({query})", ViewName(MONTHLY_SCHEMA, model): query}
+            return {name: _pruned_by_date_key(built, model, query), ViewName(MONTHLY_SCHEMA, model): query}
         return {name: query}
     if model in STAGED:
         spec = STAGED[model]
@@ -58,3 +61,21 @@ def _views(landing: FileTables, built: StoreState, model: str) -> dict[ViewName,
     if model == "identity_resolution":
         return {name: f"SELECT {', '.join(RESOLVED_COLUMNS)} FROM ({external_table(built, 'customer_360')})"}
     raise ValueError(f"{model} has not been built")
+
+
+def _pruned_by_date_key(built: StoreState, fact: str, query: str) -> str:
+    """A fact without its partition column.
+
+    Spark cannot tell a month from a date key. But it copies a filter on the key to the other side of a join, and prunes
+    partitions by the rows that are left there. So the fact is joined to a list of its days, which drops no row.
+    """
+    months = sorted(date.fromisoformat(month) for _, month in built.partitions(fact))
+    if not months:
+        return f"SELECT * EXCEPT ({MONTH}) FROM ({query})"
+    day, days = f"date_add(DATE '{months[0]}', int(id))", (months[-1] - months[0]).days + 31
+    return f"""
+        SELECT * EXCEPT ({MONTH}) FROM ({query})
+        LEFT SEMI JOIN (
+            SELECT year(day) * 10000 + month(day) * 100 + day(day) AS day_key, trunc(day, 'month') AS day_month
+            FROM (SELECT {day} AS day FROM range(0, {days}, 1, 1))
+        ) ON {FACT_LAYOUTS[fact].date_key} = day_key AND {MONTH} = day_month"""

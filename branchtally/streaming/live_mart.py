@@ -29,6 +29,7 @@ from branchtally.sources.scratch import scratch_scope, stash
 from branchtally.sources.store import StoreState, TableStore, Transaction
 from branchtally.streaming.claims import MESSAGE_ID, LandClaims
 from branchtally.streaming.loans import CHANGE_ID, MergeLoans
+from branchtally.streaming.progress import ProgressLog
 from branchtally.streaming.repayments import EVENT_ID, LandRepayments
 
 
@@ -99,7 +100,7 @@ class LiveMart:
             if MART not in changes:
                 self._start(changes)
         for job in self._jobs:
-            job.start(stream_of(job.feed.name), self._store).awaitTermination()
+            ProgressLog(self._store).follow({job.name: job.start(stream_of(job.feed.name), self._store)})
         with scratch_scope(self._store.spark), self._store.transaction() as changes:
             deltas = map_concurrently(changes.spark, lambda spec: _staged_delta(changes, spec), JOBS)
             if changes.notes.get("mart_run_date") != self._static.run_date.isoformat():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +21,18 @@ def shuffled_rows(result: DataFrame) -> list[float]:
 
 
 def scan_metric(result: DataFrame, name: str) -> int:
-    """A figure of the only scan of a plan without shuffles, such as ``numFiles``."""
+    """A figure, such as ``numFiles``, of a plan that must have exactly one scan."""
     result.collect()
-    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    assert leaves.size() == 1
-    return leaves.head().metrics().apply(name).value()
+    (scan,) = _scans(result._jdf.queryExecution().executedPlan())
+    return scan.metrics().apply(name).value()
+
+
+def _scans(plan) -> Iterator:
+    leaves = plan.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "AdaptiveSparkPlan":
+            yield from _scans(leaf.executedPlan())
+        elif leaf.nodeName().endswith("QueryStage"):
+            yield from _scans(leaf.plan())
+        elif leaf.nodeName().startswith("Scan"):
+            yield leaf

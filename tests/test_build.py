@@ -166,8 +166,19 @@ def test_the_catalog_shows_each_model_as_its_definition_has_it(spark, awkward, a
         if layer == "marts" and model != "dim_date":
             expected.append((layer, model, "loaded_at", "timestamp", len(rows), 0))
     assert rows_of(column_listing(spark.newSession())) == sorted(expected)
-    one_month = spark.newSession().sql("SELECT * FROM by_month.fact_repayment WHERE month_start_date = '2026-02-01'")
-    assert scan_metric(one_month, "numPartitions") == 1 < len(built.state().partitions("fact_repayment"))
+
+
+def test_a_month_filter_in_plain_sql_reads_one_partition(spark, awkward, built):
+    register_models(awkward, built.state(), ["fact_repayment"])
+    february = rows_of(facts_between(built, "fact_repayment", date(2026, 2, 1), date(2026, 2, 28)), "repayment_id")
+    for statement in (
+        "SELECT * FROM marts.fact_repayment WHERE payment_date_key BETWEEN 20260201 AND 20260228",
+        "SELECT * FROM marts.fact_repayment WHERE payment_date_key div 100 = 202602",
+        "SELECT * FROM by_month.fact_repayment WHERE month_start_date = '2026-02-01'",
+    ):
+        found = spark.newSession().sql(statement)
+        assert scan_metric(found, "numPartitions") == 1 < len(built.state().partitions("fact_repayment"))
+        assert rows_of(found, "repayment_id") == february
 
 
 def test_sql_names_and_declared_views_follow_only_finished_builds(spark, folder_of, store, tmp_path, monkeypatch):
