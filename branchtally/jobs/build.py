@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.jobs.fact_months import fact_in_months, stale_months
+from branchtally.jobs.fact_months import Time, rows_in_months, stale_months
 from branchtally.jobs.layout import store_fact
 from branchtally.jobs.loads import changed_loads, updated_checksums
 from branchtally.jobs.model_catalog import register_models
@@ -26,12 +26,13 @@ from branchtally.sources.scratch import scratch_scope
 from branchtally.sources.store import StoreState, TableStore, Transaction
 
 STAGED_LOANS = model_name(LOANS)
+CASHFLOW, CASHFLOW_DAY = "daily_loan_cashflow", Time("cashflow_date", is_day=True)
 
 # The models that are stored as tables. Those in one wave read only earlier waves, and are written side by side.
 # The others merely rename or pick columns of a stored table, so they are kept as views and not as second copies.
 BUILD_WAVES = (
     ("customer_360", STAGED_LOANS, "policy_claim_summary", "dim_branch", "dim_date"),
-    ("dim_customer", "daily_loan_cashflow"),
+    ("dim_customer", CASHFLOW),
     ("fact_disbursement", "fact_policy", "fact_claim"),
     ("fact_repayment", MART),
 )
@@ -53,12 +54,13 @@ def build(
     new mart, unless ``serve`` is off: then they stay on the old one until they are published again. With ``register``,
     the models get their SQL names, such as ``marts.dim_customer``, after this build and every later one.
 
-    With ``keep_unchanged``, the facts are computed and written only for the months that the new loads affect. The
-    other months keep their files, and in them the time of the build that wrote them.
+    With ``keep_unchanged``, the facts and the daily cashflow are computed and written only for the months that the new
+    loads affect. The other months keep their files, and in them the time of the build that wrote them.
     """
     warehouse = Warehouse(landing, run_date)
     built_at = datetime.now(UTC)
     before = store.state()
+    to_keep = before if keep_unchanged and not full_refresh else None
 
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", F.lit(built_at))
@@ -75,15 +77,16 @@ def build(
         elif model == "dim_customer" and "resolved_loads" in before.notes and not full_refresh:
             changes.replace(model, stamped(_extended_customers(before, changes)))
         elif model in FACTS:
-            months = stale_months(changes, model, warehouse, before if keep_unchanged and not full_refresh else None)
-            rows = warehouse.read(model) if months is None else fact_in_months(warehouse, model, months)
-            store_fact(changes, model, stamped(rows), months)
+            months = stale_months(changes, model, warehouse, to_keep)
+            store_fact(changes, model, stamped(rows_in_months(warehouse, model, months)), months)
+        elif model == CASHFLOW:
+            _store_cashflow(changes, warehouse, stale_months(changes, model, warehouse, to_keep))
         else:
             changes.replace(model, planned(model))
         warehouse.pin(model, changes.read(model))
         if model == "dim_customer":
             warehouse.suit_joins_to_history()
-        elif model == "daily_loan_cashflow":
+        elif model == CASHFLOW:
             warehouse.pin("monthly_repayments", mart.monthly_cashflow(warehouse.daily_loan_cashflow))
 
     with scratch_scope(store.spark), store.transaction() as changes:
@@ -114,6 +117,15 @@ def _resolve_changed_snapshots(changes: Transaction, warehouse: Warehouse, full_
     changes.notes["resolved_paths"] = {spec.name: landing.paths(spec.name) for spec in people if is_store}
 
 
+def _store_cashflow(changes: Transaction, warehouse: Warehouse, months: list[date] | None) -> None:
+    """The files are ordered by day, so replacing a month touches few."""
+    rows = rows_in_months(warehouse, CASHFLOW, months).sort(CASHFLOW_DAY.name, "loan_id")
+    if months is None:
+        changes.replace(CASHFLOW, rows)
+    elif months:
+        changes.replace_where(CASHFLOW, CASHFLOW_DAY.in_months(months), rows)
+
+
 def _extended_customers(before: StoreState, now: StoreState) -> DataFrame:
     """The customer dimension from its stored versions up to the first changed snapshot, and the snapshots since."""
     stored = before.read("dim_customer").drop("loaded_at")

@@ -1,38 +1,60 @@
-"""Tell which months of a stored fact a new build would change, without computing the fact.
+"""Tell which months of a stored fact, or of the daily cashflow, a new build would change, without computing it.
 
-A fact row depends on its own staged row and on what it looks up. The staged rows are compared by one checksum per
-month. The lookups are far smaller, so they are compared row by row with those of the last build, and only the events
-that could reach a difference are shuffled. What comes back is at most the calendar's months.
+Such a row depends on its own staged events and on what they look up. The events are compared by one checksum per month.
+The lookups are far smaller, so they are compared row by row with those of the last build, and only the events that
+could reach a difference are shuffled. Nothing but lists of months is collected.
 """
 
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Collection
 from copy import copy
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.clock import Calendar
-from branchtally.functions.dates import in_calendar, instant_in_calendar, utc_midnight, utc_month
+from branchtally.functions.dates import in_calendar, instant_in_calendar, month_start, utc_midnight, utc_month
 from branchtally.jobs.loads import row_hash
 from branchtally.operators.deltas import difference
 from branchtally.operators.frames import stack
-from branchtally.operators.joins import KeySet, asof_join, lookup_join, version_spans
+from branchtally.operators.joins import SPAN_END, SPAN_START, KeySet, asof_join, lookup_join, version_spans
 from branchtally.plans.identity import CUSTOMER_ID, HOLDER_ID
-from branchtally.plans.mart import MONTH
 from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.schemas import CLAIMS, DAY, LOANS, POLICIES, REPAYMENTS, TableSpec
+from branchtally.sources.schemas import CLAIMS, INSTANT, LOANS, POLICIES, REPAYMENTS, TableSpec
 from branchtally.sources.scratch import stash
 from branchtally.sources.store import StoreState, Transaction
 
 
+@dataclass(frozen=True)
+class Time:
+    """A column of days or of instants."""
+
+    name: str
+    is_day: bool = False
+
+    def instant(self) -> Column:
+        return utc_midnight(self.name) if self.is_day else F.col(self.name)
+
+    def month(self) -> Column:
+        return month_start(self.name) if self.is_day else utc_month(self.name)
+
+    def within(self, days: Calendar) -> Column:
+        return (in_calendar if self.is_day else instant_in_calendar)(F.col(self.name), days)
+
+    def in_months(self, months: Collection[date]) -> Column:
+        """The range around the months adds nothing to the condition, but a scan can use it."""
+        if not months:
+            return F.lit(False)
+        last = max(months)
+        days = Calendar(min(months), last.replace(day=monthrange(last.year, last.month)[1]))
+        return self.within(days) & self.month().isin(*months)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The version of a ``dimension`` is found by its column ``key``, whose value an event has in ``by``."""
@@ -45,90 +67,91 @@ class Lookup:
     def changed_spans(self, before: StoreState, now: Warehouse) -> DataFrame:
         """The spans of the versions that only one of two builds has. Outside them, both find the same version."""
         builds = before.read(self.dimension), now.read(self.dimension)
-        spans = stack(version_spans(versions, self.key, [self.surrogate]) for versions in builds)
-        changed = spans.join(difference(*builds, self.key, self.surrogate), [self.key, self.surrogate], "left_semi")
-        return changed.drop(self.surrogate).withColumnRenamed(self.key, self.by)
+        changed = stash(difference(*builds, self.key, self.surrogate), "changed-versions")
+        their_keys = KeySet(changed, self.key)
+        spans = stack(version_spans(their_keys.pick(versions), self.key, [self.surrogate]) for versions in builds)
+        own_spans = spans.join(changed, [self.key, self.surrogate], "left_semi")
+        return own_spans.drop(self.surrogate).withColumnRenamed(self.key, self.by)
 
 
-BRANCH = Lookup("dim_branch", "branch_key", "branch_id", by="branch_id")
-BORROWER = Lookup("dim_customer", "customer_key", CUSTOMER_ID, by=CUSTOMER_ID)
-HOLDER = Lookup("dim_customer", "customer_key", HOLDER_ID, by="policy_holder_id")
+@dataclass(frozen=True)
+class Parent:
+    """A stored ``model`` from which events take some ``columns`` by ``key``. Their lookups go by those columns."""
 
+    model: str
+    key: str
+    columns: tuple[str, ...]
 
-@dataclass(frozen=True)
-class FactInputs:
-    """A fact's ``events``, all of whose ``times`` must lie in the calendar. The first time dates them.
 
-    With a ``parent``, a stored model and its key, the lookups go by that row's columns.
-    """
+@dataclass(frozen=True)
+class Inputs:
+    """A model's ``events``, the ``time`` that dates them, and the times that must lie ``in_calendar``."""
 
     events: TableSpec
-    times: tuple[str, ...]
+    time: Time
+    in_calendar: tuple[Time, ...]
     lookups: tuple[Lookup, ...]
-    parent: tuple[str, str] | None = None
-
-    def within(self, days: Calendar, time: str) -> Column:
-        is_day = self.events.field(time).data_type == DAY
-        return (in_calendar if is_day else instant_in_calendar)(F.col(time), days)
-
-    def dated(self, warehouse: Warehouse) -> DataFrame:
-        """The staged events in the calendar, with their instant ``_at``, and without the stamp of their load."""
-        rows, time = warehouse.read(model_name(self.events)).drop("loaded_at"), self.times[0]
-        for bounded in self.times:
-            rows = rows.where(self.within(warehouse.calendar, bounded))
-        return rows.withColumn("_at", utc_midnight(time) if self.events.field(time).data_type == DAY else F.col(time))
+    parent: Parent | None = None
 
 
-FACT_INPUTS = {
-    "fact_disbursement": FactInputs(LOANS, ("disbursement_date",), (BRANCH, BORROWER)),
-    "fact_repayment": FactInputs(REPAYMENTS, ("paid_at",), (BRANCH, BORROWER), (model_name(LOANS), "loan_id")),
-    "fact_policy": FactInputs(POLICIES, ("coverage_start_date", "coverage_end_date"), (HOLDER,)),
-    "fact_claim": FactInputs(CLAIMS, ("filed_at",), (HOLDER,), ("policy_claim_summary", "policy_id")),
+BRANCH = Lookup("dim_branch", "branch_key", "branch_id", by="branch_id")
+BORROWER = Lookup("dim_customer", "customer_key", CUSTOMER_ID, by=CUSTOMER_ID)
+HOLDER = Lookup("dim_customer", "customer_key", HOLDER_ID, by="policy_holder_id")
+LOAN = Parent(model_name(LOANS), "loan_id", ("branch_id", CUSTOMER_ID))
+POLICY = Parent("policy_claim_summary", "policy_id", ("policy_holder_id",))
+DISBURSED, PAID, FILED = Time("disbursement_date", is_day=True), Time("paid_at"), Time("filed_at")
+COVERED_FROM, COVERED_TO = Time("coverage_start_date", is_day=True), Time("coverage_end_date", is_day=True)
+
+INPUTS = {
+    "fact_disbursement": Inputs(LOANS, DISBURSED, (DISBURSED,), (BRANCH, BORROWER)),
+    "fact_repayment": Inputs(REPAYMENTS, PAID, (PAID,), (BRANCH, BORROWER), LOAN),
+    "fact_policy": Inputs(POLICIES, COVERED_FROM, (COVERED_FROM, COVERED_TO), (HOLDER,)),
+    "fact_claim": Inputs(CLAIMS, FILED, (FILED,), (HOLDER,), POLICY),
+    "daily_loan_cashflow": Inputs(REPAYMENTS, PAID, (), (), LOAN),
 }
 
 
-def stale_months(changes: Transaction, fact: str, now: Warehouse, before: StoreState | None) -> list[date] | None:
-    """The months to write again since the build in ``before``, or ``None`` for the whole fact if there is none.
+def stale_months(changes: Transaction, model: str, now: Warehouse, before: StoreState | None) -> list[date] | None:
+    """The months to write again since the build in ``before``, or ``None`` for the whole model if there is none.
 
     The checksums for the next comparison are noted in ``changes``.
     """
-    inputs, note = FACT_INPUTS[fact], f"{fact}_month_checksums"
-    events = inputs.dated(now)
-    sums = events.groupBy(utc_month("_at")).agg(F.count("*"), F.bit_xor(row_hash(events))).collect()
-    changes.notes[note] = landed = {month.isoformat(): checksum for month, *checksum in sums}
-    if before is None or note not in before.notes:
+    inputs, note = INPUTS[model], f"{model}_month_checksums"
+    events = now.read(model_name(inputs.events)).drop("loaded_at")
+    for time in inputs.in_calendar:
+        events = events.where(time.within(now.calendar))
+    sums = events.groupBy(inputs.time.month()).agg(F.count("*"), F.bit_xor(row_hash(events))).collect()
+    changes.notes[note] = landed = {str(month): checksum for month, *checksum in sums}
+    seen = before.notes.get(note) if before else None
+    # An event without a time belongs to no month that could be replaced.
+    if seen is None or str(None) in seen | landed:
         return None
-    seen = before.notes[note]
-    edited = {date.fromisoformat(month) for month in {*seen, *landed} if seen.get(month) != landed.get(month)}
-    rekeyed = _rekeyed(inputs, events.where(~_in_months(inputs, edited)), before, now)
-    return sorted(edited | {row[MONTH] for row in rekeyed.select(utc_month("_at").alias(MONTH)).distinct().collect()})
-
-
-def fact_in_months(warehouse: Warehouse, fact: str, months: Iterable[date]) -> DataFrame:
-    """A fact's rows of some months, computed from the events of those months alone."""
-    inputs, narrowed = FACT_INPUTS[fact], copy(warehouse)
-    staged = model_name(inputs.events)
-    narrowed.pin(staged, warehouse.read(staged).where(_in_months(inputs, months)))
-    return narrowed.read(fact)
+    edited = {date.fromisoformat(month) for month in seen | landed if seen.get(month) != landed.get(month)}
+    if landed.keys() <= set(map(str, edited)):
+        return sorted(edited)
+    rekeyed = _rekeyed(inputs, events.where(~inputs.time.in_months(edited)), before, now)
+    return sorted(edited | {month for (month,) in rekeyed.select(inputs.time.month()).distinct().collect()})
 
 
-def _in_months(inputs: FactInputs, months: Iterable[date]) -> Column:
-    """As ranges of the events' own time column, which a scan can use."""
-    spans = (Calendar(month, month.replace(day=monthrange(month.year, month.month)[1])) for month in months)
-    return reduce(or_, (inputs.within(days, inputs.times[0]) for days in spans), F.lit(False))
+def rows_in_months(warehouse: Warehouse, model: str, months: Collection[date] | None) -> DataFrame:
+    """A model's rows of some months, computed from the events of those months alone. ``None`` means all."""
+    if months is None:
+        return warehouse.read(model)
+    staged, narrowed = model_name(INPUTS[model].events), copy(warehouse)
+    narrowed.pin(staged, warehouse.read(staged).where(INPUTS[model].time.in_months(months)))
+    return narrowed.read(model)
 
 
-def _rekeyed(inputs: FactInputs, events: DataFrame, before: StoreState, now: Warehouse) -> DataFrame:
+def _rekeyed(inputs: Inputs, events: DataFrame, before: StoreState, now: Warehouse) -> DataFrame:
     """The events whose parent, or whose version of a dimension, is not that of the last build."""
     suspects = {lookup.by: lookup.changed_spans(before, now) for lookup in inputs.lookups}
-    if inputs.parent:
-        model, key = inputs.parent
-        parents = now.read(model)
-        # These have no bounds, so they hold for all time.
-        moved = difference(before.read(model), parents, key, *suspects).select(key)
-        reached = (lookup_join(parents.select(key, by), spans, by).drop(by) for by, spans in suspects.items())
-        suspects = {key: stack([moved, *reached])}
+    if parent := inputs.parent:
+        parents, always = now.read(parent.model), dict.fromkeys((SPAN_START, SPAN_END), F.lit(None).cast(INSTANT))
+        moved = difference(before.read(parent.model), parents, parent.key, *parent.columns).withColumns(always)
+        reached = (lookup_join(parents, spans, by) for by, spans in suspects.items())
+        suspects = {parent.key: stack(rows.select(parent.key, *always) for rows in (moved, *reached))}
     stored = {key: stash(spans, "changed-spans") for key, spans in suspects.items()}
+    timed = events.withColumn("_at", inputs.time.instant())
     return stack(
-        asof_join(KeySet(spans, key).pick(events), spans, key, "_at", "left_semi") for key, spans in stored.items()
+        asof_join(KeySet(spans, key).pick(timed), spans, key, "_at", "left_semi") for key, spans in stored.items()
     )

@@ -53,7 +53,7 @@ class Refresh:
     def carry_forward(self, full_refresh: bool = False) -> RunReport:
         """Land the day's rows, with incomplete ones quarantined, bring the models up to date and test them.
 
-        Of the facts, only the months that the day's rows affect are written again.
+        Of the facts and the daily cashflow, only the months that the day's rows affect are written again.
         """
         return self._run(
             "carry_forward",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def final_plan(result: DataFrame) -> str:
@@ -20,6 +20,18 @@ def shuffled_rows(result: DataFrame) -> list[float]:
     return [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan(result))]
 
 
+def measure_writes(monkeypatch) -> list[float]:
+    """A list that gains the ``shuffled_rows`` of every table that is written from now on."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        shuffles.extend(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return shuffles
+
+
 def scan_metric(result: DataFrame, name: str) -> int:
     """A figure, such as ``numFiles``, of a plan that must have exactly one scan."""
     result.collect()

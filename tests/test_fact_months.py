@@ -8,14 +8,14 @@ import pytest
 from branchtally.clock import CALENDAR_REACH, DEFAULT_RUN_DATE
 from branchtally.definitions import definition
 from branchtally.jobs import loads
-from branchtally.jobs.build import build
+from branchtally.jobs.build import CASHFLOW, build
 from branchtally.jobs.ingest import adopt_landing, ingest
 from branchtally.jobs.layout import facts_between
 from branchtally.plans.warehouse import FACTS
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import CUSTOMERS
 from tests.comparison import assert_matches_sql
-from tests.plans import scan_metric
+from tests.plans import measure_writes, scan_metric
 from tests.tables import (
     SECOND_LOAD,
     THIRD_LOAD,
@@ -59,7 +59,7 @@ def rewritten_by_a_build(spark, store, tables, tmp_path_factory):
     def run(run_date=DEFAULT_RUN_DATE):
         landing, before = write_tables(tmp_path_factory.mktemp("tables"), **tables), list(map(folders, FACTS))
         build(ParquetTables(spark, landing), store, run_date, keep_unchanged=True)
-        for model in ("dim_customer", *FACTS):
+        for model in ("dim_customer", CASHFLOW, *FACTS):
             expected = definition(model, {"run_day": f"SELECT DATE '{run_date}' AS run_date"})
             assert_matches_sql(store.read(model).drop("loaded_at", "month_start_date"), expected, landing)
         differences = (earlier ^ folders(fact) for fact, earlier in zip(FACTS, before))
@@ -97,6 +97,17 @@ def test_new_and_withdrawn_versions_and_a_moving_calendar(tables, rewritten_by_a
     assert rewritten_by_a_build(date(2026, 3, 1) + CALENDAR_REACH) == [[2, 4], [2, 4], [2], [2]]
 
 
+def test_one_changed_repayment_shuffles_no_other_month(store, tables, rewritten_by_a_build, monkeypatch):
+    loaded_at, days = THIRD_LOAD + timedelta(days=1), [utc("2026-05-01") + timedelta(n) for n in range(400)]
+    tables["lending_loans"].append(loan(9, loaded_at=loaded_at))
+    tables["lending_repayments"] += [repayment(100 + n, loan_id=9, paid_at=day) for n, day in enumerate(days)]
+    rewritten_by_a_build()
+    tables["lending_repayments"][1]["status"] = "failed"
+    shuffles = measure_writes(monkeypatch)
+    assert rewritten_by_a_build() == [[], [3], [], []]
+    assert max(shuffles) < 20
+
+
 def test_only_newly_landed_files_are_read_for_their_checksums(folder_of, store, monkeypatch):
     first = adopt_landing(folder_of(lending_customers=[customer(1), customer(2)]), store).state()
     seen, paths = loads.load_checksums([first.read(CUSTOMERS.name)]), {CUSTOMERS.name: first.paths(CUSTOMERS.name)}

@@ -6,7 +6,6 @@ from decimal import Decimal
 from itertools import count
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from branchtally.clock import DEFAULT_FEED_DATE
@@ -16,7 +15,7 @@ from branchtally.operators.deltas import Ledger, TrackedTable
 from branchtally.sources.files import ParquetTables
 from branchtally.streaming.live_mart import LiveMart
 from tests.comparison import assert_matches_sql
-from tests.plans import shuffled_rows
+from tests.plans import measure_writes, shuffled_rows
 from tests.tables import (
     SPECS,
     branch,
@@ -117,13 +116,7 @@ def test_a_small_load_shuffles_only_the_rows_of_its_loans(spark, tmp_path, store
         lending_repayments=[repayment(own, loan_id=own % 1000 + 1) for own in range(5000)],
     )
     feeds.load()
-    shuffles, write = [], DataFrameWriter.parquet
-
-    def measured(writer, path):
-        shuffles.extend(shuffled_rows(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    shuffles = measure_writes(monkeypatch)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         feeds.load(
             [loan(1, branch_id=2), deleted(1000)],
