@@ -3,7 +3,7 @@
 Tokens are the runs between ASCII white space, with A to Z in lower case, followed by one end token. Their exact
 counts and their leaves in the model are a table as large as the vocabulary. Only the frequent part of it is broadcast,
 and the remaining tokens are looked up by a join. The weights of the model in ``maxent`` have a fixed size. They are
-trained in a few passes, each over another slice of the texts: every partition runs gradient steps from the current
+trained in a few passes, each over another slice of the texts: every shard runs gradient steps from the current
 weights, and their changes are averaged (McDonald, Hall and Mann, 2010).
 """
 
@@ -59,39 +59,30 @@ class LanguageModel:
     predictor: Predictor
 
 
-def fit_language_model(
-    docs: DataFrame,
-    text: str | Column = "text",
-    hash_bits: int = 18,
-    mixing_steps: int = 3,
-    learning_rate: float = 1.0,
-    max_frequent_tokens: int = 1 << 22,
-) -> LanguageModel:
-    """Count all tokens, and train on each of them once, in ``mixing_steps`` slices of the texts.
-
-    The model has ``2 ** hash_bits`` rows of weights. A token is frequent if it makes up one in
-    ``max_frequent_tokens`` of all, which that many can do at most; that decides how it is looked up and changes no
-    result. A null text is empty, and a repeated row is learned from each time. Without rows, every token is unknown.
+@dataclass(frozen=True)
+class Training:
+    """Each token is learned from once, in one of ``mixing_steps`` slices of the texts.
+
+    The model has ``2 ** hash_bits`` rows of weights. A hash of its content gives a text its slice, and there one of
+    the shards of about ``shard_tokens`` tokens, so the model does not depend on how the input is partitioned. A token
+    is frequent if it makes up one in ``max_frequent_tokens`` of all, which that many can do at most; that decides how
+    it is looked up and changes no result.
     """
-    prepare_tasks(docs.sparkSession)
-    texts = docs.select(text_of(text).alias("text"))
-    count = F.col("count")
-    counts = _ranked_counts(texts)
-    spectrum = np.array(sorted(counts.groupBy(count).agg(F.count("*")).collect(), reverse=True), np.int64)
-    frequencies, sizes = spectrum.reshape(-1, 2).T
-    total, tree = int(frequencies @ sizes), maxent.class_tree(frequencies, sizes)
-    is_frequent = (count >= total / max_frequent_tokens) & (F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
-    vocabulary = Vocabulary(counts.drop("count"), counts.where(is_frequent).drop("count").toArrow().combine_chunks())
-    encoded = _encode(texts.withColumn("step", F.pmod(F.xxhash64("text"), mixing_steps)), vocabulary)
-    partition = F.shiftright("row_id", ROW_BITS).cast("int")
-    partitions = encoded.agg(F.zeroifnull(F.max(partition))).first()[0] + 1
-    weights = np.zeros((1 << hash_bits, maxent.BRANCHES), np.float32)
-    for step in range(mixing_steps):
-        # The texts are learned in their own partitions and order, whatever the join has made of them.
-        share = encoded.where(F.col("step") == step).repartitionById(partitions, partition)
-        share = share.sortWithinPartitions("row_id")
-        weights = weights + _mean_change(share, tree, weights, learning_rate / math.sqrt(step + 1))
-    return LanguageModel(vocabulary, total, int(sizes.sum()), Predictor(tree, weights))
+
+    hash_bits: int = 18
+    mixing_steps: int = 3
+    learning_rate: float = 1.0
+    shard_tokens: int = 1 << 21
+    max_frequent_tokens: int = 1 << 22
+
+
+def fit_language_model(docs: DataFrame, text: str | Column = "text", training: Training = Training()) -> LanguageModel:
+    """Count all tokens, and train on them.
+
+    A null text is empty, and a repeated row is learned from each time. Tokens that tie in their count get their leaves
+    in code-point order. Without rows, every token is unknown.
+    """
+    return _fit(docs.select(text_of(text).alias("text"), F.lit(True).alias("learned")), training)[0]
 
 
 def score_texts(
@@ -99,20 +90,60 @@ def score_texts(
 ) -> DataFrame:
     """For each row, the columns in ``keep``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
-    ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the add-one unigram
-    model. Both are distributions over the training tokens and one unknown token, so they compare. A null or empty
-    text is its end token alone. Every row is scored on its own, so repeated rows and null ids are no different from
-    others. A result takes the place of a kept column of its name. No rows give no rows.
+    ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that of the add-one
+    unigram model. Both are distributions over the training tokens and one unknown token, so they compare. A null or
+    empty text is its end token alone. Every row is scored on its own, so repeated rows and null ids are no different
+    from others. A result takes the place of a kept column of its name. No rows give no rows.
     """
     prepare_tasks(docs.sparkSession)
-    predictor = docs.sparkSession.sparkContext.broadcast(model.predictor)
+    rows = docs.select(F.struct(*map(quoted, keep)).alias("row"), text_of(text).alias("text"))
+    return _score(_encode(rows, model.vocabulary), model)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    learned: Column,
+    text: str | Column = "text",
+    keep: Sequence[str] = ("doc_id",),
+    training: Training = Training(),
+) -> tuple[LanguageModel, DataFrame]:
+    """``fit_language_model`` on the rows that are ``learned``, and ``score_texts`` for all, encoding each text once."""
+    rows = docs.select(F.struct(*map(quoted, keep)).alias("row"), text_of(text).alias("text"), learned.alias("learned"))
+    model, encoded = _fit(rows, training)
+    return model, _score(encoded, model)
+
+
+def _fit(rows: DataFrame, training: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the ``learned`` rows, and all rows as it encodes them."""
+    prepare_tasks(rows.sparkSession)
+    count = F.col("count")
+    counts = _ranked_counts(rows.where("learned").select("text"))
+    spectrum = np.array(sorted(counts.groupBy(count).agg(F.count("*")).collect(), reverse=True), np.int64)
+    frequencies, sizes = spectrum.reshape(-1, 2).T
+    total, tree = int(frequencies @ sizes), maxent.class_tree(frequencies, sizes)
+    frequent = counts.where(count >= total / training.max_frequent_tokens).drop("count")
+    frequent = frequent.where(F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
+    vocabulary = Vocabulary(counts.drop("count"), frequent.toArrow().combine_chunks())
+
+    encoded = _encode(rows.withColumn("lot", F.xxhash64("text")), vocabulary)
+    shards = total // (training.mixing_steps * training.shard_tokens) + 1
+    weights = np.zeros((1 << training.hash_bits, maxent.BRANCHES), np.float32)
+    for step in range(training.mixing_steps):
+        share = encoded.where(F.col("learned") & (F.pmod("lot", training.mixing_steps) == step))
+        share = share.repartitionById(shards, F.pmod(F.xxhash64("lot"), shards).cast("int")).sortWithinPartitions("lot")
+        rate = training.learning_rate / math.sqrt(step + 1)
+        weights = weights + _mean_change(share.select("leaves", "found"), tree, weights, rate)
+    return LanguageModel(vocabulary, total, int(sizes.sum()), Predictor(tree, weights)), encoded
+
+
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    predictor = encoded.sparkSession.sparkContext.broadcast(model.predictor)
 
     @F.arrow_udf("n_tokens long, n_known long, smoothed double, model double")
     def sums_of(leaves: pa.Array, found: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sums(*part, predictor.value) for part in _decode(leaves, found)])
 
-    rows = docs.select(F.struct(*map(quoted, keep)).alias("row"), text_of(text).alias("text"))
-    rows = _encode(rows, model.vocabulary).select("row", sums_of("leaves", "found").alias("sums"))
+    rows = encoded.select("row", sums_of("leaves", "found").alias("sums"))
     n_tokens, score = F.col("n_tokens"), F.col("model")
     outcomes = math.log10(model.train_tokens + model.distinct_tokens + 1)
     results = {

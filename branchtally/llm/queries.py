@@ -17,7 +17,7 @@ from branchtally.llm import warc
 from branchtally.llm.decontamination import flag_contamination
 from branchtally.llm.infilling import fill_in_middle, restored_text
 from branchtally.llm.language import declared_language, fit_profiles, identify_languages, visible_text
-from branchtally.llm.language_model import fit_language_model, score_texts
+from branchtally.llm.language_model import fit_and_score
 from branchtally.llm.lines import remove_repeated_lines
 from branchtally.llm.near_duplicates import group_near_duplicates
 from branchtally.llm.neighbours import build_index, nearest_neighbours, usable_vectors
@@ -83,8 +83,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of the corpus. A seventh of the documents is held out."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(7, 2)
-    model = fit_language_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    model, scores = fit_and_score(documents, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from branchtally.llm import maxent
-from branchtally.llm.language_model import fit_language_model, score_texts
+from branchtally.llm.language_model import Training, fit_and_score, fit_language_model, score_texts
 from branchtally.llm.queries import language_model_scores
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.tables import in_order, rows_of
@@ -27,7 +28,7 @@ def unigram_rows(rows: list[tuple], training: list[str | None]) -> list[tuple]:
 def test_odd_rows_and_infrequent_tokens_are_counted_exactly(spark, draw):
     training = [prose(draw, 300), None, "", "A\x0bb\x0c É é x \x1c " + "z" * 99, " ka\r\n", " ka\r\n"]
     corpus = documents(spark, list(enumerate(training)))
-    model = fit_language_model(corpus, hash_bits=8, mixing_steps=1, max_frequent_tokens=60)
+    model = fit_language_model(corpus, training=Training(hash_bits=8, mixing_steps=1, max_frequent_tokens=60))
     rows = [*enumerate(training), (None, "Ka unseen"), (9, " \t"), (9, " \t"), (10, prose(draw, 100_000))]
     scored = score_texts(documents(spark, rows), model, keep=["doc_id", "n_tokens", "sums"])
     assert rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score") == unigram_rows(rows, training)
@@ -37,7 +38,7 @@ def test_the_model_is_a_distribution_and_learns_skips(spark, draw):
     vocabulary = [f"w{number}" for number in range(4000)]
     phrases = [f"{first} {draw.choice(vocabulary)} {third}" for first, third in [("a", "b"), ("c", "d")] * 40_000]
     training = [*vocabulary, *phrases]
-    model = fit_language_model(documents(spark, list(enumerate(training))).coalesce(2), hash_bits=16)
+    model = fit_language_model(documents(spark, list(enumerate(training))), training=Training(16, shard_tokens=60_000))
 
     def scores(*texts: str) -> list[float]:
         scored = score_texts(documents(spark, list(enumerate(texts))), model)
@@ -57,12 +58,36 @@ def test_rare_words_predict_and_are_predicted_however_they_are_looked_up(spark,
     training = [" ".join(draw.sample(common, len(common))) for _ in range(41)] + ["rare1 rare2", "rare3 rare4"] * 40
     corpus = documents(spark, list(enumerate(training))).coalesce(1)
     texts = documents(spark, list(enumerate(["rare1 rare2", "rare3 rare4", "rare1 rare4", "rare3 rare2"])))
-    models = (fit_language_model(corpus, mixing_steps=1, max_frequent_tokens=limit) for limit in (1 << 22, 1))
+    plans = (Training(mixing_steps=1, max_frequent_tokens=limit) for limit in (1 << 22, 1))
+    models = (fit_language_model(corpus, training=training) for training in plans)
     broadcast, joined = ([score for _, score in rows_of(score_texts(texts, m), "doc_id", "score")] for m in models)
     assert min(broadcast[:2]) > max(broadcast[2:]) + 0.3
     assert joined == broadcast
 
 
+def test_one_pass_gives_the_scores_of_two_however_the_input_is_partitioned(spark, draw):
+    corpus, learned = documents(spark, {doc: prose(draw, 50) for doc in range(300)}), F.col("doc_id") % 7 != 2
+    training = Training(hash_bits=12, mixing_steps=2, shard_tokens=3000)
+    _, together = fit_and_score(corpus.repartition(16), learned, training=training)
+    apart = score_texts(corpus, fit_language_model(corpus.where(learned).coalesce(1), training=training))
+    assert rows_of(together) == rows_of(apart)
+
+
+def test_a_gradient_step_equals_a_loop_over_its_choices():
+    tree, random = maxent.class_tree(np.array([9, 3, 1]), np.array([2, 20, 100])), np.random.default_rng(5)
+    leaves, weights = random.integers(0, 122, 300), random.normal(size=(64, maxent.BRANCHES)).astype(np.float32)
+    batch = maxent.choices(tree, maxent.context_features(leaves, np.array([0, 100, 300])), leaves, len(weights))
+    gradient, uses = np.zeros(weights.shape), np.zeros((len(weights), 1))
+    for prior, branch, rows in zip(batch.prior_rows, batch.branches, batch.weight_rows.T):
+        odds = np.exp(tree.priors[prior] + weights[rows].sum(axis=0))
+        for row in rows:
+            gradient[row] += np.eye(maxent.BRANCHES)[branch] - odds / odds.sum()
+            uses[row] += 1
+    expected = weights + 0.5 * gradient / (uses + maxent.DAMPING)
+    maxent.ascend(weights, tree.priors, batch, 0.5)
+    assert np.allclose(weights, expected, atol=1e-4)
+
+
 @pytest.mark.parametrize("more_words", [0, 298_582, 298_583, 298_646, 400_000])
 def test_every_leaf_has_its_own_share_of_a_distribution(more_words):
     counts, sizes = np.array([900, 7, 2, 1]), np.array([1, 10, 1000 + more_words // 10 * 9, 0])
@@ -77,7 +102,7 @@ def test_every_leaf_has_its_own_share_of_a_distribution(more_words):
 
 
 def test_empty_tables(spark):
-    model = fit_language_model(documents(spark, []), hash_bits=8, mixing_steps=1)
+    model = fit_language_model(documents(spark, []), training=Training(hash_bits=8, mixing_steps=1))
     assert score_texts(documents(spark, []), model).isEmpty()
     assert rows_of(score_texts(documents(spark, {1: "ka"}), model)) == [(1, 2, 0, 0, 0, 1)]
 
