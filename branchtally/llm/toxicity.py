@@ -107,7 +107,8 @@ def score_toxicity(
     A passage has ``start`` and ``end`` in characters from zero, ``log_odds`` and a ``p_value`` of at most
     ``significance``. Only the text is looked at, whole, however long. A null or empty text has no passages and the
     lowest score. Every row is scored on its own, so repeated rows and null ids are no different from others. All
-    columns are kept, except those named like a result. No rows give no rows.
+    columns are kept, except those named like a result. Of overlapping passages that tie, the shorter is given. No rows
+    give no rows.
     """
     prepare_tasks(docs.sparkSession)
     scanned = docs.select(carry(docs), _scan(docs, model.lexicon, text_of(text)).alias("scan"))

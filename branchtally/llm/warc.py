@@ -90,8 +90,9 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, layout:
     Of pages with equal payloads, that with the largest id is a response and the others revisit it. A null ``html`` is
     an empty payload, and a null or empty ``url`` sorts first and is written as ``urn:page:<id>``. White space and
     control characters in a URL are percent-encoded, and equal URLs are ordered by id. Rows without a ``page_id`` are
-    left out, and of rows that share one, that with the greatest ``html`` is written. Other columns are ignored. No
-    rows give an empty manifest. Raises ``FileExistsError`` if the folder holds anything.
+    left out, and of rows that share one, that with the greatest ``html`` is written. A page of any length is one
+    record. Other columns are ignored. No rows give an empty manifest. Raises ``FileExistsError`` if the folder holds
+    anything.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
