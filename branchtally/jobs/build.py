@@ -49,10 +49,11 @@ def build(
 ) -> Warehouse:
     """Build all models, and make them visible in one commit.
 
-    Unless ``full_refresh`` is set, staged loans are merged into their table from its high-water mark on, and people
-    are matched only in snapshots that are new or replaced. All other tables are replaced. Published views move to the
-    new mart, unless ``serve`` is off: then they stay on the old one until they are published again. With ``register``,
-    the models get their SQL names, such as ``marts.dim_customer``, after this build and every later one.
+    Unless ``full_refresh`` is set, staged loans are merged into their table from its high-water mark on, and only
+    snapshots that are new or replaced are matched and added to the customers' versions. All other tables are replaced.
+    Published views move to the new mart, unless ``serve`` is off: then they stay on the old one until they are
+    published again. With ``register``, the models get their SQL names, such as ``marts.dim_customer``, after this build
+    and every later one.
 
     With ``keep_unchanged``, the facts and the daily cashflow are computed and written only for the months that the new
     loads affect. The other months keep their files, and in them the time of the build that wrote them.

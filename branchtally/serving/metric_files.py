@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from branchtally.functions.dates import GRAINS
 from branchtally.serving.metrics import MetricRequest, evaluate
-from branchtally.serving.semantics import Entity, Formula, Metric, Ratio, SemanticLayer, Total
+from branchtally.serving.semantics import Entity, Formula, Metric, Ratio, SemanticLayer, Total, totals_of
 from branchtally.sources.files import Tables
 from branchtally.sources.yaml_files import entries, identifier, read_mapping, table_name
 
@@ -44,7 +44,19 @@ def read_layer(tables: Tables, paths: Iterable[str | Path]) -> SemanticLayer:
     totals = (total for name, model in named.items() for total in _measures(tables, entities[name], model))
     measures = _by_name(((total.name, total) for total in totals), "a measure")
     metrics = _by_name(((metric.get("name"), metric) for metric in declared), "a metric")
-    return SemanticLayer(entities, {name: _metric(name, metrics, measures) for name in metrics})
+    layer = SemanticLayer(entities, {name: _metric(name, metrics, measures) for name in metrics})
+    for metric in layer.metrics.values():
+        _analyze(tables, metric)
+    return layer
+
+
+def _analyze(tables: Tables, metric: Metric) -> None:
+    """Let Spark resolve a metric's own SQL, so that a mistake shows even while nobody asks for the metric."""
+    if isinstance(metric, Formula):
+        tables.spark.range(0).selectExpr(*(f"NULL AS {alias}" for alias in metric.inputs)).selectExpr(metric.sql)
+    for total in totals_of(metric):
+        if total.where:
+            total.entity.rows(tables).selectExpr(total.where)
 
 
 def _by_name(pairs: Iterable[tuple], role: str) -> dict:

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from branchtally.clock import DEFAULT_RUN_DATE

@@ -104,6 +104,7 @@ def test_a_request_can_name_only_what_the_files_declare(ask, request_, complaint
         ("metrics: [revenue,", "metrics: [per_buyer,", "defined by itself"),
         ("zeroifnull(known)", "from_ann", "from_ann"),
         ("alias: known", "offset_window: 1 month", "only by name and alias"),
+        ("buyer = ", "price = ", "price"),
         ("name: dearest", "name: average", "declared twice"),
         ("type: ratio", "type: cumulative", "simple, ratio or derived"),
         ("agg: max", "agg: median", "an agg of"),
@@ -114,7 +115,7 @@ def test_a_request_can_name_only_what_the_files_declare(ask, request_, complaint
 )
 def test_a_flawed_file_is_refused(ask, sound, flawed, complaint):
     with pytest.raises(ValueError, match=complaint):
-        ask(MetricRequest(["from_others"]), sound, flawed)
+        ask(MetricRequest(["revenue"]), sound, flawed)
 
 
 def test_a_file_gives_the_eighteen_built_in_metrics(awkward, store, tmp_path):
