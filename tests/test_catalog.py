@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.merge import upsert
 from branchtally.sources.catalog import STORAGE_SCHEMA, ViewName, external_table, switch_views
+from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import LOANS
 from tests.plans import scan_metric
 from tests.tables import frame, loan, repayment, rows_of
@@ -41,6 +42,13 @@ def test_other_tables_beside_an_adopted_file_are_not_opened(folder_of, store):
     assert scan_metric(rows, "numFiles") == 2 and rows.count() == 2
 
 
+def test_a_plain_folder_may_be_partitioned(spark, folder_of, tmp_path):
+    loans = folder_of(lending_loans=[loan(1), loan(2, branch_id=2)]).read(LOANS.name)
+    loans.write.partitionBy("branch_id").parquet(f"{tmp_path}/{LOANS.name}.parquet")
+    query = external_table(ParquetTables(spark, str(tmp_path)), LOANS.name)
+    assert rows_of(spark.sql(query), *LOANS.columns) == rows_of(loans)
+
+
 def test_a_month_filter_prunes_partitions_of_several_writes(spark, store):
     def months(value: str, *numbers: int):
         return frame(spark, "value string, month date", [(value, date(2026, number, 1)) for number in numbers])
