@@ -29,8 +29,9 @@ from branchtally.operators.joins import lookup_join
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16
-# The share of any text's trigrams that is put down to noise, such as names and code.
-NOISE = 0.1
+# The shares of any text's trigrams that are put down to noise, such as names and code, and to quotations.
+NOISE = 0.05
+QUOTED = 0.15
 # An unknown language is taken to have this share of new trigrams, and to borrow the rest from all known ones alike.
 NOVELTY = 0.5
 DECLARED_ODDS = 20.0
@@ -102,9 +103,9 @@ def fit_profiles(
 
     counts = sum_over_partitions(examples, count, shape, np.int64) + 1 / shape[1]
     seen = counts / counts.sum(axis=1, keepdims=True)
-    shares = (1 - NOISE) * seen + NOISE / shape[1]
-    if languages:
-        shares[-1] = (1 - NOVELTY) * seen[:-1].mean(axis=0) + NOVELTY / shape[1]
+    pooled = seen[: len(languages) or 1].mean(axis=0)
+    shares = (1 - NOISE - QUOTED) * seen + QUOTED * pooled + NOISE / shape[1]
+    shares[-1] = (1 - NOVELTY) * pooled + NOVELTY / shape[1]
     return LanguageProfiles((*languages, UNDETERMINED), np.log(shares).astype(np.float32))
 
 

@@ -65,7 +65,7 @@ def test_posteriors_equal_a_plain_computation(spark, draw):
         odds = np.array([20 ** (tag == "de") * 5 ** host.endswith(".de"), 20 ** (tag == "fr"), 1.0])
         for trigram in trigrams(text):
             seen = np.array([(own[trigram] + 2**-16) / (own.total() + 1) for own in counts])
-            odds *= np.append(0.9 * seen + 0.1 / 2**16, 0.5 * seen.mean() + 0.5 / 2**16) ** (1 / 3)
+            odds *= np.append(0.8 * seen + 0.15 * seen.mean() + 0.05 / 2**16, 0.5 * seen.mean() + 0.5 / 2**16) ** (1 / 3)
         return odds / odds.sum()
 
     hosts = ["a.one.de", "b.one.de", "a.two.de", "a.one.test"]
@@ -100,9 +100,11 @@ def test_held_out_documents_are_known_and_related_languages_are_not(spark, sampl
     ]
     corpus = read_table(spark, sample_dir, "documents")
     unseen = corpus.where("doc_id % 2 = 1").select("lang", "text")
-    unseen = unseen.union(frame(spark, "lang string, text string", [("und", text) for text in foreign]))
+    by_language = {lang: text for lang, text in rows_of(unseen) if len(text) > 1000}
+    odd = [("de", by_language["de"][:700] + by_language["fr"][:400]), *(("und", text) for text in foreign)]
+    unseen = unseen.union(frame(spark, "lang string, text string", odd))
     found = rows_of(identify_languages(unseen, fit_profiles(corpus.where("doc_id % 2 = 0"))), "lang", "language")
-    assert found[-2:] == [("und", "und")] * 2
+    assert [row for row in found if "und" in row] == [("und", "und")] * 2
     assert sum(label == language for label, language in found) > 0.99 * len(found)
 
 
