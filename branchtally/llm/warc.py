@@ -1,7 +1,7 @@
 """Pages as a set of WARC files that is sorted by URL, reproducible to the byte, and visible whole or not at all.
 
-Records are cut into ranges of about equal size, by boundaries that depend on the pages alone. A task writes each of
-its ranges in order, and starts a new file before one would outgrow its compressed size. A file gets its name only when
+Records are cut into ranges of about equal size, by boundaries that depend on the pages alone. Each task writes one
+range in order, and starts a new file before one would outgrow its compressed size. A file gets its name only when
 it is complete, and a retried task writes the same bytes under the same names. The manifest, which lists the files, is
 committed last. Readers go by the manifest alone.
 """
@@ -22,7 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,6 +37,8 @@ from branchtally.sources.filesystem import Folder
 MANIFEST = "manifest"
 HEADER_BYTES = 512
 SAMPLES_PER_SHARD = 16
+# A task reads about this many compressed bytes, or one file if files are larger.
+READ_BYTES = 128 << 20
 
 _FILES = pa.schema(
     {
@@ -114,12 +116,8 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, layout:
             yield pa.RecordBatch.from_pylist(list(_write_shard(records, shard, location, date, layout)), _FILES)
 
     # A note that a page is a revisit sorts just before the page itself, so the payloads are shuffled only once.
-    ordered = (
-        stack([pages, _revisits(sizes, layout.min_revisit_bytes).withColumn("payload", F.lit(b""))])
-        .withColumn("shard", _shard_of(sizes, layout))
-        .repartition(task_count(spark), "shard")
-        .sortWithinPartitions("shard", "url", "page_id", F.col("original").isNull())
-    )
+    noted = stack([pages, _revisits(sizes, layout.min_revisit_bytes).withColumn("payload", F.lit(b""))])
+    ordered = _in_ranges(noted, sizes, layout).sortWithinPartitions("url", "page_id", F.col("original").isNull())
     with freeing_shuffles(spark):
         ordered.mapInArrow(write, from_arrow_schema(_FILES)).write.json(target.path(MANIFEST))
     return read_manifest(spark, folder)
@@ -146,8 +144,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             for entry in batch.to_pylist():
                 yield from _read_file(location, entry["file"], entry["records"])
 
-    files = read_manifest(spark, folder).select("file", "records").repartition(task_count(spark), "file")
-    return files.mapInArrow(read, from_arrow_schema(_RECORDS))
+    manifest = read_manifest(spark, folder)
+    files, size = manifest.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    tasks = min(max(size // READ_BYTES, task_count(spark)), max(files, 1))
+    dealt = manifest.select("file", "records").repartitionByRange(tasks, "file")
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -167,8 +168,8 @@ def _revisits(sizes: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where("page_id != original.page_id").select("page_id", "url", "original")
 
 
-def _shard_of(sizes: DataFrame, layout: Layout) -> Column:
-    """The number of a record's range.
+def _in_ranges(records: DataFrame, sizes: DataFrame, layout: Layout) -> DataFrame:
+    """The records with the number of their range as ``shard``, and with a partition for each range.
 
     Spark's range partitioner samples anew on each run and for each partitioning. This sample is drawn by a hash of
     the id instead, with a page's chance in proportion to its size, and is bounded by the layout.
@@ -183,10 +184,10 @@ def _shard_of(sizes: DataFrame, layout: Layout) -> Column:
 
     @F.arrow_udf("int")
     def shard_of(urls: pa.Array, ids: pa.Array) -> pa.Array:
-        records = zip(urls.to_pylist(), ids.to_pylist())
-        return pa.array([bisect_right(boundaries.value, record) for record in records], pa.int32())
+        places = zip(urls.to_pylist(), ids.to_pylist())
+        return pa.array([bisect_right(boundaries.value, place) for place in places], pa.int32())
 
-    return shard_of("url", "page_id")
+    return records.withColumn("shard", shard_of("url", "page_id")).repartitionById(shards, "shard")
 
 
 def _encode(batches: Batches, date: str) -> Iterator[_Record]:

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from branchtally.llm import warc
 from branchtally.llm.queries import archived_pages
 from branchtally.llm.warc import Layout, read_archive, read_manifest, resolve_revisits, write_archive
 from tests.llm.corpora import prose, with_clashes
@@ -58,6 +60,16 @@ def test_files_are_sorted_bounded_listed_and_reproducible(spark, rows, tmp_path)
     assert rows_of(resolved.where("page_id IN (200, 202)"), "url") == [(escaped,), ("urn:page:200",)]
 
 
+def test_each_range_is_written_and_each_large_file_is_read_by_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    pages = pages_of(spark, [(n, f"https://h.test/{n}", f"<p>{n}") for n in range(400)])
+    manifest = write_archive(pages, str(tmp_path), LONG_AGO, Layout(min_shards=12))
+    # Each writing task leaves one part of the manifest.
+    assert manifest.count() == manifest.select(F.input_file_name()).distinct().count() == 12
+    monkeypatch.setattr(warc, "READ_BYTES", 1)
+    readers = rows_of(read_archive(spark, str(tmp_path)).select(F.spark_partition_id(), "file").distinct())
+    assert [task for task, _ in readers] == list(range(12))
+
+
 def test_the_listing_gives_full_payloads_for_revisits(spark, rows, tmp_path):
     pages_of(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     payloads = {page_id: (html or "").encode() for page_id, _, html in rows}
