@@ -1,31 +1,44 @@
 """Nearest neighbours by Euclidean distance, through multiprobe p-stable hashing.
 
-The buckets of all tables are hashed into cells. A vector goes to the cell of each of its buckets, and a query once to
-each cell in which it probes. There the candidates of all tables are merged and ranked by their exact distance, and
-the best of all cells are merged in turn. A cell that is too large on either side is cut into blocks.
+A task holds a block of vectors with their buckets. For each query it merges the candidates of all tables and ranks
+them by their exact distance, and the best of all blocks are merged in turn. There are two ways to form the blocks,
+with equal results, and that one is taken which sends a query to fewer places:
+
+- *By vector*, while there are no more blocks than a query has probes. A block has all tables of its vectors, so a
+  vector travels once for all tables and a pair is scored once. Every query visits every block.
+- *By bucket* beyond that. Buckets are hashed into cells, which are cut into blocks if they are crowded. A vector goes
+  to the cell of each of its buckets, and a query only to the cells in which it probes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from branchtally.llm.arrays import as_matrix, find, list_array, matrix_rows, owners, ranges, run_offsets
 from branchtally.llm.corpus import Batches, one_row_per_id, prepare_tasks, settle
 from branchtally.llm.pstable import HashFamily, Trial
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
+from branchtally.session import task_count
 
 BLOCK_ROWS = 8192
 MIN_CELLS = 32
 ROWS_PER_STEP = 32
 DENSITY_SAMPLE_ROWS = 4096
 
+_TILE = ("cell", "entry", "probe")
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+
 
 @dataclass(frozen=True)
 class Space:
@@ -44,6 +57,14 @@ class VectorIndex:
     spaces: tuple[Space, ...]
 
 
+class _Buckets(NamedTuple):
+    """The ``keys`` of a block's entries, the ``rows`` of their vectors, and for each query the keys that it probes."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    probed: Iterable[np.ndarray]
+
+
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``id`` and ``vector`` of the rows that can take part in a search.
 
@@ -114,13 +135,20 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 def _probe_space(index: VectorIndex, space: Space, queries: DataFrame) -> DataFrame:
     family = space.family
-    cells = max(MIN_CELLS, 2 * space.rows * family.tables // BLOCK_ROWS)
     vectors, queries = (rows.where(F.size("vector") == len(family.directions)) for rows in (index.vectors, queries))
+    if space.rows > BLOCK_ROWS * family.tables * family.probes:
+        return _search_by_bucket(vectors, queries, space, index.k)
+    vectors, queries = (rows.withColumn("cell", F.size("vector")) for rows in (vectors, queries))
+    return _search(vectors, queries, index.k, partial(_hashed_buckets, family))
+
+
+def _search_by_bucket(vectors: DataFrame, queries: DataFrame, space: Space, k: int) -> DataFrame:
+    family = space.family
+    cells = max(MIN_CELLS, 2 * space.rows * family.tables // BLOCK_ROWS)
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array) -> pa.Array:
-        steps = range(0, len(vectors), ROWS_PER_STEP)
-        return matrix_rows(np.concatenate([family.keys(as_matrix(vectors.slice(at, ROWS_PER_STEP))) for at in steps]))
+        return matrix_rows(_keys(family, vectors))
 
     def probe(batches: Batches) -> Batches:
         for batch in batches:
@@ -131,20 +159,39 @@ def _probe_space(index: VectorIndex, space: Space, queries: DataFrame) -> DataFr
     vector_type = queries.schema["vector"].dataType.simpleString()
     probe_schema = f"id long, vector {vector_type}, cell long, keys array<long>"
     probes = queries.select("id", "vector").mapInArrow(probe, probe_schema)
-    return _search(entries, probes, index.k)
+    return _search(entries, probes, k, _listed_buckets)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """What ``nearest_neighbours`` approximates: each block of queries against each block of vectors of one length."""
     length = F.size("vector").cast("long")
     entries = vectors.withColumns({"key": length, "cell": length})
-    return _search(entries, queries.withColumns({"cell": length, "keys": F.array(length)}), k)
+    return _search(entries, queries.withColumns({"cell": length, "keys": F.array(length)}), k, _listed_buckets)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return as_matrix(rows["vector"]).astype(np.float64)
 
 
+def _steps(vectors: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (as_matrix(vectors.slice(start, ROWS_PER_STEP)) for start in range(0, len(vectors), ROWS_PER_STEP))
+
+
+def _keys(family: HashFamily, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([family.keys(step) for step in _steps(vectors)])
+
+
+def _hashed_buckets(family: HashFamily, members: pa.Table, visitors: pa.Table) -> _Buckets:
+    """Both sides are hashed where they meet, so no key is shuffled."""
+    probed = (keys.ravel() for step in _steps(visitors["vector"]) for keys in family.probe_keys(step))
+    return _Buckets(_keys(family, members["vector"]).ravel(), np.arange(len(members)).repeat(family.tables), probed)
+
+
+def _listed_buckets(members: pa.Table, visitors: pa.Table) -> _Buckets:
+    probed = (keys.values.to_numpy() for keys in visitors["keys"])
+    return _Buckets(members["key"].to_numpy(), np.arange(len(members)), probed)
+
+
 def _probes_by_cell(queries: pa.RecordBatch, family: HashFamily, cells: int) -> pa.RecordBatch:
     keys = family.probe_keys(_matrix(queries)).reshape(len(queries), -1)
     keys = np.take_along_axis(keys, np.argsort(keys % cells, axis=1), axis=1)
@@ -154,13 +201,17 @@ def _probes_by_cell(queries: pa.RecordBatch, family: HashFamily, cells: int) ->
     return visits.append_column("keys", list_array(keys, edges))
 
 
-def _search(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _search(
+    entries: DataFrame, probes: DataFrame, k: int, buckets_of: Callable[[pa.Table, pa.Table], _Buckets]
+) -> DataFrame:
     """Let each block of a cell's probes meet each block of its entries, and merge what they find."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"{name}_blocks"))
 
     grid = settle(blocks(entries, "entry").join(blocks(probes, "probe"), "cell"), "cell-sizes")
+    # A tile costs far more than its bytes suggest, so adaptive execution must not gather many in one task.
+    tasks = task_count(entries.sparkSession)
 
     def tiled(rows: DataFrame, own: str, other: str):
         placed = (
@@ -169,32 +220,45 @@ def _search(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)))
         )
         # New names keep the two sides apart where both derive from one table.
-        return placed.toDF(*placed.columns).groupBy("cell", "entry", "probe")
+        return placed.toDF(*placed.columns).repartition(tasks, *_TILE).groupBy(*_TILE)
 
     def rerank(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _rerank(members, visitors, k)
+        if not (len(members) and len(visitors)):
+            return _FOUND.empty_table()
+        return _rerank(members, visitors, buckets_of(members, visitors), k)
 
     tiles = tiled(entries, "entry", "probe").cogroup(tiled(probes, "probe", "entry"))
-    candidates = tiles.applyInArrow(rerank, "query_id long, vec_id long, distance double")
+    candidates = tiles.applyInArrow(rerank, from_arrow_schema(_FOUND))
     # A dense rank gives one place to a pair that several cells found, and drops the rest before the shuffle.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k).distinct()
 
 
-def _rerank(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(members) and len(visitors):
-        members = members.sort_by("key")
-        keys = members["key"].to_numpy()
-        ids, firsts, rows = np.unique(members["id"].to_numpy(), return_index=True, return_inverse=True)
-        vectors, edges = _matrix(members)[firsts], run_offsets(keys)
-        buckets, sizes = keys[edges[:-1]], np.diff(edges)
-        for query_id, query, probed in zip(visitors["id"].to_pylist(), _matrix(visitors), visitors["keys"]):
-            hits = find(buckets, probed.values.to_numpy())
-            hits = hits[hits >= 0]
-            candidates = np.flatnonzero(np.bincount(rows[ranges(edges[hits], sizes[hits])]))
-            candidates = candidates[ids[candidates] != query_id]
-            distances = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+def _rerank(members: pa.Table, visitors: pa.Table, buckets: _Buckets, k: int) -> pa.Table:
+    ids, firsts, numbers = np.unique(members["id"].to_numpy(), return_index=True, return_inverse=True)
+    by_key = np.argsort(buckets.keys)
+    vectors, entries, edges = _matrix(members)[firsts], numbers[buckets.rows[by_key]], run_offsets(buckets.keys[by_key])
+    keys, sizes = buckets.keys[by_key[edges[:-1]]], np.diff(edges)
+    found = []
+    for query_id, query, probed in zip(visitors["id"].to_pylist(), _matrix(visitors), buckets.probed):
+        hits = find(keys, probed)
+        hits = hits[hits >= 0]
+        candidates = np.flatnonzero(np.bincount(entries[ranges(edges[hits], sizes[hits])]))
+        candidates = candidates[ids[candidates] != query_id]
+        distances = _distances(vectors, candidates, query)
+        best = _smallest(distances, k)
+        found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
+
+
+def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    gaps = vectors.take(rows, axis=0)
+    gaps -= query
+    return np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+
+
+def _smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` smallest values in order, ties to the first, without sorting the others."""
+    limit = np.partition(values, k - 1)[k - 1] if len(values) > k else np.inf
+    places = np.flatnonzero(values <= limit)
+    return places[np.argsort(values[places], kind="stable")[:k]]

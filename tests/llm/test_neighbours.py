@@ -1,5 +1,6 @@
 import math
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -49,6 +50,26 @@ def test_copies_ties_and_crowded_cells(spark, monkeypatch):
     assert rows_of(found) == by_brute_force(vectors, vectors, 4)
 
 
+@pytest.mark.parametrize("block_rows, by_bucket", [(64, False), (16, True)])
+def test_either_kind_of_block_gives_the_nearest_of_all_probed_buckets(spark, draw, monkeypatch, block_rows, by_bucket):
+    vectors = {n: [float(draw.randint(1, 12)) for _ in range(3)] for n in range(300)}
+    family, queries = HashFamily.draw(3, 3, 4, 6.0, 4, seed=1), range(0, 300, 10)
+    keys, probed = (hashed(np.array(list(vectors.values()))) for hashed in (family.keys, family.probe_keys))
+    expected = []
+    for query in queries:
+        met = {n: vector for n, vector in vectors.items() if np.isin(keys[n], probed[query]).any()}
+        expected += by_brute_force(met if len(met) > 8 else vectors, [query], 8)
+    assert expected != by_brute_force(vectors, queries, 8)
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "_search", search := Mock(wraps=neighbours._search))
+    usable = vectors_of(spark, list(vectors.items()))
+    found = nearest_neighbours(VectorIndex(usable, 8, (Space(300, family),)), usable.where("id % 10 = 0"))
+    assert rows_of(found) == expected
+    entries = search.call_args_list[0].args[0]
+    assert entries.count() == len(vectors) * (family.tables if by_bucket else 1)
+
+
 def test_odd_vectors_take_no_part_and_a_query_with_empty_buckets_meets_all_rows(spark):
     vectors = {1: [1.0, 0.0], 2: [2.0**100, 0.0], 3: [-7.0, 3.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
