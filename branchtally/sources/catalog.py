@@ -3,6 +3,10 @@
 A stored table gets its name in two steps. Its files become one external table in the schema ``stored``, which nobody
 reads yet. Then a view with the public name is pointed at that table. So all the slow work is done before any name
 changes, and a switch of many names can be undone.
+
+A catalog changes one name at a time. To move several at once, each first becomes a *fork*: a view of both its old and
+its new rows, between which one shared view, the *lever*, chooses. Changing the lever moves all the names, and each fork
+is then replaced by its new side. Wherever the process is killed, the names are all old or all new.
 """
 
 from __future__ import annotations
@@ -11,8 +15,10 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import compress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from branchtally.session import map_concurrently
@@ -21,13 +27,18 @@ from branchtally.sources.store import StoreState, plain_path
 
 STORAGE_SCHEMA = "stored"
 
-_EXTERNAL_TABLE = re.compile(rf"`{STORAGE_SCHEMA}`\.`\w+_[0-9a-f]{{32}}`")
+_LEVER = "_lever_"
+_ENTRY = re.compile(rf"`{STORAGE_SCHEMA}`\.`\w+_[0-9a-f]{{32}}`")
 
 
 class ViewName(NamedTuple):
     database: str
     name: str
 
+    @property
+    def in_sql(self) -> str:
+        return qualified(self.name, self.database)
+
 
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -42,10 +53,15 @@ def qualified(name: str, database: str | None) -> str:
 
 
 def create_view(spark: SparkSession, name: str, query: str, database: str | None) -> None:
-    if database:
+    """Spark replaces a permanent view by dropping it first. Altering it leaves no moment without the name."""
+    view = qualified(name, database)
+    if not database:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+    elif spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    kind = "VIEW" if database else "TEMPORARY VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {qualified(name, database)} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
 def external_table(tables: FileTables, name: str) -> str:
@@ -57,7 +73,8 @@ def external_table(tables: FileTables, name: str) -> str:
     spark, rows, paths = tables.spark, tables.read(name), tables.paths(name)
     files = rows.inputFiles()
     if not files:
-        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} WHERE FALSE"
+        nulls = (f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in rows.dtypes)
+        return f"SELECT {', '.join(nulls)} WHERE FALSE"
     columns = [f"{quoted(column)} {kind}" for column, kind in rows.dtypes]
     is_store = isinstance(tables, StoreState)
     partitions, buckets = (tables.partitions(name), tables.buckets(name)) if is_store else ({}, None)
@@ -73,7 +90,8 @@ def external_table(tables: FileTables, name: str) -> str:
     if partitions:
         layout = f"PARTITIONED BY ({next(iter(partitions))[0]})"
 
-    table, location = qualified(f"{name}_{uuid.uuid4().hex}", STORAGE_SCHEMA), next(iter(partitions.values()), paths[0])
+    table = qualified(re.sub(r"\W", "_", f"{name}_{uuid.uuid4().hex}"), STORAGE_SCHEMA)
+    location = next(iter(partitions.values()), paths[0])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(STORAGE_SCHEMA)}")
     spark.sql(f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet {layout} LOCATION {literal(location)}")
     if partitions:
@@ -88,16 +106,44 @@ def external_table(tables: FileTables, name: str) -> str:
 def switch_views(spark: SparkSession, queries: Mapping[ViewName, str]) -> None:
     """Create or replace all the views. After an error or an interrupt, each is put back as it was.
 
-    The entries of ``external_table`` that are left without a view are then dropped, which touches no file.
+    Views that keep their columns change at one instant, and new or reshaped ones just after it. The entries of
+    ``external_table`` that are left without a view are then dropped, which touches no file. Forks that a killed process
+    leaves behind are slower to read, and last until the next switch.
     """
     earlier = dict(zip(queries, map_concurrently(spark, lambda view: _view_text(spark, view), queries)))
+    lever = ViewName(STORAGE_SCHEMA, f"{_LEVER}{uuid.uuid4().hex}")
     try:
+        _move_together(spark, earlier, queries, lever)
         _point(spark, queries)
     except BaseException:
         _point(spark, earlier)
-        _drop_external_tables(spark, queries.values(), still_read_by=list(earlier.values()))
+        _drop_entries(spark, [*queries.values(), lever.in_sql], still_read_by=list(earlier.values()))
         raise
-    _drop_external_tables(spark, earlier.values(), still_read_by=list(queries.values()))
+    _drop_entries(spark, [*earlier.values(), lever.in_sql], still_read_by=list(queries.values()))
+
+
+def _move_together(
+    spark: SparkSession, earlier: Mapping[ViewName, str | None], queries: Mapping[ViewName, str], lever: ViewName
+) -> None:
+    existing, pulled = [view for view in queries if earlier[view]], f"(SELECT pulled FROM {lever.in_sql})"
+    alike = map_concurrently(spark, lambda view: _same_columns(spark, earlier[view], queries[view]), existing)
+    forks = {
+        view: f"SELECT * FROM ({earlier[view]}) WHERE NOT {pulled} "
+        f"UNION ALL SELECT * FROM ({queries[view]}) WHERE {pulled}"
+        for view in compress(existing, alike)
+    }
+    if len(forks) > 1:
+        for step in ({lever: "SELECT FALSE AS pulled"}, forks, {lever: "SELECT TRUE AS pulled"}):
+            _point(spark, step)
+
+
+def _same_columns(spark: SparkSession, earlier: str, query: str) -> bool:
+    """An earlier view that can no longer be read has no rows to keep, and must not stand in its successor's way."""
+    columns = spark.sql(query).dtypes
+    try:
+        return spark.sql(earlier).dtypes == columns
+    except AnalysisException:
+        return False
 
 
 def _point(spark: SparkSession, queries: Mapping[ViewName, str | None]) -> None:
@@ -105,13 +151,13 @@ def _point(spark: SparkSession, queries: Mapping[ViewName, str | None]) -> None:
         if queries[view]:
             create_view(spark, view.name, queries[view], view.database)
         else:
-            spark.sql(f"DROP VIEW IF EXISTS {qualified(view.name, view.database)}")
+            spark.sql(f"DROP VIEW IF EXISTS {view.in_sql}")
 
     map_concurrently(spark, point, queries)
 
 
 def _view_text(spark: SparkSession, view: ViewName) -> str | None:
-    name = qualified(view.name, view.database)
+    name = view.in_sql
     if not spark.catalog.tableExists(name):
         return None
     described = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
@@ -120,11 +166,11 @@ def _view_text(spark: SparkSession, view: ViewName) -> str | None:
     return described["view_text"]
 
 
-def _drop_external_tables(
-    spark: SparkSession, queries: Iterable[str | None], still_read_by: Sequence[str | None]
-) -> None:
+def _drop_entries(spark: SparkSession, queries: Iterable[str | None], still_read_by: Sequence[str | None]) -> None:
     def read_by(texts: Iterable[str | None]) -> set[str]:
-        return {table for text in texts for table in _EXTERNAL_TABLE.findall(text or "")}
+        return {entry for text in texts for entry in _ENTRY.findall(text or "")}
+
+    def drop(entry: str) -> None:
+        spark.sql(f"DROP {'VIEW' if '`' + _LEVER in entry else 'TABLE'} IF EXISTS {entry}")
 
-    unused = read_by(queries) - read_by(still_read_by)
-    map_concurrently(spark, lambda table: spark.sql(f"DROP TABLE IF EXISTS {table}"), unused)
+    map_concurrently(spark, drop, read_by(queries) - read_by(still_read_by))

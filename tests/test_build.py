@@ -22,6 +22,7 @@ from branchtally.serving.declarations import Declaration
 from branchtally.serving.metrics import MetricRequest, evaluate
 from branchtally.serving.semantics import METRICS
 from branchtally.serving.views import EXECUTIVE_TREND, View, publish_views, reconcile_totals
+from branchtally.sources import catalog
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.store import TableStore
 from tests.comparison import assert_matches_sql, run_sql
@@ -248,3 +249,28 @@ def test_one_bad_declaration_publishes_nothing(spark, source, view):
     with pytest.raises(ValueError):
         publish_views(spark, source, [View("sound_view", "SELECT 1 AS one"), view])
     assert not spark.catalog.tableExists("sound_view")
+
+
+def test_a_killed_registration_shows_one_build_under_all_names(spark, folder_of, store, monkeypatch):
+    def build_with(amount: int) -> None:
+        landing = folder_of(lending_loans=[loan()], lending_repayments=[repayment(amount=Decimal(amount))])
+        build(landing, store, DEFAULT_RUN_DATE, register=True)
+
+    def killed_after_the_lever(session, name: str, query: str, database: str) -> None:
+        if "pulled" not in query:
+            raise SystemExit
+        create_view(session, name, query, database)
+
+    build_with(10)
+    create_view = catalog.create_view
+    monkeypatch.setattr(catalog, "create_view", killed_after_the_lever)
+    with pytest.raises(SystemExit):
+        build_with(20)
+    amounts = f"""
+        SELECT amount FROM staging.stg_lending_repayments
+        UNION ALL SELECT repayment_amount_all FROM intermediate.daily_loan_cashflow
+        UNION ALL SELECT repayment_amount FROM marts.{MART}"""
+    assert rows_of(spark.newSession().sql(amounts)) == [(20,)] * 3
+    monkeypatch.undo()
+    build_with(30)
+    assert rows_of(spark.sql(amounts)) == [(30,)] * 3 and scan_metric(spark.table(f"marts.{MART}"), "numFiles") == 1

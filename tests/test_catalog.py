@@ -1,12 +1,14 @@
 """Stored tables under SQL names: one scan each, pruned by the catalog, and switched together."""
 
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from branchtally.operators.merge import upsert
+from branchtally.sources import catalog
 from branchtally.sources.catalog import STORAGE_SCHEMA, ViewName, external_table, switch_views
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import LOANS
@@ -78,3 +80,38 @@ def test_a_failed_switch_leaves_the_old_names_and_a_good_one_no_old_entries(spar
     switch_views(spark, {first: stored("newer")})
     assert rows_of(spark.table("named.first")) == [("newer",)] and rows_of(old_rows) == [("old",)]
     assert entries_of(spark, "switched") == 1
+
+
+@pytest.mark.parametrize("changes_made, shown", [(1, "old"), (2, "old"), (3, "old"), (4, "new"), (5, "new")])
+def test_a_killed_switch_leaves_all_names_old_or_all_new(spark, monkeypatch, changes_made, shown):
+    views, made, create_view = [ViewName("killed", name) for name in ("left", "right")], count(), catalog.create_view
+
+    def switch_to(value: str) -> None:
+        switch_views(spark, dict.fromkeys(views, f"SELECT '{value}' AS value"))
+
+    def until_killed(*arguments) -> None:
+        """A killed process changes nothing more, and so undoes nothing either."""
+        if next(made) >= changes_made:
+            raise SystemExit
+        create_view(*arguments)
+
+    switch_to("old")
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(catalog, "create_view", until_killed)
+        switch_to("new")
+    assert [rows_of(spark.newSession().table(view.in_sql)) for view in views] == [[(shown,)]] * 2
+    switch_to("newer")
+    assert [catalog._view_text(spark, view) for view in views] == ["SELECT 'newer' AS value"] * 2
+
+
+def test_a_switch_replaces_reshaped_and_unreadable_views_and_leaves_no_lever(spark):
+    kept, also_kept, reshaped, unreadable = (ViewName("mixed", name) for name in "abcd")
+    catalog.create_view(spark, "gone", "SELECT 1 AS n", STORAGE_SCHEMA)
+    ones = dict.fromkeys((kept, also_kept, reshaped), "SELECT 1 AS n")
+    switch_views(spark, ones | {unreadable: f"SELECT n FROM {STORAGE_SCHEMA}.gone"})
+    spark.sql(f"DROP VIEW {STORAGE_SCHEMA}.gone")
+    levers = entries_of(spark, "_lever")
+    twos = dict.fromkeys((kept, also_kept, unreadable), "SELECT 2 AS n")
+    switch_views(spark, twos | {reshaped: "SELECT 'two' AS word, 2 AS n"})
+    assert [rows_of(spark.table(view.in_sql)) for view in (*twos, reshaped)] == [[(2,)]] * 3 + [[("two", 2)]]
+    assert entries_of(spark, "_lever") == levers
