@@ -22,7 +22,7 @@ from branchtally.jobs.policy_extract import merge_extract
 from branchtally.jobs.quarantine import QUARANTINES, destinations, ingest_screened
 from branchtally.jobs.refresh import Refresh, publish
 from branchtally.jobs.steps import FAILED, SKIPPED, RunReport
-from branchtally.jobs.versioned_landing import land_load, read_table
+from branchtally.jobs.versioned_landing import land_load, read_table, register_table
 from branchtally.operators.checks import ChecksFailed, require_passed
 from branchtally.plans.warehouse import MART, AllTables, Warehouse
 from branchtally.quality import contracts, differences, suites
@@ -119,10 +119,12 @@ def _copy_landing(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("land", "load", "contract", "--store", "--stamp")
 def _land(spark: SparkSession, args: Arguments) -> None:
-    """Append a load to the table that a versioned contract file describes, with its bad rows quarantined."""
-    load = spark.read.parquet(args.load)
+    """Append a load to the table of a versioned contract file, quarantine its bad rows, and name both for SQL."""
+    load, store = spark.read.parquet(args.load), TableStore(spark, args.store)
     load = load.withColumn("loaded_at", F.lit(args.stamp)) if args.stamp else load
-    log.info("%s", land_load(load, args.contract, TableStore(spark, args.store)))
+    result = land_load(load, args.contract, store)
+    register_table(store.state(), result.table)
+    log.info("%s", result)
 
 
 @command("show-landed", "table", "--store", "--version", "--quarantine", "--output")

@@ -1,22 +1,26 @@
 """Append loads to a table whose contract changes over time, and read all of them as one table.
 
 Each load is stored in the shape of its own contract and never rewritten. The store keeps every accepted contract, and
-a reader carries the rows of each version through the later ones: a projection that Spark folds into the scan.
+a reader carries the rows of each version through the later ones: a projection that Spark folds into the scan. The same
+projections, as a view, give SQL users the table under the name in its contract.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from branchtally.jobs.loads import row_hash
 from branchtally.operators.frames import stack
 from branchtally.operators.joins import lookup_join
 from branchtally.operators.observed import Watch
+from branchtally.sources.catalog import ViewName, external_table, literal, quoted, switch_views
 from branchtally.sources.contract_files import Contract, ContractViolation
 from branchtally.sources.schemas import Field, TableSpec
 from branchtally.sources.scratch import scratch_scope, stash
@@ -82,38 +86,61 @@ def read_table(state: StoreState, table: str, version: str | None = None, quaran
     table is as it was under that contract, so no value is ever out of reach. With ``quarantine``, the rejected rows
     are read instead, with their ``quarantine_reason`` and, as JSON, their values ``as_given``.
     """
+    parts = _projections(state, table, version, quarantine).items()
+    return stack(reduce(lambda rows, step: rows.selectExpr(*step), steps, state.read(name)) for name, steps in parts)
+
+
+def register_table(state: StoreState, table: str) -> None:
+    """Give what ``read_table`` reads the SQL name ``schema.table``, and its quarantine ``schema.table_quarantine``.
+
+    Each has one scan per contract version, however many loads there are. The names stay on this commit.
+    """
+
+    def query(quarantine: bool) -> str:
+        return " UNION ALL ".join(
+            reduce(lambda rows, step: f"SELECT {', '.join(step)} FROM ({rows})", steps, external_table(state, name))
+            for name, steps in _projections(state, table, None, quarantine).items()
+        )
+
+    schema, _, name = table.partition(".")
+    views = {ViewName(schema, name): query(False), ViewName(schema, f"{name}_quarantine"): query(True)}
+    switch_views(state.spark, views)
+
+
+def _projections(state: StoreState, table: str, version: str | None, quarantine: bool) -> dict[str, list[list[str]]]:
+    """For the stored table of each contract up to ``version``, the selections that give it the shape of the last."""
     contracts = accepted_contracts(state, table)
     versions = [contract.spec.version for contract in contracts]
     if not contracts or version not in (None, *versions):
         raise ValueError(f"{table} has no loads under {version or 'any contract'}")
     contracts = contracts[: versions.index(version) + 1] if version else contracts
-
-    def carried_forward(number: int) -> DataFrame:
-        rows = state.read(_stored_name(contracts[number], quarantine))
-        for old, new in pairwise(contracts[number:]):
-            columns = (_typed(rows, new.origin_of(field.name, old), field) for field in new.spec.fields)
-            rows = rows.select(*columns, *([REASON, AS_GIVEN] if quarantine else []))
-        return rows.select(F.lit(versions[number]).alias(VERSION), "*")
-
-    return stack(map(carried_forward, range(len(contracts))))
+    steps = [
+        [_typed(old.spec.schema, new.origin_of(field.name, old), field) for field in new.spec.fields]
+        + ([REASON, AS_GIVEN] if quarantine else [])
+        for old, new in pairwise(contracts)
+    ]
+    return {
+        _stored_name(contract, quarantine): [*steps[number:], [f"{literal(versions[number])} AS {VERSION}", "*"]]
+        for number, contract in enumerate(contracts)
+    }
 
 
 def _stored_name(contract: Contract, quarantine: bool = False) -> str:
     return f"{contract.table}{'_quarantine' if quarantine else ''}-{contract.spec.version}"
 
 
-def _typed(rows: DataFrame, source: str | None, field: Field) -> Column:
+def _typed(schema: StructType, source: str | None, field: Field) -> str:
     """Going through text lets any type become any other, and keeps a fraction from being cut to an integer."""
-    if source not in rows.columns:
-        return F.lit(None).cast(field.data_type).alias(field.name)
-    value = F.col(source) if rows.schema[source].dataType == field.data_type else F.col(source).cast("string")
-    return value.try_cast(field.data_type).alias(field.name)
+    if source in schema.names and schema[source].dataType == field.data_type:
+        return f"{quoted(source)} AS {quoted(field.name)}"
+    text = f"CAST({quoted(source)} AS string)" if source in schema.names else "NULL"
+    return f"TRY_CAST({text} AS {field.data_type.simpleString()}) AS {quoted(field.name)}"
 
 
 def _screened(load: DataFrame, spec: TableSpec) -> DataFrame:
     """The load in its declared types, with the first reason that keeps each row out, and the column at fault."""
     given = [name for name in spec.columns if name in load.columns]
-    typed = (_typed(load, field.name, field) for field in spec.fields)
+    typed = (F.expr(_typed(load.schema, field.name, field)) for field in spec.fields)
     rows = marked = load.select(*typed, F.struct(*given).alias(AS_GIVEN))
     for name in (field.name for field in spec.fields if field.unique):
         repeated = rows.groupBy(name).agg((F.count("*") > 1).alias(f"_repeats_{name}")).where(f"_repeats_{name}")

@@ -6,9 +6,10 @@ from itertools import count
 
 import pytest
 
-from branchtally.jobs.versioned_landing import LoadResult, land_load, read_table
+from branchtally.jobs.versioned_landing import LoadResult, land_load, read_table, register_table
 from branchtally.sources.contract_files import Contract, ContractViolation
 from branchtally.sources.store import Transaction
+from tests.plans import scan_metric
 from tests.tables import frame, rows_of
 
 TABLE = "staging.fees"
@@ -65,6 +66,27 @@ def test_loads_of_four_versions_read_as_one_table(store, land):
     assert store.state().tables == stored
 
 
+def test_plain_sql_reads_all_versions_under_the_contracts_name(spark, store, land):
+    for own_id in (1, 2, 3):
+        land(declared("1.0.0"), "id int, fee int, kind string", (own_id, own_id, "late" if own_id < 3 else "other"))
+    register_table(store.state(), TABLE)
+    charge = {"physical_type": "decimal(9,2)", "renamed_from": "fee"}
+    land(declared("2.0.0", fee=None, charge=charge, order=NOTE), "id int, charge int, order string", (4, 5000, "x"))
+    assert spark.newSession().table(TABLE).count() == 2
+    register_table(store.state(), TABLE)
+
+    other = spark.newSession()
+    assert other.table(TABLE).dtypes == read_table(store.state(), TABLE).dtypes
+    assert rows_of(other.table(TABLE)) == [
+        ("1.0.0", 1, "late", 1, None),
+        ("1.0.0", 2, "late", 2, None),
+        ("2.0.0", 4, None, 5000, "x"),
+    ]
+    rejected = other.table(f"{TABLE}_quarantine")
+    assert rows_of(rejected, "id", "charge", "quarantine_reason") == [(3, 3, "unlisted_value: kind")]
+    assert scan_metric(other.sql(f"SELECT id FROM {TABLE} WHERE contract_version = '1.0.0'"), "numPartitions") == 3
+
+
 def test_bad_rows_are_quarantined_with_their_values_and_reason(store, land):
     # Made-up text values, all but the first two broken on purpose.
     rows = [("1", "2.5", "late"), ("2", None, None), ("3.5", "1", None), (None, "1", None), ("4", "1000", None)]
