@@ -69,14 +69,20 @@ def fit_toxicity(
     max_examples: int = 50_000,
     prior_weight: float = 2.0,
     min_log_odds: float = 2.5,
+    max_lexicon_words: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from the whole texts of ``docs`` for which ``labels`` has a ``doc_id`` and ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` documents are used, chosen by a hash of their id; this bounds the broadcast labels and
-    the lexicon. ``prior_weight`` is the number of neutral uses that every word starts with, and a word enters the
-    lexicon from ``min_log_odds``. Null ids and labels are ignored, and a document labelled both ways is toxic.
-    Without examples, every text scores one half.
+    At most ``max_examples`` documents are used, chosen by a hash of their id; this bounds the broadcast labels. The
+    lexicon takes 16 bytes a word, and is counted before it is collected. While it exceeds ``max_lexicon_words`` the
+    sample is halved, so the model always has all the telling words of its examples.
+
+    ``prior_weight`` is the number of neutral uses that every word starts with, and a word enters the lexicon from
+    ``min_log_odds``. Null ids and labels are ignored, and a document labelled both ways is toxic. Without examples,
+    every text scores one half.
     """
+    if max_lexicon_words < 1:
+        raise ValueError("max_lexicon_words must be at least 1")
     prepare_tasks(docs.sparkSession)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -85,8 +91,11 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(settle(chosen, "labels")), "doc_id")
-    lexicon, *without_own_use = _fit_lexicons(examples, prior_weight, min_log_odds)
+    chosen = settle(chosen, "labels")
+    examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
+    if not (lexicons := _fit_lexicons(examples, prior_weight, min_log_odds, max_lexicon_words)):
+        return fit_toxicity(docs, chosen, chosen.count() // 2, prior_weight, min_log_odds, max_lexicon_words)
+    lexicon, *without_own_use = lexicons
     # Each example is scanned as if it had not been learned from, so that the calibration holds for unseen texts.
     clean, toxic = (
         examples.where(F.col("toxic") == label).select("doc_id", "toxic", _scan(docs, own, F.col("text")).alias("scan"))
@@ -167,8 +176,8 @@ def _word_uses(batches: Batches) -> Batches:
             )
 
 
-def _fit_lexicons(examples: DataFrame, prior_weight: float, min_log_odds: float) -> list[Lexicon]:
-    """The lexicon, and what it would be with one clean use, or one toxic use, less of each word.
+def _fit_lexicons(examples: DataFrame, prior_weight: float, min_log_odds: float, max_words: int) -> list[Lexicon]:
+    """The lexicon, and what it would be with one clean use, or one toxic use, less of each word; none if too large.
 
     Uses in the same context count once, so a text that was copied a thousand times weighs as much as any other.
     """
@@ -185,7 +194,10 @@ def _fit_lexicons(examples: DataFrame, prior_weight: float, min_log_odds: float)
     toxic, clean = F.col("toxic"), F.col("clean")
     variants = {"all": log_odds(toxic, clean), "less_clean": log_odds(toxic, clean - 1)}
     variants["less_toxic"] = log_odds(toxic - 1, clean)
-    telling = counts.withColumns(variants).where(F.col("less_clean") >= min_log_odds).toArrow().sort_by("word")
+    telling = counts.withColumns(variants).where(F.col("less_clean") >= min_log_odds)
+    if telling.count() > max_words:
+        return []
+    telling = telling.toArrow().sort_by("word")
     columns = {name: telling[name].to_numpy() for name in telling.column_names}
     listed = columns["all"] >= min_log_odds
     toxic_rest = np.log1p(-columns["toxic"][listed].sum() / toxic_total)

@@ -103,3 +103,12 @@ def test_held_out_accuracy(spark, sample_root):
     caught = pairs.count((1, 1))
     assert caught / (caught + pairs.count((1, 0))) > 0.95
     assert caught / (caught + pairs.count((0, 1))) > 0.8
+
+
+def test_a_lexicon_beyond_its_bound_is_learned_whole_from_fewer_examples(spark):
+    texts = {doc: " ".join(f"d{doc}w{word}" for word in range(10 if doc % 2 else 900)) for doc in range(40)}
+    docs, labels = documents(spark, texts), frame(spark, "doc_id long, toxic int", [(doc, doc % 2) for doc in texts])
+    bounded, halved = fit_toxicity(docs, labels, max_lexicon_words=199), fit_toxicity(docs, labels, max_examples=20)
+    assert 0 < len(bounded.lexicon.words) < 200
+    assert bounded.lexicon.words.tolist() == halved.lexicon.words.tolist()
+    assert (bounded.intercept, bounded.slope) == pytest.approx((halved.intercept, halved.slope))
