@@ -51,10 +51,14 @@ def column_listing(spark: SparkSession) -> DataFrame:
 def _views(landing: FileTables, built: StoreState, model: str) -> dict[ViewName, str]:
     name = ViewName(LAYER_OF[model], model)
     if model in built:
-        query = external_table(built, model)
-        if model in FACTS and MONTH in built.read(model).columns:
-            return {name: _pruned_by_date_key(built, model, query), ViewName(MONTHLY_SCHEMA, model): query}
-        return {name: query}
+        query, monthly = external_table(built, model), ViewName(MONTHLY_SCHEMA, model)
+        if model not in FACTS:
+            return {name: query}
+        if MONTH in built.read(model).columns:
+            return {name: _pruned_by_date_key(built, model, query), monthly: query}
+        # Both names read one table, so they move together even if the fact was stored without partitions.
+        month = f"trunc(to_date(string({FACT_LAYOUTS[model].date_key}), 'yyyyMMdd'), 'month')"
+        return {name: query, monthly: f"SELECT *, {month} AS {MONTH} FROM ({query})"}
     if model in STAGED:
         spec = STAGED[model]
         return {name: f"SELECT {', '.join(staged_expressions(spec))} FROM ({external_table(landing, spec.name)})"}

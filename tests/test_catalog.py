@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from branchtally.jobs.model_catalog import register_models
 from branchtally.operators.merge import upsert
 from branchtally.sources import catalog
 from branchtally.sources.catalog import STORAGE_SCHEMA, ViewName, external_table, switch_views
@@ -115,3 +116,14 @@ def test_a_switch_replaces_reshaped_and_unreadable_views_and_leaves_no_lever(spa
     switch_views(spark, twos | {reshaped: "SELECT 'two' AS word, 2 AS n"})
     assert [rows_of(spark.table(view.in_sql)) for view in (*twos, reshaped)] == [[(2,)]] * 3 + [[("two", 2)]]
     assert entries_of(spark, "_lever") == levers
+
+
+def test_both_names_of_a_fact_follow_it_when_it_loses_its_partitions(spark, folder_of, store):
+    partitioned = frame(spark, "filed_date_key int, month_start_date date", [(20260105, date(2026, 1, 1))])
+    flat = frame(spark, "filed_date_key int", [(20260331,)])
+    for rows, partitions in ((partitioned, ["month_start_date"]), (flat, [])):
+        with store.transaction() as changes:
+            changes.replace("fact_claim", rows, partitions)
+        register_models(folder_of(), store.state(), ["fact_claim"])
+    assert rows_of(spark.table("marts.fact_claim")) == [(20260331,)]
+    assert rows_of(spark.table("by_month.fact_claim")) == [(20260331, date(2026, 3, 1))]
