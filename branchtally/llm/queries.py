@@ -121,6 +121,7 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
         "offset",
         "seed_id",
         "relevance",
+        "search_round",
         "ids",
     )
 
