@@ -174,9 +174,10 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("carry-forward", *REFRESH_OPTIONS)
 def _carry_forward(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a built warehouse forward by a day, with incomplete rows quarantined, and show what changed."""
-    before = _warehouse(spark, args)
+    store = TableStore(spark, args.warehouse)
+    before, earlier_commit = _warehouse(spark, args), store.state()
     require_passed(_step_report(spark, _refresh(spark, args).carry_forward(args.full_refresh)))
-    return differences.model_changes(before, _warehouse(spark, args))
+    return differences.model_changes(before, _warehouse(spark, args), (earlier_commit, store.state()))
 
 
 @command("release", *REFRESH_OPTIONS, "--warn-on-source-tests", "--database")

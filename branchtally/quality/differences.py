@@ -15,6 +15,7 @@ from branchtally.plans.mart import GRAIN
 from branchtally.plans.warehouse import LAYER_OF, MART
 from branchtally.sources.files import Tables
 from branchtally.sources.schemas import LANDING
+from branchtally.sources.store import StoreState
 
 MODEL_KEYS = {
     "identity_resolution": (MASTER_ID, "loaded_at"),
@@ -69,17 +70,35 @@ def landing_against_sources(landing: Tables, sources: Mapping[str, DataFrame]) -
     return stack(map(differences, sources))
 
 
-def model_changes(before: Tables, after: Tables) -> DataFrame:
-    """How many rows of each intermediate and mart model a build inserted, updated, deleted and left alone."""
+def model_changes(before: Tables, after: Tables, commits: tuple[StoreState, StoreState] | None = None) -> DataFrame:
+    """How many rows of each intermediate and mart model a build inserted, updated, deleted and left alone.
+
+    Given the store's ``commits`` of the two builds, only the months of a fact that were rewritten are compared.
+    """
 
     def counts(model: str) -> DataFrame:
-        build_time = ["loaded_at"] if LAYER_OF[model] == "marts" else []
-        return old_and_new(before.read(model), after.read(model).drop(*build_time), MODEL_KEYS[model]).selectExpr(
-            f"'{model}' AS model",
-            "count_if(old IS NULL) AS inserted_rows",
-            "count_if(old != new) AS updated_rows",
-            "count_if(new IS NULL) AS deleted_rows",
-            "count_if(old = new) AS unchanged_rows",
-        )
+        if commits and all(model in commit and commit.partitions(model) for commit in commits):
+            return partition_changes(*commits, model)
+        return _row_changes(before.read(model), after.read(model), model)
 
     return stack(map(counts, MODEL_KEYS))
+
+
+def partition_changes(before: StoreState, after: StoreState, model: str) -> DataFrame:
+    """The changes of one partitioned model. Rows in folders that both commits name are counted, but not shuffled."""
+    old, new = (set(commit.partitions(model).values()) for commit in (before, after))
+    compared = _row_changes(before.read(model, sorted(old - new)), after.read(model, sorted(new - old)), model)
+    kept = after.read(model, sorted(old & new)).agg(F.count("*").alias("unchanged_rows"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in compared.drop("model").columns)
+    return stack([compared, kept]).agg(F.lit(model).alias("model"), *sums)
+
+
+def _row_changes(old: DataFrame, new: DataFrame, model: str) -> DataFrame:
+    build_time = ["loaded_at"] if LAYER_OF[model] == "marts" else []
+    return old_and_new(old, new.drop(*build_time), MODEL_KEYS[model]).selectExpr(
+        f"'{model}' AS model",
+        "count_if(old IS NULL) AS inserted_rows",
+        "count_if(old != new) AS updated_rows",
+        "count_if(new IS NULL) AS deleted_rows",
+        "count_if(old = new) AS unchanged_rows",
+    )

@@ -12,6 +12,7 @@ from branchtally.jobs.build import CASHFLOW, build
 from branchtally.jobs.ingest import adopt_landing, ingest
 from branchtally.jobs.layout import facts_between
 from branchtally.plans.warehouse import FACTS
+from branchtally.quality import differences
 from branchtally.sources.files import ParquetTables
 from branchtally.sources.schemas import CUSTOMERS
 from tests.comparison import assert_matches_sql
@@ -62,8 +63,8 @@ def rewritten_by_a_build(spark, store, tables, tmp_path_factory):
         for model in ("dim_customer", CASHFLOW, *FACTS):
             expected = definition(model, {"run_day": f"SELECT DATE '{run_date}' AS run_date"})
             assert_matches_sql(store.read(model).drop("loaded_at", "month_start_date"), expected, landing)
-        differences = (earlier ^ folders(fact) for fact, earlier in zip(FACTS, before))
-        return [sorted({date.fromisoformat(month).month for (_, month), _ in changed}) for changed in differences]
+        moved = (earlier ^ folders(fact) for fact, earlier in zip(FACTS, before))
+        return [sorted({date.fromisoformat(month).month for (_, month), _ in changed}) for changed in moved]
 
     assert run() == [list(MONTHS)] * 4
     return run
@@ -108,6 +109,31 @@ def test_one_changed_repayment_shuffles_no_other_month(store, tables, rewritten_
     assert max(shuffles) < 20
 
 
+def test_the_change_report_joins_only_the_rewritten_months(spark, store, monkeypatch):
+    def commit(rows, months=None):
+        frame = spark.createDataFrame(rows, "claim_id long, claim_amount long, month string")
+        with store.transaction() as changes:
+            if months:
+                changes.replace_partitions("fact_claim", frame, "month", months)
+            else:
+                changes.replace("fact_claim", frame, ["month"])
+        return store.state()
+
+    def counted(old, new, keys, join=differences.old_and_new):
+        joined.append((old.count(), new.count()))
+        return join(old, new, keys)
+
+    january = [(100 + n, 1, "jan") for n in range(500)]
+    before = commit([*january, (1, 10, "feb"), (2, 20, "feb"), (3, 30, "feb"), (4, 40, "mar")])
+    # Claim 1 stays, 2 is corrected, 3 moves to a new month, 4 goes with its month, and 5 is new.
+    after = commit([(1, 10, "feb"), (2, 21, "feb"), (3, 30, "apr"), (5, 50, "apr")], ["feb", "mar", "apr"])
+    joined = []
+    monkeypatch.setattr(differences, "old_and_new", counted)
+    assert differences.partition_changes(before, after, "fact_claim").collect() == [("fact_claim", 1, 2, 1, 501)]
+    assert differences.partition_changes(after, after, "fact_claim").collect() == [("fact_claim", 0, 0, 0, 504)]
+    assert joined == [(4, 4), (0, 0)]
+
+
 def test_only_newly_landed_files_are_read_for_their_checksums(folder_of, store, monkeypatch):
     first = adopt_landing(folder_of(lending_customers=[customer(1), customer(2)]), store).state()
     seen, paths = loads.load_checksums([first.read(CUSTOMERS.name)]), {CUSTOMERS.name: first.paths(CUSTOMERS.name)}
