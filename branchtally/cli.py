@@ -171,7 +171,7 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     return _step_report(spark, _refresh(spark, args).daily(args.full_refresh))
 
 
-@command("carry-forward", *REFRESH_OPTIONS)
+@command("carry-forward", *REFRESH_OPTIONS, "--output")
 def _carry_forward(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a built warehouse forward by a day, with incomplete rows quarantined, and show what changed."""
     store = TableStore(spark, args.warehouse)

@@ -4,13 +4,17 @@ from pathlib import Path
 import pytest
 
 from branchtally.cli import COMMANDS, main
+from branchtally.clock import DEFAULT_RUN_DATE
+from branchtally.jobs.build import build
+from branchtally.jobs.ingest import adopt_landing
 from branchtally.quality.check_files import FEED_CHECKS
 from branchtally.registry import named_queries
 from branchtally.serving.declarations import CLAIM_VIEWS
 from branchtally.serving.metric_files import COLLECTION_METRICS
+from branchtally.sources.files import ParquetTables
 from branchtally.sources.store import TableStore
 from branchtally.streaming.loans import MergeLoans
-from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, write_table, write_tables
+from tests.tables import LOADS, branch, customer, loan, repayment, rows_of, utc, write_table, write_tables
 
 
 @pytest.fixture
@@ -149,3 +153,16 @@ def test_missing_connection_settings_fail_clearly(run, tmp_path, monkeypatch, ca
 def test_a_bad_logical_date_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("ingest", "--landing", tmp_path, "--logical-date", "tomorrow")
+
+
+def test_carrying_forward_reports_a_new_repayment(run, spark, tmp_path):
+    tables = {"lending_branches": [branch()], "lending_customers": [customer()], "lending_loans": [loan()]}
+    earlier = write_tables(tmp_path / "earlier", **tables, lending_repayments=[repayment(1)])
+    repayments = [repayment(1), repayment(2, paid_at=utc("2026-04-11"))]
+    sources = write_tables(tmp_path / "sources", **tables, lending_repayments=repayments)
+    landing = adopt_landing(ParquetTables(spark, earlier), TableStore(spark, str(tmp_path / "landing")))
+    build(landing.state(), TableStore(spark, str(tmp_path / "warehouse")), DEFAULT_RUN_DATE)
+
+    stores = ("--landing", tmp_path / "landing", "--warehouse", tmp_path / "warehouse", "--output", tmp_path / "out")
+    assert run("carry-forward", "--sources", sources, *stores, "--logical-date", "2026-04-11") == 0
+    assert ("fact_repayment", 1, 0, 0, 1) in rows_of(spark.read.parquet(str(tmp_path / "out")))
