@@ -4,7 +4,8 @@ One merge over the whole corpus would shuffle all of it once per byte of match l
 windows out, in such a way that equal windows always meet and neighbouring ones mostly stay together:
 
 1. A window's *anchor* is the least hash among its substrings of half its length. Equal windows have equal anchors,
-   so a window whose anchor no other document has cannot be a repeat.
+   and agree on a *flank* too: the quarter of their length before or after it. A window is no repeat unless another
+   document has both. Anchors alone are so short that ever more of them meet by chance as a corpus grows.
 2. Each remaining anchor gets a *home*: the stretch of text where it first occurs. A document's consecutive windows with
    one home form a *fragment*, and equal fragments travel once.
 3. Homes are hashed into buckets of bounded size. A bucket's shards are transformed and merged by ``bwt``. Each
@@ -19,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from branchtally.llm import bwt
@@ -32,6 +34,7 @@ from branchtally.llm.arrays import (
     binary_array,
     chunks,
     eight_byte_windows,
+    find,
     list_array,
     mix,
     offsets_of,
@@ -46,6 +49,7 @@ from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
 TEXT_BYTES_PER_ANCHOR_BUCKET = 8 << 20
+BUCKETS_PER_TASK = 4
 FRAGMENT_BYTES_PER_TASK = 32 << 20
 SPLIT_BYTES = 1 << 18
 # Each byte takes several numbers while it is worked on, and these sizes keep them in the processor's cache.
@@ -56,8 +60,11 @@ HOME_STRETCH_BYTES = 2048
 # An anchor with more uses than this is crowded. Homes are not negative, and in their place it has a number that is.
 MAX_GUESTS = 64
 
-# Consecutive windows of one document with one anchor.
-_RUN = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("crowded", "?")])
+# Consecutive windows of one document with one anchor. They are at most ``SCAN_BYTES``.
+_PLACE = [("doc_id", "i8"), ("start", "i4"), ("windows", "u2")]
+_RUN = np.dtype([("crowded", "?"), *_PLACE, ("anchor", "u8"), ("before", "u2"), ("after", "u2")])
+_SHARED_RUN = np.dtype([*_PLACE, ("home", "i8")])
+_PRIME, _MULTIPLIER = (1 << 31) - 1, 950_706_376
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -88,9 +95,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, bytes_of("text").alias("text"))
     anchor_length = max(8, min_bytes // 2 + 1)
-    fragments = join_by_id(texts, _shared_runs(texts, min_bytes, anchor_length)).mapInArrow(
-        partial(_cut_fragments, width=min_bytes), "doc_id long, start int, home long, fragment binary"
-    )
+    fragments = _fragments(texts, min_bytes, anchor_length)
     limits = _Limits(min_bytes, max_home_bytes, (anchor_length, (anchor_length + min_bytes) // 2, min_bytes))
     spans = settle(_listed(_repeated_spans(settle(fragments, "fragments"), limits), "doc_id"), "repeated-spans")
     joined = join_by_id(docs.select(doc_id, carry(docs)), spans, "left")
@@ -99,52 +104,86 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, max_home_bytes
     return unpack(joined, {"kept": F.col("cut.kept"), "spans": F.col("cut.spans")})
 
 
-def _shared_runs(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
-    """For each document, in order, the ``runs`` of windows that may occur elsewhere, with their homes."""
+def _fragments(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
+    """The stretches of each document whose windows may occur elsewhere, with their homes.
+
+    There is a run for every few bytes of text, so runs travel packed, both to their anchors and back to their texts.
+    """
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(total // TEXT_BYTES_PER_ANCHOR_BUCKET, 4 * task_count(texts.sparkSession))
+    buckets = max(total // TEXT_BYTES_PER_ANCHOR_BUCKET, BUCKETS_PER_TASK * task_count(texts.sparkSession))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+        return numbered.repartitionById(buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket")
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        shared = _assign_homes(_unpacked(bucket, _RUN))
+        return pa.table(_packed(shared, _text_bucket(shared["doc_id"], buckets)))
+
+    def cut(own_texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _cut_fragments(own_texts, _unpacked(answers, _SHARED_RUN), width)
+
     deal = partial(_deal_runs, width=width, anchor_length=anchor_length, buckets=buckets)
-    runs = (
-        # Which runs count as crowded depends on the order of the rows, and a retried task must decide alike.
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "bucket long, runs binary")
-        .groupBy("bucket")
-        .applyInArrow(_assign_homes, "doc_id long, start int, windows int, home long")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "windows", "home")))
-    # A task has few runs of any one document, so gathering them before the shuffle would only cost a sort.
-    return settle(runs.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("runs")), "shared-runs")
+    # Which runs count as crowded depends on the order of the rows, and a retried task must decide alike.
+    runs = texts.sortWithinPartitions("doc_id").mapInArrow(deal, "bucket long, runs binary")
+    shared = by_bucket(by_bucket(runs).applyInArrow(answer, runs.schema))
+    both = by_bucket(texts.withColumn("bucket", _text_bucket(F.col("doc_id"), buckets))).cogroup(shared)
+    return both.applyInArrow(cut, "doc_id long, start int, home long, fragment binary")
+
 
+def _text_bucket(ids: Column | np.ndarray, buckets: int) -> Column | np.ndarray:
+    """Scatter ids, with the same outcome for a column and for an array."""
+    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % buckets
 
-def _anchors(data: np.ndarray, width: int, length: int) -> np.ndarray:
-    """The anchor of each window that fits into the bytes."""
+
+def _packed(runs: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket`` among the targets, with its ``runs`` in their order."""
+    keys = np.sort(targets << 32 | np.arange(len(runs)))
+    edges = run_offsets(keys >> 32)
+    packed = binary_array(runs.take(keys & 0xFFFFFFFF).view(np.uint8), edges * runs.itemsize)
+    return pa.record_batch({"bucket": keys[edges[:-1]] >> 32, "runs": packed})
+
+
+def _unpacked(rows: pa.Table, kind: np.dtype) -> np.ndarray:
+    return raw_bytes(rows["runs"].combine_chunks())[0].view(kind)
+
+
+def _anchors(data: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each substring of a length, and for each window that fits, the place of the one that anchors it."""
     windows, count = eight_byte_windows(data).copy(), len(data) - length + 1
     hashes = np.zeros(count, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes ^= hashes >> np.uint64(32)
         hashes += windows[offset : offset + count]
         hashes *= GOLDEN
+    place_bits = (1 << (SCAN_BYTES + width).bit_length()) - 1
+    least = hashes.view(np.int64) & ~place_bits | np.arange(count)
     covered, choices = 1, width - length + 1
     while covered < choices:
         step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return hashes, least & place_bits
 
 
 def _runs(ids: np.ndarray, texts: pa.Array, width: int, anchor_length: int) -> Iterator[np.ndarray]:
     data, offsets = raw_bytes(texts)
-    limits = offsets[1:] - width + 1
+    limits, flank = offsets[1:] - width + 1, (width - anchor_length + 1) // 2
     breaks = np.concatenate([offsets, limits])
     for begin in range(0, len(data) - width + 1, SCAN_BYTES):
-        anchors = _anchors(data[begin : begin + SCAN_BYTES + width - 1], width, anchor_length)
+        hashes, places = _anchors(data[begin : begin + SCAN_BYTES + width - 1], width, anchor_length)
+        anchors = hashes.take(places)
         is_edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
         is_edge[breaks[(breaks > begin) & (breaks < begin + len(anchors))] - begin] = True
         edges = np.flatnonzero(is_edge)
-        starts = begin + edges[:-1]
+        starts, own = begin + edges[:-1], places[edges[:-1]]
         docs = np.searchsorted(offsets, starts, side="right") - 1
         runs = np.zeros(len(starts), _RUN)
-        runs["anchor"], runs["doc_id"] = mix(anchors[edges[:-1]]), ids[docs]
+        runs["anchor"], runs["doc_id"] = mix(hashes[own]), ids[docs]
         runs["start"], runs["windows"] = starts - offsets[docs], np.diff(edges)
+        # A flank that reaches past these bytes, or past its text, lies in no window of the run and may have any value.
+        runs["before"], runs["after"] = (hashes.take(own + shift, mode="clip") >> 48 for shift in (-flank, flank))
+        # An anchor that recurs within its run has no single pair of flanks, so none of its runs may be ruled out.
+        runs["crowded"] = own != places[edges[1:] - 1]
         yield runs.compress(starts < limits[docs])
 
 
@@ -157,59 +196,71 @@ def _deal_runs(batches: Batches, width: int, anchor_length: int, buckets: int) -
     for batch in batches:
         for part in chunks(batch["text"], TEXT_BYTES_PER_ANCHOR_BUCKET // 2):
             found = _runs(batch["doc_id"][part].to_numpy(), batch["text"][part], width, anchor_length)
-            runs = np.concatenate([np.empty(0, _RUN), *found])
-            runs = runs.take(np.argsort(runs["anchor"]))
-            edges = run_offsets(runs["anchor"])
-            runs["crowded"] = (np.diff(edges) > MAX_GUESTS).repeat(np.diff(edges))
-            salts = np.arange(len(runs)) * runs["crowded"]
-            salts[edges[:-1]] = 0
-            targets = (runs["anchor"].view(np.int64) % buckets + salts) % buckets
-            order = np.argsort(targets)
-            edges = run_offsets(targets[order])
-            packed = binary_array(runs.take(order).view(np.uint8), edges * _RUN.itemsize)
-            yield pa.record_batch({"bucket": targets[order[edges[:-1]]], "runs": packed})
-
-
-def _assign_homes(bucket: pa.Table) -> pa.Table:
-    runs = raw_bytes(bucket["runs"].combine_chunks())[0].view(_RUN)
+            runs = np.concatenate([np.empty(0, np.uint8), *(each.view(np.uint8) for each in found)]).view(_RUN)
+            anchors = runs["anchor"].astype(np.int64)
+            ordered = np.sort(anchors)
+            frequent = ordered[MAX_GUESTS:][ordered[MAX_GUESTS:] == ordered[:-MAX_GUESTS]]
+            runs["crowded"] = find(np.union1d(frequent, anchors[runs["crowded"]]), anchors) >= 0
+            crowded, targets = np.flatnonzero(runs["crowded"]), anchors % buckets
+            scattered = np.delete(crowded, np.unique(anchors[crowded], return_index=True)[1])
+            targets[scattered] = (targets[scattered] + scattered) % buckets
+            yield _packed(runs, targets)
+
+
+def _assign_homes(runs: np.ndarray) -> np.ndarray:
+    """Of all runs of some anchors, those that may share a window with another document, with their homes."""
     runs = runs.take(np.argsort(runs["anchor"]))
+    edges = run_offsets(runs["anchor"])
+    uses, crowded = np.diff(edges), np.logical_or.reduceat(runs["crowded"], edges[:-1])
+    runs["crowded"] = crowded.repeat(uses)
+    runs = runs.compress((crowded | (uses > 1)).repeat(uses))
+    before, after = (_in_several_documents(runs["anchor"] + runs[side], runs["doc_id"]) for side in ("before", "after"))
+    runs = runs.compress(runs["crowded"] | before | after)
+
     edges = run_offsets(runs["anchor"])
     firsts, uses = edges[:-1], np.diff(edges)
-    crowded = (uses > MAX_GUESTS) | np.logical_or.reduceat(runs["crowded"], firsts)
     first_doc = np.minimum.reduceat(runs["doc_id"], firsts)
     starts_there = np.where(runs["doc_id"] == first_doc.repeat(uses), runs["start"], np.iinfo(np.int32).max)
     stretch = np.minimum.reduceat(starts_there, firsts) // HOME_STRETCH_BYTES
     places = mix(mix(first_doc.view(np.uint64)) + stretch.astype(np.uint64))
-    homes = np.where(crowded, ~_as_home(runs["anchor"][firsts]), _as_home(places))
-    shared = (crowded | (first_doc < np.maximum.reduceat(runs["doc_id"], firsts))).repeat(uses)
-    columns = {name: runs[name][shared] for name in ("doc_id", "start", "windows")}
-    return pa.table(columns | {"home": homes.repeat(uses)[shared]})
+    crowded = (uses > MAX_GUESTS) | runs["crowded"][firsts]
+    shared = np.empty(len(runs), _SHARED_RUN)
+    shared["home"] = np.where(crowded, ~_as_home(runs["anchor"][firsts]), _as_home(places)).repeat(uses)
+    for name, _ in _PLACE:
+        shared[name] = runs[name]
+    return shared
+
+
+def _in_several_documents(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys)
+    edges, docs = run_offsets(keys[order]), docs[order]
+    several = np.empty(len(keys), bool)
+    first, last = (extreme.reduceat(docs, edges[:-1]) for extreme in (np.minimum, np.maximum))
+    several[order] = (first < last).repeat(np.diff(edges))
+    return several
 
 
 def _as_home(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(1)).view(np.int64)
 
 
-def _cut_fragments(batches: Batches, width: int) -> Batches:
-    for batch in batches:
-        for part in chunks(batch["text"]):
-            data, offsets = raw_bytes(batch["text"][part])
-            runs = batch["runs"][part]
-            docs = owners(runs.offsets.to_numpy())
-            starts, windows, homes = (field.to_numpy() for field in runs.flatten().flatten())
-            before = offsets_of(windows)
-            # The number of windows that were skipped stays the same for as long as the runs adjoin.
-            edges = run_offsets(docs, np.maximum(homes, -1), starts - before[:-1])
-            firsts, lengths = edges[:-1], np.diff(before[edges]) + width - 1
-            content = data[ranges(offsets[docs[firsts]] + starts[firsts], lengths)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part].take(docs[firsts]),
-                    "start": starts[firsts],
-                    "home": np.minimum.reduceat(homes, firsts),
-                    "fragment": binary_array(content, offsets_of(lengths)),
-                }
-            )
+def _cut_fragments(texts: pa.Table, runs: np.ndarray, width: int) -> pa.Table:
+    texts = texts.sort_by("doc_id")
+    data, offsets = raw_bytes(texts["text"].combine_chunks())
+    places = offsets[texts["doc_id"].to_numpy().searchsorted(runs["doc_id"])] + runs["start"]
+    order = np.argsort(places)
+    runs, places = runs.take(order), places[order]
+    before = offsets_of(runs["windows"])
+    # The number of windows that were skipped stays the same for as long as the runs adjoin.
+    edges = run_offsets(runs["doc_id"], np.maximum(runs["home"], -1), places - before[:-1])
+    firsts, lengths = edges[:-1], np.diff(before[edges]) + width - 1
+    ends = offsets_of(lengths)
+    content = np.empty(ends[-1], np.uint8)
+    for low, high in pairwise(run_offsets(ends[:-1] // SPLIT_BYTES)):
+        content[ends[low] : ends[high]] = data[ranges(places[firsts[low:high]], lengths[low:high])]
+    columns = {name: runs[name][firsts] for name in ("doc_id", "start")}
+    homes = np.minimum.reduceat(runs["home"], firsts)
+    return pa.table(columns | {"home": homes, "fragment": binary_array(content, ends)})
 
 
 def _repeated_spans(fragments: DataFrame, limits: _Limits) -> DataFrame:

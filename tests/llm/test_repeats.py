@@ -65,6 +65,24 @@ def test_a_crowd_of_copies_costs_a_fragment_for_each_and_a_few_pieces_for_each_e
     assert stored["pieces"].count() < 20 * 200
 
 
+def test_a_shared_phrase_far_shorter_than_a_window_costs_no_fragment(spark, draw, stored):
+    phrases = [draw.randbytes(17).hex() for _ in range(20)]
+    texts = {doc: "".join(draw.randbytes(30).hex() + phrase for phrase in phrases) + f"{doc:x<30}" for doc in range(9)}
+    texts |= {9: texts[3][100:150]}
+    cleaned = remove_repeated_strings(documents(spark, texts))
+    assert rows_of(cleaned, "doc_id", "kept", "spans") == by_brute_force(texts, 50)
+    assert rows_of(stored["fragments"].where("start < 1800"), "doc_id") == [(3,), (9,)]
+
+
+@pytest.mark.parametrize("width", [8, 21, 50])
+def test_a_single_window_is_found_wherever_its_anchor_lies_and_however_often(spark, draw, width):
+    source = "".join(draw.randbytes(20).hex() + draw.randbytes(2).hex() * draw.randint(4, 11) for _ in range(600))
+    starts = range(0, len(source) - width, 2 * width + 1)
+    texts = {-(2**63): source} | {doc: source[start : start + width] for doc, start in enumerate(starts)}
+    cleaned = remove_repeated_strings(documents(spark, texts), width)
+    assert rows_of(cleaned, "doc_id", "kept", "spans") == by_brute_force(texts, width)
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).isEmpty()
 
