@@ -27,6 +27,7 @@ from branchtally.sources.store import StoreState, TableStore, Transaction
 
 STAGED_LOANS = model_name(LOANS)
 CASHFLOW, CASHFLOW_DAY = "daily_loan_cashflow", Time("cashflow_date", is_day=True)
+RECORDS_PER_TASK = 500_000
 
 # The models that are stored as tables. Those in one wave read only earlier waves, and are written side by side.
 # The others merely rename or pick columns of a stored table, so they are kept as views and not as second copies.
@@ -108,7 +109,9 @@ def _resolve_changed_snapshots(changes: Transaction, warehouse: Warehouse, full_
     seen_paths = {} if full_refresh else changes.notes.get("resolved_paths", {})
     landed = updated_checksums(landing, people, changes.notes.get("resolved_loads", {}), seen_paths)
     if full_refresh or "resolved_loads" not in changes.notes:
-        changes.replace("customer_360", warehouse.customer_360)
+        records = sum(rows for rows, _ in landed.values())
+        parts = max(records // RECORDS_PER_TASK, warehouse.spark.sparkContext.defaultParallelism)
+        changes.replace("customer_360", identity.customer_360(warehouse.customers, warehouse.holders, parts))
     elif loads := changed_loads(changes.notes["resolved_loads"], landed):
         changed = F.col("loaded_at").isin(loads)
         resolved = identity.customer_360(warehouse.customers.where(changed), warehouse.holders.where(changed))

@@ -40,6 +40,17 @@ def lookup_join(
     return joined.drop(*(f"_lookup_{key}" for key in keys))
 
 
+def clustered_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, parts: int) -> DataFrame:
+    """Equi-join in ``parts`` tasks that are dealt by the first key alone, so that its rows come out side by side.
+
+    This is for a record's snapshots, which are few and mostly equal. Together they compress to a fraction of their
+    size, in files and in later shuffles.
+    """
+    part = F.pmod(F.hash(keys[0]), F.lit(parts))
+    left, right = (rows.withColumn("_part", part).repartitionById(parts, "_part") for rows in (left, right))
+    return left.join(right, ["_part", *keys], how).sortWithinPartitions("_part", *keys).drop("_part")
+
+
 class KeySet:
     """The values of an integer column in some stored rows, for picking the rows of large tables that have them.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.operators.frames import stack
+from branchtally.operators.joins import clustered_join
 
 
 @dataclass(frozen=True)
@@ -69,18 +70,22 @@ class Waterfall:
             for rule, shared in self.shared_keys(left, right)
         )
 
-    def side_by_side(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    def side_by_side(self, pairs: DataFrame, left: DataFrame, right: DataFrame, parts: int | None = None) -> DataFrame:
         """One row per pair or unpaired record, with the columns of both sides, which must differ in name.
 
         An unpaired left record joins under its own id. Under its null partner id, all of them would meet in
-        one task.
+        one task. With ``parts``, the result has that many partitions, and a record's rows of all scopes adjoin.
         """
+
+        def join(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+            return clustered_join(rows, others, keys, how, parts) if parts else rows.join(others, keys, how)
+
         partner = F.col(self.right_id)
         left_slots = (
-            left.join(pairs, [self.left_id, self.scope], "left")
+            join(left, pairs, [self.left_id, self.scope], "left")
             .withColumns({"_slot": F.coalesce(partner, self.left_id), "_on_right": partner.isNotNull()})
             .drop(self.right_id)
         )
         right_slots = right.withColumns({"_slot": partner, "_on_right": partner.isNotNull()})
         slot = ["_slot", "_on_right"]
-        return left_slots.join(right_slots, [*slot, self.scope], "full").drop(*slot)
+        return join(left_slots, right_slots, [*slot, self.scope], "full").drop(*slot)

@@ -47,11 +47,11 @@ RESOLVED_COLUMNS = (
 RECORD_SOURCE = "int_customer_identity_resolution"
 
 
-def customer_360(customers: DataFrame, holders: DataFrame) -> DataFrame:
+def customer_360(customers: DataFrame, holders: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per master customer and snapshot, with what each system holds about the person.
 
     Every staged customer and holder appears exactly once. Where both systems have a national id, phone or
-    name, lending's survives.
+    name, lending's survives. With ``parts``, a person's snapshots lie side by side in one of that many partitions.
     """
 
     def side(rows: DataFrame, prefix: str, *own: str) -> DataFrame:
@@ -65,6 +65,7 @@ def customer_360(customers: DataFrame, holders: DataFrame) -> DataFrame:
         WATERFALL.pairs(customers, holders),
         side(customers, "lending", CUSTOMER_ID, "primary_branch_id"),
         side(holders, "insurance", "policy_holder_id"),
+        parts,
     )
     unmatched = F.when(F.col(CUSTOMER_ID).isNull(), UNMATCHED_INSURANCE).otherwise(UNMATCHED_LENDING)
     return people.select(

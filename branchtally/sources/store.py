@@ -28,6 +28,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_FILE_BYTES = 4 << 20
 
+# Hashed keys and rising ids fill most tables, and Snappy over plain values hardly shrinks either.
+CODEC_SETTING, CODEC = "spark.sql.parquet.compression.codec", "zstd"
+FORMAT_SETTING, FORMAT = "parquet.writer.version", "v2"
+
 # The folder of each write to a partitioned table is named like a partition, so that one scan can span several.
 WRITE_COLUMN = "written_by"
 
@@ -215,7 +219,9 @@ class Transaction(StoreState):
         options: Mapping[str, str] | None = None,
     ) -> str:
         target = self._new_folder(f"{name}/{WRITE_COLUMN}=" if partition_by else f"{name}/")
-        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(self._folder.path(target))
+        chosen = self.spark.conf.get
+        encoding = {"compression": chosen(CODEC_SETTING, None) or CODEC, FORMAT_SETTING: chosen(FORMAT_SETTING, FORMAT)}
+        rows.write.options(**{**encoding, **(options or {})}).partitionBy(*partition_by).parquet(self._folder.path(target))
         return target
 
     def _new_folder(self, prefix: str) -> str:
