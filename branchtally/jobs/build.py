@@ -14,7 +14,7 @@ from branchtally.jobs.model_catalog import register_models
 from branchtally.operators.frames import row_counts, stack
 from branchtally.operators.history import VALID_FROM, VALID_TO
 from branchtally.operators.merge import merge_newer
-from branchtally.plans import identity, mart
+from branchtally.plans import identity, mart, rollups
 from branchtally.plans.dimensions import CUSTOMER_HISTORY
 from branchtally.plans.staging import model_name
 from branchtally.plans.warehouse import FACTS, LAYER_OF, LAYERS, MART, Warehouse
@@ -60,6 +60,7 @@ def build(
     loads affect. The other months keep their files, and in them the time of the build that wrote them.
     """
     warehouse = Warehouse(landing, run_date)
+    warehouse.cashflow_plan = rollups.cashflow_in_day_ranges
     built_at = datetime.now(UTC)
     before = store.state()
     to_keep = before if keep_unchanged and not full_refresh else None

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from branchtally.functions.amounts import total, total_or_zero
 from branchtally.functions.dates import utc_date
+from branchtally.operators.joins import lookup_join
 from branchtally.plans.facts import AUDIT_COLUMNS
 from branchtally.plans.identity import CUSTOMER_ID
 
 # Claims that need no further decision. A denied claim is settled too.
 SETTLED_STATUSES = ("approved", "denied", "closed")
 
+CASHFLOW_GRAIN = ("loan_id", CUSTOMER_ID, "branch_id", "cashflow_date")
+
 
 def is_completed() -> Column:
     """Whether a staged repayment brought in money."""
@@ -24,15 +27,37 @@ def is_completed() -> Column:
 
 def daily_loan_cashflow(repayments: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per known loan and day with a repayment."""
-    measures = {
+    measures = _cashflow_measures()
+    days = repayments.groupBy("loan_id", utc_date("paid_at").alias("cashflow_date")).agg(
+        *(measure.alias(name) for name, measure in measures.items())
+    )
+    return days.join(loans, "loan_id").select(*CASHFLOW_GRAIN, *measures)
+
+
+def cashflow_in_day_ranges(repayments: DataFrame, loans: DataFrame) -> DataFrame:
+    """The rows of ``daily_loan_cashflow``, dealt so that a sort by day and loan needs no further shuffle.
+
+    This alone joins first, in a way that splits a pooled loan. A loan's repeated rows repeat its days, not its sums.
+    """
+    measures = _cashflow_measures()
+    owners = loans.groupBy("loan_id", CUSTOMER_ID, "branch_id").agg(F.count("*").cast("int").alias("copies"))
+    payments = repayments.select("loan_id", "amount", "repayment_status", utc_date("paid_at").alias("cashflow_date"))
+    return (
+        lookup_join(payments, owners, "loan_id")
+        .repartitionByRange("cashflow_date", "loan_id")
+        .groupBy(*CASHFLOW_GRAIN, "copies")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select(*CASHFLOW_GRAIN, *measures)
+    )
+
+
+def _cashflow_measures() -> dict[str, Column]:
+    return {
         "repayment_amount_completed": total_or_zero("amount", is_completed()),
         "repayment_amount_all": total("amount"),
         "repayment_event_count": F.count("*"),
     }
-    days = repayments.groupBy("loan_id", utc_date("paid_at").alias("cashflow_date")).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
-    return days.join(loans, "loan_id").select("loan_id", CUSTOMER_ID, "branch_id", "cashflow_date", *measures)
 
 
 def policy_claim_summary(policies: DataFrame, claims: DataFrame) -> DataFrame:

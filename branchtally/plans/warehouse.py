@@ -73,6 +73,7 @@ class Warehouse:
         self.calendar = Calendar.around(run_date)
         self.loads = loads
         self.asof: AsOfJoin = asof_join
+        self.cashflow_plan = rollups.daily_loan_cashflow
 
     @classmethod
     def over_folder(cls, spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Warehouse:
@@ -129,7 +130,7 @@ class Warehouse:
 
     @cached_property
     def daily_loan_cashflow(self) -> DataFrame:
-        return rollups.daily_loan_cashflow(self.repayments, self.loans)
+        return self.cashflow_plan(self.repayments, self.loans)
 
     @cached_property
     def policy_claim_summary(self) -> DataFrame:
