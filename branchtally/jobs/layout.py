@@ -22,6 +22,8 @@ from branchtally.session import map_concurrently
 from branchtally.sources.files import Tables
 from branchtally.sources.store import TableStore, Transaction
 
+HASHED_KEYS = ("branch_key", "customer_key")
+
 
 @dataclass(frozen=True)
 class FactLayout:
@@ -66,12 +68,25 @@ def store_fact(changes: Transaction, fact: str, rows: DataFrame, months: Sequenc
     month = F.make_date((year_and_month / 100).cast("int"), year_and_month % 100, F.lit(1))
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.filtered}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    laid_out = rows.withColumn(MONTH, month).sort(MONTH, *layout.order)
+    laid_out = _sorted(rows.withColumn(MONTH, month), [MONTH, *layout.order])
     if months is None:
         return changes.replace(fact, laid_out, [MONTH], options)
     return changes.replace_partitions(fact, laid_out, MONTH, map(str, months), options)
 
 
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Hashed keys are most of a fact's row, so they pass the shuffle as bytes. Any that is not hex stays text."""
+    as_bytes = {key: f"_{key}_bytes" for key in HASHED_KEYS if key in rows.columns}
+    packed = rows
+    for key, name in as_bytes.items():
+        is_hex = F.lower(F.hex(F.unhex(key))).eqNullSafe(F.col(key))
+        packed = packed.withColumn(name, F.when(is_hex, F.unhex(key)))
+        packed = packed.withColumn(key, F.when(F.isnull(name), F.col(key)))
+    packed = packed.sort(*(name for column in order for name in (as_bytes.get(column), column) if name))
+    texts = {key: F.coalesce(key, F.lower(F.hex(name))) for key, name in as_bytes.items()}
+    return packed.withColumns(texts).select(rows.columns)
+
+
 def store_facts(models: Tables, store: TableStore) -> None:
     """Replace all four stored facts in one commit."""
     with store.transaction() as changes:
