@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.amounts import TOTAL_TYPE
+from branchtally.jobs.loads import row_hash
 from branchtally.operators.frames import newest, stack
 from branchtally.operators.history import VALID_FROM
+from branchtally.operators.joins import clustered_join
 from branchtally.plans.identity import MASTER_ID
 from branchtally.plans.mart import GRAIN
 from branchtally.plans.warehouse import LAYER_OF, MART
+from branchtally.session import task_count
 from branchtally.sources.files import Tables
 from branchtally.sources.schemas import LANDING
 from branchtally.sources.store import StoreState
@@ -36,7 +39,10 @@ MODEL_KEYS = {
 def old_and_new(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of either side, with the other columns of ``new`` as the structs ``old`` and ``new``, or null."""
     values = F.struct(*(column for column in new.columns if column not in keys))
-    return old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
+    old, new = old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new"))
+    if "loaded_at" in keys[1:]:
+        return clustered_join(old, new, keys, "full", task_count(new.sparkSession))
+    return old.join(new, list(keys), "full")
 
 
 def landing_against_sources(landing: Tables, sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,8 +100,13 @@ def partition_changes(before: StoreState, after: StoreState, model: str) -> Data
 
 
 def _row_changes(old: DataFrame, new: DataFrame, model: str) -> DataFrame:
+    """Only keys and row hashes are shuffled, unless a column has changed its type and so would hash differently."""
     build_time = ["loaded_at"] if LAYER_OF[model] == "marts" else []
-    return old_and_new(old, new.drop(*build_time), MODEL_KEYS[model]).selectExpr(
+    keys, new = MODEL_KEYS[model], new.drop(*build_time)
+    if old.select(new.columns).dtypes == new.dtypes:
+        digest = row_hash(new.drop(*keys)).alias("digest")
+        old, new = old.select(*keys, digest), new.select(*keys, digest)
+    return old_and_new(old, new, keys).selectExpr(
         f"'{model}' AS model",
         "count_if(old IS NULL) AS inserted_rows",
         "count_if(old != new) AS updated_rows",
