@@ -49,6 +49,7 @@ from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
 TEXT_BYTES_PER_ANCHOR_BUCKET = 8 << 20
+MIN_TEXT_BYTES_PER_BUCKET = 1 << 20
 BUCKETS_PER_TASK = 4
 FRAGMENT_BYTES_PER_TASK = 32 << 20
 SPLIT_BYTES = 1 << 18
@@ -108,13 +109,16 @@ def _fragments(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
     """The stretches of each document whose windows may occur elsewhere, with their homes.
 
     There is a run for every few bytes of text, so runs travel packed, both to their anchors and back to their texts.
+    Each bucket sends a pack to every other, so their number follows the bytes of text and not just that of the tasks.
     """
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(total // TEXT_BYTES_PER_ANCHOR_BUCKET, BUCKETS_PER_TASK * task_count(texts.sparkSession))
+    spark, total = texts.sparkSession, texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    to_fill_tasks = min(BUCKETS_PER_TASK * task_count(spark), total // MIN_TEXT_BYTES_PER_BUCKET)
+    buckets = max(total // TEXT_BYTES_PER_ANCHOR_BUCKET, to_fill_tasks, spark.sparkContext.defaultParallelism)
+    tasks = max(buckets // BUCKETS_PER_TASK, min(buckets, task_count(spark)))
 
     def by_bucket(rows: DataFrame) -> GroupedData:
         numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
-        return numbered.repartitionById(buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket")
+        return numbered.repartitionById(tasks, "bucket").groupBy("bucket")
 
     def answer(bucket: pa.Table) -> pa.Table:
         shared = _assign_homes(_unpacked(bucket, _RUN))
@@ -126,7 +130,8 @@ def _fragments(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
     deal = partial(_deal_runs, width=width, anchor_length=anchor_length, buckets=buckets)
     # Which runs count as crowded depends on the order of the rows, and a retried task must decide alike.
     runs = texts.sortWithinPartitions("doc_id").mapInArrow(deal, "bucket long, runs binary")
-    shared = by_bucket(by_bucket(runs).applyInArrow(answer, runs.schema))
+    # All runs take twice the disk of the texts. Storing the few shared ones frees that before the texts are shuffled.
+    shared = by_bucket(settle(by_bucket(runs).applyInArrow(answer, runs.schema), "shared-runs"))
     both = by_bucket(texts.withColumn("bucket", _text_bucket(F.col("doc_id"), buckets))).cogroup(shared)
     return both.applyInArrow(cut, "doc_id long, start int, home long, fragment binary")
 

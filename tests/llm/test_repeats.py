@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchtally.llm import bwt
+from branchtally.llm import bwt, repeats
 from branchtally.llm.queries import repeated_strings
 from branchtally.llm.repeats import remove_repeated_strings
 from tests.llm.corpora import documents, prose, sample_rows, with_odd_ids
+from tests.plans import measure_writes, shuffled_rows
 from tests.tables import rows_of
+from tests.tables import settings as session_settings
 
 
 def by_brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -83,6 +85,23 @@ def test_a_single_window_is_found_wherever_its_anchor_lies_and_however_often(spa
     assert rows_of(cleaned, "doc_id", "kept", "spans") == by_brute_force(texts, width)
 
 
+def test_many_shuffle_partitions_do_not_break_packs_into_single_runs(spark, draw, monkeypatch):
+    texts = [prose(draw, 600).encode() for _ in range(40)] * 2
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text binary").coalesce(1)
+    shuffles = measure_writes(monkeypatch)
+
+    def largest_shuffle(partitions: int) -> float:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return max(shuffled_rows(repeats._fragments(rows, 50, 26)) + shuffles)
+
+    assert largest_shuffle(2) == largest_shuffle(4 * spark.sparkContext.defaultParallelism)
+
+
+def test_the_shuffle_of_all_runs_is_over_before_the_texts_are_shuffled(spark, draw):
+    rows = spark.createDataFrame(enumerate([prose(draw, 100).encode()] * 3), "doc_id long, text binary")
+    assert len(shuffled_rows(repeats._fragments(rows, 50, 26))) == 2
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).isEmpty()
 
