@@ -11,6 +11,8 @@ MAX_CELLS_PER_STEP = 1 << 20
 
 def labelled(items: np.ndarray) -> np.ndarray:
     """Hash each item together with which occurrence of it this is, which turns a multiset into a set."""
+    if np.diff(np.sort(items)).all():
+        return mix(items + GOLDEN)
     order = np.argsort(items, kind="stable")
     edges = run_offsets(items[order])
     occurrences = np.empty(len(items), np.int64)

@@ -17,13 +17,16 @@ LINKS_PER_FILE = 1 << 20
 
 def smallest_linked(links: DataFrame) -> DataFrame:
     """For stored links ``(a, b)`` between different ids, each ``node`` whose group has a smaller one, ``root``."""
-    roots = links.selectExpr("a AS node", "b AS root").limit(0)
+    roots = none = links.selectExpr("a AS node", "b AS root").limit(0)
     while count := links.count():
         # The links are few beside the corpus, for which the number of shuffle partitions is chosen.
         files = max(count // LINKS_PER_FILE, links.sparkSession.sparkContext.defaultParallelism)
         hooks = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))
         found = _jump_to_roots(settle(hooks.coalesce(files), "hooks"), files)
-        roots = settle(to_roots(roots, "root", found).unionByName(found).coalesce(files), "roots")
+        if roots is none:
+            roots = found
+        else:
+            roots = settle(to_roots(roots, "root", found).unionByName(found).coalesce(files), "roots")
         links = settle(to_roots(to_roots(links, "a", found), "b", found).where("a != b").coalesce(files), "links")
     return roots
 

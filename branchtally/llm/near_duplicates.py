@@ -24,16 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.llm.alignment import labelled, order_sketch, within_edits
+from branchtally.llm.alignment import order_sketch, within_edits
 from branchtally.llm.arrays import as_matrix, chunks
 from branchtally.llm.corpus import carry, join_by_id, one_row_per_id, prepare_tasks, settle, text_of, unpack
 from branchtally.llm.linking import smallest_linked, to_roots
 from branchtally.llm.private_grams import forced_edits
+from branchtally.llm.shared_entries import shared_entries
 from branchtally.llm.words import split_words
 from branchtally.operators.joins import lookup_join
 from branchtally.session import task_count
 
 HISTOGRAM_CELLS = 512
+MAX_PAIR_CELLS = 1 << 21
 # Each document also counts this many words, which bounds how many short ones a tile can hold.
 DOCUMENT_WORDS = 256
 # Sending a text to this many tiles costs about as much as bounding its distance to all others.
@@ -64,8 +66,9 @@ class Likeness:
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         longer = max(len(first), len(second))
         edits = int(self.max_edits(longer))
-        # Every word of the longer text that the other lacks costs an edit.
-        shared = len(np.intersect1d(labelled(first), labelled(second), assume_unique=True))
+        # Every word of the longer text that the other lacks costs an edit. Words in one cell only seem more alike.
+        cells = min(4 << longer.bit_length(), MAX_PAIR_CELLS)
+        shared = np.minimum(_histogram(first, cells), _histogram(second, cells)).sum()
         return longer - shared <= edits and within_edits(first, second, edits)
 
 
@@ -85,7 +88,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     originals = sketches.groupBy("content").agg(F.min("doc_id").alias("class_id"))
     copies = settle(lookup_join(sketches.select("doc_id", "content"), originals, "content").drop("content"), "copies")
     distinct = sketches.drop("content").join(copies.where("doc_id != class_id"), "doc_id", "left_anti")
-    members = _members(distinct)
+    members = _members(shared_entries(distinct, copies.count() * likeness.entries))
     candidates = settle(join_by_id(texts, distinct.join(members, "doc_id", "left_semi")), "candidates")
 
     first_roots = smallest_linked(_home_links(members, candidates, likeness))
@@ -100,6 +103,11 @@ def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     return [words for part in chunks(texts) for words in split_words(texts[part]).by_text()]
 
 
+def _histogram(words: np.ndarray, cells: int) -> np.ndarray:
+    """How many of the words fall into each of ``cells``, a power of two."""
+    return np.bincount(words.view(np.int64) & cells - 1, minlength=cells)
+
+
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def describe(text: pa.Scalar, words: np.ndarray) -> tuple:
         if not len(words):
@@ -115,10 +123,9 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return settle(texts.select("doc_id", sketch_of("text").alias("of")).select("doc_id", "of.*"), "sketches")
 
 
-def _members(sketches: DataFrame) -> DataFrame:
+def _members(keyed: DataFrame) -> DataFrame:
     """For each ``home`` and each document in its buckets, the ``entries`` of the sketch that lead there."""
-    keyed = sketches.select("doc_id", "n_words", F.posexplode("sketch").alias("entry", "bucket"))
-    homes = keyed.groupBy("bucket").agg(F.min("doc_id").alias("home"), F.count("*").alias("size")).where("size > 1")
+    homes = keyed.groupBy("bucket").agg(F.min("doc_id").alias("home"))
     members = lookup_join(keyed, homes, "bucket").groupBy("home", "doc_id", "n_words")
     return settle(members.agg(F.collect_list("entry").alias("entries")), "bucket-members")
 
@@ -126,8 +133,7 @@ def _members(sketches: DataFrame) -> DataFrame:
 def _home_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     @F.arrow_udf("boolean")
     def alike(texts: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = (pair for part in chunks(texts) for pair in zip(_word_lists(texts[part]), _word_lists(others[part])))
-        return pa.array([likeness.holds(*pair) for pair in pairs], pa.bool_())
+        return pa.array(_verdicts(texts, others, likeness))
 
     homes = candidates.selectExpr("doc_id AS home", "n_words AS home_words", "text AS home_text")
     comparable = F.least("n_words", "home_words") >= likeness.similarity * F.greatest("n_words", "home_words")
@@ -143,6 +149,19 @@ def _home_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -
     return verdicts.where("alike").selectExpr("doc_id AS a", "home AS b")
 
 
+def _verdicts(texts: pa.Array, homes: pa.Array, likeness: Likeness) -> np.ndarray:
+    """Whether each text is like its home's. Pairs are taken home by home, so that a home is seldom split twice."""
+    homes = homes.dictionary_encode()
+    order, verdicts = np.argsort(numbers := homes.indices.to_numpy()), np.zeros(len(texts), bool)
+    texts = texts.take(order)
+    for part in chunks(texts):
+        distinct, places = np.unique(numbers[order[part]], return_inverse=True)
+        home_words = _word_lists(homes.dictionary.take(distinct))
+        pairs = zip(_word_lists(texts[part]), places)
+        verdicts[order[part]] = [likeness.holds(words, home_words[place]) for words, place in pairs]
+    return verdicts
+
+
 def _placed(members: DataFrame, block_words: int) -> DataFrame:
     """The members of homes with several classes, with the ``rows`` and ``columns`` of their home's tiles."""
     members = settle(members, "classed-members")
@@ -201,20 +220,23 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     ids, classes = tile["doc_id"].to_numpy(), tile["class_id"].to_numpy().copy()
     asks, outside = tile["asks"].to_numpy(), tile["outside"].to_numpy()
     sketches, entries = as_matrix(tile["sketch"]), tile["entries"].to_pylist()
-    words = _word_lists(tile["text"].combine_chunks())
+    by_entry, words = np.ascontiguousarray(sketches.T), _word_lists(tile["text"].combine_chunks())
     lengths = np.array([len(each) for each in words])
-    cells = (each.view(np.int64) % HISTOGRAM_CELLS for each in words)
-    histograms = np.array([np.bincount(each, minlength=HISTOGRAM_CELLS) for each in cells], np.int32)
+    needed = lengths - likeness.max_edits(lengths)
+    histograms = np.array([_histogram(each, HISTOGRAM_CELLS) for each in words], np.int32)
     links = {"a": [], "b": []}
     for asker in np.flatnonzero(asks):
-        others = np.flatnonzero(~asks & (classes != classes[asker]) & (~outside | (ids < ids[asker])))
-        agrees = sketches[others] == sketches[asker]
+        comparable = (lengths >= needed[asker]) & (needed <= lengths[asker])
+        others = np.flatnonzero(comparable & ~asks & (classes != classes[asker]) & (~outside | (ids < ids[asker])))
+        own = np.array(entries[asker])
+        others = others[(by_entry.take(own, axis=0) == sketches[asker, own, None]).any(axis=0)[others]]
+        if not len(others):
+            continue
         # A pair may share many buckets, and is looked at only in the home of the first.
-        leads_here = np.bincount(entries[asker], minlength=likeness.entries) > 0
-        others = others[agrees.any(axis=1) & leads_here[agrees.argmax(axis=1)]]
-        longer = np.maximum(lengths[others], lengths[asker])
-        unshared = longer - np.minimum(histograms[others], histograms[asker]).sum(axis=1)
-        for other in others[unshared <= likeness.max_edits(longer)]:
+        leads_here = np.bincount(own, minlength=likeness.entries) > 0
+        others = others[leads_here[(sketches[others] == sketches[asker]).argmax(axis=1)]]
+        shared = np.minimum(histograms[others], histograms[asker]).sum(axis=1, dtype=np.int32)
+        for other in others[shared >= np.maximum(needed[others], needed[asker])]:
             if classes[other] != classes[asker] and likeness.holds(words[asker], words[other]):
                 links["a"].append(classes[asker])
                 links["b"].append(classes[other])

@@ -1,10 +1,13 @@
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from branchtally.llm import shared_entries
 from branchtally.llm.alignment import order_sketch, within_edits
 from branchtally.llm.arrays import mix
 from branchtally.llm.corpus import prepare_tasks
@@ -99,6 +102,31 @@ def test_documents_that_share_only_boilerplate_meet_in_no_tile(spark, draw, stor
     assert stored["unsettled-members"].count() < 20
 
 
+def test_entries_that_are_alone_in_their_bucket_never_become_rows(spark, draw, stored):
+    texts = {doc: " ".join(f"d{doc}w{word}" for word in range(60)) for doc in range(50)}
+    texts[50] = f"{texts[7]} more"
+    assert rows_of(group_near_duplicates(documents(spark, texts)).where("NOT keep"), "doc_id", "class_id") == [(50, 7)]
+    assert set(rows_of(stored["shared-entries"], "doc_id")) == {(7,), (50,)}
+    assert "roots" not in stored
+
+
+def test_shared_entries_are_found_across_steps_and_partitions(spark, draw):
+    rows = [(doc, doc + 9, [draw.randrange(-9000, 9000) for _ in range(doc % 4)]) for doc in range(-5, 5000)]
+    entries = [(doc, words, entry, bucket) for doc, words, sketch in rows for entry, bucket in enumerate(sketch)]
+    sizes = Counter(bucket for *_, bucket in entries)
+    sketches = spark.createDataFrame(rows, "doc_id long, n_words long, sketch array<long>").coalesce(2)
+    found = shared_entries.shared_entries(sketches, len(entries))
+    assert rows_of(found) == [each for each in entries if sizes[each[-1]] > 1]
+
+
+def test_a_bucket_that_all_documents_share_is_spread_over_the_tasks():
+    sketches = pa.record_batch({"doc_id": list(range(4000)), "n_words": [9] * 4000, "sketch": [[5]] * 4000})
+    sizes = Counter()
+    for pack in pa.Table.from_batches(shared_entries._deal([sketches], 10)).to_pylist():
+        sizes[pack["part"]] += len(pack["entries"])
+    assert max(sizes.values()) < 0.15 * sizes.total()
+
+
 def test_copies_are_grouped_and_odd_rows_defined(spark, draw):
     head, tail, long_text = prose(draw, 100), prose(draw, 100), prose(draw, 100_000)
     cases = [
